@@ -12,10 +12,10 @@ import datetime as dt
 # Lower bound of the feeds: nothing effective before it is sent to payroll.
 EPOCH = dt.date(2019, 3, 1)
 
-# Example run: a one-month window and the day the run happens.
+# Example run: a four-month window and the day the run happens.
 WINDOW_START = dt.datetime(2020, 3, 1)
-WINDOW_END = dt.datetime(2020, 4, 1)
-AS_OF = dt.date(2020, 4, 15)
+WINDOW_END = dt.datetime(2020, 7, 1)
+AS_OF = dt.date(2020, 7, 15)
 
 # Leave causes after which the holder's post is reserved, and the reservation status sent.
 RESERVATION_STATUS = {6: 2, 16: 4, 17: 3, 39: 5, 40: 7, 41: 6, 43: 9}
