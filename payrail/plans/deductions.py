@@ -210,7 +210,7 @@ def hours_from_matches(matched: DataFrame, sites: DataFrame) -> DataFrame:
             code.when(F.col("staff_type") == staff, F.lit(pc))
     return rows.select("*", _pay_code(code).alias("pay_code"),
                        _sign(value).cast("decimal(7,2)").alias("amount"),
-                       F.lit("H").alias("amount_unit"))
+                       F.lit("H").alias("amount_unit")).drop("six_day")
 
 
 def hour_deductions(spark: SparkSession, root) -> DataFrame:
