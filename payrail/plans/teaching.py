@@ -529,15 +529,18 @@ def truncate_at_leave(spark: SparkSession, root) -> DataFrame:
 
 
 def holder_resumptions(spark: SparkSession, root, window_start=WINDOW_START,
-                       window_end=WINDOW_END, causes=(6, 39, 43), substitute_reason=66) -> DataFrame:
+                       window_end=WINDOW_END, causes=(6, 39, 43),
+                       substitute_reason=None) -> DataFrame:
     """Restart a holder's paid segment the day after the substitute covering a leave ends.
 
-    For leaves of the listed causes whose live substitute ended with ``substitute_reason``
-    (the holder took the post back), the holder resumes the day after the latest such
-    substitute end, up to the holder's own end.
+    For leaves of the listed causes whose live substitute ended (with ``substitute_reason``
+    when one is given: the reason that says the holder took the post back), the holder
+    resumes the day after the latest such substitute end, up to the holder's own end.
     """
     src = Tables.of(spark, root)
-    subs = src.jobs.where((F.col("end_reason") == substitute_reason)
+    reason_test = (F.lit(True) if substitute_reason is None
+                   else F.col("end_reason") == substitute_reason)
+    subs = src.jobs.where(reason_test
                           & (F.col("annulled") == 0)
                           & (F.col("start_date") < F.col("end_date"))).select(
         F.col("job_id").alias("substitute_job_id"), F.col("end_date").alias("sub_end"))
