@@ -193,7 +193,12 @@ def hours_from_matches(matched: DataFrame, sites: DataFrame) -> DataFrame:
     batch = matched.where(F.col("staff_type").isin(*HOUR_PAY_CODE))
     spans = batch.groupBy("staff_type").agg(F.min("start_date").alias("span_from"),
                                             F.max("start_date").alias("span_to"))
-    six_day = (spans.crossJoin(sites.select("site_id", "saturday_from", "saturday_to"))
+    # Each Saturday site once per hour-priced staff type, so the span lookup is an
+    # equi-join on the staff type (sites is a fixed-size table).
+    site_types = sites.where(F.col("saturday_from").isNotNull()).select(
+        "site_id", "saturday_from", "saturday_to",
+        F.explode(F.array(*[F.lit(t) for t in HOUR_PAY_CODE])).alias("staff_type"))
+    six_day = (spans.join(site_types, "staff_type", "inner")
                .where(F.col("saturday_from").isNotNull()
                       & (F.col("saturday_from") <= F.col("span_from"))
                       & (F.col("saturday_to").isNull() | (F.col("saturday_to") >= F.col("span_to"))))
@@ -357,9 +362,12 @@ def absence_deductions_feed(spark: SparkSession, root, as_of=AS_OF, force_ids=()
     earlier = src.payroll_outbox.where(F.col("feed") == "mu")
     # New ids sit above every earlier row and follow the source absence ids: unique (one
     # row per absence), repeatable on a retry, and computed without a global window.
-    top = src.payroll_outbox.agg(F.coalesce(F.max("outbox_id"), F.lit(0)).alias("top"))
-    numbered = rows.crossJoin(F.broadcast(top)).withColumn(
-        "outbox_id", (F.col("top") + F.col("source_absence_id")).cast("bigint")).drop("top")
+    top = src.payroll_outbox.agg(F.coalesce(F.max("outbox_id"), F.lit(0))).scalar()
+    # The new rows feed the refund links, the excess totals and the result; a reliable
+    # checkpoint (in the session's shared checkpoint folder) computes them once and cuts
+    # the lineage, so a lost executor recomputes from the checkpoint, not from the scans.
+    numbered = rows.withColumn(
+        "outbox_id", (top + F.col("source_absence_id")).cast("bigint")).checkpoint(eager=True)
     both = earlier.select("outbox_id", "feed", "doc_number", "position_number", "site_code",
                           "period_year", "period_month", "pay_code", "unit", "quantity",
                           "source_absence_id", "original_absence_id", "load_date",

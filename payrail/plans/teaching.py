@@ -427,7 +427,7 @@ def trim_pending_teaching(spark: SparkSession, root, as_of=POST_STEP_AS_OF,
               & (F.col("subject_code").isNull() | (F.col("subject_code") != CATCH_ALL_SUBJECT)),
               F.lit("site"))
     )
-    return (candidates.crossJoin(F.broadcast(limit))
+    return (candidates.withColumn("limit", limit.select("limit").scalar())
             .select("outbox_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
