@@ -105,12 +105,14 @@ def taxable_days_of(claims: DataFrame, jobs: DataFrame, assignments: DataFrame,
         .join(live_jobs, "job_id", "inner")
         .join(holders, ["person_id", "site_id"], "left_semi")
     )
-    entries = F.greatest(F.coalesce(F.size("class_days"), F.lit(0)), F.lit(1))
-    days = F.filter(F.coalesce(F.col("class_days"), F.array().cast("array<string>")),
-                    lambda d: d.isNotNull())
-    per_person = counted.groupBy("person_id").agg(
-        F.sum(F.col("weekly_hours") * entries).cast("decimal(9,2)").alias("weekly_hours"),
-        F.size(F.array_distinct(F.flatten(F.collect_list(days)))).alias("weekdays"),
+    # One row per class-day entry (one row with no day when the list is empty or NULL):
+    # summing weekly hours over these rows adds them once per entry, and the distinct
+    # days are a plain count; both aggregate map-side, nothing is gathered per person.
+    per_entry = counted.select("person_id", "weekly_hours",
+                               F.explode_outer("class_days").alias("day"))
+    per_person = per_entry.groupBy("person_id").agg(
+        F.sum("weekly_hours").cast("decimal(9,2)").alias("weekly_hours"),
+        F.count_distinct("day").alias("weekdays"),
     )
     h = F.col("weekly_hours")
     by_hours = F.when(h < FULL_WEEK_HOURS, F.ceil(h / F.lit(HOURS_PER_DAY).cast("decimal(3,1)"))) \
