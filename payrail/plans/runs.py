@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrail.functions.dates import as_datetime, month_before
-from payrail.plans import benefits, checks, claims, deductions
+from payrail.functions.dates import as_datetime, lit_ts, month_before
+from payrail.plans import appointments, benefits, checks, claims, deductions, teaching
 from payrail.sources import outbox
 from payrail.sources.tables import Tables
 
@@ -109,3 +109,45 @@ def run_election_pay(spark: SparkSession, root, target: str, run_id: str, window
     outbox.publish(rows, target, "ce", run_id, window_start, window_end)
     outbox.write_next_state(benefits.stamp_sent_options(src.election_options, rows, run_time),
                             f"{target}/state/election_options", run_id)
+
+
+def run_teaching_hours(spark: SparkSession, root, target: str, run_id: str, window_start,
+                       window_end, as_of, docs=()) -> None:
+    """Classroom-hours run with its post-steps, applied to this run's rows before they are
+    published:
+
+    1. accepted rows of the school year at sites missing from a person's new snapshot are
+       retracted by pending tombstones (:func:`teaching.vacated_site_tombstones`);
+    2. rows that are inverted, start after the month of the last logged window (this run's
+       included), or sit at the excluded site are dropped (:func:`teaching.trim_reason`).
+    """
+    src = Tables.of(spark, root)
+    new = teaching.teaching_hours_feed(spark, src, window_start, window_end, load_date=as_of,
+                                       docs=docs)
+    earlier = src.payroll_outbox.where(F.col("feed") == "dd")
+    today = earlier.unionByName(
+        new.select(*[c for c in new.columns if c in earlier.columns]),
+        allowMissingColumns=True)
+    tombstones = teaching.vacated_site_tombstones(
+        spark, src.with_frames(payroll_outbox=today), as_of, docs)
+    rows = new.drop("kind").unionByName(
+        tombstones.withColumn("feed", F.lit("dd")), allowMissingColumns=True)
+    logged = src.periods.select("feed", "window_end").unionByName(
+        spark.range(1).select(F.lit("dd").alias("feed"), lit_ts(window_end).alias("window_end")))
+    limit = teaching.last_logged_month_limit(logged).select("limit").scalar()
+    kept = rows.where(teaching.trim_reason(limit).isNull())
+    outbox.publish(kept, target, "dd", run_id, window_start, window_end)
+
+
+def run_appointments(spark: SparkSession, root, target: str, run_id: str, window_start,
+                     window_end, as_of) -> None:
+    """Appointments run: blocked by its pre-checks; the window's events as pending rows.
+
+    Open end dates go out as the payroll's sentinel date.
+    """
+    src = Tables.of(spark, root)
+    _block_on(checks.feed_prechecks(spark, src, as_of, window_end).where(F.col("feed") == "di"),
+              "di", "appointment pre-checks")
+    rows = appointments.appointments_feed(spark, src, window_start, window_end,
+                                          load_date=as_datetime(as_of).date())
+    outbox.publish(rows, target, "di", run_id, window_start, window_end)

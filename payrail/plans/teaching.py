@@ -419,17 +419,22 @@ def trim_pending_teaching(spark: SparkSession, root, as_of=POST_STEP_AS_OF,
     candidates = src.payroll_outbox.where(
         (F.col("feed") == "dd") & F.col("processed_date").isNull()
         & (F.col("load_date") == lit_date(as_of)))
-    limit = last_logged_month_limit(src.periods)
-    reason = (
+    limit = last_logged_month_limit(src.periods).select("limit").scalar()
+    return (candidates.select("outbox_id", trim_reason(limit, excluded_site).alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def trim_reason(limit: Column, excluded_site=EXCLUDED_SITE) -> Column:
+    """Why a pending classroom-hours row must not reach payroll, or NULL: 'inverted' dates,
+    'late' (starts on or after ``limit``), or 'site' (the excluded site, unless the subject
+    is the catch-all)."""
+    return (
         F.when(F.col("end_date") < F.col("start_date"), F.lit("inverted"))
-        .when(F.col("start_date") >= F.col("limit"), F.lit("late"))
+        .when(F.col("start_date") >= limit, F.lit("late"))
         .when((F.trim("site_code") == excluded_site)
               & (F.col("subject_code").isNull() | (F.col("subject_code") != CATCH_ALL_SUBJECT)),
               F.lit("site"))
     )
-    return (candidates.withColumn("limit", limit.select("limit").scalar())
-            .select("outbox_id", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
 
 
 def vacated_site_tombstones(spark: SparkSession, root, as_of=POST_STEP_AS_OF,

@@ -48,3 +48,26 @@ def test_election_reversal_is_sent_once(spark):
         runs.run_election_pay(spark, src, target, run_id, *window, dt.datetime(2020, 5, 1, 8))
     rows = outbox.published_rows(spark, target, "ce").collect()
     assert [(r.run_id, r.kind, float(r.amount)) for r in rows] == [("r1", "reversal", -250.0)]
+
+
+def test_teaching_run_publishes_trimmed_rows_once(spark, sf001):
+    target = tempfile.mkdtemp(prefix="runs-test-")
+    window = (dt.datetime(2020, 6, 1), dt.datetime(2020, 7, 1))
+    as_of = dt.date(2020, 7, 1)
+    for _ in range(2):
+        runs.run_teaching_hours(spark, sf001, target, "r1", *window, as_of)
+    published = outbox.published_rows(spark, target, "dd")
+    assert published.count() > 0
+    assert published.where(F.col("end_date") < F.col("start_date")).count() == 0
+    assert published.where((F.trim("site_code") == "8007")
+                           & ~F.coalesce(F.col("subject_code") == 151, F.lit(False))).count() == 0
+    new = runs.teaching.teaching_hours_feed(
+        spark, sf001, *window, load_date=as_of).count()
+    assert published.where(F.col("tombstone") == 0).count() <= new
+
+
+def test_appointments_run_blocks_on_failed_checks(spark, sf001):
+    target = tempfile.mkdtemp(prefix="runs-test-")
+    with pytest.raises(runs.FeedBlocked):
+        runs.run_appointments(spark, sf001, target, "r1", dt.datetime(2020, 6, 1),
+                              dt.datetime(2020, 7, 1), dt.date(2020, 7, 1))
