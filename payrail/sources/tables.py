@@ -66,3 +66,26 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.table(name)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path (on any Hadoop file system) is a folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 schema=None) -> DataFrame:
+    """A Parquet table as a file stream: a table folder, or a single Parquet file streamed
+    from its folder with a file-name filter. The schema defaults to the table's current one
+    (pass it when the folder may still be empty)."""
+    schema = schema or spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)

@@ -27,30 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payrail.operators.ledger import signed_quantity
+from payrail.sources.tables import stream_table
 
 KEYS = ["person_id", "comp_type", "claim_year", "claim_month"]
 PARTITIONS = ["claim_year", "claim_month"]
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
-
-
 def claim_rows_stream(spark: SparkSession, table_path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The claims table as a stream: a table folder, or a single Parquet file (streamed from
-    its folder with a file-name filter)."""
-    schema = spark.read.parquet(table_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, table_path):
-        return reader.parquet(table_path)
-    folder, name = table_path.rstrip("/").rsplit("/", 1)
-    return reader.option("pathGlobFilter", name).parquet(folder)
+    """The claims table as a stream of its files."""
+    return stream_table(spark, table_path, max_files_per_trigger)
 
 
 def net_claim_totals(claims: DataFrame) -> DataFrame:
