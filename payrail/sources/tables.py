@@ -10,7 +10,7 @@ built themselves (tests, JDBC reads, or the output of an earlier step).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,10 +34,12 @@ class Tables:
     """Lazily opened DataFrames, one per table name."""
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None,
+                 loader: Callable[[str], DataFrame] | None = None):
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._loader = loader
 
     @classmethod
     def of(cls, spark: SparkSession, root: "str | Tables") -> "Tables":
@@ -49,17 +51,45 @@ class Tables:
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         return cls(spark, None, frames)
 
+    @classmethod
+    def from_jdbc(cls, spark: SparkSession, url: str, properties: Mapping[str, str],
+                  names: Mapping[str, str] | None = None,
+                  partitioning: Mapping[str, tuple[str, int, int, int]] | None = None
+                  ) -> "Tables":
+        """Tables read over JDBC (the HR and payroll databases).
+
+        ``names`` maps a table name to the database table or view it reads (default: the
+        same name). ``partitioning`` maps large tables to ``(column, lower, upper,
+        partitions)`` so Spark reads them with that many parallel range queries; filters
+        and column selections of a job are pushed into each query. Callers pass their own
+        driver and credentials in ``properties``.
+        """
+        def load(name: str) -> DataFrame:
+            table = (names or {}).get(name, name)
+            part = (partitioning or {}).get(name)
+            if part:
+                column, lower, upper, count = part
+                return spark.read.jdbc(url, table, column=column, lowerBound=lower,
+                                       upperBound=upper, numPartitions=count,
+                                       properties=dict(properties))
+            return spark.read.jdbc(url, table, properties=dict(properties))
+
+        return cls(spark, None, loader=load)
+
     def with_frames(self, **frames: DataFrame) -> "Tables":
         """A copy of this catalog with some tables replaced, e.g. by a table's next state."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, merged)
+        return Tables(self.spark, self.root, merged, self._loader)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.root is None:
+            if self._loader is not None:
+                self._frames[name] = self._loader(name)
+            elif self.root is None:
                 raise KeyError(f"table {name!r} was not supplied")
-            self._frames[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+            else:
+                self._frames[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
