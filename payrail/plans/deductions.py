@@ -91,11 +91,23 @@ def eligible_absences(spark: SparkSession, root, as_of=AS_OF, force_ids=()) -> D
         "absence_id", "staff_type", "site_id", "start_date", "movement_type")
 
 
-def _match_input(absences: DataFrame, src: Tables) -> DataFrame:
-    """Absences of the four staff types with their roster match keys."""
-    rows = distinct_absences(absences).where(
+def _matchable(absences: DataFrame) -> DataFrame:
+    """Absences of the four staff types that go to the roster match (teachers' ATD do not)."""
+    return absences.where(
         F.col("staff_type").isin(*ROSTER_TYPE)
         & ~(F.col("staff_type").isin("DI", "DD") & (F.col("cause_code") == "ATD")))
+
+
+def batch_spans(absences: DataFrame) -> DataFrame:
+    """Per staff type, the least and greatest start date of the batch sent to the roster
+    match (before rejections): the span the six-day-week lookup covers."""
+    return (_matchable(absences).groupBy("staff_type")
+            .agg(F.min("start_date").alias("span_from"), F.max("start_date").alias("span_to")))
+
+
+def _match_input(absences: DataFrame, src: Tables) -> DataFrame:
+    """Absences of the four staff types with their roster match keys."""
+    rows = _matchable(distinct_absences(absences))
     assignments = src.assignments.select("assignment_id", F.col("job_id").alias("a_job_id"),
                                          F.col("weekly_hours").alias("a_weekly_hours"))
     jobs = src.jobs.select(F.col("job_id").alias("a_job_id"), F.col("site_id").alias("job_site_id"),
@@ -184,15 +196,14 @@ def _pay_code(base: Column) -> Column:
     return F.when(F.col("cause_code") == "MG", F.concat(F.lit(MG_PREFIX), base)).otherwise(base)
 
 
-def hours_from_matches(matched: DataFrame, sites: DataFrame) -> DataFrame:
+def hours_from_matches(matched: DataFrame, sites: DataFrame, spans: DataFrame) -> DataFrame:
     """Hours to deduct for matched absences of non-teaching staff and classroom teachers.
 
     The six-day week is looked up per staff type over the span of its whole input batch
-    (matched or not), computed as one small grouped aggregate.
+    (matched or not): ``spans`` is :func:`batch_spans` of the absences that were matched,
+    a small aggregate over their scan, so the match itself is computed once.
     """
     batch = matched.where(F.col("staff_type").isin(*HOUR_PAY_CODE))
-    spans = batch.groupBy("staff_type").agg(F.min("start_date").alias("span_from"),
-                                            F.max("start_date").alias("span_to"))
     # Each Saturday site once per hour-priced staff type, so the span lookup is an
     # equi-join on the staff type (sites is a fixed-size table).
     site_types = sites.where(F.col("saturday_from").isNotNull()).select(
@@ -221,7 +232,8 @@ def hours_from_matches(matched: DataFrame, sites: DataFrame) -> DataFrame:
 def hour_deductions(spark: SparkSession, root) -> DataFrame:
     """Hours to deduct for each matched absence of staff types ND, PA and DD."""
     src = Tables.of(spark, root)
-    return hours_from_matches(match_roster(src.absences, src), src.sites).select(
+    return hours_from_matches(match_roster(src.absences, src), src.sites,
+                              batch_spans(src.absences)).select(
         "absence_id", "pay_code", F.col("amount").alias("hours"))
 
 
@@ -310,9 +322,9 @@ def flag_excess_deductions(spark: SparkSession, root, limit=EXCESS_LIMIT) -> Dat
     return excess_flags(src.payroll_outbox, limit)
 
 
-def deduction_rows(matched: DataFrame, sites: DataFrame, as_of) -> DataFrame:
+def deduction_rows(matched: DataFrame, sites: DataFrame, spans: DataFrame, as_of) -> DataFrame:
     """Outbox rows for matched absences: hours for ND, PA and DD, days for DI."""
-    priced = hours_from_matches(matched, sites).unionByName(days_from_matches(matched))
+    priced = hours_from_matches(matched, sites, spans).unionByName(days_from_matches(matched))
     return priced.select(
         F.lit("mu").alias("feed"), F.col("doc").cast("string").alias("doc_number"),
         "position_number", F.col("inst_code").alias("site_code"),
@@ -358,7 +370,7 @@ def absence_deductions_feed(spark: SparkSession, root, as_of=AS_OF, force_ids=()
     """
     src = Tables.of(spark, root)
     claimed = eligible_rows(src.absences, src.sites, as_of, force_ids)
-    rows = deduction_rows(match_roster(claimed, src), src.sites, as_of)
+    rows = deduction_rows(match_roster(claimed, src), src.sites, batch_spans(claimed), as_of)
     earlier = src.payroll_outbox.where(F.col("feed") == "mu")
     # New ids sit above every earlier row and follow the source absence ids: unique (one
     # row per absence), repeatable on a retry, and computed without a global window.
