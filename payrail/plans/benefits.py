@@ -21,10 +21,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrail.functions.dates import lit_date, month_before, to_sentinel
+from payrail.functions.dates import lit_date, month_before
+from payrail.operators.temporal import latest_per_key, previous_matching
 from payrail.plans.params import SENTINEL, WINDOW_END, sql_date
 from payrail.sources.tables import Tables
 
@@ -166,18 +167,12 @@ def election_changes(options: DataFrame, window_end=WINDOW_END) -> DataFrame:
         _norm(F.col("compensation")).alias("comp"), "sent_at",
         "rate_attendance", "rate_duty", "election_date",
     )
-    w = Window.partitionBy("election_id", "person_id").orderBy("option_id")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    latest_first = Window.partitionBy("election_id", "person_id").orderBy(F.desc("option_id"))
-    return (
-        options.where(F.col("election_date") < cutoff)
-        .select("election_id", "person_id", "option_id", version.alias("v"))
-        .withColumn("sent", F.last(F.when(F.col("v.sent_at").isNotNull(), F.col("v")),
-                                   ignorenulls=True).over(earlier))
-        .withColumn("_rank", F.row_number().over(latest_first))
-        .where(F.col("_rank") == 1)
-        .select("election_id", "person_id", F.col("v").alias("latest"), "sent")
-    )
+    keys = ["election_id", "person_id"]
+    versions = (options.where(F.col("election_date") < cutoff)
+                .select(*keys, "option_id", version.alias("v")))
+    sent = previous_matching(keys, ["option_id"], F.col("v.sent_at").isNotNull(), F.col("v"))
+    return (latest_per_key(versions.withColumn("sent", sent), keys, ["option_id"])
+            .select(*keys, F.col("v").alias("latest"), "sent"))
 
 
 def election_rows(changes: DataFrame) -> DataFrame:

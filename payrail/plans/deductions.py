@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from payrail.functions.dates import as_date, lit_date
 from payrail.functions.text import digits_only
+from payrail.operators.temporal import flag_group
 from payrail.plans.params import AS_OF, sql_date
 from payrail.sources.tables import Tables
 
@@ -306,13 +307,11 @@ def link_refunds(spark: SparkSession, root, as_of=REFUND_AS_OF) -> DataFrame:
 def excess_flags(outbox: DataFrame, limit=EXCESS_LIMIT) -> DataFrame:
     """Pending ``mu`` rows of people whose pending total (days + hours / 8) exceeds the limit."""
     pending = outbox.where((F.col("feed") == "mu") & (F.col("result") == "PE"))
-    totals = pending.groupBy("doc_number").agg(
-        (F.coalesce(F.sum(F.when(F.col("unit") == "D", F.col("quantity"))), F.lit(0))
-         + F.coalesce(F.sum(F.when(F.col("unit") == "H", F.col("quantity"))), F.lit(0))
-         / HOURS_PER_DAY).alias("total"))
-    over = totals.where(F.col("total") > limit)
-    return pending.join(over, "doc_number", "inner").select(
-        "outbox_id", "doc_number", F.col("total").cast("decimal(12,4)").alias("total"),
+    total = (F.coalesce(F.sum(F.when(F.col("unit") == "D", F.col("quantity"))), F.lit(0))
+             + F.coalesce(F.sum(F.when(F.col("unit") == "H", F.col("quantity"))), F.lit(0))
+             / HOURS_PER_DAY)
+    return flag_group(pending, ["doc_number"], total, lambda t: t > limit).select(
+        "outbox_id", "doc_number", F.col("group_total").cast("decimal(12,4)").alias("total"),
         F.lit("ERROR").alias("result"))
 
 

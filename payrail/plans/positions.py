@@ -23,6 +23,7 @@ from payrail.functions.dates import (
     as_date, current_years, from_sentinel, lit_date, school_year_start_of,
 )
 from payrail.functions.text import digits_only, try_int
+from payrail.operators.temporal import ordered_join
 from payrail.plans.params import AS_OF, RESERVATION_STATUS, SENTINEL, sql_date
 from payrail.sources.tables import Tables
 
@@ -100,12 +101,10 @@ def leave_notes(jobs: DataFrame, leaves: DataFrame, as_of) -> DataFrame:
                & ~F.coalesce(F.col("R") < F.col("published"), F.lit(False))
                & ~F.coalesce(F.year("R") < first_year, F.lit(False)))
     )
-    note = F.struct(F.col("n_from"), F.col("leave_id"),
-                    F.concat(F.lit("cause "), F.col("cause_id").cast("string"), F.lit(": "),
-                             _range_text(F.col("n_from"), F.col("n_to"))).alias("text"))
+    text = F.concat(F.lit("cause "), F.col("cause_id").cast("string"), F.lit(": "),
+                    _range_text(F.col("n_from"), F.col("n_to")))
     return noted.groupBy(F.col("holder_job_id").alias("job_id")).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(note)), lambda n: n["text"]),
-                     "; ").alias("leave_notes"))
+        ordered_join(text, F.struct("n_from", "leave_id"), "; ").alias("leave_notes"))
 
 
 def hr_positions(spark: SparkSession, root, as_of=AS_OF, docs=()) -> DataFrame:

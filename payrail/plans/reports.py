@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from payrail.functions.dates import current_years, lit_date
 from payrail.functions.text import clean_document, clean_message, check_digit, digits_only, \
     document_number
+from payrail.operators.temporal import not_superseded
 from payrail.plans.params import AS_OF, EPOCH, sql_date
 from payrail.sources.tables import Tables
 
@@ -169,17 +170,11 @@ def teaching_errors(spark: SparkSession, root, epoch=EPOCH) -> DataFrame:
 def unsuperseded_errors(rows: DataFrame, keys: list[str], known_only: bool) -> DataFrame:
     """Error rows with no later row (higher outbox_id) sharing all ``keys``.
 
-    NULL keys never match (plain equality), so errors with a NULL key part always stay.
-    With ``known_only`` only rows of a known result can supersede. The latest id per key is
-    a grouped aggregate joined back to the errors.
+    NULL keys never match, so errors with a NULL key part always stay. With
+    ``known_only`` only rows of a known result can supersede.
     """
     candidates = rows.where(_known_result(F.col("result"))) if known_only else rows
-    latest = candidates.groupBy(*keys).agg(F.max("outbox_id").alias("_latest"))
-    errors = rows.where(F.col("result") == "ERROR")
-    cond = [errors[k] == latest[k] for k in keys]
-    joined = errors.join(latest, cond, "left")
-    return joined.where(F.col("_latest").isNull() | (F.col("_latest") <= errors["outbox_id"])) \
-        .select(*[errors[c] for c in errors.columns])
+    return not_superseded(rows.where(F.col("result") == "ERROR"), candidates, keys)
 
 
 def _count_errors(errors: DataFrame, by: list[str]) -> DataFrame:

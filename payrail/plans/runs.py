@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.functions.dates import as_datetime, lit_ts, month_before
+from payrail.operators.updates import update_from
 from payrail.plans import appointments, benefits, checks, claims, deductions, teaching
 from payrail.sources import outbox
 from payrail.sources.tables import Tables
@@ -73,12 +74,9 @@ def run_absence_deductions(spark: SparkSession, root, target: str, run_id: str,
     feed = "md" if as_datetime(as_of).day <= deductions.AMENDMENTS_ONLY_UNTIL_DAY else "mu"
     outbox.publish(deductions.absence_deductions_feed(spark, src, as_of), target, feed, run_id,
                    window_start, window_end)
-    moves = deductions.absence_state_transitions(spark, src, as_of).select(
-        "absence_id", "new_state", F.col("sent_on").alias("new_sent_on"))
-    nxt = (src.absences.join(moves, "absence_id", "left")
-           .withColumn("state", F.coalesce("new_state", "state"))
-           .withColumn("sent_on", F.coalesce("new_sent_on", "sent_on"))
-           .select(*src.absences.columns))
+    moves = deductions.absence_state_transitions(spark, src, as_of)
+    nxt = update_from(src.absences, moves, ["absence_id"],
+                      {"state": "new_state", "sent_on": "sent_on"})
     outbox.write_next_state(nxt, f"{target}/state/absences", run_id)
 
 
