@@ -88,11 +88,12 @@ def pass_holders(claims: DataFrame, year: int, month: int) -> DataFrame:
 
 
 def taxable_days_of(claims: DataFrame, jobs: DataFrame, assignments: DataFrame,
-                    year: int, month: int) -> DataFrame:
+                    year: int, month: int, count_hours_once: bool = False) -> DataFrame:
     """Commuting days in (year, month) for each pass holder with a counted assignment.
 
     ``H`` adds an assignment's weekly hours once per class-day entry (once when it has
-    none), as the payroll rule does; ``D`` counts the distinct class weekdays.
+    none), as the payroll rule does; with ``count_hours_once`` each assignment's hours
+    count once. ``D`` counts the distinct class weekdays.
     """
     first = F.make_date(F.lit(year), F.lit(month), F.lit(1))
     last = F.last_day(first)
@@ -110,9 +111,11 @@ def taxable_days_of(claims: DataFrame, jobs: DataFrame, assignments: DataFrame,
     # summing weekly hours over these rows adds them once per entry, and the distinct
     # days are a plain count; both aggregate map-side, nothing is gathered per person.
     per_entry = counted.select("person_id", "weekly_hours",
-                               F.explode_outer("class_days").alias("day"))
+                               F.posexplode_outer("class_days").alias("pos", "day"))
+    counted_hours = (F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.col("weekly_hours"))
+                     if count_hours_once else F.col("weekly_hours"))
     per_person = per_entry.groupBy("person_id").agg(
-        F.sum("weekly_hours").cast("decimal(9,2)").alias("weekly_hours"),
+        F.sum(counted_hours).cast("decimal(9,2)").alias("weekly_hours"),
         F.count_distinct("day").alias("weekdays"),
     )
     h = F.col("weekly_hours")

@@ -201,11 +201,13 @@ def _segment(kind: str, frm: Column, to: Column, reason: Column, emit: Column) -
                     F.coalesce(emit, F.lit(False)).alias("emit"))
 
 
-def leave_segments(jobs: DataFrame, leaves: DataFrame) -> DataFrame:
+def leave_segments(jobs: DataFrame, leaves: DataFrame, keep_open_tail: bool = False
+                   ) -> DataFrame:
     """Paid segments of jobs split around their qualifying leaves (see the module notes).
 
     ``jobs`` needs job_id, start_date, end_date, planned_end, end_reason and annulled;
-    ``leaves`` is :func:`qualifying_leaves`.
+    ``leaves`` is :func:`qualifying_leaves`. A holder with no end date gets no segment
+    after the last leave, as payroll expects; ``keep_open_tail`` emits it open-ended.
     """
     j = jobs.select("job_id", F.col("start_date").alias("S"),
                     from_sentinel(F.col("end_date")).alias("E"), "planned_end",
@@ -227,7 +229,9 @@ def leave_segments(jobs: DataFrame, leaves: DataFrame) -> DataFrame:
             _segment("between", resume, F.col("N"), F.lit(WORKED_REASON),
                      F.col("has_next") & (after_sub < F.col("N"))),
             _segment("after", resume, F.col("E"), F.col("job_reason"),
-                     ~F.col("has_next") & (after_sub < F.col("E"))),
+                     ~F.col("has_next") & ((after_sub < F.col("E"))
+                                           | (F.lit(keep_open_tail) & F.col("E").isNull()
+                                              & after_sub.isNotNull()))),
             _segment("paid", paid_from, paid_to, F.lit(PAID_LEAVE_REASON),
                      F.col("cause_id").isin(*PAID_LEAVE_CAUSES) & (paid_from <= paid_to)),
         ), lambda s: s["emit"])).alias("seg"))

@@ -213,3 +213,35 @@ def test_grade_by_category(spark):
     assert got == {1: 30002, 2: 30001, 3: 41000, 4: None}
     bad = checks.invalid_grade_categories(grade_map).collect()[0]
     assert (bad.violations, bad.blocking) == (1, True)
+
+
+def test_open_tail_and_hours_once_options(spark):
+    from payrail.plans import teaching
+
+    jobs = spark.createDataFrame([(1, D(2020, 3, 1), None, None, 10, 0)],
+                                 "job_id long, start_date date, end_date date, "
+                                 "planned_end date, end_reason int, annulled int")
+    leaves = spark.createDataFrame(
+        [(9, 1, 6, dt.datetime(2020, 4, 1), D(2020, 4, 1), D(2020, 4, 30), None, False, True)],
+        "leave_id long, job_id long, cause_id int, registered_at timestamp_ntz, L date, "
+        "R date, N date, has_next boolean, is_first boolean")
+    kinds = {r.kind: (r.seg_from, r.seg_to) for r in
+             teaching.leave_segments(jobs, leaves).collect()}
+    assert kinds == {"before": (D(2020, 3, 1), D(2020, 4, 1))}
+    kinds = {r.kind: (r.seg_from, r.seg_to) for r in
+             teaching.leave_segments(jobs, leaves, keep_open_tail=True).collect()}
+    assert kinds["after"] == (D(2020, 5, 1), None)
+
+    claims = spark.createDataFrame([(1, 3, 2020, 5, Decimal("1"), 10, None)],
+                                   "person_id long, comp_type int, claim_year int, "
+                                   "claim_month int, quantity decimal(6,2), site_id long, "
+                                   "annulled_on date")
+    jobs2 = spark.createDataFrame([(11, 1, 0)], "job_id long, person_id long, annulled int")
+    assignments = spark.createDataFrame(
+        [(101, 11, 10, 0, Decimal("4.00"), D(2020, 1, 1), None, ["LUN", "MAR", "MIE"])],
+        "assignment_id long, job_id long, site_id long, annulled int, "
+        "weekly_hours decimal(5,2), valid_from date, valid_to date, class_days array<string>")
+    many = benefits.taxable_days_of(claims, jobs2, assignments, 2020, 5).collect()[0]
+    once = benefits.taxable_days_of(claims, jobs2, assignments, 2020, 5,
+                                    count_hours_once=True).collect()[0]
+    assert (float(many.weekly_hours), float(once.weekly_hours)) == (12.0, 4.0)
