@@ -123,7 +123,7 @@ def carried_over_leaves(spark: SparkSession, root, as_of=AS_OF) -> DataFrame:
     working_holders = src.assignments.where(
         (F.col("annulled") == 0)
         & (F.col("valid_to").isNull() | (F.col("valid_to") >= lit_date(as_of)))
-    ).select(F.col("job_id").alias("holder_job_id"))
+    ).select(F.col("job_id").alias("holder_job_id")).distinct()
     return (
         src.leaves.where(F.col("migrated_lot").isNull()
                          & (F.to_date("registered_at") < year_start))
@@ -148,8 +148,10 @@ def absences_without_roster(spark: SparkSession, root, as_of=AS_OF) -> DataFrame
         .groupBy("site_id", "year", "month")
         .agg(F.count_distinct("absence_id").alias("pending"))
     )
+    # Distinct site-months first: the roster shrinks map-side to one row per key, so a
+    # busy site's roster rows do not all travel to one task of the anti join.
     roster = src.roster.select("site_id", F.col("roster_year").alias("year"),
-                               F.col("roster_month").alias("month"))
+                               F.col("roster_month").alias("month")).distinct()
     return pending.join(roster, ["site_id", "year", "month"], "left_anti").select(
         "site_id", F.col("year").cast("int"), F.col("month").cast("int"),
         F.col("pending").cast("bigint"))

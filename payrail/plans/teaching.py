@@ -343,7 +343,8 @@ def teaching_rows(src: Tables, people: DataFrame, window_start, window_end, load
         people.select("person_id").distinct(), "person_id", "left_semi")
     if drop_same_window:
         changed = changed_teaching_jobs(src.spark, src, window_start, window_end).select("job_id")
-        annulled = annulled_teaching_jobs(src.spark, src, window_start, window_end).select("job_id")
+        annulled = annulled_teaching_jobs(src.spark, src, window_start, window_end) \
+            .select("job_id").distinct()
         both = changed.join(annulled, "job_id", "left_semi").distinct()
         jobs = jobs.join(both, "job_id", "left_anti")
     segments = leave_segments(jobs, qualifying_leaves(src))
