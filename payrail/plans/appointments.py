@@ -63,9 +63,21 @@ def covered_jobs(jobs: DataFrame) -> DataFrame:
                       & (F.col("post_function_id") != EXCLUDED_POST_FUNCTION))
 
 
-def appointment_base(src: Tables) -> DataFrame:
-    """Assignments of covered jobs, with the job's columns prefixed ``job_``."""
-    jobs = covered_jobs(src.jobs).select(
+def appointment_base(src: Tables, job_ids: DataFrame | None = None) -> DataFrame:
+    """Assignments of covered jobs, with the job's columns prefixed ``job_``.
+
+    ``job_ids`` (a frame with ``job_id``) restricts both sides to the jobs a branch can
+    touch before they are joined: the window's changes are few, so both tables are reduced
+    by a semi-join against a small id set (broadcast by AQE when it is small enough) and
+    the join that follows moves only those jobs' rows, never the whole tables.
+    """
+    jobs = covered_jobs(src.jobs)
+    assignments = src.assignments
+    if job_ids is not None:
+        ids = job_ids.select("job_id").where(F.col("job_id").isNotNull()).distinct()
+        jobs = jobs.join(ids, "job_id", "left_semi")
+        assignments = assignments.join(ids, "job_id", "left_semi")
+    jobs = jobs.select(
         "job_id", "person_id",
         F.col("post_function_id"), F.col("start_date").alias("job_start"),
         F.col("end_date").alias("job_end"), F.col("end_reason").alias("job_end_reason"),
@@ -73,7 +85,7 @@ def appointment_base(src: Tables) -> DataFrame:
         F.col("position_number"), F.col("tenure"), F.col("site_id").alias("job_site_id"),
         F.col("annulled").alias("job_annulled"),
     )
-    return src.assignments.join(jobs, "job_id", "inner")
+    return assignments.join(jobs, "job_id", "inner")
 
 
 def own_function(base: DataFrame) -> DataFrame:
@@ -84,7 +96,8 @@ def hire_events(spark: SparkSession, root, window_start=WINDOW_START,
                 window_end=WINDOW_END, epoch=EPOCH) -> DataFrame:
     """New appointments: own-function assignments registered in the window (status 1)."""
     src = Tables.of(spark, root)
-    rows = own_function(appointment_base(src)).where(
+    registered = src.assignments.where(in_window(F.col("registered_at"), window_start, window_end))
+    rows = own_function(appointment_base(src, registered)).where(
         in_window(F.col("registered_at"), window_start, window_end)
         & (F.col("job_start") >= lit_date(epoch))
         & (F.col("valid_from") >= lit_date(epoch))
@@ -108,7 +121,8 @@ def termination_events(spark: SparkSession, root, window_start=WINDOW_START,
     """Terminations registered in the window of jobs hired earlier (status 8)."""
     src = Tables.of(spark, root)
     epoch_d = lit_date(epoch)
-    rows = own_function(appointment_base(src)).where(
+    ended = src.jobs.where(in_window(F.col("end_registered_at"), window_start, window_end))
+    rows = own_function(appointment_base(src, ended)).where(
         in_window(F.col("job_end_registered_at"), window_start, window_end)
         & ~F.coalesce(in_window(F.col("hire_registered_at"), window_start, window_end),
                       F.lit(False))
@@ -157,7 +171,7 @@ def annulment_events(spark: SparkSession, root, window_start=WINDOW_START,
                       F.struct("registered_at", "annulment_id")).alias("a"))
     )
     assignment = (
-        appointment_base(src)
+        appointment_base(src, annulled)
         .where((F.col("job_start") >= lit_date(epoch))
                & ((F.col("function_id") == F.col("post_function_id"))
                   | (F.col("function_id") == EXTENSION_FUNCTION)))
@@ -175,9 +189,11 @@ def annulment_events(spark: SparkSession, root, window_start=WINDOW_START,
     )
 
 
-def _holder_rows(src: Tables) -> DataFrame:
-    """Own-function assignments with hours of covered jobs: the posts a leave can reserve."""
-    return own_function(appointment_base(src)).where(F.col("weekly_hours") > 0).select(
+def _holder_rows(src: Tables, holder_ids: DataFrame) -> DataFrame:
+    """Own-function assignments with hours of the given holders' covered jobs: the posts
+    their leaves can reserve."""
+    ids = holder_ids.select(F.col("holder_job_id").alias("job_id"))
+    return own_function(appointment_base(src, ids)).where(F.col("weekly_hours") > 0).select(
         F.col("job_id").alias("holder_job_id"), "assignment_id",
         F.col("valid_from").alias("S"), "valid_to", "weekly_hours",
     )
@@ -202,7 +218,7 @@ def reservation_events(spark: SparkSession, root, window_start=WINDOW_START,
                                   F.col("end_date").alias("R"))
     rows = (
         leaves.join(substitutes, "substitute_job_id", "inner")
-        .join(_holder_rows(src), "holder_job_id", "inner")
+        .join(_holder_rows(src, leaves), "holder_job_id", "inner")
         .withColumn("L", _leave_day(F.col("registered_at"), F.col("S")))
         .where((F.col("R") >= lit_date(epoch)) & (F.col("R") > F.col("S"))
                & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("L"))))
@@ -233,9 +249,10 @@ def reservation_cancellations(spark: SparkSession, root, window_start=WINDOW_STA
         .where(F.col("status").isNotNull())
         .select("leave_id", "holder_job_id", "substitute_job_id", "registered_at", "status")
     )
+    covering = annulled.join(leaves, "substitute_job_id", "inner")
     rows = (
-        annulled.join(leaves, "substitute_job_id", "inner")
-        .join(_holder_rows(src), "holder_job_id", "inner")
+        covering
+        .join(_holder_rows(src, covering), "holder_job_id", "inner")
         .withColumn("L", _leave_day(F.col("registered_at"), F.col("S")))
     )
     return rows.select(
@@ -251,7 +268,11 @@ def extension_events(spark: SparkSession, root, window_start=WINDOW_START,
                      window_end=WINDOW_END, epoch=EPOCH) -> DataFrame:
     """Extra weekly hours on a post (start) and their end, with post and total hours."""
     src = Tables.of(spark, root)
-    base = appointment_base(src)
+    touched = src.assignments.where(
+        (F.col("function_id") == EXTENSION_FUNCTION)
+        & (in_window(F.col("registered_at"), window_start, window_end)
+           | in_window(F.col("end_registered_at"), window_start, window_end)))
+    base = appointment_base(src, touched)
     post_hours = (
         own_function(base).groupBy("job_id")
         .agg(F.min_by("weekly_hours", "assignment_id").alias("post_hours"))
