@@ -164,17 +164,23 @@ def affected_people(spark: SparkSession, root, window_start=WINDOW_START,
     )
 
 
-def qualifying_leaves(src: Tables) -> DataFrame:
+def qualifying_leaves(src: Tables, job_ids: DataFrame | None = None) -> DataFrame:
     """Leaves that split their holder's job, with their neighbours in registration order.
 
     ``next`` is the least other leave (by time, then id) registered at or after this one.
     Among leaves registered at the same instant, the first points at the second and the
-    others point back at the first.
+    others point back at the first. ``job_ids`` limits the work to those holder jobs; the
+    neighbour window is partitioned by job, so the kept jobs' results do not change.
     """
     live_substitutes = src.jobs.where(F.col("annulled") == 0).select(
         F.col("job_id").alias("substitute_job_id"), F.col("end_date").alias("R"))
+    candidates = src.leaves
+    if job_ids is not None:
+        candidates = candidates.join(
+            job_ids.select(F.col("job_id").alias("holder_job_id")).distinct(),
+            "holder_job_id", "left_semi")
     leaves = (
-        src.leaves.where(F.col("cause_id").isin(*SPLITTING_CAUSES)
+        candidates.where(F.col("cause_id").isin(*SPLITTING_CAUSES)
                          & F.col("registered_at").isNotNull())
         .join(live_substitutes, "substitute_job_id", "inner")
         .select("leave_id", F.col("holder_job_id").alias("job_id"), "cause_id",
@@ -347,7 +353,7 @@ def teaching_rows(src: Tables, people: DataFrame, window_start, window_end, load
             .select("job_id").distinct()
         both = changed.join(annulled, "job_id", "left_semi").distinct()
         jobs = jobs.join(both, "job_id", "left_anti")
-    segments = leave_segments(jobs, qualifying_leaves(src))
+    segments = leave_segments(jobs, qualifying_leaves(src, jobs.select("job_id")))
     classified = classify_segments(segments, src, function_groups)
     sites = src.sites.where(F.col("payroll_code").isNotNull()).select(
         F.col("site_id").alias("job_site_id"), F.trim("payroll_code").alias("mapped_code"))
