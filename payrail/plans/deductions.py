@@ -139,7 +139,13 @@ def match_roster(absences: DataFrame, src: Tables) -> DataFrame:
     also on the pay cycle."""
     keyed = _match_input(absences, src)
     pos = F.struct("position_number", "inst_code", "subject_code")
-    roster = src.roster
+    # Only the batch's months can match: bound the roster by the first and last month of
+    # the absences (two scalar subqueries over their scan) before reducing it per key.
+    month = F.year("start_date") * 100 + F.month("start_date")
+    span = _matchable(absences).agg(F.min(month).alias("lo"), F.max(month).alias("hi"))
+    roster_month = F.col("roster_year") * 100 + F.col("roster_month")
+    roster = src.roster.where((roster_month >= span.select("lo").scalar())
+                              & (roster_month <= span.select("hi").scalar()))
     by_site = (roster.where(F.col("roster_type") != 3)
                .groupBy("person_doc", "roster_year", "roster_month", "roster_type", "site_id")
                .agg(F.min(pos).alias("pos")))
