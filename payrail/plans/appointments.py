@@ -74,7 +74,7 @@ def appointment_base(src: Tables, job_ids: DataFrame | None = None) -> DataFrame
     jobs = covered_jobs(src.jobs)
     assignments = src.assignments
     if job_ids is not None:
-        ids = job_ids.select("job_id").where(F.col("job_id").isNotNull()).distinct()
+        ids = job_ids.select("job_id").where(F.col("job_id").isNotNull())
         jobs = jobs.join(ids, "job_id", "left_semi")
         assignments = assignments.join(ids, "job_id", "left_semi")
     jobs = jobs.select(

@@ -177,7 +177,7 @@ def qualifying_leaves(src: Tables, job_ids: DataFrame | None = None) -> DataFram
     candidates = src.leaves
     if job_ids is not None:
         candidates = candidates.join(
-            job_ids.select(F.col("job_id").alias("holder_job_id")).distinct(),
+            job_ids.select(F.col("job_id").alias("holder_job_id")),
             "holder_job_id", "left_semi")
     leaves = (
         candidates.where(F.col("cause_id").isin(*SPLITTING_CAUSES)
