@@ -66,16 +66,17 @@ def covered_jobs(jobs: DataFrame) -> DataFrame:
 def appointment_base(src: Tables, job_ids: DataFrame | None = None) -> DataFrame:
     """Assignments of covered jobs, with the job's columns prefixed ``job_``.
 
-    ``job_ids`` (a frame with ``job_id``) restricts both sides to the jobs a branch can
-    touch before they are joined: the window's changes are few, so both tables are reduced
-    by a semi-join against a small id set (broadcast by AQE when it is small enough) and
-    the join that follows moves only those jobs' rows, never the whole tables.
+    Branches whose window filter sits on one side of the join (hires on the assignment's
+    registration, terminations on the job's) need nothing more: that side shrinks at the
+    scan and AQE broadcasts it. Branches whose window rows meet the base only through a
+    later join or aggregate (annulments, reservations, extension post hours) pass
+    ``job_ids`` (a frame with ``job_id``): the assignments are reduced by a semi-join
+    against that small id set first, so the base join never covers the whole tables.
     """
     jobs = covered_jobs(src.jobs)
     assignments = src.assignments
     if job_ids is not None:
         ids = job_ids.select("job_id").where(F.col("job_id").isNotNull())
-        jobs = jobs.join(ids, "job_id", "left_semi")
         assignments = assignments.join(ids, "job_id", "left_semi")
     jobs = jobs.select(
         "job_id", "person_id",
@@ -96,8 +97,7 @@ def hire_events(spark: SparkSession, root, window_start=WINDOW_START,
                 window_end=WINDOW_END, epoch=EPOCH) -> DataFrame:
     """New appointments: own-function assignments registered in the window (status 1)."""
     src = Tables.of(spark, root)
-    registered = src.assignments.where(in_window(F.col("registered_at"), window_start, window_end))
-    rows = own_function(appointment_base(src, registered)).where(
+    rows = own_function(appointment_base(src)).where(
         in_window(F.col("registered_at"), window_start, window_end)
         & (F.col("job_start") >= lit_date(epoch))
         & (F.col("valid_from") >= lit_date(epoch))
@@ -121,8 +121,7 @@ def termination_events(spark: SparkSession, root, window_start=WINDOW_START,
     """Terminations registered in the window of jobs hired earlier (status 8)."""
     src = Tables.of(spark, root)
     epoch_d = lit_date(epoch)
-    ended = src.jobs.where(in_window(F.col("end_registered_at"), window_start, window_end))
-    rows = own_function(appointment_base(src, ended)).where(
+    rows = own_function(appointment_base(src)).where(
         in_window(F.col("job_end_registered_at"), window_start, window_end)
         & ~F.coalesce(in_window(F.col("hire_registered_at"), window_start, window_end),
                       F.lit(False))
