@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from payrail.functions.dates import lit_date, month_before
 from payrail.operators.temporal import latest_per_key, previous_matching
-from payrail.plans.params import SENTINEL, WINDOW_END, sql_date
+from payrail.plans.params import SENTINEL, WINDOW_END
 from payrail.sources.tables import Tables
 
 TRANSIT_PASS = 3

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.functions.audit import is_json
-from payrail.functions.dates import as_date, lit_date, month_before, school_year_start_of
+from payrail.functions.dates import lit_date, month_before, school_year_start_of
 from payrail.functions.text import strip_ws
 from payrail.plans.params import AS_OF, SENTINEL, WINDOW_END, sql_date
 from payrail.sources.tables import Tables

@@ -24,7 +24,7 @@ from payrail.functions.dates import (
 )
 from payrail.functions.text import digits_only, try_int
 from payrail.operators.temporal import ordered_join
-from payrail.plans.params import AS_OF, RESERVATION_STATUS, SENTINEL, sql_date
+from payrail.plans.params import AS_OF, RESERVATION_STATUS, sql_date
 from payrail.sources.tables import Tables
 
 # Appointment statuses that mean the post is held by its holder (hire and termination).

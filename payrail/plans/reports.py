@@ -9,8 +9,6 @@ one task that sorts all of their rows, and the join back is skew-split by AQE.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
