@@ -194,3 +194,62 @@ def test_deduction_window_ends_mid_next_month_or_today(spark, now, end):
                                 "window_end timestamp_ntz")
     row = periods.next_run_windows(spark, Tables.from_frames(spark, periods=log), now).collect()[0]
     assert (row.window_start, row.window_end, row.refused) == (dt.datetime(2019, 8, 15), end, False)
+
+
+def _appointment_world(spark):
+    """A holder (job 1, 40 own hours plus an 8-hour extension) whose cause-16 leave of
+    2019-05-10 is covered by substitute job 2 until 2019-06-20; the substitute's
+    appointment is later annulled, and an annulment of job 1 carries a cut-off image."""
+    ts = dt.datetime
+    jobs = spark.createDataFrame([
+        (1, 7, 5, "H", D(2019, 3, 1), None, None, ts(2019, 2, 20), None, 123, "E", 10, 0),
+        (2, 8, 5, "H", D(2019, 5, 10), D(2019, 6, 20), 10, ts(2019, 5, 9), None, None, "S",
+         10, 0),
+    ], "job_id long, person_id long, post_function_id int, pay_scale string, start_date date, "
+       "end_date date, end_reason int, hire_registered_at timestamp_ntz, "
+       "end_registered_at timestamp_ntz, position_number int, tenure string, site_id long, "
+       "annulled int")
+    assignments = spark.createDataFrame([
+        (11, 1, 5, Decimal(40), None, D(2019, 3, 1), None, ts(2019, 2, 20), None, 0),
+        (12, 1, 100006, Decimal(8), None, D(2019, 5, 1), D(2019, 12, 31), ts(2019, 4, 20),
+         None, 0),
+    ], "assignment_id long, job_id long, function_id int, weekly_hours decimal(5,2), "
+       "job_hours decimal(5,2), valid_from date, valid_to date, registered_at timestamp_ntz, "
+       "end_registered_at timestamp_ntz, annulled int")
+    leaves = spark.createDataFrame([(1, 1, 2, 16, ts(2019, 5, 10, 9), ts(2019, 5, 12))],
+                                   "leave_id long, holder_job_id long, substitute_job_id long, "
+                                   "cause_id int, registered_at timestamp_ntz, "
+                                   "updated_at timestamp_ntz")
+    annulments = spark.createDataFrame([
+        (1, "2", "DESIGNACION", ts(2019, 7, 5),
+         '{"start_date": "2019-05-10", "end_date": "2019-06-20"}'),
+        (2, " 1", "DESIGNACION", ts(2019, 7, 6), '{"start_date": "2019-0'),  # cut off
+    ], "annulment_id long, annulled_key string, kind string, registered_at timestamp_ntz, "
+       "payload string")
+    return Tables.from_frames(spark, jobs=jobs, assignments=assignments, leaves=leaves,
+                              annulments=annulments)
+
+
+def test_reservation_then_its_cancellation(spark):
+    from payrail.plans import appointments
+
+    src = _appointment_world(spark)
+    epoch = D(2019, 3, 1)
+    reserved = appointments.reservation_events(
+        spark, src, dt.datetime(2019, 5, 1), dt.datetime(2019, 6, 1), epoch).collect()
+    assert [(r.status, r.date_from, r.date_to) for r in reserved] == [(4, d(5, 11), d(6, 20))]
+    cancelled = appointments.reservation_cancellations(
+        spark, src, dt.datetime(2019, 7, 1), dt.datetime(2019, 8, 1)).collect()
+    assert [(r.status, r.date_from, r.date_to) for r in cancelled] == [(104, d(5, 11), d(6, 20))]
+    assert appointments.annulment_events(
+        spark, src, dt.datetime(2019, 7, 1), dt.datetime(2019, 8, 1), epoch).count() == 0
+
+
+def test_extension_hours(spark):
+    from payrail.plans import appointments
+
+    src = _appointment_world(spark)
+    ext = appointments.extension_events(
+        spark, src, dt.datetime(2019, 4, 1), dt.datetime(2019, 5, 1), D(2019, 3, 1)).collect()
+    assert [(r.kind, float(r.post_hours), float(r.assigned_hours)) for r in ext] == \
+        [("start", 40.0, 48.0)]
