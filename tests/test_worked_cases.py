@@ -253,3 +253,75 @@ def test_extension_hours(spark):
         spark, src, dt.datetime(2019, 4, 1), dt.datetime(2019, 5, 1), D(2019, 3, 1)).collect()
     assert [(r.kind, float(r.post_hours), float(r.assigned_hours)) for r in ext] == \
         [("start", 40.0, 48.0)]
+
+
+def test_coordination_reason_only_without_a_function_group(spark):
+    src, segs, _ = _segments(spark, [])
+    assignments = spark.createDataFrame(
+        [(1, 11, 700, 5, 75, Decimal("10.00"), 0)],
+        "job_id long, assignment_id long, seat_id long, function_id int, subject_id int, "
+        "weekly_hours decimal(5,2), annulled int")
+    src = src.with_frames(assignments=assignments)
+    plain = teaching.classify_segments(segs, src).collect()[0]
+    grouped = teaching.classify_segments(segs, src, function_groups={10: [5]}).collect()[0]
+    # An ended coordination row ends with reason 50; when a function group set the subject,
+    # the job's own reason stays.
+    assert (plain.subject_code, plain.end_reason) == (75, 50)
+    assert (grouped.subject_code, grouped.tenure, grouped.end_reason) == (75, "I", 10)
+
+
+def _deduction_world(spark, weekly_hours):
+    day = D(2020, 5, 4)
+    absences = spark.createDataFrame(
+        [(1, 1, None, 7, 11, 10, "ND", "INJ", "I", 1, "N", "P", "D", Decimal(1), None, day, day,
+          None, dt.datetime(2020, 5, 5)),
+         (2, 2, None, 7, 11, 10, "ND", "INJ", "I", 1, "N", "P", "D", Decimal(1), None,
+          D(2019, 11, 4), D(2019, 11, 4), None, dt.datetime(2019, 11, 5))],  # old absence
+        "absence_id long, request_id long, original_absence_id long, person_id long, "
+        "assignment_id long, site_id long, staff_type string, cause_code string, "
+        "cause_kind string, cause_factor int, movement_type string, state string, unit string, "
+        "quantity decimal(5,2), pay_cycle int, start_date date, end_date date, sent_on date, "
+        "registered_at timestamp_ntz")
+    sites = spark.createDataFrame([(10, "0101", "Site", [201911, 202005], None, None)],
+                                  "site_id long, payroll_code string, site_name string, "
+                                  "closed_months array<int>, saturday_from date, "
+                                  "saturday_to date")
+    roster = spark.createDataFrame(
+        [(10, 12345678, 2020, 5, 1, 1, "0101", 55, "151", "E"),
+         (10, 12345678, 2019, 11, 1, 1, "0101", 55, "151", "E")],
+        "site_id long, person_doc long, roster_year int, roster_month int, roster_type int, "
+        "pay_cycle int, inst_code string, position_number int, subject_code string, "
+        "tenure string")
+    people = spark.createDataFrame([(7, "1234567-8")], "person_id long, doc_number string")
+    assignments = spark.createDataFrame([(11, 21, Decimal(weekly_hours))],
+                                        "assignment_id long, job_id long, "
+                                        "weekly_hours decimal(5,2)")
+    jobs = spark.createDataFrame([(21, 10, 1)], "job_id long, site_id long, pay_cycle int")
+    return Tables.from_frames(spark, absences=absences, sites=sites, roster=roster,
+                              people=people, assignments=assignments, jobs=jobs)
+
+
+def test_zero_hour_absence_is_sent_without_a_row(spark):
+    as_of = D(2020, 6, 15)
+    src = _deduction_world(spark, 0)
+    claimed = deductions.eligible_rows(src.absences, src.sites, as_of)
+    rows = deductions.deduction_rows(deductions.match_roster(claimed, src), src.sites,
+                                     deductions.batch_spans(claimed), as_of)
+    assert rows.count() == 0
+    states = {r.absence_id: r.new_state
+              for r in deductions.absence_state_transitions(spark, src, as_of).collect()}
+    assert states == {1: "E", 2: "P"}
+    priced = deductions.deduction_rows(
+        deductions.match_roster(claimed, _deduction_world(spark, 20)), src.sites,
+        deductions.batch_spans(claimed), as_of).collect()
+    assert [(r.doc_number, float(r.quantity)) for r in priced] == [("12345678", 4.0)]
+
+
+def test_forced_ids_bypass_the_age_limit(spark):
+    src = _deduction_world(spark, 20)
+    as_of = D(2020, 6, 15)
+    plain = {r.absence_id for r in deductions.eligible_rows(src.absences, src.sites, as_of)
+             .collect()}
+    forced = {r.absence_id for r in deductions.eligible_rows(src.absences, src.sites, as_of,
+                                                             force_ids=(2,)).collect()}
+    assert (plain, forced) == ({1}, {1, 2})
