@@ -2,7 +2,8 @@
 
 A feed run is published in three writes, in this order:
 
-1. staged rows that break the payroll layout go to the quarantine table;
+1. staged rows are conformed to the payroll layout (documents as digits), and those that
+   still break it go to the quarantine table;
 2. the rows that fit go to the feed's outbox table;
 3. the run's period row goes to the period log.
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.functions.dates import lit_ts
+from payrail.functions.text import clean_document
 from payrail.plans.checks import broken_rule
 
 # Values that pass the layout, used for the layout columns a feed does not carry.
@@ -34,6 +36,14 @@ LAYOUT_DEFAULTS = {
 }
 
 
+def conform(rows: DataFrame) -> DataFrame:
+    """Staged rows in the payroll layout: documents as typed become their digits (NULL when
+    the typed text is not a document, which the layout check then quarantines)."""
+    if "doc_number" not in rows.columns:
+        return rows
+    return rows.withColumn("doc_number", clean_document(F.col("doc_number").cast("string")))
+
+
 def with_rule(rows: DataFrame, feed: str) -> DataFrame:
     """Staged rows with ``rule``, the first payroll-layout rule they break (NULL if none).
 
@@ -64,7 +74,7 @@ def publish(rows: DataFrame, target: str, feed: str, run_id: str, window_start,
     ``target/outbox/<feed>``, ``target/quarantine/<feed>`` and ``target/periods`` are
     written; the staged rows are computed once and reused by the two row writes.
     """
-    staged = with_rule(rows, feed).checkpoint(eager=True)
+    staged = with_rule(conform(rows), feed).checkpoint(eager=True)
     _write_run(staged.where(F.col("rule").isNotNull()), f"{target}/quarantine/{feed}", run_id)
     _write_run(staged.where(F.col("rule").isNull()).drop("rule"), f"{target}/outbox/{feed}",
                run_id)

@@ -71,3 +71,29 @@ def test_appointments_run_blocks_on_failed_checks(spark, sf001):
     with pytest.raises(runs.FeedBlocked):
         runs.run_appointments(spark, sf001, target, "r1", dt.datetime(2020, 6, 1),
                               dt.datetime(2020, 7, 1), dt.date(2020, 7, 1))
+
+
+def test_overtime_run_publishes_rows_and_settles_claims(spark, sf001):
+    target = tempfile.mkdtemp(prefix="runs-test-")
+    as_of = dt.date(2020, 7, 15)
+    runs.run_overtime(spark, sf001, target, "r1", dt.datetime(2020, 6, 1),
+                      dt.datetime(2020, 7, 1), as_of)
+    published = outbox.published_rows(spark, target, "he")
+    computed = runs.claims.overtime_feed(spark, sf001, as_of)
+    quarantined = spark.read.parquet(f"{target}/quarantine/he")
+    assert published.count() + quarantined.count() == computed.count()
+    assert published.count() > quarantined.count()
+    states = spark.read.parquet(f"{target}/state/monthly_claims")
+    assert states.count() == Tables.of(spark, sf001).monthly_claims.count()
+    before = Tables.of(spark, sf001).monthly_claims
+    # Earlier claimed rows are rejected, and the run's claims are sent.
+    assert states.where(F.col("state") == "E").count() > before.where(F.col("state") == "E").count()
+    assert states.where(F.col("state") == "R").count() >= before.where(
+        F.col("state").isin("X", "R")).count()
+
+
+def test_deduction_run_blocks_without_roster(spark, sf001):
+    target = tempfile.mkdtemp(prefix="runs-test-")
+    with pytest.raises(runs.FeedBlocked):
+        runs.run_absence_deductions(spark, sf001, target, "r1", dt.datetime(2020, 6, 1),
+                                    dt.datetime(2020, 7, 1), dt.date(2020, 7, 15))
