@@ -103,7 +103,7 @@ def annulled_teaching_jobs(spark: SparkSession, root, window_start=WINDOW_START,
         "annulment_id", "job_id", "person_id", "registered_at")
 
 
-def _leave_roles(src: Tables) -> DataFrame:
+def _leave_roles(src: Tables, leaves: DataFrame | None = None) -> DataFrame:
     """Each leave with its holder and substitute jobs (leaves without a substitute drop out)."""
     holder = src.jobs.select(
         F.col("job_id").alias("holder_job_id"), "person_id",
@@ -114,10 +114,33 @@ def _leave_roles(src: Tables) -> DataFrame:
         F.col("end_date").alias("substitute_end"),
         F.col("end_registered_at").alias("substitute_end_registered_at"),
         F.col("annulled").alias("substitute_annulled"))
-    return (src.leaves.join(holder, "holder_job_id", "inner")
+    leaves = src.leaves if leaves is None else leaves
+    return (leaves.join(holder, "holder_job_id", "inner")
             .join(substitute, "substitute_job_id", "inner"))
 
 
+def _window_leave_candidates(src: Tables, window_start, window_end) -> DataFrame:
+    """Ids of the leaves that can qualify as changed in the window, each branch filtered on
+    one table so it reads a small slice: the leave's update or date in the window, its
+    holder's start in the window (the later of date and start is one of the two), or its
+    substitute's end or end registration in the window. A superset of the changed leaves."""
+    def in_win(col: Column) -> Column:
+        return in_date_window(col, window_start, window_end)
+
+    leaves = src.leaves.select("leave_id", "holder_job_id", "substitute_job_id",
+                               "registered_at", "updated_at")
+    by_leave = leaves.where(F.coalesce(in_win(F.to_date("updated_at"))
+                                       | in_win(F.to_date("registered_at")), F.lit(False)))
+    started = src.jobs.where(in_win(F.col("start_date"))).select(
+        F.col("job_id").alias("holder_job_id"))
+    ended = src.jobs.where(F.coalesce(in_win(F.col("end_date"))
+                                      | in_win(F.to_date("end_registered_at")), F.lit(False))
+                           ).select(F.col("job_id").alias("substitute_job_id"))
+    return (by_leave.select("leave_id")
+            .unionByName(leaves.join(started, "holder_job_id", "left_semi").select("leave_id"))
+            .unionByName(leaves.join(ended, "substitute_job_id", "left_semi").select("leave_id")))
+
+
 def changed_leaves(spark: SparkSession, root, window_start=WINDOW_START,
                    window_end=WINDOW_END) -> DataFrame:
     """Leaves that started, were edited or whose substitute ended in the window."""
@@ -129,8 +152,11 @@ def changed_leaves(spark: SparkSession, root, window_start=WINDOW_START,
         | in_date_window(F.col("substitute_end"), window_start, window_end)
         | in_date_window(F.to_date("substitute_end_registered_at"), window_start, window_end)
     )
+    # Only candidate leaves meet the two job joins; the exact test below decides.
+    candidates = src.leaves.join(_window_leave_candidates(src, window_start, window_end),
+                                 "leave_id", "left_semi")
     return (
-        _leave_roles(src)
+        _leave_roles(src, candidates)
         .where((F.col("holder_annulled") == 0)
                & (F.col("holder_end").isNull() | (F.col("holder_end") > F.col("holder_start")))
                & F.coalesce(touched, F.lit(False)))
