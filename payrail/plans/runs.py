@@ -149,3 +149,26 @@ def run_appointments(spark: SparkSession, root, target: str, run_id: str, window
     rows = appointments.appointments_feed(spark, src, window_start, window_end,
                                           load_date=as_datetime(as_of).date())
     outbox.publish(rows, target, "di", run_id, window_start, window_end)
+
+
+def run_teaching_restatement(spark: SparkSession, root, target: str, run_id: str, as_of,
+                             docs) -> None:
+    """Restate named people's classroom-hours year over the replay span of logged periods.
+
+    Their pending rows from earlier runs are retired with discard markers, the rebuilt rows
+    are published, and the run is logged under the restatement code, so the feed's own
+    cursor (its last logged window) does not move. ``docs`` are document digit strings.
+    """
+    from payrail.plans import periods
+
+    src = Tables.of(spark, root)
+    docs = [str(d) for d in docs]
+    rows = teaching.teaching_hours_restatement(spark, src, as_of, docs)
+    outbox.discard_pending(spark, target, "dd",
+                           spark.createDataFrame([(d,) for d in docs], "doc_number string"),
+                           run_id)
+    span = periods.replay_span(spark, src, as_of).where(F.col("feed") == "dd")
+    bounds = span.select("span_start", "span_end").first()
+    start, end = (bounds["span_start"], bounds["span_end"]) if bounds else (as_of, as_of)
+    outbox.publish(rows, target, "dd", run_id, start, end,
+                   period_feed=outbox.RESTATEMENT_CODE["dd"])

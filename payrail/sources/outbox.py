@@ -68,33 +68,81 @@ def _write_run(df: DataFrame, path: str, run_id: str) -> None:
 
 
 def publish(rows: DataFrame, target: str, feed: str, run_id: str, window_start,
-            window_end) -> None:
+            window_end, period_feed: str | None = None) -> None:
     """Publish one run of a feed under ``target`` (a folder holding the feed's tables).
 
     ``target/outbox/<feed>``, ``target/quarantine/<feed>`` and ``target/periods`` are
-    written; the staged rows are computed once and reused by the two row writes.
+    written; the staged rows are computed once and reused by the two row writes. The
+    period row carries ``period_feed`` (default: the feed), so a restatement can be logged
+    under its own code without moving the feed's cursor.
     """
     staged = with_rule(conform(rows), feed).checkpoint(eager=True)
     _write_run(staged.where(F.col("rule").isNotNull()), f"{target}/quarantine/{feed}", run_id)
     _write_run(staged.where(F.col("rule").isNull()).drop("rule"), f"{target}/outbox/{feed}",
                run_id)
-    log_period(rows.sparkSession, target, feed, run_id, window_start, window_end)
+    log_period(rows.sparkSession, target, period_feed or feed, run_id, window_start,
+               window_end)
+
+
+def _periods(spark: SparkSession, target: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{target}/periods")
+    except Exception:  # no run logged yet
+        return None
 
 
 def log_period(spark: SparkSession, target: str, feed: str, run_id: str, window_start,
                window_end) -> None:
-    """Append (or, on a retry, replace) the run's period row."""
+    """Append (or, on a retry, replace) the run's period row.
+
+    Each run gets a sequence number one above the highest logged so far (a retry keeps its
+    own), which orders runs for readers; one writer per target is assumed.
+    """
+    logged = _periods(spark, target)
+    if logged is None:
+        seq = F.lit(1).cast("bigint")
+    else:
+        seq = F.coalesce(
+            logged.where(F.col("run_id") == run_id).agg(F.max("seq")).scalar(),
+            logged.agg(F.max("seq") + 1).scalar(), F.lit(1)).cast("bigint")
     period = spark.range(1).select(
         F.lit(feed).alias("feed"), lit_ts(window_start).alias("window_start"),
-        lit_ts(window_end).alias("window_end"))
+        lit_ts(window_end).alias("window_end"), seq.alias("seq")).checkpoint(eager=True)
     _write_run(period, f"{target}/periods", run_id)
 
 
+def discard_pending(spark: SparkSession, target: str, feed: str, docs: DataFrame,
+                    run_id: str) -> None:
+    """Retire the pending rows of the given documents (``docs.doc_number``) that runs
+    logged before ``run_id`` published, by appending discard markers: published files are
+    never rewritten or removed, and :func:`published_rows` leaves the retired rows out."""
+    markers = docs.select(F.col("doc_number").cast("string")).distinct() \
+        .withColumn("feed", F.lit(feed))
+    _write_run(markers, f"{target}/discards", run_id)
+
+
+# Restatements of a feed are logged under their own code.
+RESTATEMENT_CODE = {"dd": "dr"}
+
+
 def published_rows(spark: SparkSession, target: str, feed: str) -> DataFrame:
-    """The feed's outbox rows of logged runs only."""
-    logged = spark.read.parquet(f"{target}/periods").where(F.col("feed") == feed) \
-        .select("run_id").distinct()
-    return spark.read.parquet(f"{target}/outbox/{feed}").join(logged, "run_id", "left_semi")
+    """The feed's outbox rows of logged runs (its own and its restatements), without rows
+    retired by a discard marker of a later run."""
+    codes = [feed] + ([RESTATEMENT_CODE[feed]] if feed in RESTATEMENT_CODE else [])
+    logged = spark.read.parquet(f"{target}/periods").where(F.col("feed").isin(*codes)) \
+        .select("run_id", "seq")
+    rows = spark.read.parquet(f"{target}/outbox/{feed}").join(logged, "run_id", "inner")
+    try:
+        markers = spark.read.parquet(f"{target}/discards").where(F.col("feed") == feed)
+    except Exception:  # nothing discarded yet
+        return rows.drop("seq")
+    # A marker counts only once its run is logged, and retires rows of earlier runs.
+    marks = markers.join(logged.withColumnRenamed("seq", "d_seq"), "run_id", "inner") \
+        .select(F.col("doc_number").alias("d_doc"), "d_seq")
+    retired = (F.col("doc_number") == F.col("d_doc")) & (F.col("seq") < F.col("d_seq"))
+    if "processed_date" in rows.columns:
+        retired = retired & F.col("processed_date").isNull()
+    return rows.join(marks, retired, "left_anti").drop("seq")
 
 
 def write_next_state(table: DataFrame, path: str, run_id: str) -> None:

@@ -97,3 +97,30 @@ def test_deduction_run_blocks_without_roster(spark, sf001):
     with pytest.raises(runs.FeedBlocked):
         runs.run_absence_deductions(spark, sf001, target, "r1", dt.datetime(2020, 6, 1),
                                     dt.datetime(2020, 7, 1), dt.date(2020, 7, 15))
+
+
+def test_restatement_retires_earlier_pending_rows(spark, sf001):
+    target = tempfile.mkdtemp(prefix="runs-test-")
+    window = (dt.datetime(2020, 6, 1), dt.datetime(2020, 7, 1))
+    runs.run_teaching_hours(spark, sf001, target, "r1", *window, dt.date(2020, 7, 1))
+    first = outbox.published_rows(spark, target, "dd")
+    doc = first.groupBy("doc_number").count().orderBy(F.desc("count"), "doc_number") \
+        .first()["doc_number"]
+    others_before = first.where(F.col("doc_number") != doc).count()
+
+    runs.run_teaching_restatement(spark, sf001, target, "r2", dt.date(2020, 7, 15), [doc])
+    after = outbox.published_rows(spark, target, "dd")
+    assert after.where((F.col("doc_number") == doc) & (F.col("run_id") == "r1")).count() == 0
+    assert after.where((F.col("doc_number") == doc) & (F.col("run_id") == "r2")).count() > 0
+    assert after.where((F.col("doc_number") != doc) & (F.col("run_id") == "r1")).count() == \
+        others_before
+
+    # A later regular run is newer than the restatement: its rows for the person stay.
+    runs.run_teaching_hours(spark, sf001, target, "r3", dt.datetime(2020, 7, 1),
+                            dt.datetime(2020, 8, 1), dt.date(2020, 8, 1), docs=[doc])
+    latest = outbox.published_rows(spark, target, "dd")
+    assert latest.where((F.col("doc_number") == doc) & (F.col("run_id") == "r3")).count() > 0
+    # The restatement does not move the feed's cursor.
+    logged = spark.read.parquet(f"{target}/periods")
+    assert sorted(r.run_id for r in logged.where(F.col("feed") == "dd").collect()) == ["r1", "r3"]
+    assert [r.seq for r in logged.orderBy("seq").collect()] == [1, 2, 3]
