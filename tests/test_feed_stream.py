@@ -24,12 +24,14 @@ def test_stream_rebuilds_touched_people(spark, sf001):
     assert first.count() > 0 and second.count() > 0
     first.write.parquet(f"{work}/changes/jobs")
     src.leaves.limit(0).write.parquet(f"{work}/changes/leaves")
+    src.annulments.limit(0).write.parquet(f"{work}/changes/annulments")
     target, ckpt = f"{work}/target", f"{work}/checkpoint"
 
     def run():
         feeds.start_teaching_hours_stream(
             spark, src, target, ckpt, *WINDOW, jobs_path=f"{work}/changes/jobs",
-            leaves_path=f"{work}/changes/leaves").awaitTermination()
+            leaves_path=f"{work}/changes/leaves",
+            annulments_path=f"{work}/changes/annulments").awaitTermination()
 
     run()
     second.write.mode("append").parquet(f"{work}/changes/jobs")
@@ -45,3 +47,14 @@ def test_stream_rebuilds_touched_people(spark, sf001):
         got = published.where(F.col("run_id") == run_id).drop("run_id")
         assert sorted(rows_of_spark(got.select(*expected.columns))[0], key=repr) == \
             sorted(rows_of_spark(expected)[0], key=repr)
+
+
+def test_annulments_touch_their_job_person(spark, sf001):
+    src = Tables.of(spark, sf001)
+    annulled = src.annulments.where(F.col("kind") == "DESIGNACION").limit(5)
+    touched = feeds.touched_people(src.jobs.limit(0), src.leaves.limit(0), src.jobs, annulled)
+    expected = teaching.annulled_teaching_jobs(spark, src, "2000-01-01", "2100-01-01") \
+        .join(annulled.select("annulment_id"), "annulment_id", "left_semi") \
+        .select("person_id")
+    assert sorted(r.person_id for r in touched.collect()) == \
+        sorted(r.person_id for r in expected.collect())
