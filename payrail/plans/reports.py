@@ -32,6 +32,13 @@ def _known_result(col: Column) -> Column:
     return col.isNull() | col.isin(*KNOWN_RESULTS)
 
 
+def _for_docs(outbox: DataFrame, docs) -> DataFrame:
+    """The outbox rows of the requested documents (digit strings); everyone when empty.
+    The filter is on a raw column, so it reaches the scan."""
+    docs = [str(d) for d in (docs or ())]
+    return outbox.where(F.col("doc_number").isin(*docs)) if docs else outbox
+
+
 def _since_epoch(df: DataFrame, epoch=EPOCH) -> DataFrame:
     return df.where(F.col("load_date") >= lit_date(epoch))
 
@@ -70,11 +77,12 @@ def newest_teaching_load(outbox: DataFrame) -> DataFrame:
              F.col("w.processed_date").alias("w_processed_date"))
 
 
-def latest_teaching_load(spark: SparkSession, root) -> DataFrame:
+def latest_teaching_load(spark: SparkSession, root, docs=()) -> DataFrame:
     """Each person's newest classroom-hours load: rows, total hours and job ids."""
     src = Tables.of(spark, root)
-    rows = _teaching_loads(src.payroll_outbox)
-    winners = newest_teaching_load(src.payroll_outbox)
+    outbox = _for_docs(src.payroll_outbox, docs)
+    rows = _teaching_loads(outbox)
+    winners = newest_teaching_load(outbox)
     in_load = F.when(
         F.col("w_unprocessed"),
         F.col("processed_date").isNull() & (F.col("load_date") == F.col("w_load_date")),
@@ -94,10 +102,10 @@ def latest_teaching_load(spark: SparkSession, root) -> DataFrame:
     )
 
 
-def has_pending(spark: SparkSession, root) -> DataFrame:
+def has_pending(spark: SparkSession, root, docs=()) -> DataFrame:
     """Whether each person's newest classroom-hours load still waits for payroll."""
     src = Tables.of(spark, root)
-    return newest_teaching_load(src.payroll_outbox).select(
+    return newest_teaching_load(_for_docs(src.payroll_outbox, docs)).select(
         "doc_number", F.col("w_unprocessed").alias("pending"))
 
 
@@ -107,10 +115,10 @@ def _current_year_rows(outbox: DataFrame, feeds, as_of, epoch=EPOCH) -> DataFram
         F.col("period_year").try_cast("int").isin(*years))
 
 
-def monthly_claim_history(spark: SparkSession, root, as_of=AS_OF) -> DataFrame:
+def monthly_claim_history(spark: SparkSession, root, as_of=AS_OF, docs=()) -> DataFrame:
     """Current-year overtime and per-diem rows with a positive quantity."""
     src = Tables.of(spark, root)
-    return _current_year_rows(src.payroll_outbox, ("he", "vi"), as_of).where(
+    return _current_year_rows(_for_docs(src.payroll_outbox, docs), ("he", "vi"), as_of).where(
         F.col("quantity") > 0).select(
         "outbox_id", "feed", "doc_number",
         F.col("period_year").try_cast("int").alias("period_year"),
@@ -118,13 +126,13 @@ def monthly_claim_history(spark: SparkSession, root, as_of=AS_OF) -> DataFrame:
         F.col("quantity").cast("decimal(9,2)"), "result")
 
 
-def deduction_history(spark: SparkSession, root, as_of=AS_OF) -> DataFrame:
+def deduction_history(spark: SparkSession, root, as_of=AS_OF, docs=()) -> DataFrame:
     """Current-year non-zero absence deductions with site name and amount text ('2.00 H')."""
     src = Tables.of(spark, root)
     names = (src.sites.where(F.col("payroll_code").isNotNull())
              .groupBy(F.trim("payroll_code").alias("code"))
              .agg(F.min("site_name").alias("site_name")))
-    rows = _current_year_rows(src.payroll_outbox, ("mu",), as_of).where(F.col("quantity") != 0)
+    rows = _current_year_rows(_for_docs(src.payroll_outbox, docs), ("mu",), as_of).where(F.col("quantity") != 0)
     return rows.join(names, F.trim(rows["site_code"]) == names["code"], "left").select(
         "outbox_id", "doc_number", "site_name", "pay_code",
         F.when(F.col("unit").isNotNull(),
@@ -133,10 +141,10 @@ def deduction_history(spark: SparkSession, root, as_of=AS_OF) -> DataFrame:
         "result")
 
 
-def transit_history(spark: SparkSession, root, as_of=AS_OF) -> DataFrame:
+def transit_history(spark: SparkSession, root, as_of=AS_OF, docs=()) -> DataFrame:
     """Current-year transit benefit entries (positive code only)."""
     src = Tables.of(spark, root)
-    return _current_year_rows(src.payroll_outbox, ("ia",), as_of).where(
+    return _current_year_rows(_for_docs(src.payroll_outbox, docs), ("ia",), as_of).where(
         F.col("pay_code") == "740016").select(
         "outbox_id", "doc_number",
         F.col("period_year").try_cast("int").alias("period_year"),
