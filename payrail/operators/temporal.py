@@ -58,3 +58,30 @@ def ordered_join(values: Column, order: Column, sep: str, distinct: bool = False
     pairs = F.array_sort(F.collect_list(F.struct(order.alias("o"), values.alias("v"))))
     texts = F.transform(F.filter(pairs, lambda p: p["v"].isNotNull()), lambda p: p["v"])
     return F.array_join(F.array_distinct(texts) if distinct else texts, sep)
+
+
+def number_within_key(df: DataFrame, keys: Sequence[str], bucket: Column,
+                      order: Sequence[Column], name: str = "seq") -> DataFrame:
+    """``row_number()`` over each key in ``order``, without putting a key in one task.
+
+    ``bucket`` must follow the ordering (a coarser prefix of it, such as the hour of the
+    first order column), so a key's rows split into buckets that sort like its rows.
+    Rows are numbered inside each (key, bucket); each bucket is then offset by the number
+    of the key's rows in earlier buckets, from a small per-(key, bucket) count table. A key
+    holding a third of all rows spreads over as many tasks as it has buckets. Keys and
+    buckets match NULL to NULL.
+    """
+    b = df.withColumn("_bucket", bucket)
+    local = b.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
+    counts = b.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(k).alias(f"_o_{k}") for k in keys],
+                            F.col("_bucket").alias("_o_bucket"),
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    cond = [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys] + \
+        [local["_bucket"].eqNullSafe(offsets["_o_bucket"])]
+    out = local.join(offsets, cond, "inner")
+    return (out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_bucket", "_local", "_offset", "_o_bucket", *[f"_o_{k}" for k in keys]))

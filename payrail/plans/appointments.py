@@ -23,7 +23,7 @@ equi-join that AQE may turn into a broadcast when the runtime size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.functions.audit import is_json, parsed_payload, payload_date
@@ -31,6 +31,7 @@ from payrail.functions.dates import (
     from_sentinel, in_window, is_open, lit_date, to_sentinel,
 )
 from payrail.functions.text import try_int
+from payrail.operators.temporal import number_within_key
 from payrail.plans.params import (
     EPOCH, EXCLUDED_POST_FUNCTION, EXTENSION_FUNCTION, RESERVATION_STATUS, WINDOW_END,
     WINDOW_START, sql_date, sql_ts,
@@ -377,19 +378,21 @@ def appointment_event_log(spark: SparkSession, root, window_start=WINDOW_START,
 
     ``seq`` numbers a person's events in registration order (ties broken by kind and ids);
     a higher ``seq`` is newer. Every "newer than" question payroll asks is within one
-    person, so the numbering uses a window partitioned by person: no global sort and no
-    single-task window, whatever the data size. ``log_order`` is the registration time,
+    person, so the numbering is per person: no global sort, and rows are numbered per
+    (person, hour) and offset by the person's earlier hours, so even a person with a great
+    many events in one window spreads over many tasks. ``log_order`` is the registration time,
     person and ``seq``, a total order over the whole log.
     """
     src = Tables.of(spark, root)
     events = appointment_events(src.spark, src, window_start, window_end, epoch)
     persons = src.jobs.select("job_id", "person_id")
-    by_person = Window.partitionBy("person_id").orderBy(
-        "sort_time", _kind_rank(F.col("kind")), "job_id", "assignment_id", "leave_id",
-        "annulment_id", "status", "date_from", "date_to")
+    order = [F.col("sort_time"), _kind_rank(F.col("kind")), F.col("job_id"),
+             F.col("assignment_id"), F.col("leave_id"), F.col("annulment_id"), F.col("status"),
+             F.col("date_from"), F.col("date_to")]
+    numbered = number_within_key(events.join(persons, "job_id", "left"), ["person_id"],
+                                 F.date_trunc("hour", F.col("sort_time")), order)
     return (
-        events.join(persons, "job_id", "left")
-        .withColumn("seq", F.row_number().over(by_person))
+        numbered
         .withColumn("log_order", F.struct("sort_time", "person_id", "seq"))
         .select("person_id", "seq", "kind", *_LOG_COLUMNS, "log_order")
     )

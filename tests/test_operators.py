@@ -48,3 +48,23 @@ def test_updates(spark):
     assert [r.state for r in moved.orderBy("id").collect()] == ["A", "P", "Z"]
     kept = delete_where(df, F.col("n") > 6)
     assert sorted(r.id for r in kept.collect()) == [2, 3]
+
+
+def test_number_within_key_equals_row_number(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from payrail.operators.temporal import number_within_key
+
+    rng = random.Random(3)
+    # Key 1 holds most rows; NULL keys and NULL times are included.
+    rows = [(rng.choice([1, 1, 1, 1, 2, 3, None]), rng.choice([None] + list(range(0, 500))), i)
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "k int, t int, id int")
+    order = [F.col("t"), F.col("id")]
+    got = number_within_key(df, ["k"], F.floor(F.col("t") / 50), order)
+    expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    joined = got.join(expected, "id")
+    assert joined.count() == 2000
+    assert joined.where(F.col("seq") != F.col("rn")).count() == 0
