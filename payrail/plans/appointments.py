@@ -389,7 +389,10 @@ def appointment_event_log(spark: SparkSession, root, window_start=WINDOW_START,
     order = [F.col("sort_time"), _kind_rank(F.col("kind")), F.col("job_id"),
              F.col("assignment_id"), F.col("leave_id"), F.col("annulment_id"), F.col("status"),
              F.col("date_from"), F.col("date_to")]
-    numbered = number_within_key(events.join(persons, "job_id", "left"), ["person_id"],
+    # The window's events feed both the numbering and its per-hour counts: a reliable
+    # checkpoint computes the seven branches once (and cuts their lineage).
+    located = events.join(persons, "job_id", "left").checkpoint(eager=True)
+    numbered = number_within_key(located, ["person_id"],
                                  F.date_trunc("hour", F.col("sort_time")), order)
     return (
         numbered
