@@ -325,3 +325,28 @@ def test_forced_ids_bypass_the_age_limit(spark):
     forced = {r.absence_id for r in deductions.eligible_rows(src.absences, src.sites, as_of,
                                                              force_ids=(2,)).collect()}
     assert (plain, forced) == ({1}, {1, 2})
+
+
+def test_leave_notes_order_and_skips(spark):
+    from payrail.plans import positions
+
+    ts = dt.datetime
+    jobs = spark.createDataFrame([
+        (1, D(2020, 3, 1), None, None),
+        (2, D(2020, 1, 1), D(2020, 6, 30), ts(2019, 12, 1)),   # covers the second leave
+        (3, D(2020, 1, 1), D(2020, 4, 20), ts(2019, 12, 1)),   # covers the first leave
+        (4, D(2020, 1, 1), D(2020, 9, 1), ts(2019, 12, 1)),    # annulled substitute
+        (5, D(2018, 1, 1), D(2019, 5, 1), ts(2017, 12, 1)),    # ended before the year
+    ], "job_id long, start_date date, end_date date, vacancy_published_at timestamp_ntz") \
+        .withColumn("annulled", F.when(F.col("job_id") == 4, 1).otherwise(0))
+    leaves = spark.createDataFrame([
+        (10, 1, 2, 6, ts(2020, 5, 1, 9)),
+        (11, 1, 3, 16, ts(2020, 4, 1, 9)),
+        (12, 1, 4, 6, ts(2020, 7, 1, 9)),
+        (13, 1, 5, 6, ts(2019, 4, 1, 9)),
+        (14, 1, 2, 99, ts(2020, 8, 1, 9)),   # cause not noted
+    ], "leave_id long, holder_job_id long, substitute_job_id long, cause_id int, "
+       "registered_at timestamp_ntz")
+    notes = positions.leave_notes(jobs, leaves, D(2020, 7, 15)).collect()
+    assert [(r.job_id, r.leave_notes) for r in notes] == [
+        (1, "cause 16: 2020-04-02 - 2020-04-20; cause 6: 2020-05-02 - 2020-06-30")]
