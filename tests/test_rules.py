@@ -245,3 +245,21 @@ def test_open_tail_and_hours_once_options(spark):
     once = benefits.taxable_days_of(claims, jobs2, assignments, 2020, 5,
                                     count_hours_once=True).collect()[0]
     assert (float(many.weekly_hours), float(once.weekly_hours)) == (12.0, 4.0)
+
+
+def test_feed_prechecks_agree_with_each_check(spark, sf001):
+    rows = {(r.feed, r.check_name): (r.violations, r.blocking)
+            for r in checks.feed_prechecks(spark, sf001).collect()}
+    assert set(f for f, _ in rows) == {"di", "mu", "ia", "ce"}
+    assert rows[("di", "unmapped_sites")][0] == checks.unmapped_sites(spark, sf001).count()
+    assert rows[("di", "carried_over_leaves")][0] == \
+        checks.carried_over_leaves(spark, sf001).count()
+    assert rows[("mu", "absences_without_roster")][0] == \
+        checks.absences_without_roster(spark, sf001).count()
+    for warning in ("missing_end_registration", "missing_position_number"):
+        assert rows[("di", warning)][1] is False
+    assert rows[("ce", "month_already_sent")][1] is False
+    for (feed, name), (violations, blocking) in rows.items():
+        if name in ("unmapped_sites", "carried_over_leaves", "absences_without_roster",
+                    "stale_end_registration") or (feed, name) == ("ia", "month_already_sent"):
+            assert blocking == (violations > 0), (feed, name)
