@@ -2,11 +2,13 @@
 
 Subpackages:
 
-- ``sources``   table catalog, outbox and state sinks, JDBC reads
-- ``functions`` column expressions: dates, documents, messages, JSON audit images
-- ``operators`` domain-neutral DataFrame operators (latest per key, supersession, netting,
-  interval splitting, balance intervals, state updates)
-- ``plans``     the feeds, pre-checks, reports and period log built from them
+- ``sources``   table catalog (Parquet folders, frames, JDBC), outbox publishing with
+                quarantine, period log and discard markers, file streams of tables
+- ``functions`` column expressions: dates and sentinels, documents, messages, JSON audit images
+- ``operators`` domain-neutral operators: latest row per key, backward lookups,
+                supersession, group flags, ordered text, per-key numbering, table updates,
+                signed ledgers
+- ``plans``     the seven feeds, their pre-checks and runs, reports and the period log
 - ``streaming`` incremental runs with Structured Streaming
 """
 
