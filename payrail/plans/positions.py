@@ -348,3 +348,33 @@ SELECT doc_number,
   CAST(sum(quantity) AS DECIMAL(11,2)) AS total
 FROM f GROUP BY doc_number
 """
+
+_FIRST_YEAR = school_year_start_of(AS_OF).year
+
+APPOINTMENT_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT *, CASE WHEN end_date = DATE '1000-01-01' THEN NULL ELSE end_date END AS open_end
+  FROM payroll_outbox WHERE feed = 'di')
+SELECT outbox_id, doc_number, job_id, site_code, position_number, pay_cycle, status,
+       start_date, open_end AS end_date, end_reason,
+       CAST(round(quantity, 2) AS DECIMAL(9,2)) AS hours,
+       CASE WHEN status > 1 AND status <> 8
+            THEN coalesce(strftime(start_date, '%Y-%m-%d'), '') || ' - '
+                 || coalesce(strftime(open_end, '%Y-%m-%d'), '') END AS reserved_range,
+       load_date, processed_date, result
+FROM r WHERE open_end IS NULL OR year(open_end) >= {_FIRST_YEAR}
+"""
+
+PAYROLL_POSITIONS_SQL = f"""
+SELECT person_doc, site_id, roster_type, pay_cycle, trim(inst_code) AS inst_code,
+       position_number, TRY_CAST(trim(subject_code) AS INTEGER) AS subject,
+       min(trim(tenure)) AS tenure,
+       CAST(min(roster_year * 100 + roster_month) AS INTEGER) AS first_month,
+       CAST(max(roster_year * 100 + roster_month) AS INTEGER) AS last_month,
+       CAST(count(DISTINCT roster_year * 100 + roster_month) AS BIGINT) AS months,
+       bool_or(roster_year * 100 + roster_month = {AS_OF.year * 100 + AS_OF.month}) AS in_force
+FROM roster
+WHERE roster_year IN ({", ".join(str(y) for y in current_years(AS_OF))})
+GROUP BY person_doc, site_id, roster_type, pay_cycle, trim(inst_code), position_number,
+         TRY_CAST(trim(subject_code) AS INTEGER)
+"""
