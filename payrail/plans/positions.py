@@ -378,3 +378,45 @@ WHERE roster_year IN ({", ".join(str(y) for y in current_years(AS_OF))})
 GROUP BY person_doc, site_id, roster_type, pay_cycle, trim(inst_code), position_number,
          TRY_CAST(trim(subject_code) AS INTEGER)
 """
+
+_YEAR_START = sql_date(school_year_start_of(AS_OF))
+
+HR_POSITIONS_SQL = f"""
+WITH subs AS (
+  SELECT job_id AS substitute_job_id,
+         CASE WHEN end_date = DATE '1000-01-01' THEN NULL ELSE end_date END AS r,
+         CAST(vacancy_published_at AS DATE) AS published
+  FROM jobs WHERE annulled = 0),
+holders AS (
+  SELECT job_id AS holder_job_id, start_date AS s,
+         CASE WHEN end_date = DATE '1000-01-01' THEN NULL ELSE end_date END AS e
+  FROM jobs),
+noted AS (
+  SELECT l.holder_job_id, l.leave_id, l.cause_id, x.r, x.published,
+         greatest(h.s, CAST(l.registered_at AS DATE) + 1) AS n_from, coalesce(x.r, h.e) AS n_to
+  FROM leaves l JOIN subs x ON x.substitute_job_id = l.substitute_job_id
+  JOIN holders h ON h.holder_job_id = l.holder_job_id
+  WHERE l.cause_id IN ({", ".join(str(c) for c in NOTED_LEAVE_CAUSES)})),
+notes AS (
+  SELECT holder_job_id AS job_id,
+         string_agg('cause ' || CAST(cause_id AS VARCHAR) || ': '
+                    || coalesce(strftime(n_from, '%Y-%m-%d'), '') || ' - '
+                    || coalesce(strftime(n_to, '%Y-%m-%d'), ''), '; '
+                    ORDER BY n_from, leave_id) AS leave_notes
+  FROM noted
+  WHERE NOT (n_from IS NULL AND n_to IS NULL) AND NOT coalesce(n_to < n_from, false)
+    AND NOT coalesce(r < published, false) AND NOT coalesce(year(r) < {_FIRST_YEAR}, false)
+  GROUP BY holder_job_id)
+SELECT j.person_id, regexp_replace(p.doc_number, '[^0-9]', '', 'g') AS doc_number,
+       a.assignment_id, a.job_id, a.site_id,
+       CASE WHEN a.subject_id IS NOT NULL THEN 'subject ' || CAST(a.subject_id AS VARCHAR)
+            ELSE 'post ' || CAST(j.post_id AS VARCHAR) END AS label,
+       trim(j.tenure) AS tenure, j.position_number,
+       CAST(a.weekly_hours AS DECIMAL(9,2)) AS weekly_hours, a.valid_from, a.valid_to,
+       n.leave_notes
+FROM assignments a JOIN jobs j ON j.job_id = a.job_id AND j.annulled = 0
+JOIN people p ON p.person_id = j.person_id
+LEFT JOIN notes n ON n.job_id = a.job_id
+WHERE a.annulled = 0 AND a.valid_from <= {sql_date(AS_OF)}
+  AND (a.valid_to IS NULL OR a.valid_to >= {_YEAR_START})
+"""
