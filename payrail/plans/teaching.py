@@ -751,3 +751,25 @@ WHERE l.registered_at IS NOT NULL
                   AND (m.registered_at > l.registered_at
                        OR (m.registered_at = l.registered_at AND m.leave_id > l.leave_id)))
 """
+
+_YS, _CAP = run_bounds(WINDOW_START, WINDOW_END)
+
+HOLDER_RESUMPTIONS_SQL = f"""
+WITH subs AS (
+  SELECT job_id, end_date AS sub_end FROM jobs WHERE annulled = 0 AND start_date < end_date),
+cand AS (
+  SELECT l.holder_job_id AS job_id, l.leave_id, s.sub_end
+  FROM leaves l JOIN subs s ON s.job_id = l.substitute_job_id
+  WHERE l.cause_id IN (6, 39, 43) AND s.sub_end IS NOT NULL AND s.sub_end <> DATE '1000-01-01'),
+latest AS (
+  SELECT * FROM cand c WHERE NOT EXISTS (
+    SELECT 1 FROM cand d WHERE d.job_id = c.job_id
+      AND (d.sub_end > c.sub_end OR (d.sub_end = c.sub_end AND d.leave_id > c.leave_id)))),
+rows AS (
+  SELECT j.job_id, l.leave_id, greatest(j.start_date, l.sub_end + 1) AS resume_from,
+         CASE WHEN j.end_date = DATE '1000-01-01' THEN NULL ELSE j.end_date END AS resume_to,
+         CAST(j.end_reason AS INTEGER) AS end_reason
+  FROM latest l JOIN jobs j ON j.job_id = l.job_id
+  WHERE j.start_date >= {sql_date(_YS)} AND j.start_date < {sql_date(_CAP)})
+SELECT * FROM rows WHERE resume_to IS NULL OR resume_to >= resume_from
+"""
