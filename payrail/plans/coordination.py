@@ -151,3 +151,31 @@ def close_open_coordination(spark: SparkSession, root, close_on=None,
                       & F.col("seg_to").isNull()).select(
         "job_id", "assignment_id", "person_id", "kind", "seg_from",
         lit_date(close_on).alias("seg_to"), "hours", "end_reason")
+
+
+# DuckDB statement stating what coordination_intervals returns.
+COORDINATION_INTERVALS_SQL = """
+WITH base AS (
+  SELECT a.assignment_id, j.person_id, coalesce(j.pay_cycle, 0) AS pay_cycle, a.valid_from,
+         a.valid_to, CAST(a.weekly_hours AS DECIMAL(11,2)) AS h
+  FROM assignments a JOIN jobs j ON j.job_id = a.job_id
+  WHERE a.annulled = 0 AND a.subject_id = 75),
+m AS (
+  SELECT assignment_id, person_id, pay_cycle, valid_from AS movement_date, h AS hours,
+         CAST(NULL AS BIGINT) AS closes FROM base
+  UNION ALL
+  SELECT assignment_id, person_id, pay_cycle, valid_to, CAST(-h AS DECIMAL(11,2)),
+         assignment_id FROM base WHERE valid_to IS NOT NULL)
+SELECT person_id, pay_cycle, assignment_id, movement_date AS interval_from,
+       CAST(NULL AS DATE) AS interval_to, hours
+FROM m
+WHERE hours >= 0
+  AND assignment_id NOT IN (SELECT closes FROM m WHERE closes IS NOT NULL)
+UNION ALL
+SELECT c.person_id, c.pay_cycle, c.assignment_id,
+       (SELECT max(o.movement_date) FROM m o
+        WHERE o.person_id = c.person_id AND o.pay_cycle = c.pay_cycle AND o.hours >= 0
+          AND o.movement_date <= c.movement_date) AS interval_from,
+       c.movement_date AS interval_to, CAST(abs(c.hours) AS DECIMAL(11,2)) AS hours
+FROM m c WHERE c.hours < 0
+"""
