@@ -7,12 +7,11 @@ source characters it stands for. The same patterns run on the plain version, and
 is mapped back to spans of the source.
 """
 
-from __future__ import annotations
-
 import re
 import unicodedata
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +36,10 @@ DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
 _DIGIT_WORD = "|".join(DIGIT_WORDS)
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 _DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}|\s{{1,3}}dot\s{{1,3}}"
+# A bare "at" counts only before a host name that ends like one.
+_HOST = rf"[\w-]{{1,63}}(?:(?:{_DOT})[\w-]{{1,63}}){{0,3}}(?:{_DOT})(?:com|org|net|edu|gov|info|io)\b"
 DISGUISES = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|\s{{1,3}}at\s{{1,3}}(?=[\w-]{{1,63}}(?:{_DOT})))"
+    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|\s{{1,3}}at\s{{1,3}}(?={_HOST}))"
     rf"|(?P<dot>{_DOT})"
     rf"|(?P<plus>\bplus\s{{1,3}}(?=(?:{_DIGIT_WORD})\b))"
     rf"|\b(?P<digit>{_DIGIT_WORD})\b(?:[\s-]{{1,3}}(?=(?:{_DIGIT_WORD})\b))?", re.IGNORECASE)
@@ -150,8 +151,6 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     Null texts stay null, and all other columns as they are.
     """
-    import pandas as pd
-
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:
         return texts.map(masked, na_action="ignore")

@@ -5,7 +5,7 @@ Every other run of 16 or more key-like characters with a digit in it is a candid
 network judges it together with the characters around it. The network is a one-dimensional
 convolution over character classes with separate maxima for the candidate and its context, in
 numpy. It learns from labelled findings; its scores are calibrated on held-out findings, and its
-threshold is the highest that still finds ``RECALL`` of the secrets among them.
+threshold is the most precise that still finds ``RECALL`` of the secrets among them.
 """
 
 from __future__ import annotations
@@ -144,8 +144,12 @@ def train(x: np.ndarray, y: np.ndarray, recall: float = RECALL, epochs: int = 40
         error = 1 / (1 + np.exp(-np.clip(network.scale * logits + network.shift, -30, 30))) - truth
         network.scale -= 0.05 * float((error * logits).mean())
         network.shift -= 0.05 * float(error.mean())
-    secrets = np.sort(network.scores(x[held][truth == 1]))
-    network.threshold = max(0.5, float(secrets[int((1 - recall) * len(secrets))]))
+    scores = network.scores(x[held])
+    secrets = np.sort(scores[truth == 1])
+    highest = secrets[int((1 - recall) * len(secrets))]
+    # Below it, as far as no harmless finding lies between, precision is the same.
+    harmless = scores[(truth == 0) & (scores < highest)].max(initial=0)
+    network.threshold = float(highest + harmless) / 2
     return network
 
 
