@@ -14,8 +14,16 @@ from payrail.functions.text import strip_ws
 
 
 def parsed_payload(col: Column) -> Column:
-    """The payload as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(strip_ws(col))
+    """The payload as a VARIANT, or NULL when it is not one valid JSON value.
+
+    The parser stops after the first value. So the payload is parsed as the only element of an
+    array and as an object's member: no text after its value fits both.
+    """
+    text = strip_ws(col)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    single = F.try_variant_get(array, "$[1]", "variant").isNull() & member.isNotNull()
+    return F.when(single, F.try_variant_get(array, "$[0]", "variant"))
 
 
 def is_json(col: Column) -> Column:

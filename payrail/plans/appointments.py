@@ -156,12 +156,17 @@ def _window_annulments(src: Tables, window_start, window_end) -> DataFrame:
 
 def annulment_events(spark: SparkSession, root, window_start=WINDOW_START,
                      window_end=WINDOW_END, epoch=EPOCH) -> DataFrame:
+    """Annulled appointments of the window (:func:`annulled_appointments`), without hours."""
+    return annulled_appointments(Tables.of(spark, root), window_start, window_end, epoch).drop(
+        "post_hours", "assigned_hours")
+
+
+def annulled_appointments(src: Tables, window_start, window_end, epoch) -> DataFrame:
     """Zero-length appointments rebuilt from the audit image of jobs annulled in the window.
 
     One row per job: its latest annulment (registration time, then id) and its least
-    own-function or extension assignment.
+    own-function or extension assignment, with that assignment's hours.
     """
-    src = Tables.of(spark, root)
     annulled = (
         _window_annulments(src, window_start, window_end)
         .withColumn("image_start", payload_date(F.col("image"), "start_date"))
@@ -175,7 +180,8 @@ def annulment_events(spark: SparkSession, root, window_start=WINDOW_START,
         .where((F.col("job_start") >= lit_date(epoch))
                & ((F.col("function_id") == F.col("post_function_id"))
                   | (F.col("function_id") == EXTENSION_FUNCTION)))
-        .groupBy("job_id").agg(F.min("assignment_id").alias("assignment_id"))
+        .groupBy("job_id").agg(F.min(F.struct("assignment_id", "weekly_hours")).alias("least"))
+        .select("job_id", "least.*")
     )
     return annulled.join(assignment, "job_id", "inner").select(
         "job_id",
@@ -186,6 +192,7 @@ def annulment_events(spark: SparkSession, root, window_start=WINDOW_START,
         F.col("a.image_start").alias("date_from"),
         F.col("a.image_start").alias("date_to"),
         F.col("a.registered_at").alias("sort_time"),
+        F.col("weekly_hours").alias("post_hours"), F.col("weekly_hours").alias("assigned_hours"),
     )
 
 
@@ -237,8 +244,13 @@ def reservation_events(spark: SparkSession, root, window_start=WINDOW_START,
 
 def reservation_cancellations(spark: SparkSession, root, window_start=WINDOW_START,
                               window_end=WINDOW_END) -> DataFrame:
+    """Cancelled reservations of the window (:func:`cancelled_reservations`), without hours."""
+    return cancelled_reservations(Tables.of(spark, root), window_start, window_end).drop(
+        "job_id", "post_hours", "assigned_hours")
+
+
+def cancelled_reservations(src: Tables, window_start, window_end) -> DataFrame:
     """Undo a reservation when the covering substitute's appointment is annulled."""
-    src = Tables.of(spark, root)
     annulled = _window_annulments(src, window_start, window_end).select(
         "annulment_id", F.col("annulled_job_id").alias("substitute_job_id"),
         F.col("registered_at").alias("annulled_at"),
@@ -261,6 +273,8 @@ def reservation_cancellations(spark: SparkSession, root, window_start=WINDOW_STA
         F.greatest(F.date_add(F.col("L"), 1), F.col("S")).alias("date_from"),
         F.col("image_end").alias("date_to"),
         F.col("annulled_at").alias("sort_time"),
+        F.col("holder_job_id").alias("job_id"),
+        F.col("weekly_hours").alias("post_hours"), F.col("weekly_hours").alias("assigned_hours"),
     )
 
 
@@ -346,16 +360,14 @@ def appointment_events(spark: SparkSession, root, window_start=WINDOW_START,
     """All seven event kinds of the window in one frame, duplicates removed."""
     src = Tables.of(spark, root)
     ext = extension_events(src.spark, src, window_start, window_end, epoch)
-    cancellations = reservation_cancellations(src.spark, src, window_start, window_end)
-    holder_of = src.leaves.select("leave_id", F.col("holder_job_id").alias("job_id"))
     branches = [
         _as_log(hire_events(src.spark, src, window_start, window_end, epoch), "hire"),
         _as_log(termination_events(src.spark, src, window_start, window_end, epoch),
                 "termination"),
-        _as_log(annulment_events(src.spark, src, window_start, window_end, epoch), "annulment"),
+        _as_log(annulled_appointments(src, window_start, window_end, epoch), "annulment"),
         _as_log(reservation_events(src.spark, src, window_start, window_end, epoch),
                 "reservation"),
-        _as_log(cancellations.join(holder_of, "leave_id", "inner"), "reservation_cancelled"),
+        _as_log(cancelled_reservations(src, window_start, window_end), "reservation_cancelled"),
         _as_log(ext.where(F.col("kind") == "start"), "extension_start"),
         _as_log(ext.where(F.col("kind") == "end"), "extension_end"),
     ]

@@ -186,11 +186,11 @@ def broken_rule(feed: Column, doc_number: Column, period_year: Column, period_mo
     for name, value in QUANTITY_LIMIT.items():
         limit = (F.when(feed == name, F.lit(value)) if limit is None
                  else limit.when(feed == name, F.lit(value)))
-    month_ok = period_month.rlike(r"^[0-9]+$") & period_month.try_cast("int").between(1, 12)
+    month_ok = period_month.rlike(r"^[0-9]+\z") & period_month.try_cast("int").between(1, 12)
     sentinel = lit_date(SENTINEL)
     return (
-        F.when(~F.coalesce(doc_number.rlike(r"^[0-9]{7,9}$"), F.lit(False)), F.lit("doc"))
-        .when(~F.coalesce(period_year.rlike(r"^[0-9]{4}$") & month_ok, F.lit(False)),
+        F.when(~F.coalesce(doc_number.rlike(r"^[0-9]{7,9}\z"), F.lit(False)), F.lit("doc"))
+        .when(~F.coalesce(period_year.rlike(r"^[0-9]{4}\z") & month_ok, F.lit(False)),
               F.lit("period"))
         .when(F.abs(quantity) > limit, F.lit("quantity"))
         .when(start_date.isNotNull() & end_date.isNotNull() & (start_date != sentinel)

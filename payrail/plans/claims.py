@@ -146,11 +146,12 @@ def claim_state_transitions(spark: SparkSession, root, as_of=AS_OF) -> DataFrame
     )
 
 
-def settled_claims(spark: SparkSession, root, as_of=AS_OF) -> DataFrame:
-    """The claims table's next state (all columns), ready to be written back."""
+def settled_claims(spark: SparkSession, root, as_of=AS_OF,
+                   comp_types=(OVERTIME, PER_DIEM)) -> DataFrame:
+    """The claims table's next state (all columns) after the feeds of ``comp_types`` ran."""
     src = Tables.of(spark, root)
     return (
-        claim_next_states(src.monthly_claims, src.people, as_of)
+        claim_next_states(src.monthly_claims, src.people, as_of, comp_types)
         .withColumn("state", F.col("new_state"))
         .select(*src.monthly_claims.columns)
     )

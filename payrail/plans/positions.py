@@ -20,20 +20,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrail.functions.dates import (
-    as_date, current_years, from_sentinel, lit_date, school_year_start_of,
+    SENTINEL, as_date, from_sentinel, lit_date, school_year_start_of,
 )
-from payrail.functions.text import digits_only, try_int
+from payrail.functions.text import digits_only
 from payrail.operators.temporal import ordered_join
 from payrail.plans.params import AS_OF, RESERVATION_STATUS, sql_date
 from payrail.sources.tables import Tables
 
-# Appointment statuses that mean the post is held by its holder (hire and termination).
-HOLDING_STATUSES = (0, 1, 8)
+# Appointment statuses that reserve a post; plus this offset, they cancel the reservation.
+RESERVING_STATUSES = (2, 3, 4, 5, 6, 7, 9)
+CANCELLED_OFFSET = 100
+# End reason of an appointment that was annulled.
+ANNULLED_REASON = 99
+HELD_COLUMNS = ("doc_number", "site_code", "position_number", "pay_cycle", "quantity",
+                "start_date", "end_date", "end_reason", "tombstone")
+# Positions that ended earlier are not reported.
+POSITIONS_SINCE = dt.date(2019, 3, 1)
 TERMINATION_STATUS = 8
 # Leave causes noted on an HR assignment.
 NOTED_LEAVE_CAUSES = (6, 7, 15, 16, 17, 20, 39, 40, 42, 43, 162)
 COORDINATION_SUBJECT = 75
-PAY_CYCLES = (0, 1, 2, 3, 4, 5)
 # Example school year of the hours timeline.
 TIMELINE_YEAR = 2020
 
@@ -52,6 +58,16 @@ def _range_text(frm: Column, to: Column) -> Column:
                     F.coalesce(_date_text(to), F.lit("")))
 
 
+def _status_label() -> Column:
+    """What an appointment row says, in words."""
+    status = F.col("status")
+    return (F.when(F.col("end_reason") == ANNULLED_REASON, "annulled")
+            .when(status == TERMINATION_STATUS, "ended")
+            .when(status.isin(*RESERVING_STATUSES), "reserved")
+            .when((status - CANCELLED_OFFSET).isin(*RESERVING_STATUSES), "reservation cancelled")
+            .otherwise("appointed"))
+
+
 def appointment_history(spark: SparkSession, root, as_of=AS_OF, docs=()) -> DataFrame:
     """Appointment rows sent to payroll that are open or end this school year or later.
 
@@ -70,6 +86,7 @@ def appointment_history(spark: SparkSession, root, as_of=AS_OF, docs=()) -> Data
         "status", "start_date", end.alias("end_date"), "end_reason",
         F.round(F.col("quantity"), 2).cast("decimal(9,2)").alias("hours"),
         F.when(reserving, _range_text(F.col("start_date"), end)).alias("reserved_range"),
+        _status_label().alias("label"),
         "load_date", "processed_date", "result",
     )
 
@@ -132,72 +149,132 @@ def hr_positions(spark: SparkSession, root, as_of=AS_OF, docs=()) -> DataFrame:
     )
 
 
-def payroll_positions(spark: SparkSession, root, as_of=AS_OF, docs=()) -> DataFrame:
-    """Payroll roster positions of the current years, one row per position.
+def _held_and_reserved(outbox: DataFrame, docs=()) -> tuple[DataFrame, DataFrame]:
+    """Each job's newest appointment row, and its reservations that no later row cancels.
 
-    A position is (document, site, roster type, cycle, institution, position number,
-    subject); it lists its first and last roster month, how many months it appears in, and
-    whether it is on the roster of as_of's month. Repeated roster rows count once.
+    Rows that payroll gave an unknown result don't count. Statuses of reservations, and the
+    same plus 100 for their cancellations, tell the rows apart; any other status, and none, is
+    an appointment. Open ends come as NULL.
+    """
+    rows = outbox.where(
+        (F.col("feed") == "di") & F.col("job_id").isNotNull()
+        & (F.col("result").isNull() | F.col("result").isin("", "OK", "ERROR", "PE"))
+        & _docs_filter(F.col("doc_number"), docs)
+    ).withColumn("end_date", from_sentinel(F.col("end_date")))
+    reserving = F.coalesce(F.col("status").isin(*RESERVING_STATUSES), F.lit(False))
+    cancelling = F.coalesce((F.col("status") - CANCELLED_OFFSET).isin(*RESERVING_STATUSES),
+                            F.lit(False))
+    held = (rows.where(~reserving & ~cancelling).groupBy("job_id")
+            .agg(F.max_by(F.struct(*HELD_COLUMNS), "outbox_id").alias("held"))
+            .select("job_id", "held.*"))
+    # One group holds a reservation's rows and its cancellations: no join is needed.
+    reserved = (
+        rows.where(reserving | cancelling)
+        .withColumn("cancels", cancelling)
+        .withColumn("status", F.when(F.col("cancels"), F.col("status") - CANCELLED_OFFSET)
+                    .otherwise(F.col("status")))
+        .groupBy("job_id", "start_date", "status")
+        .agg(F.max(F.when(F.col("cancels"), F.col("outbox_id"))).alias("cancelled"),
+             F.collect_set(F.when(~F.col("cancels"), F.struct("outbox_id", "end_date"))).alias("sent"))
+        .select("job_id", "start_date", "status", "cancelled", F.explode("sent").alias("one"))
+        .where(F.col("cancelled").isNull() | (F.col("one.outbox_id") > F.col("cancelled")))
+        .select("job_id", "status", "start_date", F.col("one.end_date").alias("end_date")))
+    return held, reserved
+
+
+def _covers(day: Column) -> Column:
+    """Whether a row's dates hold the day; a missing date is open."""
+    return (F.coalesce(F.col("start_date") <= day, F.lit(True))
+            & F.coalesce(F.col("end_date") >= day, F.lit(True)))
+
+
+def _withdrawn() -> Column:
+    """Whether an appointment row takes the appointment back."""
+    return (F.coalesce(F.col("end_reason") == ANNULLED_REASON, F.lit(False))
+            | F.coalesce(F.col("tombstone") != 0, F.lit(False)))
+
+
+def payroll_positions(spark: SparkSession, root, as_of=AS_OF, docs=(),
+                      since=POSITIONS_SINCE) -> DataFrame:
+    """Each job's appointment as payroll has it, with hours and notes on its reservations.
+
+    Appointments taken back, or ended before ``since``, are left out. A note tells status and
+    dates of a reservation that is open or ends in the year of ``as_of`` or later.
     """
     src = Tables.of(spark, root)
-    d = as_date(as_of)
-    month_key = F.col("roster_year") * 100 + F.col("roster_month")
-    rows = src.roster.where(F.col("roster_year").isin(*current_years(as_of))
-                            & _docs_filter(F.col("person_doc").cast("string"), docs))
-    key = ["person_doc", "site_id", "roster_type", "pay_cycle", "inst_code",
-           "position_number", "subject"]
-    return (
-        rows.select("person_doc", "site_id", "roster_type", "pay_cycle",
-                    F.trim("inst_code").alias("inst_code"), "position_number",
-                    try_int(F.col("subject_code")).cast("int").alias("subject"),
-                    F.trim("tenure").alias("tenure"), month_key.alias("month"))
-        .groupBy(*key)
-        .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"),
-             F.count_distinct("month").alias("months"),
-             F.max(F.col("month") == d.year * 100 + d.month).alias("in_force"),
-             F.min("tenure").alias("tenure"))
-        .select(*key, "tenure", F.col("first_month").cast("int"),
-                F.col("last_month").cast("int"), F.col("months").cast("bigint"), "in_force")
-    )
+    held, reserved = _held_and_reserved(src.payroll_outbox, docs)
+
+    def text(date: str) -> Column:
+        return F.coalesce(_date_text(F.col(date)), F.lit(SENTINEL.isoformat()))
+
+    note = F.concat(F.col("status").cast("string"), F.lit(": "), text("start_date"), F.lit(" a "),
+                    text("end_date"))
+    notes = (reserved.where(F.coalesce(F.year("end_date") >= as_date(as_of).year, F.lit(True)))
+             .groupBy("job_id").agg(F.sort_array(F.collect_set(note)).alias("notes")))
+    current = held.where(~_withdrawn() & F.coalesce(F.col("end_date") >= lit_date(since),
+                                                    F.lit(True)))
+    return current.join(notes, "job_id", "left").select(
+        "job_id", "doc_number", "site_code", "position_number", "pay_cycle",
+        from_sentinel(F.col("start_date")).alias("start_date"), "end_date",
+        F.col("quantity").cast("decimal(9,2)").alias("hours"),
+        F.coalesce("notes", F.array().cast("array<string>")).alias("notes"))
 
 
 def hours_in_force(appointments: DataFrame, day) -> DataFrame:
-    """Per document, hours in force on ``day`` per pay cycle 0–5 and in total.
+    """Hours in force on ``day`` per document and pay cycle, and per document with no cycle.
 
-    ``appointments`` are appointment rows (doc_number, job_id, status, pay_cycle, quantity,
-    start_date, end_date, tombstone, outbox_id). A job holds the hours of its newest holding
-    row (hire or termination) when that row covers the day; a job whose post is reserved
-    that day (a reservation row covers it) is skipped, and tombstones never count. A blank
-    cycle counts as cycle 0.
+    A job counts with its newest appointment row, if that covers the day and isn't taken back,
+    unless a reservation that stands covers the day too. A missing cycle counts as 0.
     """
-    on_day = lit_date(day)
-    rows = appointments.where(F.col("tombstone") == 0).select(
-        "doc_number", "job_id", "status", F.coalesce("pay_cycle", F.lit(0)).alias("cycle"),
-        "quantity", "start_date", from_sentinel(F.col("end_date")).alias("end_date"), "outbox_id")
-    covers = ((F.col("start_date") <= on_day)
-              & (F.col("end_date").isNull() | (F.col("end_date") >= on_day)))
-    holding = (rows.where(F.col("status").isin(*HOLDING_STATUSES))
-               .groupBy("doc_number", "job_id")
-               .agg(F.max_by(F.struct("cycle", "quantity", "start_date", "end_date"),
-                             "outbox_id").alias("h"))
-               .select("doc_number", "job_id", "h.*")
-               .where(covers))
-    reserved = (rows.where(F.col("status").isin(*RESERVATION_STATUS.values()) & covers)
-                .select("doc_number", "job_id").distinct())
-    in_force = holding.join(reserved, ["doc_number", "job_id"], "left_anti")
-    by_cycle = [F.sum(F.when(F.col("cycle") == c, F.col("quantity"))).alias(f"cycle_{c}")
-                for c in PAY_CYCLES]
-    out = in_force.groupBy("doc_number").agg(*by_cycle, F.sum("quantity").alias("total"))
-    return out.select("doc_number", *[F.coalesce(F.col(f"cycle_{c}"), F.lit(0))
-                                      .cast("decimal(11,2)").alias(f"cycle_{c}")
-                                      for c in PAY_CYCLES],
-                      F.col("total").cast("decimal(11,2)").alias("total"))
+    held, reserved = _held_and_reserved(appointments)
+    in_force = (held.where(_covers(lit_date(day)) & ~_withdrawn())
+                .join(reserved.where(_covers(lit_date(day))), "job_id", "left_anti")
+                .withColumn("pay_cycle", F.coalesce("pay_cycle", F.lit(0))))
+    return (in_force.rollup("doc_number", "pay_cycle")
+            .agg(F.sum("quantity").cast("decimal(19,2)").alias("hours"),
+                 F.grouping("doc_number").alias("everyone"))
+            .where("everyone = 0").drop("everyone"))
 
 
 def active_hours_by_cycle(spark: SparkSession, root, day=AS_OF) -> DataFrame:
     """Hours in force on ``day`` per pay cycle and in total, from the appointments sent."""
+    return hours_in_force(Tables.of(spark, root).payroll_outbox, day)
+
+
+def roster_reconciliation(spark: SparkSession, root) -> DataFrame:
+    """Who works somewhere without being on the payroll roster of the month, and the reverse.
+
+    Live assignments and roster rows are compared by document, site and month, for the months
+    of the roster. Only combinations of one side come out, HR's with their weekly hours. Each
+    assignment gives a row for each roster month it covers, so months need no range join.
+    """
     src = Tables.of(spark, root)
-    return hours_in_force(src.payroll_outbox.where(F.col("feed") == "di"), day)
+    key = ["person_doc", "site_id", "year", "month"]
+    payroll = src.roster.select("person_doc", "site_id", F.col("roster_year").alias("year"),
+                                F.col("roster_month").alias("month")).distinct()
+    month_start = F.make_date("year", "month", F.lit(1))
+    months = payroll.select("year", "month").distinct()
+    bounds = months.agg(F.min(month_start).alias("first"), F.max(month_start).alias("last"))
+    digits = digits_only(F.col("doc_number"))
+    people = src.people.where(F.length(digits).between(1, 18)).select(
+        "person_id", digits.cast("long").alias("person_doc"))
+    jobs = src.jobs.where("annulled = 0").select("job_id", "person_id")
+    first = F.greatest(F.trunc("valid_from", "month"), bounds.select("first").scalar())
+    last = F.least(F.coalesce(F.trunc(from_sentinel(F.col("valid_to")), "month"),
+                              bounds.select("last").scalar()), bounds.select("last").scalar())
+    hr = (
+        src.assignments.where("annulled = 0")
+        .select("job_id", "site_id", "weekly_hours", first.alias("first"), last.alias("last"))
+        .where("first <= last")
+        .withColumn("at", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))))
+        .withColumns({"year": F.year("at"), "month": F.month("at")})
+        .join(months, ["year", "month"], "left_semi")
+        .join(jobs, "job_id").join(people, "person_id")
+        .groupBy(*key).agg(F.sum("weekly_hours").cast("decimal(18,2)").alias("weekly_hours")))
+    one_sided = [hr.join(payroll, key, "left_anti").withColumn("side", F.lit("hr")),
+                 payroll.join(hr, key, "left_anti").withColumns(
+                     {"weekly_hours": F.lit(None).cast("decimal(18,2)"), "side": F.lit("payroll")})]
+    return one_sided[0].unionByName(one_sided[1]).select(*key, "side", "weekly_hours")
 
 
 def hours_at_hire_of(jobs: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -238,7 +315,8 @@ def hours_timeline_of(jobs: DataFrame, assignments: DataFrame, leaves: DataFrame
     y0 = dt.date(school_year, 3, 1)
     y1 = dt.date(school_year + 1, 3, 1) - dt.timedelta(days=1)
     live_jobs = jobs.where(F.col("annulled") == 0).select("job_id", "person_id")
-    a = (assignments.where(F.col("annulled") == 0)
+    a = (assignments.where((F.col("annulled") == 0) & (F.col("valid_from") <= lit_date(y1))
+                           & (F.col("valid_to").isNull() | (F.col("valid_to") >= lit_date(y0))))
          .join(live_jobs, "job_id", "inner")
          .select("person_id", "job_id", "assignment_id", "subject_id",
                  F.col("weekly_hours").cast("decimal(9,2)").alias("h"),
@@ -252,6 +330,16 @@ def hours_timeline_of(jobs: DataFrame, assignments: DataFrame, leaves: DataFrame
                  .select(F.col("holder_job_id").alias("job_id"),
                          F.date_add(F.to_date("registered_at"), 1).alias("l_from"),
                          F.coalesce(F.col("R"), lit_date(y1)).alias("l_to")))
+    # A job's overlapping or adjoining leaves reserve its hours once.
+    by_start = Window.partitionBy("job_id").orderBy("l_from", "l_to")
+    reached = F.max("l_to").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    reserving = (
+        reserving.where(F.col("l_from") <= F.col("l_to"))
+        .withColumn("apart", F.coalesce(F.col("l_from") > F.date_add(reached, 1), F.lit(True)))
+        .withColumn("stretch", F.sum(F.col("apart").cast("int")).over(by_start.rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("job_id", "stretch")
+        .agg(F.min("l_from").alias("l_from"), F.max("l_to").alias("l_to")))
     reserved = (a.join(reserving, "job_id", "inner")
                 .select("person_id", "h",
                         F.greatest("a_from", "l_from").alias("r_from"),
@@ -272,6 +360,8 @@ def hours_timeline_of(jobs: DataFrame, assignments: DataFrame, leaves: DataFrame
         .select("person_id", "d.*")
         .groupBy("person_id", "day")
         .agg(*[F.sum(k).alias(k) for k in ("total", "reserved", "coordination")])
+        .where((F.col("total") != 0) | (F.col("reserved") != 0) | (F.col("coordination") != 0)
+               | (F.col("day") > lit_date(y1)))
     )
     w = Window.partitionBy("person_id").orderBy("day")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -327,26 +417,36 @@ WHERE a.annulled = 0
 GROUP BY j.job_id
 """
 
+# Newest appointment of each job, and the reservations that stand.
+_HELD_SQL = """
+rows_ AS (
+  SELECT * REPLACE (nullif(end_date, DATE '1000-01-01') AS end_date) FROM payroll_outbox
+  WHERE feed = 'di' AND job_id IS NOT NULL
+    AND (result IS NULL OR result IN ('', 'OK', 'ERROR', 'PE'))),
+held AS (
+  SELECT * FROM rows_
+  WHERE coalesce(status NOT IN (2, 3, 4, 5, 6, 7, 9, 102, 103, 104, 105, 106, 107, 109), true)
+  QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY outbox_id DESC) = 1),
+reserved AS (
+  SELECT r.* FROM rows_ r WHERE r.status IN (2, 3, 4, 5, 6, 7, 9) AND NOT EXISTS (
+    SELECT 1 FROM rows_ c WHERE c.job_id = r.job_id AND c.status = r.status + 100
+      AND c.start_date IS NOT DISTINCT FROM r.start_date AND c.outbox_id > r.outbox_id))"""
+
 ACTIVE_HOURS_BY_CYCLE_SQL = f"""
-WITH r AS (
-  SELECT doc_number, job_id, status, coalesce(pay_cycle, 0) AS cycle, quantity, start_date,
-         CASE WHEN end_date = DATE '1000-01-01' THEN NULL ELSE end_date END AS end_date, outbox_id
-  FROM payroll_outbox WHERE feed = 'di' AND tombstone = 0),
-cov AS (SELECT * FROM r WHERE start_date <= {sql_date(AS_OF)}
-        AND (end_date IS NULL OR end_date >= {sql_date(AS_OF)})),
-holding AS (
-  SELECT * FROM r x WHERE status IN (0, 1, 8) AND NOT EXISTS (
-    SELECT 1 FROM r y WHERE y.doc_number = x.doc_number AND y.job_id = x.job_id
-      AND y.status IN (0, 1, 8) AND y.outbox_id > x.outbox_id)),
+WITH {_HELD_SQL},
 f AS (
-  SELECT h.* FROM holding h
-  WHERE h.start_date <= {sql_date(AS_OF)} AND (h.end_date IS NULL OR h.end_date >= {sql_date(AS_OF)})
-    AND NOT EXISTS (SELECT 1 FROM cov c WHERE c.doc_number = h.doc_number AND c.job_id = h.job_id
-                    AND c.status IN (2, 3, 4, 5, 6, 7, 9)))
-SELECT doc_number,
-  {", ".join(f"CAST(coalesce(sum(quantity) FILTER (WHERE cycle = {c}), 0) AS DECIMAL(11,2)) AS cycle_{c}" for c in PAY_CYCLES)},
-  CAST(sum(quantity) AS DECIMAL(11,2)) AS total
-FROM f GROUP BY doc_number
+  SELECT doc_number, coalesce(pay_cycle, 0) AS pay_cycle, quantity FROM held h
+  WHERE {sql_date(AS_OF)} BETWEEN coalesce(start_date, DATE '1000-01-01')
+                              AND coalesce(end_date, DATE '9999-12-31')
+    AND end_reason IS DISTINCT FROM 99 AND coalesce(tombstone, 0) = 0
+    AND NOT EXISTS (
+      SELECT 1 FROM reserved r WHERE r.job_id = h.job_id
+        AND {sql_date(AS_OF)} BETWEEN coalesce(r.start_date, DATE '1000-01-01')
+                                  AND coalesce(r.end_date, DATE '9999-12-31')))
+SELECT doc_number, pay_cycle, CAST(sum(quantity) AS DECIMAL(19,2)) AS hours
+FROM f GROUP BY doc_number, pay_cycle
+UNION ALL
+SELECT doc_number, NULL, CAST(sum(quantity) AS DECIMAL(19,2)) FROM f GROUP BY doc_number
 """
 
 _FIRST_YEAR = school_year_start_of(AS_OF).year
@@ -361,22 +461,27 @@ SELECT outbox_id, doc_number, job_id, site_code, position_number, pay_cycle, sta
        CASE WHEN status > 1 AND status <> 8
             THEN coalesce(strftime(start_date, '%Y-%m-%d'), '') || ' - '
                  || coalesce(strftime(open_end, '%Y-%m-%d'), '') END AS reserved_range,
+       CASE WHEN end_reason = 99 THEN 'annulled' WHEN status = 8 THEN 'ended'
+            WHEN status IN (2, 3, 4, 5, 6, 7, 9) THEN 'reserved'
+            WHEN status IN (102, 103, 104, 105, 106, 107, 109) THEN 'reservation cancelled'
+            ELSE 'appointed' END AS label,
        load_date, processed_date, result
 FROM r WHERE open_end IS NULL OR year(open_end) >= {_FIRST_YEAR}
 """
 
 PAYROLL_POSITIONS_SQL = f"""
-SELECT person_doc, site_id, roster_type, pay_cycle, trim(inst_code) AS inst_code,
-       position_number, TRY_CAST(trim(subject_code) AS INTEGER) AS subject,
-       min(trim(tenure)) AS tenure,
-       CAST(min(roster_year * 100 + roster_month) AS INTEGER) AS first_month,
-       CAST(max(roster_year * 100 + roster_month) AS INTEGER) AS last_month,
-       CAST(count(DISTINCT roster_year * 100 + roster_month) AS BIGINT) AS months,
-       bool_or(roster_year * 100 + roster_month = {AS_OF.year * 100 + AS_OF.month}) AS in_force
-FROM roster
-WHERE roster_year IN ({", ".join(str(y) for y in current_years(AS_OF))})
-GROUP BY person_doc, site_id, roster_type, pay_cycle, trim(inst_code), position_number,
-         TRY_CAST(trim(subject_code) AS INTEGER)
+WITH {_HELD_SQL},
+notes AS (
+  SELECT job_id, list_sort(list(DISTINCT status || ': '
+      || coalesce(strftime(start_date, '%Y-%m-%d'), '1000-01-01') || ' a '
+      || coalesce(strftime(end_date, '%Y-%m-%d'), '1000-01-01'))) AS notes
+  FROM reserved WHERE end_date IS NULL OR year(end_date) >= {AS_OF.year} GROUP BY job_id)
+SELECT job_id, doc_number, site_code, position_number, pay_cycle,
+       nullif(start_date, DATE '1000-01-01') AS start_date, end_date,
+       CAST(quantity AS DECIMAL(9,2)) AS hours, coalesce(notes, []) AS notes
+FROM held LEFT JOIN notes USING (job_id)
+WHERE end_reason IS DISTINCT FROM 99 AND coalesce(tombstone, 0) = 0
+  AND (end_date IS NULL OR end_date >= {sql_date(POSITIONS_SINCE)})
 """
 
 _YEAR_START = sql_date(school_year_start_of(AS_OF))
@@ -420,3 +525,24 @@ LEFT JOIN notes n ON n.job_id = a.job_id
 WHERE a.annulled = 0 AND a.valid_from <= {sql_date(AS_OF)}
   AND (a.valid_to IS NULL OR a.valid_to >= {_YEAR_START})
 """
+
+ROSTER_RECONCILIATION_SQL = """
+WITH payroll AS (
+  SELECT DISTINCT person_doc, site_id, roster_year AS year, roster_month AS month FROM roster),
+months AS (SELECT DISTINCT year, month, make_date(year, month, 1) AS day FROM payroll),
+people_ AS (
+  SELECT person_id, regexp_replace(doc_number, '[^0-9]', '', 'g') AS digits FROM people),
+hr AS (
+  SELECT CAST(p.digits AS BIGINT) AS person_doc, a.site_id, m.year, m.month,
+         CAST(sum(a.weekly_hours) AS DECIMAL(18,2)) AS weekly_hours
+  FROM assignments a JOIN jobs j ON j.job_id = a.job_id AND j.annulled = 0
+  JOIN people_ p ON p.person_id = j.person_id AND length(p.digits) BETWEEN 1 AND 18
+  JOIN months m ON a.valid_from <= last_day(m.day)
+    AND (a.valid_to IS NULL OR a.valid_to = DATE '1000-01-01' OR a.valid_to >= m.day)
+  WHERE a.annulled = 0 GROUP BY ALL)
+SELECT person_doc, site_id, year, month, 'hr' AS side, weekly_hours
+FROM hr ANTI JOIN payroll USING (person_doc, site_id, year, month)
+UNION ALL
+SELECT person_doc, site_id, year, month, 'payroll', NULL
+FROM payroll ANTI JOIN hr USING (person_doc, site_id, year, month)
+"""

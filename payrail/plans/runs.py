@@ -26,11 +26,16 @@ class FeedBlocked(RuntimeError):
     """A pre-check that blocks the feed failed; nothing was written."""
 
 
-def _published(spark: SparkSession, target: str, feed: str) -> DataFrame | None:
-    try:
-        return outbox.published_rows(spark, target, feed)
-    except Exception:  # nothing published yet for this feed
-        return None
+def _published(spark: SparkSession, target: str, feed: str, run_id: str) -> DataFrame | None:
+    """What other runs of the feed have published: a repeated run doesn't count itself."""
+    rows = outbox.published_rows(spark, target, feed)
+    return None if rows is None else rows.where(F.col("run_id") != run_id)
+
+
+def _pending(rows: DataFrame, load_date) -> DataFrame:
+    """Rows stamped as waiting for payroll since ``load_date``."""
+    return (rows.withColumn("load_date", F.lit(as_datetime(load_date).date()))
+            .withColumn("result", F.lit("PE")))
 
 
 def _block_on(check_rows: DataFrame, feed: str, check_name: str) -> None:
@@ -41,24 +46,22 @@ def _block_on(check_rows: DataFrame, feed: str, check_name: str) -> None:
 
 def run_overtime(spark: SparkSession, root, target: str, run_id: str, window_start,
                  window_end, as_of) -> None:
-    """Overtime run: pending rows, then every claim's next state."""
+    """Overtime run: pending rows, then the claims' next state. Other claims stay open."""
     src = Tables.of(spark, root)
-    rows = claims.overtime_feed(spark, src, as_of).withColumn(
-        "load_date", F.lit(as_datetime(as_of).date())).withColumn("result", F.lit("PE"))
+    rows = _pending(claims.overtime_feed(spark, src, as_of), as_of)
     outbox.publish(rows, target, "he", run_id, window_start, window_end)
-    outbox.write_next_state(claims.settled_claims(spark, src, as_of),
-                            f"{target}/state/monthly_claims", run_id)
+    outbox.write_next_state(claims.settled_claims(spark, src, as_of, [claims.OVERTIME]),
+                            f"{target}/state/monthly_claims", "he", run_id)
 
 
 def run_per_diem(spark: SparkSession, root, target: str, run_id: str, window_start,
                  window_end, as_of) -> None:
-    """Per-diem run: pending rows, then every claim's next state."""
+    """Per-diem run: pending rows, then the claims' next state. Other claims stay open."""
     src = Tables.of(spark, root)
-    rows = claims.per_diem_feed(spark, src, as_of).withColumn(
-        "load_date", F.lit(as_datetime(as_of).date())).withColumn("result", F.lit("PE"))
+    rows = _pending(claims.per_diem_feed(spark, src, as_of), as_of)
     outbox.publish(rows, target, "vi", run_id, window_start, window_end)
-    outbox.write_next_state(claims.settled_claims(spark, src, as_of),
-                            f"{target}/state/monthly_claims", run_id)
+    outbox.write_next_state(claims.settled_claims(spark, src, as_of, [claims.PER_DIEM]),
+                            f"{target}/state/monthly_claims", "vi", run_id)
 
 
 def run_absence_deductions(spark: SparkSession, root, target: str, run_id: str,
@@ -72,12 +75,12 @@ def run_absence_deductions(spark: SparkSession, root, target: str, run_id: str,
     _block_on(checks.absences_without_roster(spark, src, as_of)
               .select(F.lit(True).alias("blocking")), "mu", "absences_without_roster")
     feed = "md" if as_datetime(as_of).day <= deductions.AMENDMENTS_ONLY_UNTIL_DAY else "mu"
-    outbox.publish(deductions.absence_deductions_feed(spark, src, as_of), target, feed, run_id,
-                   window_start, window_end)
+    outbox.publish(deductions.absence_deductions_feed(spark, src, as_of), target, "mu", run_id,
+                   window_start, window_end, period_feed=feed)
     moves = deductions.absence_state_transitions(spark, src, as_of)
     nxt = update_from(src.absences, moves, ["absence_id"],
                       {"state": "new_state", "sent_on": "sent_on"})
-    outbox.write_next_state(nxt, f"{target}/state/absences", run_id)
+    outbox.write_next_state(nxt, f"{target}/state/absences", "mu", run_id)
 
 
 def run_transit_benefit(spark: SparkSession, root, target: str, run_id: str, window_start,
@@ -88,12 +91,12 @@ def run_transit_benefit(spark: SparkSession, root, target: str, run_id: str, win
     _block_on(checks.month_already_sent(spark, src, "ia", window_end), "ia",
               "month_already_sent")
     year, month = month_before(window_end)
-    earlier = _published(spark, target, "ia")
+    earlier = _published(spark, target, "ia", run_id)
     if earlier is not None:
         _block_on(earlier.where((F.col("period_year") == year) & (F.col("period_month") == month))
                   .select(F.lit(True).alias("blocking")), "ia", "month_already_sent")
-    outbox.publish(benefits.transit_benefit_feed(spark, src, window_end), target, "ia", run_id,
-                   window_start, window_end)
+    rows = _pending(benefits.transit_benefit_feed(spark, src, window_end), window_end)
+    outbox.publish(rows, target, "ia", run_id, window_start, window_end)
 
 
 def run_election_pay(spark: SparkSession, root, target: str, run_id: str, window_start,
@@ -101,40 +104,49 @@ def run_election_pay(spark: SparkSession, root, target: str, run_id: str, window
     """Election run: reversals published by earlier runs are not sent again; options paid
     in this run are stamped sent with ``run_time``."""
     src = Tables.of(spark, root)
-    earlier = _published(spark, target, "ce")
+    earlier = _published(spark, target, "ce", run_id)
     reversals = None if earlier is None else earlier.where(F.col("kind") == "reversal")
     rows = benefits.election_pay_feed(spark, src, window_end, reversals).checkpoint(eager=True)
-    outbox.publish(rows, target, "ce", run_id, window_start, window_end)
+    outbox.publish(_pending(rows, run_time), target, "ce", run_id, window_start, window_end)
     outbox.write_next_state(benefits.stamp_sent_options(src.election_options, rows, run_time),
-                            f"{target}/state/election_options", run_id)
+                            f"{target}/state/election_options", "ce", run_id)
 
 
-def run_teaching_hours(spark: SparkSession, root, target: str, run_id: str, window_start,
-                       window_end, as_of, docs=()) -> None:
-    """Classroom-hours run with its post-steps, applied to this run's rows before they are
-    published:
+def _after_steps(spark: SparkSession, src: Tables, new: DataFrame, as_of, window_end,
+                 docs) -> DataFrame:
+    """The rows to publish of a rebuilt classroom-hours year, in three steps.
 
-    1. accepted rows of the school year at sites missing from a person's new snapshot are
-       retracted by pending tombstones (:func:`teaching.vacated_site_tombstones`);
-    2. rows that are inverted, start after the month of the last logged window (this run's
-       included), or sit at the excluded site are dropped (:func:`teaching.trim_reason`).
+    1. Rebuilt rows that are inverted or start after the month of the last window are dropped.
+    2. Accepted rows of the school year at sites missing from a person's new snapshot are
+       retracted by pending tombstones, with their own dates, open ends included.
+    3. Rows at the excluded site are dropped.
     """
-    src = Tables.of(spark, root)
-    new = teaching.teaching_hours_feed(spark, src, window_start, window_end, load_date=as_of,
-                                       docs=docs)
-    earlier = src.payroll_outbox.where(F.col("feed") == "dd")
+    logged = src.periods.select("feed", "window_end").unionByName(
+        spark.range(1).select(F.lit("dd").alias("feed"), lit_ts(window_end).alias("window_end")))
+    limit = teaching.last_logged_month_limit(logged).select("limit").scalar()
+    reason = F.coalesce(teaching.trim_reason(limit), F.lit(""))
+    fitting = new.where(~reason.isin("inverted", "late"))
+    waiting = F.col("processed_date").isNull() & (F.col("load_date") == as_datetime(as_of).date())
+    earlier = src.payroll_outbox.where((F.col("feed") == "dd")
+                                       & ~F.coalesce(waiting, F.lit(False)))
     today = earlier.unionByName(
-        new.select(*[c for c in new.columns if c in earlier.columns]),
+        fitting.select(*[c for c in fitting.columns if c in earlier.columns]),
         allowMissingColumns=True)
     tombstones = teaching.vacated_site_tombstones(
         spark, src.with_frames(payroll_outbox=today), as_of, docs)
-    rows = new.drop("kind").unionByName(
+    rows = fitting.drop("kind").unionByName(
         tombstones.withColumn("feed", F.lit("dd")), allowMissingColumns=True)
-    logged = src.periods.select("feed", "window_end").unionByName(
-        spark.range(1).select(F.lit("dd").alias("feed"), lit_ts(window_end).alias("window_end")))
-    limit = teaching.last_logged_month_limit(logged).select("limit").scalar()
-    kept = rows.where(teaching.trim_reason(limit).isNull())
-    outbox.publish(kept, target, "dd", run_id, window_start, window_end)
+    return rows.where(~F.coalesce(teaching.at_excluded_site(), F.lit(False)))
+
+
+def run_teaching_hours(spark: SparkSession, root, target: str, run_id: str, window_start,
+                       window_end, as_of, docs=()) -> None:
+    """Classroom-hours run with its post-steps (:func:`_after_steps`) before publishing."""
+    src = Tables.of(spark, root)
+    new = teaching.teaching_hours_feed(spark, src, window_start, window_end, load_date=as_of,
+                                       docs=docs)
+    outbox.publish(_after_steps(spark, src, new, as_of, window_end, docs), target, "dd", run_id,
+                   window_start, window_end)
 
 
 def run_appointments(spark: SparkSession, root, target: str, run_id: str, window_start,
@@ -170,5 +182,5 @@ def run_teaching_restatement(spark: SparkSession, root, target: str, run_id: str
     span = periods.replay_span(spark, src, as_of).where(F.col("feed") == "dd")
     bounds = span.select("span_start", "span_end").first()
     start, end = (bounds["span_start"], bounds["span_end"]) if bounds else (as_of, as_of)
-    outbox.publish(rows, target, "dd", run_id, start, end,
-                   period_feed=outbox.RESTATEMENT_CODE["dd"])
+    outbox.publish(_after_steps(spark, src, rows, as_of, end, docs), target, "dd", run_id,
+                   start, end, period_feed="dr")

@@ -468,12 +468,16 @@ def trim_reason(limit: Column, excluded_site=EXCLUDED_SITE) -> Column:
     return (
         F.when(F.col("end_date") < F.col("start_date"), F.lit("inverted"))
         .when(F.col("start_date") >= limit, F.lit("late"))
-        .when((F.trim("site_code") == excluded_site)
-              & (F.col("subject_code").isNull() | (F.col("subject_code") != CATCH_ALL_SUBJECT)),
-              F.lit("site"))
+        .when(at_excluded_site(excluded_site), F.lit("site"))
     )
 
 
+def at_excluded_site(excluded_site=EXCLUDED_SITE) -> Column:
+    """Whether a row sits at the excluded site with a subject other than the catch-all."""
+    return ((F.trim("site_code") == excluded_site)
+            & (F.col("subject_code").isNull() | (F.col("subject_code") != CATCH_ALL_SUBJECT)))
+
+
 def vacated_site_tombstones(spark: SparkSession, root, as_of=POST_STEP_AS_OF,
                             docs=()) -> DataFrame:
     """Tombstones retracting accepted ``dd`` rows at sites missing from today's snapshot.

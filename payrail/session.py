@@ -39,9 +39,16 @@ def build_session(app: str = "payrail", master: str = "local[*]",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder: the session's setting, or a fresh local one when unset."""
+    """The shared checkpoint folder: the session's setting, or a fresh one on a local master.
+
+    Executors of a cluster can't read each other's local folders, so there an unset folder is
+    an error.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="payrail-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)

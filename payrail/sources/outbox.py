@@ -7,23 +7,25 @@ A feed run is published in three writes, in this order:
 2. the rows that fit go to the feed's outbox table;
 3. the run's period row goes to the period log.
 
-Each write lands in the run's own partition (``run_id``) with dynamic partition
-overwrite, so retrying a run replaces that run's files and adds nothing. The period row is
-written last: readers take outbox rows only of runs that have a period row
-(:func:`published_rows`), so a run that failed half-way is invisible until it is retried.
-This assumes one writer per feed at a time.
+Rows land in a partition of their run and attempt, and the period row, kept by feed and run,
+names the attempt that counts. Readers take only its rows (:func:`published_rows`): a run that
+failed half-way stays invisible, and a repeated run replaces its rows, even by none. Feeds may
+share a ``run_id``. This assumes one writer per feed at a time.
 
 Paths are folders on shared storage; nothing here removes files it did not write.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.functions.dates import lit_ts
 from payrail.functions.text import clean_document
 from payrail.plans.checks import broken_rule
+from payrail.sources.tables import read_if_written
 
 # Values that pass the layout, used for the layout columns a feed does not carry.
 LAYOUT_DEFAULTS = {
@@ -61,54 +63,68 @@ def with_rule(rows: DataFrame, feed: str) -> DataFrame:
         col("quantity"), col("start_date"), col("end_date")))
 
 
-def _write_run(df: DataFrame, path: str, run_id: str) -> None:
-    (df.withColumn("run_id", F.lit(run_id))
+def _write_run(df: DataFrame, path: str, feed: str, run_id: str) -> None:
+    """Write a feed run's partition of a table, in place of an earlier attempt's."""
+    (df.withColumn("feed", F.lit(feed)).withColumn("run_id", F.lit(run_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+     .partitionBy("feed", "run_id").parquet(path))
+
+
+def _write_attempt(df: DataFrame, path: str, run_id: str, attempt: str) -> None:
+    (df.withColumn("run_id", F.lit(run_id)).withColumn("attempt", F.lit(attempt))
+     .write.mode("append").partitionBy("run_id", "attempt").parquet(path))
+
+
+def write_rows(rows: DataFrame, target: str, feed: str, run_id: str,
+               as_typed: bool = False) -> str:
+    """Write a run's rows to the feed's outbox and quarantine; returns the attempt's name.
+
+    With ``as_typed``, documents are checked and kept as they are instead of as digits.
+
+    The staged rows are computed once and reused by the two writes. Nothing reads them until
+    :func:`log_period` names the attempt.
+    """
+    attempt = uuid.uuid4().hex
+    staged = with_rule(rows if as_typed else conform(rows), feed).checkpoint(eager=True)
+    _write_attempt(staged.where(F.col("rule").isNotNull()), f"{target}/quarantine/{feed}",
+                   run_id, attempt)
+    _write_attempt(staged.where(F.col("rule").isNull()).drop("rule"), f"{target}/outbox/{feed}",
+                   run_id, attempt)
+    return attempt
 
 
 def publish(rows: DataFrame, target: str, feed: str, run_id: str, window_start,
-            window_end, period_feed: str | None = None) -> None:
+            window_end, period_feed: str | None = None, as_typed: bool = False) -> None:
     """Publish one run of a feed under ``target`` (a folder holding the feed's tables).
 
     ``target/outbox/<feed>``, ``target/quarantine/<feed>`` and ``target/periods`` are
-    written; the staged rows are computed once and reused by the two row writes. The
-    period row carries ``period_feed`` (default: the feed), so a restatement can be logged
-    under its own code without moving the feed's cursor.
+    written. The period row carries ``period_feed`` (default: the feed), so a restatement can
+    be logged under its own code without moving the feed's cursor.
     """
-    staged = with_rule(conform(rows), feed).checkpoint(eager=True)
-    _write_run(staged.where(F.col("rule").isNotNull()), f"{target}/quarantine/{feed}", run_id)
-    _write_run(staged.where(F.col("rule").isNull()).drop("rule"), f"{target}/outbox/{feed}",
-               run_id)
+    attempt = write_rows(rows, target, feed, run_id, as_typed)
     log_period(rows.sparkSession, target, period_feed or feed, run_id, window_start,
-               window_end)
-
-
-def _periods(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{target}/periods")
-    except Exception:  # no run logged yet
-        return None
+               window_end, attempt)
 
 
 def log_period(spark: SparkSession, target: str, feed: str, run_id: str, window_start,
-               window_end) -> None:
-    """Append (or, on a retry, replace) the run's period row.
+               window_end, attempt: str) -> None:
+    """Append (or, on a retry, replace) the run's period row, which makes its rows visible.
 
     Each run gets a sequence number one above the highest logged so far (a retry keeps its
     own), which orders runs for readers; one writer per target is assumed.
     """
-    logged = _periods(spark, target)
+    logged = read_if_written(spark, f"{target}/periods")
     if logged is None:
         seq = F.lit(1).cast("bigint")
     else:
         seq = F.coalesce(
-            logged.where(F.col("run_id") == run_id).agg(F.max("seq")).scalar(),
+            logged.where((F.col("run_id") == run_id) & (F.col("feed") == feed))
+            .agg(F.max("seq")).scalar(),
             logged.agg(F.max("seq") + 1).scalar(), F.lit(1)).cast("bigint")
     period = spark.range(1).select(
-        F.lit(feed).alias("feed"), lit_ts(window_start).alias("window_start"),
-        lit_ts(window_end).alias("window_end"), seq.alias("seq")).checkpoint(eager=True)
-    _write_run(period, f"{target}/periods", run_id)
+        lit_ts(window_start).alias("window_start"), lit_ts(window_end).alias("window_end"),
+        seq.alias("seq"), F.lit(attempt).alias("attempt")).checkpoint(eager=True)
+    _write_run(period, f"{target}/periods", feed, run_id)
 
 
 def discard_pending(spark: SparkSession, target: str, feed: str, docs: DataFrame,
@@ -116,35 +132,53 @@ def discard_pending(spark: SparkSession, target: str, feed: str, docs: DataFrame
     """Retire the pending rows of the given documents (``docs.doc_number``) that runs
     logged before ``run_id`` published, by appending discard markers: published files are
     never rewritten or removed, and :func:`published_rows` leaves the retired rows out."""
-    markers = docs.select(F.col("doc_number").cast("string")).distinct() \
-        .withColumn("feed", F.lit(feed))
-    _write_run(markers, f"{target}/discards", run_id)
+    markers = docs.select(F.col("doc_number").cast("string")).distinct()
+    _write_run(markers, f"{target}/discards", feed, run_id)
+
+
+# Codes under which some runs of a feed are logged, so that its own cursor stays where it is:
+# restatements of classroom hours, and early-month deductions.
+OTHER_CODES = {"dd": ["dr"], "mu": ["md"]}
 
 
-# Restatements of a feed are logged under their own code.
-RESTATEMENT_CODE = {"dd": "dr"}
+def logged_runs(spark: SparkSession, target: str, feed: str) -> DataFrame | None:
+    """(run_id, attempt, seq) of the feed's logged runs, under any of its codes."""
+    periods = read_if_written(spark, f"{target}/periods")
+    if periods is None:
+        return None
+    return (periods.where(F.col("feed").isin(feed, *OTHER_CODES.get(feed, [])))
+            .select("run_id", "attempt", "seq"))
+
 
+def published_rows(spark: SparkSession, target: str, feed: str,
+                   table: str = "outbox") -> DataFrame | None:
+    """The feed's rows of logged runs, without rows retired by a discard marker of a later run.
 
-def published_rows(spark: SparkSession, target: str, feed: str) -> DataFrame:
-    """The feed's outbox rows of logged runs (its own and its restatements), without rows
-    retired by a discard marker of a later run."""
-    codes = [feed] + ([RESTATEMENT_CODE[feed]] if feed in RESTATEMENT_CODE else [])
-    logged = spark.read.parquet(f"{target}/periods").where(F.col("feed").isin(*codes)) \
-        .select("run_id", "seq")
-    rows = spark.read.parquet(f"{target}/outbox/{feed}").join(logged, "run_id", "inner")
-    try:
-        markers = spark.read.parquet(f"{target}/discards").where(F.col("feed") == feed)
-    except Exception:  # nothing discarded yet
+    ``table`` may name the quarantine instead. None while the feed has no rows.
+    """
+    logged = logged_runs(spark, target, feed)
+    rows = read_if_written(spark, f"{target}/{table}/{feed}")
+    if logged is None or rows is None:
+        return None
+    # Partition values may be read back as numbers.
+    rows = (rows.withColumn("run_id", F.col("run_id").cast("string"))
+            .withColumn("attempt", F.col("attempt").cast("string"))
+            .join(logged.withColumn("run_id", F.col("run_id").cast("string")),
+                  ["run_id", "attempt"], "inner").drop("attempt"))
+    markers = read_if_written(spark, f"{target}/discards")
+    if markers is None:
         return rows.drop("seq")
     # A marker counts only once its run is logged, and retires rows of earlier runs.
-    marks = markers.join(logged.withColumnRenamed("seq", "d_seq"), "run_id", "inner") \
-        .select(F.col("doc_number").alias("d_doc"), "d_seq")
+    marks = (markers.where(F.col("feed") == feed).withColumn("run_id", F.col("run_id").cast("string"))
+             .join(logged.select(F.col("run_id").cast("string").alias("run_id"),
+                                 F.col("seq").alias("d_seq")), "run_id", "inner")
+             .select(F.col("doc_number").alias("d_doc"), "d_seq"))
     retired = (F.col("doc_number") == F.col("d_doc")) & (F.col("seq") < F.col("d_seq"))
     if "processed_date" in rows.columns:
         retired = retired & F.col("processed_date").isNull()
     return rows.join(marks, retired, "left_anti").drop("seq")
 
 
-def write_next_state(table: DataFrame, path: str, run_id: str) -> None:
+def write_next_state(table: DataFrame, path: str, feed: str, run_id: str) -> None:
     """Write a source table's next state (claims, absences, options) as the run's version."""
-    _write_run(table, path, run_id)
+    _write_run(table, path, feed, run_id)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payrail.operators.ledger import signed_quantity
-from payrail.sources.tables import stream_table
+from payrail.sources.tables import read_if_written, stream_table
 
 KEYS = ["person_id", "comp_type", "claim_year", "claim_month"]
 PARTITIONS = ["claim_year", "claim_month"]
@@ -53,12 +53,10 @@ def upsert_by_key(results_path: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()  # its keys are used three times
         changed = batch.select(*KEYS, "net", F.col("rows").cast("bigint"))
         touched = changed.select(*PARTITIONS).distinct()
-        try:
-            current = spark.read.parquet(results_path)
-        except Exception:  # first batch: the table does not exist yet
-            current = None
+        current = read_if_written(spark, results_path)
         if current is not None:
             kept = (current.join(touched, PARTITIONS, "left_semi")
                     .join(changed.select(*KEYS), KEYS, "left_anti")
@@ -67,6 +65,7 @@ def upsert_by_key(results_path: str):
             changed = kept.unionByName(changed).checkpoint(eager=True)
         (changed.write.mode("overwrite").partitionBy(*PARTITIONS)
          .option("partitionOverwriteMode", "dynamic").parquet(results_path))
+        batch.unpersist()
 
     return write
 

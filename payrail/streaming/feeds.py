@@ -66,7 +66,8 @@ def start_teaching_hours_stream(spark: SparkSession, root, target: str, checkpoi
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("person_id").distinct()
-        rows = teaching.teaching_rows(src, touched, window_start, window_end,
+        # Opened anew for each batch: a frame opened earlier doesn't see files added since.
+        rows = teaching.teaching_rows(Tables.of(spark, root), touched, window_start, window_end,
                                       load_date=window_end, drop_same_window=False)
         outbox.publish(rows, target, "dd", f"stream-{batch_id:08d}", window_start, window_end)
 

@@ -7,8 +7,6 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from payrail.sources import outbox
 
 SCHEMA = "doc_number string, period_year string, period_month string, quantity decimal(9,2)"
@@ -24,7 +22,7 @@ def test_publish_twice_adds_nothing_and_quarantines(spark):
         outbox.publish(rows, target, "he", "run-1", *window)
     published = outbox.published_rows(spark, target, "he")
     assert [r.doc_number for r in published.collect()] == ["1234567"]
-    quarantined = spark.read.parquet(f"{target}/quarantine/he")
+    quarantined = outbox.published_rows(spark, target, "he", "quarantine")
     assert sorted(r.rule for r in quarantined.collect()) == ["doc", "quantity"]
     assert spark.read.parquet(f"{target}/periods").count() == 1
 
@@ -34,6 +32,24 @@ def test_unlogged_run_is_invisible(spark):
     rows = spark.createDataFrame([("1234567", "2020", "06", Decimal("3.00"))], SCHEMA)
     outbox.publish(rows, target, "he", "run-1", dt.datetime(2020, 6, 1), dt.datetime(2020, 7, 1))
     # A second run that wrote its rows but failed before logging its period.
-    (rows.withColumn("run_id", F.lit("run-2")).write.mode("append")
-         .partitionBy("run_id").parquet(f"{target}/outbox/he"))
+    outbox.write_rows(rows, target, "he", "run-2")
     assert outbox.published_rows(spark, target, "he").count() == 1
+
+
+def test_a_repeated_run_replaces_its_rows_even_by_none(spark):
+    target = tempfile.mkdtemp(prefix="outbox-test-")
+    rows = spark.createDataFrame([("1234567", "2020", "06", Decimal("3.00"))], SCHEMA)
+    window = (dt.datetime(2020, 6, 1), dt.datetime(2020, 7, 1))
+    outbox.publish(rows, target, "he", "run-1", *window)
+    outbox.publish(rows.limit(0), target, "he", "run-1", *window)
+    assert outbox.published_rows(spark, target, "he").count() == 0
+
+
+def test_feeds_may_share_a_run_id(spark):
+    target = tempfile.mkdtemp(prefix="outbox-test-")
+    rows = spark.createDataFrame([("1234567", "2020", "06", Decimal("3.00"))], SCHEMA)
+    for feed in ("he", "vi"):
+        outbox.publish(rows, target, feed, "2020-07", dt.datetime(2020, 6, 1),
+                       dt.datetime(2020, 7, 1))
+    assert [outbox.published_rows(spark, target, x).count() for x in ("he", "vi")] == [1, 1]
+    assert outbox.published_rows(spark, target, "ce") is None

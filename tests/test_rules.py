@@ -168,8 +168,18 @@ def test_coordination_intervals_drop_closed_openings(spark):
     assert got == [(1, D(2020, 5, 1), D(2020, 6, 30), 4.0), (2, D(2020, 5, 1), None, 6.0)]
 
 
+APPOINTMENT_ROWS = ("outbox_id long, doc_number string, job_id long, status int, pay_cycle int, "
+                    "quantity decimal(9,2), start_date date, end_date date, tombstone int")
+
+
+def appointment_rows(spark, rows):
+    return spark.createDataFrame(rows, APPOINTMENT_ROWS).withColumns({
+        "feed": F.lit("di"), "result": F.lit("OK"), "end_reason": F.lit(None).cast("int"),
+        "site_code": F.lit("0101"), "position_number": F.lit(1)})
+
+
 def test_hours_in_force_skips_reserved_and_tombstones(spark):
-    rows = [
+    df = appointment_rows(spark, [
         (1, "111", 10, 1, 2, Decimal("10"), D(2020, 1, 1), None, 0),
         (2, "111", 10, 8, 2, Decimal("10"), D(2020, 1, 1), D(2020, 12, 31), 0),  # newest wins
         (3, "111", 11, 1, None, Decimal("5"), D(2020, 1, 1), D(1000, 1, 1), 0),  # open, cycle 0
@@ -177,13 +187,53 @@ def test_hours_in_force_skips_reserved_and_tombstones(spark):
         (5, "111", 12, 2, 3, Decimal("7"), D(2020, 7, 1), D(2020, 8, 1), 0),     # reserved
         (6, "111", 13, 1, 4, Decimal("9"), D(2020, 1, 1), None, 1),              # tombstone
         (7, "111", 14, 1, 5, Decimal("3"), D(2020, 8, 1), None, 0),              # later
-    ]
-    df = spark.createDataFrame(rows, "outbox_id long, doc_number string, job_id long, "
-                               "status int, pay_cycle int, quantity decimal(9,2), "
-                               "start_date date, end_date date, tombstone int")
-    r = positions.hours_in_force(df, D(2020, 7, 15)).collect()[0]
-    assert (float(r.cycle_0), float(r.cycle_2), float(r.cycle_3), float(r.total)) == \
-        (5.0, 10.0, 0.0, 15.0)
+        (8, "111", 15, 1, 1, Decimal("4"), D(2020, 1, 1), None, 0),
+        (9, "111", 15, 4, 1, Decimal("4"), D(2020, 7, 1), None, 0),
+        (10, "111", 15, 104, 1, Decimal("4"), D(2020, 7, 1), D(2020, 7, 2), 0),  # frees the post
+    ])
+    rows = positions.hours_in_force(df, D(2020, 7, 15)).collect()
+    assert {r.pay_cycle: float(r.hours) for r in rows} == {0: 5.0, 1: 4.0, 2: 10.0, None: 19.0}
+
+
+def test_payroll_positions_note_standing_reservations(spark):
+    from payrail.sources.tables import Tables
+
+    df = appointment_rows(spark, [
+        (1, "111", 10, 1, 2, Decimal("8"), D(2020, 1, 1), D(1000, 1, 1), 0),
+        (2, "111", 10, 4, 2, Decimal("8"), D(2020, 5, 2), D(2020, 6, 30), 0),
+        (3, "111", 10, 2, 2, Decimal("8"), D(2020, 7, 1), None, 0),
+        (4, "111", 10, 2, 2, Decimal("8"), D(2019, 7, 1), D(2019, 8, 1), 0),  # an earlier year
+        (5, "111", 10, 3, 2, Decimal("8"), D(2020, 9, 1), None, 0),
+        (6, "111", 10, 103, 2, Decimal("8"), D(2020, 9, 1), None, 0),         # cancels the last
+        (7, "222", 11, 1, 2, Decimal("8"), D(2018, 1, 1), D(2018, 5, 1), 0),  # long over
+    ])
+    row, = positions.payroll_positions(spark, Tables.from_frames(spark, payroll_outbox=df),
+                                       D(2020, 7, 15)).collect()
+    assert (row.job_id, float(row.hours), row.end_date) == (10, 8.0, None)
+    assert row.notes == ["2: 2020-07-01 a 1000-01-01", "4: 2020-05-02 a 2020-06-30"]
+
+
+def test_audit_image_must_be_one_json_value(spark):
+    from payrail.functions.audit import is_json, parsed_payload, payload_text
+
+    rows = spark.createDataFrame([('{"a":1}',), ('{"a":1} x',), ('{"a":1}, 2',), (' {"a":1}\n',),
+                                  ("",), (None,), ('{"a":',), ("1] [2",)], "p string")
+    got = rows.select(is_json(F.col("p")).alias("ok"),
+                      payload_text(parsed_payload(F.col("p")), "a").alias("a")).collect()
+    assert [(r.ok, r.a) for r in got] == [(True, "1"), (False, None), (False, None), (True, "1"),
+                                          *[(False, None)] * 4]
+
+
+def test_layout_rejects_a_trailing_newline(spark):
+    from payrail.plans.checks import broken_rule
+
+    rows = spark.createDataFrame([("1234567", "2020", "6"), ("1234567\n", "2020", "6"),
+                                  ("1234567", "2020\n", "6"), ("1234567", "2020", "6\n")],
+                                 "d string, y string, m string")
+    none = F.lit(None).cast("date")
+    got = rows.select(broken_rule(F.lit("he"), F.col("d"), F.col("y"), F.col("m"), F.lit(1), none,
+                                  none).alias("rule")).collect()
+    assert [r.rule for r in got] == [None, "doc", "period", "period"]
 
 
 def test_process_progress(spark):

@@ -44,10 +44,11 @@ def test_election_reversal_is_sent_once(spark):
     src = Tables.from_frames(spark, election_options=options)
     target = tempfile.mkdtemp(prefix="runs-test-")
     window = (dt.datetime(2020, 4, 1), dt.datetime(2020, 5, 1))
-    for run_id in ("r1", "r2"):
+    for run_id in ("r1", "r1", "r2"):  # the first run is repeated
         runs.run_election_pay(spark, src, target, run_id, *window, dt.datetime(2020, 5, 1, 8))
     rows = outbox.published_rows(spark, target, "ce").collect()
-    assert [(r.run_id, r.kind, float(r.amount)) for r in rows] == [("r1", "reversal", -250.0)]
+    assert [(r.run_id, r.kind, float(r.amount), r.result) for r in rows] == [
+        ("r1", "reversal", -250.0, "PE")]
 
 
 def test_teaching_run_publishes_trimmed_rows_once(spark, sf001):
@@ -58,7 +59,8 @@ def test_teaching_run_publishes_trimmed_rows_once(spark, sf001):
         runs.run_teaching_hours(spark, sf001, target, "r1", *window, as_of)
     published = outbox.published_rows(spark, target, "dd")
     assert published.count() > 0
-    assert published.where(F.col("end_date") < F.col("start_date")).count() == 0
+    rebuilt = published.where(F.col("tombstone") == 0)
+    assert rebuilt.where(F.col("end_date") < F.col("start_date")).count() == 0
     assert published.where((F.trim("site_code") == "8007")
                            & ~F.coalesce(F.col("subject_code") == 151, F.lit(False))).count() == 0
     new = runs.teaching.teaching_hours_feed(
@@ -92,6 +94,42 @@ def test_overtime_run_publishes_rows_and_settles_claims(spark, sf001):
         F.col("state").isin("X", "R")).count()
 
 
+def test_overtime_run_leaves_per_diem_claims_to_their_own_run(spark, sf001):
+    target = tempfile.mkdtemp(prefix="runs-test-")
+    window, as_of = (dt.datetime(2020, 6, 1), dt.datetime(2020, 7, 1)), dt.date(2020, 7, 15)
+    runs.run_overtime(spark, sf001, target, "r1", *window, as_of)
+    states = spark.read.parquet(f"{target}/state/monthly_claims").drop("feed", "run_id")
+    after = Tables.of(spark, sf001).with_frames(monthly_claims=states)
+    assert runs.claims.overtime_feed(spark, after, as_of).count() == 0
+    due = runs.claims.per_diem_feed(spark, sf001, as_of).count()
+    assert runs.claims.per_diem_feed(spark, after, as_of).count() == due > 0
+
+
+def test_open_ended_rows_at_vacated_sites_are_retracted(spark, sf001):
+    target = tempfile.mkdtemp(prefix="runs-test-")
+    src = Tables.of(spark, sf001)
+    window, as_of = (dt.datetime(2020, 6, 1), dt.datetime(2020, 7, 1)), dt.date(2020, 7, 1)
+    rebuilt = runs.teaching.teaching_hours_feed(spark, src, *window, load_date=as_of)
+    doc = rebuilt.groupBy("doc_number").count().orderBy("doc_number").first()["doc_number"]
+    # An accepted row, made up for the test, at a site that the person has left.
+    accepted = src.payroll_outbox.where("feed = 'dd'").limit(1).withColumns({
+        "outbox_id": F.lit(10**12), "doc_number": F.lit(doc), "site_code": F.lit("left"),
+        "result": F.lit("OK"), "tombstone": F.lit(0), "load_date": F.lit(dt.date(2020, 5, 1)),
+        "processed_date": F.lit(dt.date(2020, 5, 2)), "end_date": F.lit(dt.date(1000, 1, 1))})
+    src = src.with_frames(payroll_outbox=src.payroll_outbox.unionByName(accepted))
+    runs.run_teaching_hours(spark, src, target, "r1", *window, as_of)
+    runs.run_teaching_restatement(spark, src, target, "r2", as_of, [doc])
+    rows = outbox.published_rows(spark, target, "dd").where("site_code = 'left'").collect()
+    assert {(r.tombstone, r.end_date) for r in rows} == {(1, dt.date(1000, 1, 1))}
+    assert "r2" in {r.run_id for r in rows}
+
+
+def test_appointments_feed_has_all_kinds_of_events(spark, sf001):
+    log = runs.appointments.appointment_event_log(spark, sf001)
+    sent = runs.appointments.normalise_events(log).groupBy("kind").count().collect()
+    assert {r.kind for r in sent} == set(runs.appointments.EVENT_KINDS)
+
+
 def test_deduction_run_blocks_without_roster(spark, sf001):
     target = tempfile.mkdtemp(prefix="runs-test-")
     with pytest.raises(runs.FeedBlocked):

@@ -350,21 +350,3 @@ def test_leave_notes_order_and_skips(spark):
     notes = positions.leave_notes(jobs, leaves, D(2020, 7, 15)).collect()
     assert [(r.job_id, r.leave_notes) for r in notes] == [
         (1, "cause 16: 2020-04-02 - 2020-04-20; cause 6: 2020-05-02 - 2020-06-30")]
-
-
-def test_payroll_positions_count_months_once(spark):
-    from payrail.plans import positions
-
-    roster = spark.createDataFrame([
-        (10, 12345678, 2020, 6, 3, 1, "0101", 55, "021", "E"),
-        (10, 12345678, 2020, 6, 3, 1, "0101", 55, "021", "E"),   # repeated whole row
-        (10, 12345678, 2020, 7, 3, 1, "0101 ", 55, "21", "E"),   # same position, other text
-        (10, 12345678, 2019, 7, 3, 1, "0101", 55, "21", "E"),    # not a current year
-        (11, 12345678, 2020, 5, 1, 0, "0202", 56, None, "I"),
-    ], "site_id long, person_doc long, roster_year int, roster_month int, roster_type int, "
-       "pay_cycle int, inst_code string, position_number int, subject_code string, "
-       "tenure string")
-    got = sorted((r.site_id, r.subject, r.first_month, r.last_month, r.months, r.in_force)
-                 for r in positions.payroll_positions(
-                     spark, Tables.from_frames(spark, roster=roster), D(2020, 7, 15)).collect())
-    assert got == [(10, 21, 202006, 202007, 2, True), (11, None, 202005, 202005, 1, False)]
