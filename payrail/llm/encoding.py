@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000  # about 200 MB, and as much for the older half
 LONGEST_KEPT = 64
 CUTS = re.compile(r" (?=\S)")
 
@@ -45,7 +46,10 @@ class Encoder(dict):
 
     def _ids(self, text: str) -> bytes:
         encoding, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, "<u4").tobytes()
+        ids = array("I", encoding.ids)
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
