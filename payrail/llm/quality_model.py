@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrail.llm.storage import checkpointed, table
+from payrail.llm.storage import bounded_sample, checkpointed, table
 
 MEASURES = ["log_words", "word_length", "distinct_words", "distinct_lines", "words_per_line",
             "top_word", "signs", "digits", "capitals", "sentence_ends", "short_words", "accents"]
@@ -166,9 +166,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> D
     a score. Empty and null texts are scored like any other; without labels all scores are 0.5.
     """
     rows = checkpointed(measured(docs))
-    known = (labels.where("quality is not null and doc_id is not null").where(~held_out())
-             .select("doc_id", "quality").distinct()
-             .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample))
+    known = bounded_sample(
+        labels.where("quality is not null and doc_id is not null").where(~held_out())
+        .select("doc_id", "quality").distinct(), sample)
     learned = rows.join(known, "doc_id").select("measures", "quality").toPandas()
     x = np.array(learned["measures"].tolist(), float).reshape(-1, len(MEASURES))
     model = fit(x, learned["quality"].to_numpy(float))

@@ -6,6 +6,7 @@ import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrail.session import ensure_checkpoint_dir
 
@@ -41,3 +42,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once into the session's shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` of ``rows``, chosen by a hash of their doc_id, for fitting a model.
+
+    A share of about twice as many is taken first: what tasks hand on doesn't grow with their
+    number. The choice doesn't depend on partitions.
+    """
+    share = max(1, rows.count() // (2 * most))
+    order = F.xxhash64("doc_id")
+    return (rows.where(F.pmod(order, F.lit(share)) == 0)
+            .orderBy(order, *rows.columns).limit(most))

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrail.llm.encoding import default_tokenizer, encoder, tokenizer_definition
-from payrail.llm.storage import checkpointed, scratch_folder, table
+from payrail.llm.storage import bounded_sample, checkpointed, scratch_folder, table
 
 MAGIC = b"TOKSTORE"
 TAIL = "<32sqqq"
@@ -54,12 +54,11 @@ def _place(folder: str) -> tuple[fs.FileSystem, str]:
 def train_dictionary(docs: DataFrame, definition: str, width: int) -> bytes:
     """A zstandard dictionary from the id arrays of ``SAMPLE_DOCUMENTS`` short documents.
 
-    Documents of up to ``SAMPLE_CHARACTERS`` characters with the smallest hashes are taken, so
-    the sample's size is bounded and does not depend on partitions. The dictionary is empty
-    where there is too little to train on.
+    Only documents of up to ``SAMPLE_CHARACTERS`` characters are taken, so the sample's size is
+    bounded. The dictionary is empty where there is too little to train on.
     """
-    sample = (docs.where(F.length("text").between(1, SAMPLE_CHARACTERS)).select("text")
-              .orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS).collect())
+    short = docs.where(F.length("text").between(1, SAMPLE_CHARACTERS)).select("doc_id", "text")
+    sample = bounded_sample(short, SAMPLE_DOCUMENTS).collect()
     encode = encoder(definition).encode
     arrays = [np.frombuffer(encode(row.text), "<u4").astype(f"<u{width}").tobytes()
               for row in sample]
