@@ -349,10 +349,11 @@ def absence_state_transitions(spark: SparkSession, root, as_of=AS_OF, force_ids=
 
     Earlier claimed rows (X) are rejected first; claimed rows that match no roster position
     are rejected (R); matched claims are sent (E, stamped with ``as_of``), including those
-    whose deduction is zero and so produce no row; everything else keeps its state.
+    whose deduction is zero and so produce no row; everything else keeps its state, absences
+    that never go to the roster match among it.
     """
     src = Tables.of(spark, root)
-    claimed = eligible_rows(src.absences, src.sites, as_of, force_ids)
+    claimed = _matchable(eligible_rows(src.absences, src.sites, as_of, force_ids))
     matched = match_roster(claimed, src).select("absence_id", "matched")
     all_ids = distinct_absences(src.absences).select("absence_id", "state", "sent_on")
     new_state = (F.when(F.col("matched"), F.lit("E"))

@@ -130,6 +130,14 @@ def test_appointments_feed_has_all_kinds_of_events(spark, sf001):
     assert {r.kind for r in sent} == set(runs.appointments.EVENT_KINDS)
 
 
+def test_teachers_unmatched_causes_keep_their_state(spark, sf001):
+    moves = runs.deductions.absence_state_transitions(spark, sf001)
+    kept = Tables.of(spark, sf001).absences.where(
+        "staff_type in ('DI', 'DD') and cause_code = 'ATD' and state = 'P'")
+    rows = moves.join(kept.select("absence_id"), "absence_id", "left_semi")
+    assert rows.count() > 0 and rows.where("new_state <> 'P'").count() == 0
+
+
 def test_deduction_run_blocks_without_roster(spark, sf001):
     target = tempfile.mkdtemp(prefix="runs-test-")
     with pytest.raises(runs.FeedBlocked):
