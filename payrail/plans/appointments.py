@@ -413,6 +413,26 @@ def appointment_event_log(spark: SparkSession, root, window_start=WINDOW_START,
     )
 
 
+def sited_events(src: Tables, window_start, window_end, epoch=EPOCH) -> DataFrame:
+    """The window's events with hours, at the payroll site of their assignment.
+
+    Open ends are NULL. Events at sites that payroll doesn't know, and of posts without hours,
+    are left out.
+    """
+    sites = src.sites.where(F.col("payroll_code").isNotNull()).select(
+        "site_id", F.trim("payroll_code").alias("site_code"))
+    places = src.assignments.select("assignment_id", "site_id").distinct()
+    return (
+        appointment_events(src.spark, src, window_start, window_end, epoch)
+        .where(F.col("post_hours") != 0)
+        .join(places, "assignment_id", "inner").join(sites, "site_id", "inner")
+        .select("kind", "assignment_id", "leave_id", "annulment_id", "job_id", "site_code",
+                "status", "date_from", from_sentinel(F.col("date_to")).alias("date_to"),
+                F.col("assigned_hours").alias("hours"))
+        .replace("reservation_cancelled", "cancellation", "kind")
+    )
+
+
 def appointments_feed(spark: SparkSession, root, window_start=WINDOW_START,
                       window_end=WINDOW_END, epoch=EPOCH, load_date=None) -> DataFrame:
     """Whole ``di`` feed: the window's events in payroll form, as pending outbox rows.

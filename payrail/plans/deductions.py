@@ -113,8 +113,9 @@ def _match_input(absences: DataFrame, src: Tables) -> DataFrame:
                                          F.col("weekly_hours").alias("a_weekly_hours"))
     jobs = src.jobs.select(F.col("job_id").alias("a_job_id"), F.col("site_id").alias("job_site_id"),
                            F.col("pay_cycle").alias("job_pay_cycle"))
-    people = src.people.select("person_id",
-                               digits_only(F.col("doc_number")).try_cast("bigint").alias("doc"))
+    digits = digits_only(F.col("doc_number"))
+    people = src.people.select("person_id", digits.alias("doc_digits"),
+                               digits.try_cast("bigint").alias("doc"))
     rtype = F.col("staff_type")
     for staff, t in ROSTER_TYPE.items():
         rtype = F.when(F.col("staff_type") == staff, F.lit(t)) if staff == "ND" else \
@@ -331,7 +332,7 @@ def deduction_rows(matched: DataFrame, sites: DataFrame, spans: DataFrame, as_of
     """Outbox rows for matched absences: hours for ND, PA and DD, days for DI."""
     priced = hours_from_matches(matched, sites, spans).unionByName(days_from_matches(matched))
     return priced.select(
-        F.lit("mu").alias("feed"), F.col("doc").cast("string").alias("doc_number"),
+        F.lit("mu").alias("feed"), F.col("doc_digits").alias("doc_number"),
         "position_number", F.col("inst_code").alias("site_code"),
         F.col("subject_code").try_cast("int").alias("subject_code"),
         F.col("m_cycle").alias("pay_cycle"), "pay_code",
@@ -367,38 +368,64 @@ def absence_state_transitions(spark: SparkSession, root, as_of=AS_OF, force_ids=
                     .alias("sent_on")))
 
 
-def absence_deductions_feed(spark: SparkSession, root, as_of=AS_OF, force_ids=(),
-                            limit=EXCESS_LIMIT) -> DataFrame:
-    """Whole ``mu`` feed: the new pending outbox rows with their refund links and flags.
+def deduction_outbox(spark: SparkSession, root, as_of=AS_OF, force_ids=(),
+                     limit=EXCESS_LIMIT) -> DataFrame:
+    """All ``mu`` outbox rows as a run leaves them: its new rows (``is_new``) and earlier ones.
 
-    New rows are unioned with the outbox of earlier runs inside the plan, so refund
-    linking and the excess check see both, and a retried run sees the same input.
+    ``ref_id`` is the outbox row that a refund loaded on ``as_of`` reverses, ``refund_of`` the
+    absence it gives back, if that was ever charged. All pending rows of people over the limit
+    are errors, earlier rows included; ``changed`` marks the rows that the run adds or alters.
     """
     src = Tables.of(spark, root)
     claimed = eligible_rows(src.absences, src.sites, as_of, force_ids)
     rows = deduction_rows(match_roster(claimed, src), src.sites, batch_spans(claimed), as_of)
-    earlier = src.payroll_outbox.where(F.col("feed") == "mu")
     # New ids sit above every earlier row and follow the source absence ids: unique (one
     # row per absence), repeatable on a retry, and computed without a global window.
     top = src.payroll_outbox.agg(F.coalesce(F.max("outbox_id"), F.lit(0))).scalar()
     # The new rows feed the refund links, the excess totals and the result; a reliable
     # checkpoint (in the session's shared checkpoint folder) computes them once and cuts
     # the lineage, so a lost executor recomputes from the checkpoint, not from the scans.
-    numbered = rows.withColumn(
+    new = rows.withColumn(
         "outbox_id", (top + F.col("source_absence_id")).cast("bigint")).checkpoint(eager=True)
-    both = earlier.select("outbox_id", "feed", "doc_number", "position_number", "site_code",
-                          "period_year", "period_month", "pay_code", "unit", "quantity",
-                          "source_absence_id", "original_absence_id", "load_date",
-                          "processed_date", "result") \
-        .unionByName(numbered.select("outbox_id", "feed", "doc_number", "position_number",
-                                     "site_code", "period_year", "period_month", "pay_code",
-                                     "unit", "quantity", "source_absence_id",
-                                     "original_absence_id", "load_date",
-                                     F.lit(None).cast("date").alias("processed_date"), "result"))
-    links = refund_links(both, as_of).select("outbox_id", "ref_id")
-    flags = excess_flags(both, limit).select("outbox_id", F.col("result").alias("flag"))
-    return (numbered.join(links, "outbox_id", "left").join(flags, "outbox_id", "left")
-            .withColumn("result", F.coalesce("flag", "result")).drop("flag"))
+    every = src.payroll_outbox.where(F.col("feed") == "mu").withColumn("is_new", F.lit(False)) \
+        .unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    links = refund_links(every, as_of).select("outbox_id", F.col("ref_id").alias("link"))
+    charged = every.where(F.col("quantity") > 0).select(
+        F.col("source_absence_id").alias("charged_id")).distinct()
+    over = excess_flags(every, limit).select(F.col("doc_number").alias("over_doc")).distinct()
+    waiting = F.col("result") == "PE"
+    refund = waiting & (F.col("quantity") < 0) & (F.col("load_date") == lit_date(as_of))
+    linked = F.col("link").isNotNull() & ~F.col("link").eqNullSafe(F.col("ref_id"))
+    excess = F.coalesce(waiting, F.lit(False)) & F.col("over_doc").isNotNull()
+    return (
+        every.join(links.dropDuplicates(["outbox_id"]), "outbox_id", "left")
+        .join(charged, F.col("original_absence_id") == F.col("charged_id"), "left")
+        .join(over, F.col("doc_number") == F.col("over_doc"), "left")
+        .withColumns({"changed": F.col("is_new") | linked | excess,
+                      "ref_id": F.coalesce("link", "ref_id"),
+                      "refund_of": F.when(refund, F.col("charged_id")),
+                      "result": F.when(excess, F.lit("ERROR")).otherwise(F.col("result"))})
+        .drop("link", "charged_id", "over_doc")
+    )
+
+
+def absence_deductions_feed(spark: SparkSession, root, as_of=AS_OF, force_ids=(),
+                            limit=EXCESS_LIMIT) -> DataFrame:
+    """Whole ``mu`` feed: the new pending outbox rows with their refund links and flags."""
+    return deduction_outbox(spark, root, as_of, force_ids, limit).where("is_new").select(
+        "outbox_id", "feed", "doc_number", "position_number", "site_code", "subject_code",
+        "pay_cycle", "pay_code", "period_year", "period_month", "quantity", "unit",
+        "source_absence_id", "original_absence_id", "load_date", "result", "staff_type", "ref_id",
+        "refund_of")
+
+
+def deduction_outbox_after_run(spark: SparkSession, root, as_of=AS_OF, limit=EXCESS_LIMIT
+                               ) -> DataFrame:
+    """What payroll finds in the deduction outbox after a run; new rows have no outbox id yet."""
+    return deduction_outbox(spark, root, as_of, limit=limit).select(
+        F.when(~F.col("is_new"), F.col("outbox_id")).alias("outbox_id"),
+        F.col("source_absence_id").alias("absence_id"), "doc_number", "unit", "quantity",
+        "refund_of", "result")
 
 
 def _eligible_sql(as_of) -> str:
@@ -505,3 +532,35 @@ SELECT p.outbox_id, p.doc_number, CAST(CAST(o.t4 AS DECIMAL(18,0)) * CAST(0.0001
        'ERROR' AS result
 FROM p JOIN o ON o.doc_number = p.doc_number
 """
+
+# The absences that the example run claims stand in for the whole table in the pricing statements.
+DUE_ABSENCES = f"""
+  due AS ({_eligible_sql(AS_OF).replace("FROM absences", "FROM main.absences")}),
+  absences AS (SELECT * FROM main.absences WHERE absence_id IN (SELECT absence_id FROM due))
+"""
+
+DEDUCTION_OUTBOX_AFTER_RUN_SQL = f"""
+WITH {DUE_ABSENCES},
+  priced AS (SELECT absence_id, 'H' AS unit, hours AS quantity FROM ({HOUR_DEDUCTIONS_SQL})
+             UNION ALL SELECT absence_id, 'D', days FROM ({DAY_DEDUCTIONS_SQL})),
+  every AS (
+    SELECT outbox_id, source_absence_id AS absence_id, original_absence_id, doc_number, unit,
+           quantity, load_date, result FROM payroll_outbox WHERE feed = 'mu'
+    UNION ALL
+    SELECT NULL, n.absence_id, a.original_absence_id, regexp_replace(p.doc_number, '[^0-9]', '', 'g'),
+           n.unit, n.quantity, {sql_date(AS_OF)}, 'PE'
+    FROM priced n JOIN (SELECT DISTINCT * FROM absences) a ON a.absence_id = n.absence_id
+    JOIN people p ON p.person_id = a.person_id),
+  over AS (SELECT doc_number FROM every WHERE result = 'PE' GROUP BY doc_number
+           HAVING sum(CASE unit WHEN 'D' THEN quantity * 8 WHEN 'H' THEN quantity ELSE 0 END)
+                  > {EXCESS_LIMIT} * 8)
+SELECT outbox_id, absence_id, doc_number, unit, quantity,
+       CASE WHEN result = 'PE' AND quantity < 0 AND load_date = {sql_date(AS_OF)}
+             AND original_absence_id IN (SELECT absence_id FROM every
+                                         WHERE quantity > 0 AND absence_id IS NOT NULL)
+            THEN original_absence_id END AS refund_of,
+       CASE WHEN result = 'PE' AND doc_number IN (SELECT doc_number FROM over
+                                                  WHERE doc_number IS NOT NULL)
+            THEN 'ERROR' ELSE result END AS result
+FROM every
+"""

@@ -2,25 +2,41 @@
 
 Each ``run_*`` function performs one run of one feed against a target folder on shared
 storage (see :mod:`payrail.sources.outbox`): pre-checks that block the feed stop the run
-before anything is written; the feed's rows are published under ``run_id`` (quarantine,
-outbox, then the period row); the next state of the source rows the feed settles is
-written under the same ``run_id``. Retrying a run with the same ``run_id`` rewrites the
-same partitions, so it adds nothing.
+before anything is written; the feed's rows are published under ``run_id`` together with the
+next state of the source rows that the feed settles. Each run starts from the periods and
+states that earlier runs left in the target (:func:`continued`), and from the given tables
+where there are none yet. Retrying a run with the same ``run_id`` replaces what it wrote.
 
-The only values brought to the driver are one-row check counts.
+The only values brought to the driver are one-row check counts and windows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.functions.dates import as_datetime, lit_ts, month_before
+from payrail.functions.text import digits_only
 from payrail.operators.updates import update_from
-from payrail.plans import appointments, benefits, checks, claims, deductions, teaching
+from payrail.plans import appointments, benefits, checks, claims, deductions, periods, teaching
+from payrail.session import ensure_checkpoint_dir
 from payrail.sources import outbox
 from payrail.sources.tables import Tables
 
+# Claim feeds: their rows, and the kind of claims that they settle.
+CLAIM_FEEDS = {"he": (claims.overtime_feed, claims.OVERTIME),
+               "vi": (claims.per_diem_feed, claims.PER_DIEM)}
+
+# Example dates of consecutive claim runs, one of them repeated.
+CYCLE_DATES = (dt.date(2021, 5, 5), dt.date(2021, 5, 12), dt.date(2021, 5, 12),
+               dt.date(2021, 6, 12))
+
+# Example day of a restatement.
+RESTATED_ON = dt.date(2021, 2, 20)
+
 
 class FeedBlocked(RuntimeError):
     """A pre-check that blocks the feed failed; nothing was written."""
@@ -28,8 +44,21 @@ class FeedBlocked(RuntimeError):
 
 def _published(spark: SparkSession, target: str, feed: str, run_id: str) -> DataFrame | None:
     """What other runs of the feed have published: a repeated run doesn't count itself."""
-    rows = outbox.published_rows(spark, target, feed)
-    return None if rows is None else rows.where(F.col("run_id") != run_id)
+    return outbox.published_rows(spark, target, feed, without_run=run_id)
+
+
+def continued(spark: SparkSession, root, target: str, feed: str, run_id: str, *names: str
+              ) -> Tables:
+    """The tables with those of ``names`` as the runs before this one left them."""
+    src = Tables.of(spark, root)
+    frames = {name: outbox.state_before(spark, target, name, feed, run_id)
+              for name in names if name != "periods"}
+    logged = outbox.periods_before(spark, target, feed, run_id) if "periods" in names else None
+    if logged is not None:
+        top = src.periods.agg(F.coalesce(F.max("period_id"), F.lit(0))).scalar()
+        frames["periods"] = src.periods.unionByName(logged.select(
+            (top + F.col("seq")).alias("period_id"), "feed", "window_start", "window_end"))
+    return src.with_frames(**{name: x for name, x in frames.items() if x is not None})
 
 
 def _pending(rows: DataFrame, load_date) -> DataFrame:
@@ -44,43 +73,90 @@ def _block_on(check_rows: DataFrame, feed: str, check_name: str) -> None:
         raise FeedBlocked(f"{feed}: pre-check {check_name} failed")
 
 
+def _run_claims(feed: str, spark: SparkSession, root, target: str, run_id: str, window_start,
+                window_end, as_of) -> None:
+    src = continued(spark, root, target, feed, run_id, "monthly_claims")
+    rows_of, comp_type = CLAIM_FEEDS[feed]
+    outbox.publish(
+        _pending(rows_of(spark, src, as_of), as_of), target, feed, run_id, window_start,
+        window_end,
+        states={"monthly_claims": claims.settled_claims(spark, src, as_of, [comp_type])})
+
+
 def run_overtime(spark: SparkSession, root, target: str, run_id: str, window_start,
                  window_end, as_of) -> None:
-    """Overtime run: pending rows, then the claims' next state. Other claims stay open."""
-    src = Tables.of(spark, root)
-    rows = _pending(claims.overtime_feed(spark, src, as_of), as_of)
-    outbox.publish(rows, target, "he", run_id, window_start, window_end)
-    outbox.write_next_state(claims.settled_claims(spark, src, as_of, [claims.OVERTIME]),
-                            f"{target}/state/monthly_claims", "he", run_id)
+    """Overtime run: pending rows and the claims' next state. Other claims stay open."""
+    _run_claims("he", spark, root, target, run_id, window_start, window_end, as_of)
 
 
 def run_per_diem(spark: SparkSession, root, target: str, run_id: str, window_start,
                  window_end, as_of) -> None:
-    """Per-diem run: pending rows, then the claims' next state. Other claims stay open."""
-    src = Tables.of(spark, root)
-    rows = _pending(claims.per_diem_feed(spark, src, as_of), as_of)
-    outbox.publish(rows, target, "vi", run_id, window_start, window_end)
-    outbox.write_next_state(claims.settled_claims(spark, src, as_of, [claims.PER_DIEM]),
-                            f"{target}/state/monthly_claims", "vi", run_id)
+    """Per-diem run: pending rows and the claims' next state. Other claims stay open."""
+    _run_claims("vi", spark, root, target, run_id, window_start, window_end, as_of)
+
+
+def claims_run_cycle(spark: SparkSession, root, dates=CYCLE_DATES) -> DataFrame:
+    """Run both claim feeds on each of ``dates`` in turn, and report what each run sent.
+
+    Every run takes its window and its claims from what the runs before it left. A run whose
+    window would be empty is refused and writes nothing. ``rows`` counts all rows handed over,
+    those that the layout check holds back included.
+    """
+    target = f"{ensure_checkpoint_dir(spark).rstrip('/')}/claim-runs-{uuid.uuid4().hex}"
+    windows = []
+    for number, day in enumerate(dates, 1):
+        for feed in CLAIM_FEEDS:
+            run_id = f"run-{number}"
+            src = continued(spark, root, target, feed, run_id, "periods")
+            due = periods.next_run_windows(spark, src, day).where(F.col("feed") == feed).first()
+            if due is None:
+                continue
+            if not due["refused"]:
+                _run_claims(feed, spark, root, target, run_id, due["window_start"],
+                            due["window_end"], day)
+            windows.append((feed, number, run_id, due["window_start"], due["window_end"],
+                            due["refused"]))
+    runs = spark.createDataFrame(
+        windows, "feed string, run int, run_id string, window_start timestamp_ntz, "
+                 "window_end timestamp_ntz, refused boolean")
+    sent = spark.createDataFrame([], "feed string, run_id string, quantity decimal(9,2)")
+    for feed in CLAIM_FEEDS:
+        for table in ("outbox", "quarantine"):
+            rows = outbox.published_rows(spark, target, feed, table)
+            if rows is not None:
+                sent = sent.unionByName(rows.select(F.lit(feed).alias("feed"), "run_id", "quantity"))
+    totals = sent.groupBy("feed", "run_id").agg(F.count("*").alias("rows"),
+                                                F.sum("quantity").alias("quantity"))
+    return runs.join(totals, ["feed", "run_id"], "left").select(
+        "feed", "run", "window_start", "window_end", "refused",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("quantity", F.lit(0)).cast("decimal(18,2)").alias("quantity"))
 
 
 def run_absence_deductions(spark: SparkSession, root, target: str, run_id: str,
                            window_start, window_end, as_of) -> None:
-    """Deduction run: blocked by absences without a roster; rows, then absence states.
+    """Deduction run: blocked by absences without a roster; rows and absence states.
 
-    On days 1 to 9 only amendments are claimed and the period is logged as ``md``, so the
-    regular cursor stays where it is.
+    Earlier rows that the run links to a refund or sets to error are published anew under their
+    outbox id. On days 1 to 9 only amendments are claimed and the period is logged as ``md``,
+    so the regular cursor stays where it is.
     """
-    src = Tables.of(spark, root)
+    feed = "md" if as_datetime(as_of).day <= deductions.AMENDMENTS_ONLY_UNTIL_DAY else "mu"
+    src = continued(spark, root, target, feed, run_id, "absences")
     _block_on(checks.absences_without_roster(spark, src, as_of)
               .select(F.lit(True).alias("blocking")), "mu", "absences_without_roster")
-    feed = "md" if as_datetime(as_of).day <= deductions.AMENDMENTS_ONLY_UNTIL_DAY else "mu"
-    outbox.publish(deductions.absence_deductions_feed(spark, src, as_of), target, "mu", run_id,
-                   window_start, window_end, period_feed=feed)
+    earlier = _published(spark, target, "mu", run_id)
+    if earlier is not None:
+        given = src.payroll_outbox
+        src = src.with_frames(payroll_outbox=given.join(
+            earlier.select("outbox_id"), "outbox_id", "left_anti").unionByName(
+                earlier.withColumn("feed", F.lit("mu")).select(*given.columns)))
+    after = deductions.deduction_outbox(spark, src, as_of)
     moves = deductions.absence_state_transitions(spark, src, as_of)
-    nxt = update_from(src.absences, moves, ["absence_id"],
-                      {"state": "new_state", "sent_on": "sent_on"})
-    outbox.write_next_state(nxt, f"{target}/state/absences", "mu", run_id)
+    settled = update_from(src.absences, moves, ["absence_id"],
+                          {"state": "new_state", "sent_on": "sent_on"})
+    outbox.publish(after.where("changed").drop("changed", "is_new"), target, "mu", run_id,
+                   window_start, window_end, period_feed=feed, states={"absences": settled})
 
 
 def run_transit_benefit(spark: SparkSession, root, target: str, run_id: str, window_start,
@@ -103,17 +179,41 @@ def run_election_pay(spark: SparkSession, root, target: str, run_id: str, window
                      window_end, run_time) -> None:
     """Election run: reversals published by earlier runs are not sent again; options paid
     in this run are stamped sent with ``run_time``."""
-    src = Tables.of(spark, root)
+    src = continued(spark, root, target, "ce", run_id, "election_options")
     earlier = _published(spark, target, "ce", run_id)
     reversals = None if earlier is None else earlier.where(F.col("kind") == "reversal")
     rows = benefits.election_pay_feed(spark, src, window_end, reversals).checkpoint(eager=True)
-    outbox.publish(_pending(rows, run_time), target, "ce", run_id, window_start, window_end)
-    outbox.write_next_state(benefits.stamp_sent_options(src.election_options, rows, run_time),
-                            f"{target}/state/election_options", "ce", run_id)
+    outbox.publish(
+        _pending(rows, run_time), target, "ce", run_id, window_start, window_end,
+        states={"election_options": benefits.stamp_sent_options(src.election_options, rows,
+                                                                run_time)})
 
 
-def _after_steps(spark: SparkSession, src: Tables, new: DataFrame, as_of, window_end,
-                 docs) -> DataFrame:
+def feed_next_states(spark: SparkSession, root, as_of=deductions.AS_OF) -> DataFrame:
+    """Old and new state of every claim, absence and election option, had all feeds run."""
+    src = Tables.of(spark, root)
+    moved = claims.claim_next_states(src.monthly_claims, src.people, as_of).select(
+        F.lit("claim").alias("source"), F.col("claim_id").alias("id"), "old_state", "new_state")
+    absences = deductions.absence_state_transitions(spark, src, as_of).select(
+        F.lit("absence").alias("source"), F.col("absence_id").alias("id"), "old_state",
+        "new_state")
+    paid = benefits.election_pay_feed(spark, src, as_of)
+    after = benefits.stamp_sent_options(
+        src.election_options.withColumn("was_sent", F.col("sent_at").isNotNull()), paid,
+        as_datetime(as_of))
+
+    def named(sent):
+        return F.when(sent, F.lit("sent")).otherwise(F.lit("pending"))
+
+    options = after.select(
+        F.lit("option").alias("source"), F.col("option_id").alias("id"),
+        named(F.col("was_sent")).alias("old_state"),
+        named(F.col("sent_at").isNotNull()).alias("new_state"))
+    return moved.unionByName(absences).unionByName(options)
+
+
+def _after_steps(src: Tables, new: DataFrame, as_of, window_end, requested: DataFrame
+                 ) -> DataFrame:
     """The rows to publish of a rebuilt classroom-hours year, in three steps.
 
     1. Rebuilt rows that are inverted or start after the month of the last window are dropped.
@@ -122,47 +222,92 @@ def _after_steps(spark: SparkSession, src: Tables, new: DataFrame, as_of, window
     3. Rows at the excluded site are dropped.
     """
     logged = src.periods.select("feed", "window_end").unionByName(
-        spark.range(1).select(F.lit("dd").alias("feed"), lit_ts(window_end).alias("window_end")))
+        src.spark.range(1).select(F.lit("dd").alias("feed"),
+                                  lit_ts(window_end).alias("window_end")))
     limit = teaching.last_logged_month_limit(logged).select("limit").scalar()
     reason = F.coalesce(teaching.trim_reason(limit), F.lit(""))
     fitting = new.where(~reason.isin("inverted", "late"))
-    waiting = F.col("processed_date").isNull() & (F.col("load_date") == as_datetime(as_of).date())
-    earlier = src.payroll_outbox.where((F.col("feed") == "dd")
-                                       & ~F.coalesce(waiting, F.lit(False)))
-    today = earlier.unionByName(
-        fitting.select(*[c for c in fitting.columns if c in earlier.columns]),
-        allowMissingColumns=True)
-    tombstones = teaching.vacated_site_tombstones(
-        spark, src.with_frames(payroll_outbox=today), as_of, docs)
-    rows = fitting.drop("kind").unionByName(
-        tombstones.withColumn("feed", F.lit("dd")), allowMissingColumns=True)
+    tombstones = teaching.tombstones(src.payroll_outbox, fitting, as_of, requested)
+    rows = fitting.unionByName(tombstones.withColumns({
+        "feed": F.lit("dd"), "kind": F.lit("tombstone")}), allowMissingColumns=True)
     return rows.where(~F.coalesce(teaching.at_excluded_site(), F.lit(False)))
 
 
+def _documents(spark: SparkSession, docs) -> DataFrame:
+    """The ``doc_number`` of each of ``docs``, digit strings."""
+    return spark.createDataFrame([(str(d),) for d in docs], "doc_number string")
+
+
 def run_teaching_hours(spark: SparkSession, root, target: str, run_id: str, window_start,
                        window_end, as_of, docs=()) -> None:
     """Classroom-hours run with its post-steps (:func:`_after_steps`) before publishing."""
-    src = Tables.of(spark, root)
+    src = continued(spark, root, target, "dd", run_id, "periods")
     new = teaching.teaching_hours_feed(spark, src, window_start, window_end, load_date=as_of,
                                        docs=docs)
-    outbox.publish(_after_steps(spark, src, new, as_of, window_end, docs), target, "dd", run_id,
-                   window_start, window_end)
+    rows = _after_steps(src, new, as_of, window_end, _documents(spark, docs))
+    outbox.publish(rows, target, "dd", run_id, window_start, window_end)
 
 
 def run_appointments(spark: SparkSession, root, target: str, run_id: str, window_start,
-                     window_end, as_of) -> None:
+                     window_end, as_of, mapped_grades=None, grade_map=None) -> None:
     """Appointments run: blocked by its pre-checks; the window's events as pending rows.
 
-    Open end dates go out as the payroll's sentinel date.
+    Open end dates go out as the payroll's sentinel date. ``mapped_grades`` and ``grade_map``
+    tell the pre-checks which grades payroll knows.
     """
     src = Tables.of(spark, root)
-    _block_on(checks.feed_prechecks(spark, src, as_of, window_end).where(F.col("feed") == "di"),
-              "di", "appointment pre-checks")
+    _block_on(checks.feed_prechecks(spark, src, as_of, window_end, mapped_grades, grade_map)
+              .where(F.col("feed") == "di"), "di", "appointment pre-checks")
     rows = appointments.appointments_feed(spark, src, window_start, window_end,
                                           load_date=as_datetime(as_of).date())
     outbox.publish(rows, target, "di", run_id, window_start, window_end)
 
 
+def _span(spark: SparkSession, src: Tables, feed: str, as_of) -> tuple:
+    """Start and end of the feed's replay span; an empty one where nothing was logged."""
+    row = periods.replay_span(spark, src, as_of).where(F.col("feed") == feed).first()
+    return (row["span_start"], row["span_end"]) if row else (as_datetime(as_of),) * 2
+
+
+def restated_appointments(spark: SparkSession, root, as_of=RESTATED_ON) -> DataFrame:
+    """Every appointment event of the replay span, at the assignment's payroll site."""
+    src = Tables.of(spark, root)
+    return appointments.sited_events(src, *_span(spark, src, "di", as_of))
+
+
+def run_appointments_restatement(spark: SparkSession, root, target: str, run_id: str, as_of
+                                 ) -> None:
+    """Send all appointments of the replay span again; unprocessed earlier rows are retired."""
+    src = continued(spark, root, target, "di", run_id, "periods")
+    start, end = _span(spark, src, "di", as_of)
+    earlier = _published(spark, target, "di", run_id)
+    if earlier is not None:
+        outbox.discard_pending(spark, target, "di", earlier.select("doc_number"), run_id)
+    rows = appointments.appointments_feed(spark, src, start, end,
+                                          load_date=as_datetime(as_of).date())
+    outbox.publish(rows, target, "di", run_id, start, end)
+
+
+def _restated_rows(spark: SparkSession, src: Tables, as_of, requested: DataFrame, span: tuple
+                   ) -> DataFrame:
+    people = src.people.join(
+        requested, digits_only(src.people["doc_number"]) == requested["doc_number"], "left_semi")
+    rows = teaching.teaching_rows(src, people, *span, as_of)
+    return _after_steps(src, rows, as_of, span[1], requested)
+
+
+def restated_teaching_hours(spark: SparkSession, root, as_of=RESTATED_ON, docs=None) -> DataFrame:
+    """What a restatement of classroom hours publishes, for ``docs`` or else for everyone."""
+    src = Tables.of(spark, root)
+    requested = (src.people.select(digits_only(F.col("doc_number")).alias("doc_number")).distinct()
+                 if docs is None else _documents(spark, docs))
+    rows = _restated_rows(spark, src, as_of, requested, _span(spark, src, "dd", as_of))
+    return rows.select(
+        "kind", "job_id", "leave_id", "assignment_id", "source_outbox_id", "doc_number",
+        "site_code", "subject_code", F.col("quantity").cast("decimal(9,2)").alias("quantity"),
+        "start_date", "end_date")
+
+
 def run_teaching_restatement(spark: SparkSession, root, target: str, run_id: str, as_of,
                              docs) -> None:
     """Restate named people's classroom-hours year over the replay span of logged periods.
@@ -171,16 +316,31 @@ def run_teaching_restatement(spark: SparkSession, root, target: str, run_id: str
     are published, and the run is logged under the restatement code, so the feed's own
     cursor (its last logged window) does not move. ``docs`` are document digit strings.
     """
-    from payrail.plans import periods
-
-    src = Tables.of(spark, root)
-    docs = [str(d) for d in docs]
-    rows = teaching.teaching_hours_restatement(spark, src, as_of, docs)
-    outbox.discard_pending(spark, target, "dd",
-                           spark.createDataFrame([(d,) for d in docs], "doc_number string"),
-                           run_id)
-    span = periods.replay_span(spark, src, as_of).where(F.col("feed") == "dd")
-    bounds = span.select("span_start", "span_end").first()
-    start, end = (bounds["span_start"], bounds["span_end"]) if bounds else (as_of, as_of)
-    outbox.publish(_after_steps(spark, src, rows, as_of, end, docs), target, "dd", run_id,
-                   start, end, period_feed="dr")
+    src = continued(spark, root, target, "dr", run_id, "periods")
+    requested = _documents(spark, docs)
+    span = _span(spark, src, "dd", as_of)
+    outbox.discard_pending(spark, target, "dd", requested, run_id)
+    outbox.publish(_restated_rows(spark, src, as_of, requested, span), target, "dd", run_id,
+                   *span, period_feed="dr")
+
+
+# DuckDB statement stating what feed_next_states returns for the example run.
+FEED_NEXT_STATES_SQL = f"""
+SELECT 'claim' AS source, claim_id AS id, old_state, new_state
+FROM ({claims.CLAIM_STATE_TRANSITIONS_SQL})
+UNION ALL
+SELECT 'claim', claim_id, state, CASE state WHEN 'X' THEN 'R' ELSE state END
+FROM monthly_claims WHERE comp_type IS NULL OR comp_type NOT IN (1, 2)
+UNION ALL
+SELECT 'absence', a.absence_id, a.state,
+       CASE WHEN m.matched THEN 'E' WHEN NOT m.matched OR a.state = 'X' THEN 'R' ELSE a.state END
+FROM (SELECT DISTINCT absence_id, state FROM absences) a
+LEFT JOIN (WITH {deductions.DUE_ABSENCES} SELECT * FROM ({deductions.ROSTER_MATCH_SQL})) m
+  ON m.absence_id = a.absence_id
+UNION ALL
+SELECT 'option', option_id, CASE WHEN sent_at IS NULL THEN 'pending' ELSE 'sent' END,
+       CASE WHEN sent_at IS NULL AND option_id NOT IN (
+              SELECT option_id FROM ({benefits.ELECTION_PAY_FEED_SQL}) WHERE kind = 'pay')
+            THEN 'pending' ELSE 'sent' END
+FROM election_options
+"""

@@ -289,12 +289,22 @@ def _recode(col: Column, mapping: dict) -> Column | None:
     return expr
 
 
-def classify_segments(segments: DataFrame, src: Tables, function_groups=None,
-                      post_subjects: DataFrame | None = None) -> DataFrame:
+def group_subjects(function_groups: DataFrame) -> DataFrame:
+    """The subject that each function (``member_id``) forces: its last listed group decides."""
+    ranked = function_groups.sparkSession.createDataFrame(
+        [(rank, *pair) for rank, pair in enumerate(FUNCTION_GROUP_SUBJECT)],
+        "rank int, group_id int, group_subject int")
+    return (function_groups.join(ranked, "group_id", "inner")
+            .groupBy(F.col("function_id").alias("member_id"))
+            .agg(F.max_by("group_subject", "rank").alias("group_subject")))
+
+
+def classify_segments(segments: DataFrame, src: Tables, function_groups: DataFrame | None = None,
+                      posts: DataFrame | None = None, live_only: bool = True) -> DataFrame:
     """Classroom-hours rows of segments: hours, subject, tenure, site and end reason.
 
-    Each segment meets the live assignments on its job's own seat (a seat with two class
-    groups gives two rows with full hours). Override rules, in order:
+    Each segment meets the assignments on its job's own seat (a seat with two class groups
+    gives two rows with full hours), annulled ones only without ``live_only``. Override rules, in order:
 
     1. unbroken rows: subject 90 becomes 75 with tenure I, 98 becomes 77;
     2. paid leave: cause 162 charges subject 162, causes 16 and 17 sites 8902 and 8901;
@@ -303,22 +313,25 @@ def classify_segments(segments: DataFrame, src: Tables, function_groups=None,
     5. ended coordination (75) rows end with reason 50 when no group matched, annulled
        jobs end with 99, and a missing reason is 0.
 
-    ``function_groups`` maps a group number to the function ids in it; ``post_subjects``
+    ``function_groups`` (group_id, function_id) lists each group's functions; ``posts``
     (post_id, subject_id) gives the post's subject where known.
     """
     jobs = src.jobs.select("job_id", "person_id", "post_id", "seat_id",
                            F.col("site_id").alias("job_site_id"), F.col("tenure").alias("job_tenure"),
                            "pay_cycle", F.col("annulled").alias("job_annulled"))
-    assignments = src.assignments.where(F.col("annulled") == 0).select(
-        "job_id", "assignment_id", F.col("seat_id").alias("a_seat_id"), "function_id",
-        "subject_id", "weekly_hours")
+    assignments = src.assignments
+    if live_only:
+        assignments = assignments.where(F.col("annulled") == 0)
+    assignments = assignments.select(
+        "job_id", "assignment_id", F.col("seat_id").alias("a_seat_id"), "site_id", "function_id",
+        "subject_id", "weekly_hours", "job_hours")
     rows = (
         segments.join(jobs, "job_id", "inner")
         .join(assignments, "job_id", "inner")
         .where(F.col("a_seat_id") == F.col("seat_id"))
     )
-    if post_subjects is not None:
-        rows = rows.join(post_subjects.select("post_id", F.col("subject_id").alias("post_subject")),
+    if posts is not None:
+        rows = rows.join(posts.select("post_id", F.col("subject_id").alias("post_subject")),
                          "post_id", "left")
     else:
         rows = rows.withColumn("post_subject", F.lit(None).cast("int"))
@@ -330,20 +343,13 @@ def classify_segments(segments: DataFrame, src: Tables, function_groups=None,
     subject = F.when(paid & F.col("cause_id").isin(*PAID_LEAVE_SUBJECT),
                      _recode(F.col("cause_id"), PAID_LEAVE_SUBJECT)).otherwise(subject)
     subject = F.coalesce(subject, F.col("post_subject"), F.lit(CATCH_ALL_SUBJECT))
-    group_subject = None
-    if function_groups:
-        for group, group_sub in FUNCTION_GROUP_SUBJECT:
-            members = function_groups.get(group, ())
-            if members:
-                test = F.col("function_id").isin(*members)
-                group_subject = (F.when(test, F.lit(group_sub)) if group_subject is None
-                                 else F.when(test, F.lit(group_sub)).otherwise(group_subject))
-    if group_subject is not None:
-        matched = group_subject.isNotNull()
-        subject = F.coalesce(group_subject, subject)
+    matched = F.lit(False)
+    if function_groups is not None:
+        rows = rows.join(group_subjects(function_groups), F.col("function_id") == F.col("member_id"),
+                         "left")
+        matched = F.col("group_subject").isNotNull()
+        subject = F.coalesce("group_subject", subject)
         tenure = F.when(matched, F.lit("I")).otherwise(tenure)
-    else:
-        matched = F.lit(False)
     reason = F.col("end_reason")
     reason = F.when(~matched & (subject == COORDINATION_SUBJECT) & F.col("seg_to").isNotNull(),
                     F.lit(WORKED_REASON)).otherwise(reason)
@@ -355,21 +361,25 @@ def classify_segments(segments: DataFrame, src: Tables, function_groups=None,
         site_override.cast("string").alias("site_override"),
         subject.cast("int").alias("subject_code"), tenure.alias("tenure"), "pay_cycle",
         F.col("weekly_hours").cast("decimal(5,2)").alias("hours"),
-        "seg_from", "seg_to", reason.cast("int").alias("end_reason"),
+        "seg_from", "seg_to", reason.cast("int").alias("end_reason"), "site_id", "job_hours",
     )
 
 
 def classify_teaching_hours(spark: SparkSession, root, window_start=WINDOW_START,
-                            window_end=WINDOW_END, function_groups=None) -> DataFrame:
+                            window_end=WINDOW_END, function_groups: DataFrame | None = None
+                            ) -> DataFrame:
     """Classified classroom-hours rows of every current-year job's segments."""
     src = Tables.of(spark, root)
     segments = leave_split_segments(src.spark, src, window_start, window_end)
-    return classify_segments(segments, src, function_groups)
+    return classify_segments(segments, src, function_groups).drop("site_id", "job_hours")
 
 
 def teaching_rows(src: Tables, people: DataFrame, window_start, window_end, load_date,
-                  function_groups=None, drop_same_window: bool = True) -> DataFrame:
-    """Pending ``dd`` outbox rows rebuilding the whole school year of the given people."""
+                  drop_same_window: bool = True) -> DataFrame:
+    """Pending ``dd`` outbox rows rebuilding the whole school year of the given people.
+
+    Each row carries the hours of its job link and the payroll code of the assignment's site.
+    """
     year_start, cap = run_bounds(window_start, window_end)
     jobs = current_year_jobs(src.jobs, window_start, window_end).join(
         people.select("person_id").distinct(), "person_id", "left_semi")
@@ -380,22 +390,22 @@ def teaching_rows(src: Tables, people: DataFrame, window_start, window_end, load
         both = changed.join(annulled, "job_id", "left_semi").distinct()
         jobs = jobs.join(both, "job_id", "left_anti")
     segments = leave_segments(jobs, qualifying_leaves(src, jobs.select("job_id")))
-    classified = classify_segments(segments, src, function_groups)
+    classified = classify_segments(segments, src, src.function_groups, src.posts, live_only=False)
     sites = src.sites.where(F.col("payroll_code").isNotNull()).select(
-        F.col("site_id").alias("job_site_id"), F.trim("payroll_code").alias("mapped_code"))
+        "site_id", F.trim("payroll_code").alias("mapped_code"))
     people_docs = src.people.select("person_id", "doc_country", "doc_type",
                                     digits_only(F.col("doc_number")).alias("doc_number"))
     rows = (
-        classified.join(sites, "job_site_id", "inner")
+        classified.join(sites, "site_id", "inner")
         .where((F.col("seg_to").isNull() | (F.col("seg_to") >= F.col("seg_from")))
                & (F.col("seg_from") < lit_date(cap))
-               & (F.col("hours") > 0))
+               & (F.col("job_hours") > 0))
         .join(people_docs, "person_id", "inner")
     )
     return rows.select(
         F.lit("dd").alias("feed"), "person_id", "doc_country", "doc_type", "doc_number",
         "job_id", F.coalesce("site_override", "mapped_code").alias("site_code"),
-        "subject_code", "pay_cycle", "tenure", F.col("hours").alias("quantity"),
+        "subject_code", "pay_cycle", "tenure", F.col("job_hours").alias("quantity"),
         F.col("seg_from").alias("start_date"), F.col("seg_to").alias("end_date"),
         "end_reason", F.lit(0).alias("tombstone"), lit_date(load_date).alias("load_date"),
         F.lit(None).cast("date").alias("processed_date"), F.lit("PE").alias("result"),
@@ -405,16 +415,15 @@ def teaching_rows(src: Tables, people: DataFrame, window_start, window_end, load
 
 def teaching_hours_feed(spark: SparkSession, root, window_start=WINDOW_START,
                         window_end=WINDOW_END, load_date=None, docs=(),
-                        teaching_functions=None, function_groups=None) -> DataFrame:
+                        teaching_functions=None) -> DataFrame:
     """Whole ``dd`` feed: rebuild the school year of everyone affected by the window."""
     src = Tables.of(spark, root)
     people = affected_people(src.spark, src, window_start, window_end, teaching_functions, docs)
     load = as_date(load_date if load_date is not None else window_end)
-    return teaching_rows(src, people, window_start, window_end, load, function_groups)
+    return teaching_rows(src, people, window_start, window_end, load)
 
 
-def teaching_hours_restatement(spark: SparkSession, root, as_of=AS_OF, docs=None,
-                               function_groups=None) -> DataFrame:
+def teaching_hours_restatement(spark: SparkSession, root, as_of=AS_OF, docs=None) -> DataFrame:
     """Re-run the ``dd`` feed for named people over the replay span; no period is logged.
 
     ``docs`` are document digit strings. Without them, the people restated are those
@@ -436,10 +445,8 @@ def teaching_hours_restatement(spark: SparkSession, root, as_of=AS_OF, docs=None
     # lookup, which keeps partition pruning and scan filters available to the rebuild.
     bounds = span.select("span_start", "span_end").first()
     if bounds is None:
-        return teaching_rows(src, people.where(F.lit(False)), WINDOW_START, WINDOW_END, as_of,
-                             function_groups, drop_same_window=False)
-    return teaching_rows(src, people, bounds["span_start"], bounds["span_end"], as_of,
-                         function_groups, drop_same_window=False)
+        return teaching_rows(src, people.where(F.lit(False)), WINDOW_START, WINDOW_END, as_of)
+    return teaching_rows(src, people, bounds["span_start"], bounds["span_end"], as_of)
 
 
 def last_logged_month_limit(periods: DataFrame) -> DataFrame:
@@ -486,28 +493,27 @@ def vacated_site_tombstones(spark: SparkSession, root, as_of=POST_STEP_AS_OF,
     today are copied as pending tombstones, when the person was requested or has pending
     rows today. Repeated accepted rows give repeated tombstones.
     """
-    src = Tables.of(spark, root)
-    year_start = school_year_start_of(as_of)
-    ob = src.payroll_outbox.where(F.col("feed") == "dd")
-    accepted = ob.where((F.col("result") == "OK") & (F.col("tombstone") == 0)
-                        & (F.col("load_date") >= lit_date(year_start))
-                        & (F.col("load_date") <= lit_date(as_of)))
-    today = ob.where(F.col("processed_date").isNull() & (F.col("load_date") == lit_date(as_of)))
-    today_sites = today.select("doc_number", "site_code").distinct()
-    today_people = today.select("doc_number").distinct()
-    vacated = accepted.join(today_sites, ["doc_number", "site_code"], "left_anti")
-    docs = [str(d) for d in (docs or ())]
-    in_scope = vacated.join(today_people, "doc_number", "left_semi")
-    if docs:
-        requested = vacated.where(F.col("doc_number").isin(*docs))
-        in_scope = in_scope.unionByName(
-            requested.join(today_people, "doc_number", "left_anti"))
-    return in_scope.select(
+    outbox = Tables.of(spark, root).payroll_outbox.where(F.col("feed") == "dd")
+    today = outbox.where(F.col("processed_date").isNull() & (F.col("load_date") == lit_date(as_of)))
+    requested = spark.createDataFrame([(str(d),) for d in docs or ()], "doc_number string")
+    return tombstones(outbox, today, as_of, requested).drop("quantity")
+
+
+def tombstones(outbox: DataFrame, today: DataFrame, as_of, requested: DataFrame) -> DataFrame:
+    """Tombstones for accepted rows of ``outbox`` at sites that ``today``'s rows left out, for
+    people with rows today and those ``requested`` (doc_number)."""
+    accepted = outbox.where((F.col("feed") == "dd") & (F.col("result") == "OK")
+                            & (F.col("tombstone") == 0)
+                            & (F.col("load_date") >= lit_date(school_year_start_of(as_of)))
+                            & (F.col("load_date") <= lit_date(as_of)))
+    in_scope = today.select("doc_number").unionByName(requested.select("doc_number"))
+    vacated = accepted.join(today.select("doc_number", "site_code"), ["doc_number", "site_code"],
+                            "left_anti").join(in_scope, "doc_number", "left_semi")
+    return vacated.select(
         F.col("outbox_id").alias("source_outbox_id"), "doc_number", "site_code",
         "subject_code", "start_date", "end_date", F.lit(ANNULLED_REASON).alias("end_reason"),
         F.lit(1).alias("tombstone"), F.lit("PE").alias("result"),
-        lit_date(as_of).alias("load_date"),
-    )
+        lit_date(as_of).alias("load_date"), "quantity")
 
 
 def late_registered_jobs(spark: SparkSession, root, window_start=WINDOW_START,

@@ -10,7 +10,11 @@ A feed run is published in three writes, in this order:
 Rows land in a partition of their run and attempt, and the period row, kept by feed and run,
 names the attempt that counts. Readers take only its rows (:func:`published_rows`): a run that
 failed half-way stays invisible, and a repeated run replaces its rows, even by none. Feeds may
-share a ``run_id``. This assumes one writer per feed at a time.
+share a ``run_id``. This assumes one writer per target at a time.
+
+A run may also hand over the next state of source tables (settled claims, say). Each is written
+as a version of its own before the period row, so rows and states become visible together, and
+:func:`state_before` finds the version that the next run starts from.
 
 Paths are folders on shared storage; nothing here removes files it did not write.
 """
@@ -18,12 +22,14 @@ Paths are folders on shared storage; nothing here removes files it did not write
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.functions.dates import lit_ts
 from payrail.functions.text import clean_document
+from payrail.operators.temporal import latest_per_key
 from payrail.plans.checks import broken_rule
 from payrail.sources.tables import read_if_written
 
@@ -84,7 +90,7 @@ def write_rows(rows: DataFrame, target: str, feed: str, run_id: str,
     The staged rows are computed once and reused by the two writes. Nothing reads them until
     :func:`log_period` names the attempt.
     """
-    attempt = uuid.uuid4().hex
+    attempt = f"attempt-{uuid.uuid4().hex}"
     staged = with_rule(rows if as_typed else conform(rows), feed).checkpoint(eager=True)
     _write_attempt(staged.where(F.col("rule").isNotNull()), f"{target}/quarantine/{feed}",
                    run_id, attempt)
@@ -94,20 +100,24 @@ def write_rows(rows: DataFrame, target: str, feed: str, run_id: str,
 
 
 def publish(rows: DataFrame, target: str, feed: str, run_id: str, window_start,
-            window_end, period_feed: str | None = None, as_typed: bool = False) -> None:
+            window_end, period_feed: str | None = None, as_typed: bool = False,
+            states: Mapping[str, DataFrame] | None = None) -> None:
     """Publish one run of a feed under ``target`` (a folder holding the feed's tables).
 
-    ``target/outbox/<feed>``, ``target/quarantine/<feed>`` and ``target/periods`` are
-    written. The period row carries ``period_feed`` (default: the feed), so a restatement can
-    be logged under its own code without moving the feed's cursor.
+    ``target/outbox/<feed>``, ``target/quarantine/<feed>``, ``target/state/<table>`` for each
+    of ``states`` and ``target/periods`` are written. The period row carries ``period_feed``
+    (default: the feed), so a restatement can be logged under its own code without moving the
+    feed's cursor.
     """
     attempt = write_rows(rows, target, feed, run_id, as_typed)
+    for name, table in (states or {}).items():
+        table.write.parquet(f"{target}/state/{name}/attempt={attempt}")
     log_period(rows.sparkSession, target, period_feed or feed, run_id, window_start,
-               window_end, attempt)
+               window_end, attempt, list(states or ()))
 
 
 def log_period(spark: SparkSession, target: str, feed: str, run_id: str, window_start,
-               window_end, attempt: str) -> None:
+               window_end, attempt: str, states: Sequence[str] = ()) -> None:
     """Append (or, on a retry, replace) the run's period row, which makes its rows visible.
 
     Each run gets a sequence number one above the highest logged so far (a retry keeps its
@@ -123,10 +133,35 @@ def log_period(spark: SparkSession, target: str, feed: str, run_id: str, window_
             logged.agg(F.max("seq") + 1).scalar(), F.lit(1)).cast("bigint")
     period = spark.range(1).select(
         lit_ts(window_start).alias("window_start"), lit_ts(window_end).alias("window_end"),
-        seq.alias("seq"), F.lit(attempt).alias("attempt")).checkpoint(eager=True)
+        seq.alias("seq"), F.lit(attempt).alias("attempt"),
+        F.array(*map(F.lit, states)).cast("array<string>").alias("states")).checkpoint(eager=True)
     _write_run(period, f"{target}/periods", feed, run_id)
 
 
+def periods_before(spark: SparkSession, target: str, feed: str, run_id: str) -> DataFrame | None:
+    """The periods logged before a run, or all if it is new. None while nothing is logged."""
+    logged = read_if_written(spark, f"{target}/periods")
+    if logged is None:
+        return None
+    own = logged.where((F.col("feed") == feed) & (F.col("run_id") == run_id)) \
+        .agg(F.min("seq")).scalar()
+    return logged.where(F.coalesce(F.col("seq") < own, F.lit(True)))
+
+
+def state_before(spark: SparkSession, target: str, name: str, feed: str, run_id: str
+                 ) -> DataFrame | None:
+    """A source table as the last run before this one left it, or None if none wrote it.
+
+    A repeated run so starts from the same rows as its first attempt.
+    """
+    earlier = periods_before(spark, target, feed, run_id)
+    if earlier is None:
+        return None
+    last = (earlier.where(F.array_contains("states", name)).orderBy(F.desc("seq"))
+            .select("attempt").first())
+    return last and spark.read.parquet(f"{target}/state/{name}/attempt={last['attempt']}")
+
+
 def discard_pending(spark: SparkSession, target: str, feed: str, docs: DataFrame,
                     run_id: str) -> None:
     """Retire the pending rows of the given documents (``docs.doc_number``) that runs
@@ -150,21 +185,30 @@ def logged_runs(spark: SparkSession, target: str, feed: str) -> DataFrame | None
             .select("run_id", "attempt", "seq"))
 
 
-def published_rows(spark: SparkSession, target: str, feed: str,
-                   table: str = "outbox") -> DataFrame | None:
+# Feeds whose runs may publish an earlier row anew, and the column that tells which row it is.
+REVISED_BY = {"mu": "outbox_id"}
+
+
+def published_rows(spark: SparkSession, target: str, feed: str, table: str = "outbox",
+                   without_run: str | None = None) -> DataFrame | None:
     """The feed's rows of logged runs, without rows retired by a discard marker of a later run.
 
-    ``table`` may name the quarantine instead. None while the feed has no rows.
+    Of a row that later runs revised, only the last version is returned. ``table`` may name the
+    quarantine instead, and ``without_run`` a run to look past. None while the feed has no rows.
     """
     logged = logged_runs(spark, target, feed)
     rows = read_if_written(spark, f"{target}/{table}/{feed}")
     if logged is None or rows is None:
         return None
+    if without_run is not None:
+        logged = logged.where(F.col("run_id") != without_run)
     # Partition values may be read back as numbers.
     rows = (rows.withColumn("run_id", F.col("run_id").cast("string"))
             .withColumn("attempt", F.col("attempt").cast("string"))
             .join(logged.withColumn("run_id", F.col("run_id").cast("string")),
                   ["run_id", "attempt"], "inner").drop("attempt"))
+    if feed in REVISED_BY:
+        rows = latest_per_key(rows, [REVISED_BY[feed]], ["seq"])
     markers = read_if_written(spark, f"{target}/discards")
     if markers is None:
         return rows.drop("seq")
@@ -177,8 +221,3 @@ def published_rows(spark: SparkSession, target: str, feed: str,
     if "processed_date" in rows.columns:
         retired = retired & F.col("processed_date").isNull()
     return rows.join(marks, retired, "left_anti").drop("seq")
-
-
-def write_next_state(table: DataFrame, path: str, feed: str, run_id: str) -> None:
-    """Write a source table's next state (claims, absences, options) as the run's version."""
-    _write_run(table, path, feed, run_id)

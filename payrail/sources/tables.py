@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
     "sites",
+    "posts",
+    "function_groups",
     "periods",
     "people",
     "jobs",

@@ -170,3 +170,57 @@ def test_restatement_retires_earlier_pending_rows(spark, sf001):
     logged = spark.read.parquet(f"{target}/periods")
     assert sorted(r.run_id for r in logged.where(F.col("feed") == "dd").collect()) == ["r1", "r3"]
     assert [r.seq for r in logged.orderBy("seq").collect()] == [1, 2, 3]
+
+
+def test_consecutive_claim_runs_pay_every_claim_once(spark, sf001):
+    last = runs.CYCLE_DATES[-1]
+    sent = {r.feed: r for r in runs.claims_run_cycle(spark, sf001).groupBy("feed").agg(
+        F.sum("quantity").alias("quantity"), F.sum(F.col("refused").cast("int")).alias("refused"),
+        F.count("*").alias("runs")).collect()}
+    for feed, (rows_of, _) in runs.CLAIM_FEEDS.items():
+        due = rows_of(spark, sf001, last).agg(F.sum("quantity")).first()[0]
+        assert (sent[feed].quantity, sent[feed].refused, sent[feed].runs) == (due, 1, 4)
+
+
+def test_deduction_runs_revise_earlier_rows(spark, sf001):
+    src = Tables.of(spark, sf001)
+    window, as_of = (dt.datetime(2020, 6, 1), dt.datetime(2020, 7, 1)), dt.date(2020, 7, 15)
+    # Sites with months that can't be priced yet would block the run.
+    blocked = runs.checks.absences_without_roster(spark, src, as_of).select("site_id")
+    src = src.with_frames(absences=src.absences.join(blocked, "site_id", "left_anti"))
+    target = tempfile.mkdtemp(prefix="runs-test-")
+    expected = runs.deductions.deduction_outbox(spark, src, as_of).where("changed")
+    rows = sorted((r.outbox_id, r.result) for r in expected.collect())
+    assert rows and any(not r.is_new for r in expected.collect())
+    for _ in range(2):  # the run is repeated
+        runs.run_absence_deductions(spark, src, target, "r1", *window, as_of)
+        published = outbox.published_rows(spark, target, "mu")
+        assert sorted((r.outbox_id, r.result) for r in published.collect()) == rows
+    # The next run claims nothing again, and no row has two versions.
+    runs.run_absence_deductions(spark, src, target, "r2", *window, as_of)
+    published = outbox.published_rows(spark, target, "mu").collect()
+    assert sorted((r.outbox_id, r.result) for r in published) == rows
+
+
+def test_restated_appointments_are_the_events_of_the_span(spark, sf001):
+    rows = runs.restated_appointments(spark, sf001)
+    assert {r.kind for r in rows.select("kind").distinct().collect()} == {
+        "hire", "termination", "annulment", "reservation", "cancellation", "extension_start",
+        "extension_end"}
+    span = runs.periods.replay_span(spark, sf001, runs.RESTATED_ON).where("feed = 'di'").first()
+    hires = runs.appointments.hire_events(spark, sf001, span.span_start, span.span_end)
+    sites = Tables.of(spark, sf001).sites.where("payroll_code is not null").select("site_id")
+    places = Tables.of(spark, sf001).assignments.join(sites, "site_id", "left_semi")
+    expected = hires.where("post_hours > 0").join(places, "assignment_id", "left_semi")
+    assert rows.where("kind = 'hire'").count() == expected.count() > 0
+    assert rows.where("date_to = date'1000-01-01'").count() == 0
+
+
+def test_restatement_covers_only_the_named_people(spark, sf001):
+    everyone = runs.restated_teaching_hours(spark, sf001)
+    docs = [r.doc_number for r in everyone.where("kind = 'tombstone'").select("doc_number")
+            .distinct().orderBy("doc_number").limit(2).collect()]
+    named = runs.restated_teaching_hours(spark, sf001, docs=docs)
+    expected = everyone.where(F.col("doc_number").isin(docs))
+    assert sorted(map(str, named.collect())) == sorted(map(str, expected.collect()))
+    assert len(docs) == 2

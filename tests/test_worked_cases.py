@@ -16,6 +16,9 @@ E = D(2020, 2, 28)
 JOB_SCHEMA = ("job_id long, person_id long, post_id long, seat_id long, site_id long, "
               "tenure string, pay_cycle int, annulled int, start_date date, end_date date, "
               "planned_end date, end_reason int")
+ASSIGNMENT_SCHEMA = ("job_id long, assignment_id long, seat_id long, function_id int, "
+                     "subject_id int, weekly_hours decimal(5,2), annulled int, site_id long, "
+                     "job_hours decimal(5,2)")
 LEAVE_SCHEMA = ("leave_id long, holder_job_id long, substitute_job_id long, cause_id int, "
                 "registered_at timestamp_ntz")
 
@@ -74,9 +77,7 @@ def test_paid_leave_is_charged_to_its_subject_or_site(spark):
     for cause, subject, site in ((162, 162, None), (16, None, "8902"), (17, None, "8901")):
         src, segs, _ = _segments(spark, [(cause, d(5, 10), d(6, 20))])
         assignments = spark.createDataFrame(
-            [(1, 11, 700, 5, 33, Decimal("20.00"), 0)],
-            "job_id long, assignment_id long, seat_id long, function_id int, subject_id int, "
-            "weekly_hours decimal(5,2), annulled int")
+            [(1, 11, 700, 5, 33, Decimal("20.00"), 0, 1, None)], ASSIGNMENT_SCHEMA)
         src = src.with_frames(assignments=assignments)
         paid = teaching.classify_segments(segs, src).where(F.col("kind") == "paid").collect()[0]
         assert (paid.subject_code, paid.site_override) == (subject or 33, site)
@@ -258,12 +259,12 @@ def test_extension_hours(spark):
 def test_coordination_reason_only_without_a_function_group(spark):
     src, segs, _ = _segments(spark, [])
     assignments = spark.createDataFrame(
-        [(1, 11, 700, 5, 75, Decimal("10.00"), 0)],
-        "job_id long, assignment_id long, seat_id long, function_id int, subject_id int, "
-        "weekly_hours decimal(5,2), annulled int")
+        [(1, 11, 700, 5, 75, Decimal("10.00"), 0, 1, None)], ASSIGNMENT_SCHEMA)
     src = src.with_frames(assignments=assignments)
     plain = teaching.classify_segments(segs, src).collect()[0]
-    grouped = teaching.classify_segments(segs, src, function_groups={10: [5]}).collect()[0]
+    # Function 5 is in two groups: the last listed one gives the subject.
+    groups = spark.createDataFrame([(1, 5), (10, 5), (2, 5)], "group_id int, function_id int")
+    grouped = teaching.classify_segments(segs, src, function_groups=groups).collect()[0]
     # An ended coordination row ends with reason 50; when a function group set the subject,
     # the job's own reason stays.
     assert (plain.subject_code, plain.end_reason) == (75, 50)
