@@ -5,10 +5,11 @@ Every line is normalised (lower case, digits as 0, single blanks) and hashed. Wh
 the text, and a document that loses more than ``MOST_REMOVED`` percent of its characters is
 depleted and rejected. Base rules reject texts that are very short or repeat themselves.
 
-Copies of a document also share their lines, but are a matter for deduplication. So a line
-counts by the distinct documents around it: documents are told apart by the smallest hash of
-their five-word windows, which near copies share in proportion to their similarity, and a line
-whose holders are over three quarters copies of each other stays.
+Copies of a document also share their lines, but are a matter for deduplication. So near copies
+count as one holder of a line. Each document keeps a sketch, the smallest hashes of its five-word
+windows. Several independent minima of the sketch lead it to the first documents that it may be a
+copy of, and the two sketches then tell how similar they are. Pages that are mostly boilerplate
+share many windows too, but stay under the similarity of copies, and count one by one.
 
 All of it is DataFrame expressions. Lines are counted by source and line after a partial count
 in each task, so that a source with a third of all rows is spread over its lines.
@@ -28,6 +29,11 @@ WINDOW = 5
 MOST_DOCUMENTS = 20
 LEAST_LINE = 20
 MOST_REMOVED = 80
+SKETCH = 256
+MINIMA = 8
+# Percent of similarity from which documents are copies: as it is where sketches hold all windows,
+# and less two standard errors where they are a sample.
+COPIES, SAMPLED_COPIES = 80, 75
 
 
 def _line_hashes(text: Column) -> Column:
@@ -39,7 +45,7 @@ def _line_hashes(text: Column) -> Column:
 
 
 def _measures(docs: DataFrame) -> DataFrame:
-    """Base measures, line hashes and the copy mark of each row, in one pass over the texts."""
+    """Base measures, line hashes and the sketch of each row, in one pass over the texts."""
     text = F.coalesce("text", F.lit(""))
     words = docs.select(
         F.col("doc_id"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), text.alias("text"),
@@ -69,22 +75,55 @@ def _measures(docs: DataFrame) -> DataFrame:
         "doc_id", "source", "hashes", "word_chars", "n_symbols", "n_dup_lines",
         F.size("words").cast("long").alias("n_words"),
         F.coalesce(covered, F.lit(0)).alias("n_repeat_words"),
-        F.coalesce(F.array_min("windows"), F.lit(0)).alias("copy_mark"))
+        # The upper half of each hash is enough to tell windows apart, and keeps their order.
+        F.transform(
+            F.when(F.size("windows") == 0, F.array(F.xxhash64("words"))).otherwise(F.slice(
+                F.sort_array(F.array_distinct("windows")), 1, SKETCH)),
+            lambda x: F.shiftright(x, 32).cast("int")).alias("sketch")).withColumn(
+        "minima", F.array(*[F.array_min(F.transform("sketch", lambda x: F.xxhash64(x, F.lit(k))))
+                            for k in range(MINIMA)]))
+
+
+def _similar(one: str, other: str) -> Column:
+    """Whether two sketches are those of near copies."""
+    whole = F.greatest(F.size(one), F.size(other)) < SKETCH
+    union = F.slice(F.sort_array(F.array_union(one, other)), F.lit(1),
+                    F.when(whole, 2 * SKETCH).otherwise(SKETCH))
+    shared = F.size(F.array_intersect(F.array_intersect(one, other), union))
+    return 100 * shared >= F.when(whole, COPIES).otherwise(SAMPLED_COPIES) * F.size(union)
+
+
+def _originals(measures: DataFrame, holders: DataFrame) -> DataFrame:
+    """(source, id, original) of each of ``holders`` (source, id) that is a near copy of another."""
+    marks = (measures.select("source", "id", "minima").join(holders, ["source", "id"])
+             .select("source", "id", F.posexplode("minima").alias("k", "mark")))
+    firsts = marks.groupBy("source", "k", "mark").agg(F.min("id").alias("original"))
+    pairs = checkpointed(marks.join(firsts, ["source", "k", "mark"]).where("original < id")
+                         .select("source", "id", "original").distinct())
+    paired = pairs.select("source", "id").union(pairs.select("source", "original")).distinct()
+    sketches = checkpointed(
+        measures.select("source", "id", "sketch").join(paired, ["source", "id"])
+        .groupBy("source", "id").agg(F.min("sketch").alias("sketch")))
+    originals = sketches.select("source", F.col("id").alias("original"),
+                                F.col("sketch").alias("original_sketch"))
+    return (pairs.join(sketches, ["source", "id"]).join(originals, ["source", "original"])
+            .where(_similar("sketch", "original_sketch"))
+            .groupBy("source", "id").agg(F.min("original").alias("original")))
 
 
 def _frequent_lines(measures: DataFrame, most: int, least_line: int) -> DataFrame:
-    """(doc_id, line, chars, times) of the boilerplate lines that each document holds."""
-    lines = (measures.select("doc_id", "source", "copy_mark", F.explode("hashes").alias("one"))
-             .select("doc_id", "source", "copy_mark", "one.line", "one.chars")
+    """(id, line, chars) of the boilerplate lines that each document holds."""
+    lines = (measures.select("id", "source", F.explode("hashes").alias("one"))
+             .select("id", "source", "one.line", "one.chars")
              .where(F.col("chars") >= least_line)
-             .groupBy("doc_id", "source", "copy_mark", "line")
-             .agg(F.sum("chars").alias("chars")))
+             .groupBy("id", "source", "line").agg(F.sum("chars").alias("chars")))
     counts = lines.groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") > most)
-    held = checkpointed(lines.join(counts, ["source", "line"]))
-    distinct = (held.select("source", "line", "n", "copy_mark").distinct()
-                .groupBy("source", "line", "n").agg(F.count("*").alias("different"))
-                .where((F.col("different") > most) & (4 * F.col("different") > F.col("n"))))
-    return held.join(distinct.select("source", "line"), ["source", "line"])
+    held = checkpointed(lines.join(counts.drop("n"), ["source", "line"]))
+    originals = _originals(measures, held.select("source", "id").distinct())
+    different = (held.join(originals, ["source", "id"], "left")
+                 .select("source", "line", F.coalesce("original", "id").alias("original")).distinct()
+                 .groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") > most))
+    return held.join(different.drop("n"), ["source", "line"])
 
 
 def judge_documents(docs: DataFrame, most: int = MOST_DOCUMENTS, least_line: int = LEAST_LINE,
@@ -96,16 +135,17 @@ def judge_documents(docs: DataFrame, most: int = MOST_DOCUMENTS, least_line: int
     words and fails; a null source counts as an empty one. Rows that share a doc_id count as
     one document for line counts, and rows without one likewise.
     """
-    measures = checkpointed(_measures(docs.select("doc_id", "source", "text")))
-    id_, removed = F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "removed_chars"
+    measures = checkpointed(_measures(docs.select("doc_id", "source", "text")).withColumn(
+        "id", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
+    removed = "removed_chars"
     lines = (_frequent_lines(measures, most, least_line)
-             .groupBy(id_.alias("id"))
+             .groupBy("id")
              .agg(F.collect_set("line").alias("removed_lines"), F.sum("chars").alias(removed)))
     # Characters of all lines, for the share that boilerplate takes.
     total = F.aggregate("hashes", F.lit(0).cast("long"), lambda t, x: t + x["chars"])
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    judged = (measures.withColumn("total", total).drop("hashes", "copy_mark", "source")
-              .withColumn("id", id_).join(lines, "id", "left"))
+    judged = (measures.withColumn("total", total).drop("hashes", "sketch", "minima", "source")
+              .join(lines, "id", "left"))
     depleted = 100 * F.coalesce(removed, F.lit(0)) > most_removed * F.col("total")
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -39,6 +39,24 @@ def test_boilerplate_goes_and_copies_stay(documents):
     assert kept[0] == prose(60, 0) and kept[60] == copied[0]
 
 
+def test_line_counts_by_its_different_holders(documents):
+    footer = "Read more stories like this on our site"
+    copied = prose(80, 999).replace(" ", "\n", 8)
+    docs = documents([f"{copied}\n{footer}"] * 300 + [f"{prose(60, n)}\n{footer}" for n in range(25)])
+    kept = {r.doc_id: r.text for r in lq.clean_documents(docs).collect()}
+    assert kept == {n: copied if n < 300 else prose(60, n - 300) for n in range(325)}
+
+
+def test_pages_of_boilerplate_are_no_copies(documents):
+    block = "\n".join(prose(12, 500 + n) for n in range(8))
+    thin = [f"{block}\n{prose(14, n)}" for n in range(40)]
+    words = prose(600, 999).split()
+    edited = ["\n".join(" ".join([*words[:at], f"edit{at}", *words[at + 1:]][k:k + 12])
+                        for k in range(0, 600, 12)) for at in range(0, 600, 10)]
+    kept = {r.doc_id: r.text for r in lq.clean_documents(documents([*thin, *edited])).collect()}
+    assert kept == dict(enumerate(edited, 40))
+
+
 def test_odd_rows_keep_their_columns(odd_documents):
     kept = lq.clean_documents(odd_documents)
     assert kept.columns == odd_documents.columns
