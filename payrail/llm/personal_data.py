@@ -36,15 +36,32 @@ DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
 _DIGIT_WORD = "|".join(DIGIT_WORDS)
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 _DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}|\s{{1,3}}dot\s{{1,3}}"
-# A bare "at" counts only before a host name that ends like one.
-_HOST = rf"[\w-]{{1,63}}(?:(?:{_DOT})[\w-]{{1,63}}){{0,3}}(?:{_DOT})(?:com|org|net|edu|gov|info|io)\b"
+# A bare "at" counts only before a host name. After a spelled dot any ending will do, except words
+# that end no host; articles begin none.
+_SPELLED_HOST = (rf"(?!(?:the|an?|this|that|each|every)\b)[\w-]{{1,63}}(?:(?:{_DOT})[\w-]{{1,63}}){{0,3}}"
+                 rf"(?:{_DOT})(?!(?:on|or|of|if|an|the|and|for|with|from|that|was|und)\b)[a-z]{{2,24}}\b")
+# After a plain dot the ending must be a known one; country codes that are mostly file endings
+# (md, py, rs, sh, so, ps) are left out.
+_ENDINGS = "|".join("""com org net edu gov mil int info biz name pro io app dev online site shop eu
+ac ad ae af ag ai al am ao ar at au az ba bb bd be bf bg bh bi bj bn bo br bs bt bw by bz ca cd cf cg
+ch ci cl cm cn co cr cu cv cy cz de dj dk dm do dz ec ee eg es et fi fj fm fo fr ga ge gh gi gl gm gn
+gq gr gt gw gy hk hn hr ht hu id ie il im in iq ir is it je jm jo jp ke kg kh km kr kw ky kz la lb lc
+li lk lr ls lt lu lv ly ma mc me mg mk ml mm mn mo mr mt mu mv mw mx my mz na ne ng ni nl no np nz om
+pa pe pf pg ph pk pl pr pt pw qa re ro ru rw sa sb sc sd se sg si sk sl sm sn sr st sv sy sz td tg th
+tj tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vn vu ws ye za zm zw""".split())
+_PLAIN_HOST = rf"[\w-]{{1,63}}(?:\.[\w-]{{1,63}}){{0,3}}\.(?:{_ENDINGS})\b(?![\w@-])"
+# "More at example.com" names a site and no mailbox.
+_NO_MAILBOX = "".join(rf"(?<!\b{x})" for x in """us me it him her them more online site website page
+store shop blog available here find found look looked visit now out live hosted read is are and
+""".split())
 DISGUISES = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|\s{{1,3}}at\s{{1,3}}(?={_HOST}))"
+    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|\s{{1,3}}at\s{{1,3}}(?={_SPELLED_HOST})"
+    rf"|(?=\s{{1,3}}at\s)(?<!\s){_NO_MAILBOX}\s{{1,3}}at\s{{1,3}}(?={_PLAIN_HOST}))"
     rf"|(?P<dot>{_DOT})"
     rf"|(?P<plus>\bplus\s{{1,3}}(?=(?:{_DIGIT_WORD})\b))"
     rf"|\b(?P<digit>{_DIGIT_WORD})\b(?:[\s-]{{1,3}}(?=(?:{_DIGIT_WORD})\b))?", re.IGNORECASE)
 CUES = re.compile(
-    rf"[\[({{<]\s{{0,3}}(?:at|dot|@|\.)\s{{0,3}}[\])}}>]|\sdot\s"
+    rf"[\[({{<]\s{{0,3}}(?:at|dot|@|\.)\s{{0,3}}[\])}}>]|\sdot\s|\sat\s{{1,3}}[\w-]{{1,63}}\.[a-z]"
     rf"|\b(?:{_DIGIT_WORD})[\s-]{{1,3}}(?:{_DIGIT_WORD})\b", re.IGNORECASE)
 # Greek, Cyrillic, Arabic-Indic and Devanagari digits, full-width forms, mathematical letters.
 FOREIGN = re.compile("[Ͱ-ӿ٠-٩۰-۹०-९！-～"
