@@ -27,7 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, percent=80)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ reaches a threshold, and each connected group of linked documents is one compone
    probability that it reaches the threshold falls under ``MISS``.
 3. Texts of the pairs that survive are brought together by group, and links are confirmed on
    the full shingle sets. Two documents similar to the threshold share no band with
-   probability 5e-5.
+   probability 5e-5 at most; lower thresholds take more bands for it.
 
 Inside a bucket or group a search walks from document to document and looks only at those not
 reached yet, so a group of n copies costs about n comparisons and gives n - 1 links, not all
@@ -33,12 +33,21 @@ from payrail.llm.shingles import MinHash, shingle_set
 from payrail.llm.storage import checkpointed, table
 
 BANDS, ROWS = 21, 6
+UNMET = 5e-5
 BATCH = 42
 MISS = 1e-3
 BLOCK = 1_024
 BLOCK_SHINGLES = 1_500_000
 
 
+def bands_for(percent: int) -> int:
+    """Bands with which a pair at the threshold shares none with probability ``UNMET`` at most."""
+    bands = BANDS
+    while (1 - (percent / 100) ** ROWS) ** bands > UNMET:
+        bands += 1
+    return bands
+
+
 def least_agreements(percent: int, hashes: int = BANDS * ROWS, batch: int = BATCH,
                      miss: float = MISS) -> list[tuple[int, int]]:
     """(hashes compared, agreements needed to go on) after each batch.
@@ -85,8 +94,8 @@ def _walk(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[t
                 left = np.delete(left, found)
 
 
-def _sketches(docs: DataFrame) -> DataFrame:
-    hasher = MinHash(BANDS, ROWS)
+def _sketches(docs: DataFrame, percent: int) -> DataFrame:
+    hasher = MinHash(bands_for(percent), ROWS)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +149,7 @@ def _edges(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
 
 def _likely_links(classes: DataFrame, percent: int) -> DataFrame:
     """Links between representatives that share a band and survive the posterior bounds."""
-    limits = least_agreements(percent)
+    limits = least_agreements(percent, bands_for(percent) * ROWS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: list[tuple[int, int]] = []
@@ -166,8 +175,8 @@ def _likely_links(classes: DataFrame, percent: int) -> DataFrame:
 
 def _confirmed_links(texts: DataFrame, percent: int) -> DataFrame:
     """Links on full shingle sets; ``texts`` has (group, lo, hi, id, text)."""
-    limits = least_agreements(percent)
-    hasher = MinHash(BANDS, ROWS)
+    limits = least_agreements(percent, bands_for(percent) * ROWS)
+    hasher = MinHash(bands_for(percent), ROWS)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _groups(batches):
@@ -204,7 +213,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     with nothing and are kept. A row without ``doc_id`` takes part in no link and is kept,
     with a null component. Other columns of ``docs`` are ignored.
     """
-    sketches = checkpointed(_sketches(docs))
+    sketches = checkpointed(_sketches(docs, percent))
     full = sketches.where("n_shingles > 0 and doc_id is not null")
     firsts = full.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("id"))
     classes = checkpointed(

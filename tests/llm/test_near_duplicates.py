@@ -3,6 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from payrail.llm import near_duplicates as nd
 from payrail.llm.components import connected_components
 from payrail.llm.shingles import shingle_set
@@ -72,6 +73,16 @@ def test_odd_rows(odd_documents):
     assert nd.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_training_documents_lose_copies_from_80_percent(spark, documents):
+    base = prose(150, 1)
+    copy = edited(base, [20, 60, 100])
+    both, either = (len(f(shingles(base), shingles(copy))) for f in (set.intersection, set.union))
+    assert 0.8 <= both / either < 0.85
+    kept = corpus_pipeline.near_duplicates(spark, documents([base, copy, prose(150, 2)]), "")
+    assert {r.doc_id for r in kept.collect()} == {0, 2}
+    assert nd.bands_for(85) == nd.BANDS and (1 - 0.8 ** nd.ROWS) ** nd.bands_for(80) <= 5e-5
+
+
 def test_posterior_bounds_keep_similar_pairs():
     random = np.random.default_rng(0)
     for n, least in nd.least_agreements(85):
