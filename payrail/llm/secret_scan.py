@@ -11,6 +11,7 @@ threshold is the most precise that still finds ``RECALL`` of the secrets among t
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.llm.spans import Span, by_rule, count_kind, find_spans, listed, overlaps
-from payrail.llm.storage import table
+from payrail.llm.storage import checkpointed, table
 
 KINDS = ["assign", "access", "hex", "learned"]
 LEARNED = 3
@@ -156,27 +157,37 @@ def train(x: np.ndarray, y: np.ndarray, recall: float = RECALL, epochs: int = 40
 def labelled_findings(docs: DataFrame, most: int = SAMPLE_FINDINGS) -> tuple[np.ndarray, np.ndarray]:
     """Windows of up to ``most`` candidates of ``docs``, and whether a pattern found them.
 
-    They come from about ``SAMPLE_DOCUMENTS`` documents with chosen hashes, so their number has
-    a bound and doesn't grow with the table.
+    Up to half are secrets, from all documents, so that rare ones are enough in a large table.
+    Harmless ones come from about ``SAMPLE_DOCUMENTS`` documents with chosen hashes.
     """
     share = max(1, docs.count() // SAMPLE_DOCUMENTS)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, labels = [], []
-            for text in batch.column("text").to_pylist():
-                if spans := candidates(text):
-                    secret = rule_spans(text)
-                    rows += [x.tobytes() for x in windows(text, spans)]
-                    labels += [overlaps(a, b, secret) for a, b in spans]
+            for text, chosen in zip(*(x.to_pylist() for x in batch.columns)):
+                secret = rule_spans(text)
+                if secret or chosen:
+                    spans = [(a, b, overlaps(a, b, secret)) for a, b in candidates(text)]
+                    spans = [x for x in spans if x[2] or chosen]
+                    rows += [x.tobytes() for x in windows(text, [x[:2] for x in spans])]
+                    labels += [x[2] for x in spans]
             yield pa.RecordBatch.from_pydict({"x": pa.array(rows, pa.binary()),
                                               "secret": pa.array(labels, pa.bool_())})
 
-    found = (docs.where("text is not null").where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
-             .select("text").mapInArrow(find, "x binary, secret boolean").distinct()
-             .orderBy(F.xxhash64("x"), "x", "secret").limit(most).collect())
-    x = np.array([np.frombuffer(row.x, np.int8) for row in found]).reshape(-1, BEFORE + INSIDE)
-    return x, np.array([row.secret for row in found], bool)
+    found = checkpointed(
+        docs.where("text is not null")
+        .select("text", (F.pmod(F.xxhash64("text"), F.lit(share)) == 0).alias("chosen"))
+        .mapInArrow(find, "x binary, secret boolean").distinct())
+    numbers = {row.secret: row["count"] for row in found.groupBy("secret").count().collect()}
+    order, sample = F.xxhash64("x"), []
+    for secret, number in sorted(numbers.items()):
+        # About twice as many are taken first: what tasks hand on doesn't grow with their number.
+        some = F.pmod(order, F.lit(max(1, number // most))) == 0
+        sample += (found.where(F.col("secret") == secret).where(some)
+                   .orderBy(order, "x").limit(most // 2).collect())
+    x = np.array([np.frombuffer(row.x, np.int8) for row in sample]).reshape(-1, BEFORE + INSIDE)
+    return x, np.array([row.secret for row in sample], bool)
 
 
 def secret_spans(texts: list[str], network: CharacterNetwork | None) -> list[list[Span]]:
@@ -204,13 +215,24 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork | None) -> DataFrame
     return find_spans(docs, lambda: lambda texts: secret_spans(texts, network))
 
 
+def learned_network(docs: DataFrame) -> CharacterNetwork | None:
+    """The network that the patterns' findings in ``docs`` teach; None, with a warning, if too few."""
+    x, y = labelled_findings(docs)
+    network = train(x, y)
+    if network is None:
+        warnings.warn(f"{y.sum()} secrets and {(~y).sum()} harmless strings are too few to learn from "
+                      f"({LEAST_FINDINGS} of each are needed): only patterns look for secrets")
+    return network
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Counts and positions of secrets in every document.
 
-    The patterns' own findings label the examples that the network learns from.
+    The patterns' own findings label the examples that the network learns from. Where the whole
+    table has too few of them, only the patterns look, and a warning says so.
     """
     docs = table(spark, root, "documents")
-    return find_secrets(docs, train(*labelled_findings(docs))).select(
+    return find_secrets(docs, learned_network(docs)).select(
         "doc_id", *[count_kind(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS[:LEARNED])],
         F.sha2(listed(by_rule(), KINDS), 256).alias("base_sha256"),
         listed("spans", KINDS).alias("spans"))
