@@ -3,8 +3,9 @@
 The patterns find assigned passwords and tokens, access key ids and long hexadecimal strings.
 Every other run of 16 or more key-like characters with a digit in it is a candidate, and the
 network judges it together with the characters around it. The network is a one-dimensional
-convolution over character classes with separate maxima for the candidate and its context, in
-numpy. It learns from labelled findings; its scores are calibrated on held-out findings, and its
+convolution over character classes with separate maxima for the candidate and its context on
+either side, in numpy. It slides over long candidates piece by piece, so that a key at the end of
+a path counts like any other. It learns from labelled findings; its scores are calibrated on held-out findings, and its
 threshold is the most precise that still finds ``RECALL`` of the secrets among them.
 """
 
@@ -30,6 +31,7 @@ ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
+PART = re.compile(r"[A-Za-z0-9+_-]{16,}")
 DIGIT = re.compile(r"[0-9]")
 
 RECALL = 0.98
@@ -37,7 +39,9 @@ SAMPLE_DOCUMENTS = 20_000
 SAMPLE_FINDINGS = 4_000
 LEAST_FINDINGS = 50
 
-BEFORE, INSIDE = 24, 48
+BEFORE, INSIDE, AFTER = 24, 48, 24
+REGIONS = [slice(0, BEFORE), slice(BEFORE, BEFORE + INSIDE),
+           slice(BEFORE + INSIDE, BEFORE + INSIDE + AFTER)]
 WIDTH, FILTERS = 4, 16
 # Classes of characters: hexadecimal letters and digits apart from others, then signs.
 CLASSES = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ",
@@ -67,6 +71,19 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [x.span() for x in CANDIDATE.finditer(text) if DIGIT.search(x[0])]
 
 
+def pieces(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Spans of up to ``INSIDE`` characters that cover a candidate, each half over the next.
+
+    In a longer one, each long part between separators is a piece of its own as well, so that
+    what stands around a key doesn't hide it.
+    """
+    last = max(start, end - INSIDE)
+    spans = [(at, min(end, at + INSIDE)) for at in [*range(start, last, INSIDE // 2), last]]
+    if last > start:
+        spans += [(x.start(), min(x.end(), x.start() + INSIDE)) for x in PART.finditer(text, start, end)]
+    return spans
+
+
 def _classes(text: str, length: int) -> np.ndarray:
     codes = np.full(length, NOTHING, np.int8)
     raw = np.frombuffer(text.encode("ascii", "replace"), np.uint8)[:length]
@@ -75,19 +92,20 @@ def _classes(text: str, length: int) -> np.ndarray:
 
 
 def windows(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
-    """Character classes before each candidate (nearest first) and inside it."""
+    """Character classes before each piece of a candidate (nearest first), inside and after it."""
     return np.array([np.concatenate([
         _classes(text[max(0, a - BEFORE):a][::-1], BEFORE),
-        _classes(text[a:min(b, a + INSIDE)], INSIDE)]) for a, b in spans])
+        _classes(text[a:min(b, a + INSIDE)], INSIDE),
+        _classes(text[b:b + AFTER], AFTER)]) for a, b in spans])
 
 
 @dataclass
 class CharacterNetwork:
     """Filters by position and class, the output's weights, and calibration."""
 
-    filters: np.ndarray  # (2 regions, WIDTH, classes, FILTERS)
-    bias: np.ndarray  # (2, FILTERS)
-    output: np.ndarray  # (2 * FILTERS + 1,)
+    filters: np.ndarray  # (regions, WIDTH, classes, FILTERS)
+    bias: np.ndarray  # (regions, FILTERS)
+    output: np.ndarray  # (regions * FILTERS + 1,)
     scale: float = 1.0
     shift: float = 0.0
     threshold: float = 1.0
@@ -95,7 +113,8 @@ class CharacterNetwork:
     def _hidden(self, x: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The largest answer of each filter in each region, and where it was."""
         tops, places = [], []
-        for region, part in enumerate((x[:, :BEFORE], x[:, BEFORE:])):
+        for region, columns in enumerate(REGIONS):
+            part = x[:, columns]
             n = part.shape[1] - WIDTH + 1
             answers = sum(self.filters[region, k][part[:, k:k + n]] for k in range(WIDTH))
             place = answers.argmax(axis=1)
@@ -116,7 +135,8 @@ class CharacterNetwork:
         error = (1 / (1 + np.exp(-np.clip(hidden @ self.output, -30, 30))) - y) / len(y)
         back = error[:, None] * self.output[:-1] * (hidden[:, :-1] > 0)
         self.output -= rate * (hidden.T @ error)
-        for region, (place, part) in enumerate(zip(places, (x[:, :BEFORE], x[:, BEFORE:]))):
+        for region, (place, columns) in enumerate(zip(places, REGIONS)):
+            part = x[:, columns]
             slope = back[:, region * FILTERS:(region + 1) * FILTERS]
             self.bias[region] -= rate * slope.sum(axis=0)
             for k in range(WIDTH):
@@ -132,9 +152,9 @@ def train(x: np.ndarray, y: np.ndarray, recall: float = RECALL, epochs: int = 40
     """
     if min(y.sum(), len(y) - y.sum()) < LEAST_FINDINGS:
         return None
-    random = np.random.default_rng(0)
-    network = CharacterNetwork(random.normal(0, 0.3, (2, WIDTH, NOTHING + 1, FILTERS)),
-                               np.zeros((2, FILTERS)), random.normal(0, 0.3, 2 * FILTERS + 1))
+    random, n = np.random.default_rng(0), len(REGIONS)
+    network = CharacterNetwork(random.normal(0, 0.3, (n, WIDTH, NOTHING + 1, FILTERS)),
+                               np.zeros((n, FILTERS)), random.normal(0, 0.3, n * FILTERS + 1))
     held = np.arange(len(y)) % 4 == 3
     mine, labels = x[~held], y[~held].astype(float)
     for epoch in range(epochs):
@@ -168,7 +188,8 @@ def labelled_findings(docs: DataFrame, most: int = SAMPLE_FINDINGS) -> tuple[np.
             for text, chosen in zip(*(x.to_pylist() for x in batch.columns)):
                 secret = rule_spans(text)
                 if secret or chosen:
-                    spans = [(a, b, overlaps(a, b, secret)) for a, b in candidates(text)]
+                    spans = [(a, b, overlaps(a, b, secret)) for x in candidates(text)
+                             for a, b in pieces(text, *x)]
                     spans = [x for x in spans if x[2] or chosen]
                     rows += [x.tobytes() for x in windows(text, [x[:2] for x in spans])]
                     labels += [x[2] for x in spans]
@@ -186,7 +207,7 @@ def labelled_findings(docs: DataFrame, most: int = SAMPLE_FINDINGS) -> tuple[np.
         some = F.pmod(order, F.lit(max(1, number // most))) == 0
         sample += (found.where(F.col("secret") == secret).where(some)
                    .orderBy(order, "x").limit(most // 2).collect())
-    x = np.array([np.frombuffer(row.x, np.int8) for row in sample]).reshape(-1, BEFORE + INSIDE)
+    x = np.array([np.frombuffer(row.x, np.int8) for row in sample]).reshape(-1, REGIONS[-1].stop)
     return x, np.array([row.secret for row in sample], bool)
 
 
@@ -195,14 +216,15 @@ def secret_spans(texts: list[str], network: CharacterNetwork | None) -> list[lis
     spans = [rule_spans(x) for x in texts]
     if network is None:
         return spans
-    open_ = [(k, a, b) for k, text in enumerate(texts) for a, b in candidates(text)
-             if not overlaps(a, b, spans[k])]
+    open_ = [(k, a, b, piece) for k, text in enumerate(texts) for a, b in candidates(text)
+             if not overlaps(a, b, spans[k]) for piece in pieces(text, a, b)]
+    secrets = set()
     for at in range(0, len(open_), 2_000):
         part = open_[at:at + 2_000]
-        scores = network.scores(np.concatenate([windows(texts[k], [(a, b)]) for k, a, b in part]))
-        for (k, a, b), score in zip(part, scores):
-            if score >= network.threshold:
-                spans[k].append((LEARNED, a, b, False))
+        scores = network.scores(np.concatenate([windows(texts[k], [x]) for k, _, _, x in part]))
+        secrets.update(x[:3] for x, score in zip(part, scores) if score >= network.threshold)
+    for k, a, b in secrets:
+        spans[k].append((LEARNED, a, b, False))
     return [sorted(x, key=lambda x: (x[1], x[0])) for x in spans]
 
 
