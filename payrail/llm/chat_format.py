@@ -18,13 +18,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer, processors
+from tokenizers import AddedToken, Tokenizer
 
-from payrail.llm.encoding import default_tokenizer, tokenizer_definition
+from payrail.llm.encoding import Encoder, default_tokenizer, tokenizer_definition
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
+MARKERS = re.compile(r"(<\|(?:turn|text|end)\|>)")
 LEARNED_ROLE = "assistant"
 TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
+ROWS_AT_ONCE = 64
+FIRST_WORDS_KEPT = 20_000
 
 
 def escape(text: str) -> str:
@@ -37,34 +40,62 @@ def unescape(text: str) -> str:
 
 @lru_cache(maxsize=2)
 def chat_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer with the markers added, and offsets that include leading blanks."""
+    """The tokenizer with the markers added."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.add_special_tokens([AddedToken(x, normalized=False) for x in (TURN, TEXT, END)])
-    tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def chat_encoder(definition: str) -> "ChatEncoder":
+    return ChatEncoder(definition)
+
+
+class ChatEncoder(Encoder):
+    """Ids of a rendered conversation, equal to encoding it in one go, and where tokens end.
+
+    The name of a byte-level token has a character for each byte that it stands for, so running
+    sums of these lengths are the tokens' offsets in the conversation's UTF-8 bytes.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        self._ids = lru_cache(FIRST_WORDS_KEPT)(self._ids)  # a text's first word, and roles
+        vocabulary = chat_tokenizer(definition).get_vocab()
+        self.markers = {x: vocabulary[x].to_bytes(4, "little") for x in (TURN, TEXT, END)}
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for name, number in vocabulary.items():
+            self.lengths[number] = len(name)
+
+    def tokens(self, rendered: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, and the offset behind each token."""
+        ids = np.frombuffer(b"".join([self.markers.get(part) or self.encode(part)
+                                      for part in MARKERS.split(rendered)]), "<u4")
+        return ids, np.cumsum(self.lengths[ids])
+
+
 def render(turns: list[dict]) -> tuple[str, list[tuple[int, int]]]:
-    """The rendered conversation and the spans of the texts to learn, in order."""
+    """The rendered conversation, and the spans of the texts to learn in its UTF-8 bytes."""
     parts, spans, at = [], [], 0
     for turn in turns:
         head = f"{TURN}{escape(turn['role'] or '')}{TEXT}"
         text = escape(turn["text"] or "")
+        start = at + len(head.encode())
+        at = start + len(text.encode())
         if turn["role"] == LEARNED_ROLE and text:
-            spans.append((at + len(head), at + len(head) + len(text)))
+            spans.append((start, at))
         parts += [head, text, END]
-        at += len(head) + len(text) + len(END)
+        at += len(END)
     return "".join(parts), spans
 
 
-def mask_of(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
-    """Whether each token's span meets one of the sorted spans."""
-    if not spans or not offsets:
-        return np.zeros(len(offsets), bool)
-    begins, ends = np.array(spans).T
-    first, last = np.array(offsets).T
-    before = np.searchsorted(begins, last) - 1  # the last span that begins before the token ends
-    return (before >= 0) & (first < ends[before])
+def mask_of(ends: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Whether each token meets one of the sorted spans; tokens follow each other without gaps."""
+    if not spans or not len(ends):
+        return np.zeros(len(ends), bool)
+    begins, stops = np.array(spans).T
+    before = np.searchsorted(begins, ends) - 1  # the last span that begins before the token ends
+    return (before >= 0) & (np.append(0, ends[:-1]) < stops[before])
 
 
 def format_conversations(turns: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -78,20 +109,30 @@ def format_conversations(turns: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = tokenizer_definition(tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = chat_tokenizer(definition)
-        for batch in batches:
-            rendered = [render(x) for x in batch.column("turns").to_pylist()]
-            encoded = tokenizer.encode_batch([x for x, _ in rendered], add_special_tokens=False)
+        encoder = chat_encoder(definition)
+        for batch in in_slices(batches):
+            ids, masks = [], []
+            for turns in batch.column("turns"):
+                rendered, spans = render(turns.as_py())
+                found, ends = encoder.tokens(rendered)
+                ids.append(found.astype(np.int32))
+                masks.append(mask_of(ends, spans))
             yield pa.RecordBatch.from_arrays([
-                batch.column("conv_id"), pa.array([x.ids for x in encoded], pa.list_(pa.int32())),
-                pa.array([mask_of(x.offsets, spans) for x, (_, spans) in zip(encoded, rendered)],
-                         pa.list_(pa.bool_()))], names=["conv_id", "input_ids", "loss_mask"])
+                batch.column("conv_id"), pa.array(ids, pa.list_(pa.int32())),
+                pa.array(masks, pa.list_(pa.bool_()))], names=["conv_id", "input_ids", "loss_mask"])
 
     whole = (turns.select(F.col("conv_id").cast("long"), "turn", "role", "text").groupBy("conv_id")
              .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
     return whole.mapInArrow(encode, "conv_id long, input_ids array<int>, loss_mask array<boolean>")
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of a few conversations, so that few are held as Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def read_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     """The turns and the learned texts that token ids and masks stand for.
 
@@ -113,7 +154,7 @@ def read_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
         return turns, learned, len(text)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = [read(*x) for x in zip(batch.column("input_ids").to_pylist(),
                                           batch.column("loss_mask").to_pylist())]
             turns, learned, chars = zip(*rows) if rows else ((), (), ())
