@@ -2,7 +2,8 @@ r"""Conversations as token ids with a loss mask over the assistant's texts.
 
 A conversation is rendered whole, ``<|turn|>role<|text|>text<|end|>`` for each turn, and encoded
 once. The markers are tokens of their own, so no token spans a marker and a text. The mask comes
-from offsets: the sorted spans of the assistant's texts are searched for each token's span.
+from offsets: the sorted spans of the assistant's texts are searched for each token's span. A
+byte-level token stands for a fixed number of bytes, so running sums of them are the offsets.
 
 Texts can't forge a marker: a backslash is put before the bar of every ``<|`` in them, and one
 more where backslashes stand there already. Reading back takes one away.
@@ -12,22 +13,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
-from payrail.llm.encoding import Encoder, default_tokenizer, tokenizer_definition
+from payrail.llm.byte_pairs import CUT_FROM, BytePairs, byte_pairs, id_lists
+from payrail.llm.encoding import default_tokenizer
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
-MARKERS = re.compile(r"(<\|(?:turn|text|end)\|>)")
+MARKERS = (TURN, TEXT, END)
 LEARNED_ROLE = "assistant"
 TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 ROWS_AT_ONCE = 64
-FIRST_WORDS_KEPT = 20_000
 
 
 def escape(text: str) -> str:
@@ -38,40 +38,15 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
-@lru_cache(maxsize=2)
-def chat_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer with the markers added."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.add_special_tokens([AddedToken(x, normalized=False) for x in (TURN, TEXT, END)])
-    return tokenizer
+def chat_encoder(ranks: bytes) -> BytePairs:
+    return byte_pairs(ranks, MARKERS)
 
 
-@lru_cache(maxsize=2)
-def chat_encoder(definition: str) -> "ChatEncoder":
-    return ChatEncoder(definition)
-
-
-class ChatEncoder(Encoder):
-    """Ids of a rendered conversation, equal to encoding it in one go, and where tokens end.
-
-    The name of a byte-level token has a character for each byte that it stands for, so running
-    sums of these lengths are the tokens' offsets in the conversation's UTF-8 bytes.
-    """
-
-    def __init__(self, definition: str) -> None:
-        super().__init__(definition)
-        self._ids = lru_cache(FIRST_WORDS_KEPT)(self._ids)  # a text's first word, and roles
-        vocabulary = chat_tokenizer(definition).get_vocab()
-        self.markers = {x: vocabulary[x].to_bytes(4, "little") for x in (TURN, TEXT, END)}
-        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for name, number in vocabulary.items():
-            self.lengths[number] = len(name)
-
-    def tokens(self, rendered: str) -> tuple[np.ndarray, np.ndarray]:
-        """The ids, and the offset behind each token."""
-        ids = np.frombuffer(b"".join([self.markers.get(part) or self.encode(part)
-                                      for part in MARKERS.split(rendered)]), "<u4")
-        return ids, np.cumsum(self.lengths[ids])
+def encode_whole(encoder: BytePairs, rendered: str) -> np.ndarray:
+    """The ids of a rendered conversation. Only a long one is taken apart, at its markers."""
+    if len(rendered) <= CUT_FROM:
+        return encoder.encode(rendered)
+    return np.concatenate([encoder.encode(x) for x in re.split(r"(<\|\w+\|>)", rendered)])
 
 
 def render(turns: list[dict]) -> tuple[str, list[tuple[int, int]]]:
@@ -98,28 +73,27 @@ def mask_of(ends: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
     return (before >= 0) & (np.append(0, ends[:-1]) < stops[before])
 
 
-def format_conversations(turns: DataFrame, tokenizer_path: str) -> DataFrame:
+def format_conversations(turns: DataFrame, ranks_path: str) -> DataFrame:
     """(conv_id, input_ids, loss_mask) for each conversation of ``turns``.
 
     ``turns`` has conv_id, turn, role and text; rows are ordered by turn, and by role and text
     where turns repeat. Null roles and texts count as empty. Repeated rows are turns of their
-    own, and rows without conv_id form one conversation. ``tokenizer_path`` names a byte-level
-    BPE; the markers take the ids after its vocabulary.
+    own, and rows without conv_id form one conversation. ``ranks_path`` names the rank file
+    of a byte-level BPE; the markers take the ids after its highest.
     """
-    definition = tokenizer_definition(tokenizer_path)
+    ranks = Path(ranks_path).read_bytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chat_encoder(definition)
+        encoder = chat_encoder(ranks)
         for batch in in_slices(batches):
             ids, masks = [], []
             for turns in batch.column("turns"):
                 rendered, spans = render(turns.as_py())
-                found, ends = encoder.tokens(rendered)
-                ids.append(found.astype(np.int32))
-                masks.append(mask_of(ends, spans))
+                ids.append(encode_whole(encoder, rendered))
+                masks.append(mask_of(np.cumsum(encoder.lengths[ids[-1]]), spans))
             yield pa.RecordBatch.from_arrays([
-                batch.column("conv_id"), pa.array(ids, pa.list_(pa.int32())),
-                pa.array(masks, pa.list_(pa.bool_()))], names=["conv_id", "input_ids", "loss_mask"])
+                batch.column("conv_id"), id_lists(ids), pa.array(masks, pa.list_(pa.bool_()))],
+                names=["conv_id", "input_ids", "loss_mask"])
 
     whole = (turns.select(F.col("conv_id").cast("long"), "turn", "role", "text").groupBy("conv_id")
              .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
@@ -133,30 +107,29 @@ def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, ROWS_AT_ONCE)
 
 
-def read_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
+def read_conversations(formatted: DataFrame, ranks_path: str) -> DataFrame:
     """The turns and the learned texts that token ids and masks stand for.
 
     Returns conv_id, turns (role and text), learned (each unbroken stretch under the mask) and
     formatted_chars, from the columns of ``format_conversations``.
     """
-    definition = tokenizer_definition(tokenizer_path)
+    ranks = Path(ranks_path).read_bytes()
 
-    def read(ids: list[int], mask: list[bool]) -> tuple[list[dict], list[str], int]:
-        decode = chat_tokenizer(definition).decode
-        text = decode(ids, skip_special_tokens=False)
+    def read(ids: np.ndarray, mask: np.ndarray) -> tuple[list[dict], list[str], int]:
+        decode = chat_encoder(ranks).decode
+        text = decode(ids).decode()
         turns = []
         for turn in text.split(TURN)[1:]:
             role, _, rest = turn.partition(TEXT)
             turns.append({"role": unescape(role), "text": unescape(rest.removesuffix(END))})
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], np.array(mask, np.int8), [0]])))
-        learned = [unescape(decode(ids[a:b], skip_special_tokens=False))
-                   for a, b in edges.reshape(-1, 2)]
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], mask.astype(np.int8), [0]])))
+        learned = [unescape(decode(ids[a:b]).decode()) for a, b in edges.reshape(-1, 2)]
         return turns, learned, len(text)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            rows = [read(*x) for x in zip(batch.column("input_ids").to_pylist(),
-                                          batch.column("loss_mask").to_pylist())]
+            rows = [read(ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False))
+                    for ids, mask in zip(batch.column("input_ids"), batch.column("loss_mask"))]
             turns, learned, chars = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([
                 batch.column("conv_id"), pa.array(turns, TURNS),
@@ -167,12 +140,13 @@ def read_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
                                         " learned array<string>, formatted_chars long")
 
 
-def conversation_digests(turns: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def conversation_digests(turns: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Checksums of each conversation's turns and learned text, read back from its tokens.
 
-    The tokenizer is ``byte_bpe_50k.json`` of the folder in TOKENIZER_DIR unless a path is given.
+    The rank file is ``byte_bpe_50k.tiktoken`` of the folder in TOKENIZER_DIR unless a path is
+    given.
     """
-    path = tokenizer_path or default_tokenizer("byte_bpe_50k.json")
+    path = ranks_path or default_tokenizer("byte_bpe_50k.tiktoken")
     lines = F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n")))
     learned = F.array_join("learned", "")
     return read_conversations(format_conversations(turns, path), path).select(

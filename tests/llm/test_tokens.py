@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -85,7 +86,7 @@ def test_chat_round_trip(spark):
              (1, 2, "assistant", " <\\|text|> yes <"), (1, 3, "assistant", "| again\n"),
              (2, 0, None, None), (2, 1, "assistant", ""), (None, 0, "assistant", "漢字 🙂"),
              (3, 0, "assistant", "same"), (3, 0, "assistant", "same")]
-    path = encoding.default_tokenizer("byte_bpe_50k.json")
+    path = encoding.default_tokenizer("byte_bpe_50k.tiktoken")
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     formatted = chat_format.format_conversations(table, path)
     rows = {r.conv_id: r for r in chat_format.read_conversations(formatted, path).collect()}
@@ -96,19 +97,23 @@ def test_chat_round_trip(spark):
     assert chat_format.format_conversations(table.limit(0), path).count() == 0
 
 
-def test_chat_ids_equal_encoding_in_one_go():
+def test_chat_ids_equal_encoding_in_one_go(monkeypatch):
     # Made-up turns with blanks and line ends beside the markers.
-    path = encoding.default_tokenizer("byte_bpe_50k.json")
-    definition = encoding.tokenizer_definition(path)
+    ranks = Path(encoding.default_tokenizer("byte_bpe_50k.tiktoken")).read_bytes()
+    tokenizer = Tokenizer.from_file(encoding.default_tokenizer("byte_bpe_50k.json"))
+    tokenizer.add_special_tokens(list(chat_format.MARKERS))
+    encoder = chat_format.chat_encoder(ranks)
     turns = [{"role": role, "text": text} for text in [*TEXTS, "two  ", "tab\t ", None]
              for role in ("user", "assistant", None)]
     rendered, spans = chat_format.render(turns)
-    ids, ends = chat_format.ChatEncoder(definition).tokens(rendered)
-    whole = chat_format.chat_tokenizer(definition)
-    assert ids.tolist() == whole.encode(rendered, add_special_tokens=False).ids
-    mask = chat_format.mask_of(ends, spans)
-    assert whole.decode(ids[mask], skip_special_tokens=False) == "".join(
-        chat_format.escape(x["text"] or "") for x in turns if x["role"] == "assistant")
+    names = tokenizer.encode(rendered, add_special_tokens=False).tokens
+    for most in (10, 10**9):
+        monkeypatch.setattr(chat_format, "CUT_FROM", most)
+        ids = chat_format.encode_whole(encoder, rendered)
+        assert encoder.lengths[ids].tolist() == [len(x) for x in names]
+        mask = chat_format.mask_of(np.cumsum(encoder.lengths[ids]), spans)
+        assert encoder.decode(ids[mask]).decode() == "".join(
+            chat_format.escape(x["text"] or "") for x in turns if x["role"] == "assistant")
 
 
 def test_conversation_digests(spark):
