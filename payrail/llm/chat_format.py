@@ -115,20 +115,24 @@ def read_conversations(formatted: DataFrame, ranks_path: str) -> DataFrame:
     """
     ranks = Path(ranks_path).read_bytes()
 
-    def read(ids: np.ndarray, mask: np.ndarray) -> tuple[list[dict], list[str], int]:
-        decode = chat_encoder(ranks).decode
-        text = decode(ids).decode()
+    def read(encoder: BytePairs, ids: np.ndarray, mask: np.ndarray
+             ) -> tuple[list[dict], list[str], int]:
+        whole = encoder.decode(ids)
+        text = whole.decode()
         turns = []
         for turn in text.split(TURN)[1:]:
             role, _, rest = turn.partition(TEXT)
             turns.append({"role": unescape(role), "text": unescape(rest.removesuffix(END))})
         edges = np.flatnonzero(np.diff(np.concatenate([[0], mask.astype(np.int8), [0]])))
-        learned = [unescape(decode(ids[a:b]).decode()) for a, b in edges.reshape(-1, 2)]
+        starts = np.append(0, np.cumsum(encoder.lengths[ids]))  # of the tokens, in bytes
+        learned = [unescape(whole[a:b].decode()) for a, b in starts[edges].reshape(-1, 2).tolist()]
         return turns, learned, len(text)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = chat_encoder(ranks)
         for batch in in_slices(batches):
-            rows = [read(ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False))
+            rows = [read(encoder, ids.values.to_numpy(),
+                         mask.values.to_numpy(zero_copy_only=False))
                     for ids, mask in zip(batch.column("input_ids"), batch.column("loss_mask"))]
             turns, learned, chars = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([
