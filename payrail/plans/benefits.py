@@ -224,6 +224,12 @@ def election_pay_feed(spark: SparkSession, root, window_end=WINDOW_END,
     return rows
 
 
+def paid_options(rows: DataFrame, run_time) -> DataFrame:
+    """The options that ``rows`` pay, as sent at ``run_time``."""
+    return (rows.where(F.col("kind") == "pay").select("option_id").distinct()
+            .withColumn("sent_at", F.lit(str(run_time)).cast("timestamp_ntz")))
+
+
 def stamp_sent_options(options: DataFrame, rows: DataFrame, run_time) -> DataFrame:
     """The options table's next state: options paid by ``rows`` get ``sent_at = run_time``."""
     paid = rows.where(F.col("kind") == "pay").select("option_id").distinct() \

@@ -106,8 +106,9 @@ def claim_next_states(claims: DataFrame, people: DataFrame, as_of,
                       comp_types=(OVERTIME, PER_DIEM)) -> DataFrame:
     """Every claim with its next state after the listed feeds ran at ``as_of``.
 
-    Claimed (X) rows of any type are rejected first; eligible pending claims of the listed
-    types become sent (E, stamped with as_of) when payroll knows the person, else claimed.
+    Claimed (X) rows are rejected first, those of another feed excepted; eligible pending claims
+    of the listed types become sent (E, stamped with as_of) when payroll knows the person, else
+    claimed.
     """
     known = people.select("person_id").distinct().withColumn("_known", F.lit(True))
     first = FIRST_CLAIM_MONTH[0] * 100 + FIRST_CLAIM_MONTH[1]
@@ -118,7 +119,8 @@ def claim_next_states(claims: DataFrame, people: DataFrame, as_of,
         & (_claim_month() < _cutoff_month(as_of))
     )
     new_state = (
-        F.when(F.col("state") == "X", F.lit("R"))
+        F.when((F.col("state") == "X") & ~F.col("comp_type").isin(
+            *{OVERTIME, PER_DIEM}.difference(comp_types)), F.lit("R"))
         .when(eligible & F.col("_known").isNotNull(), F.lit("E"))
         .when(eligible, F.lit("X"))
         .otherwise(F.col("state"))
@@ -146,15 +148,14 @@ def claim_state_transitions(spark: SparkSession, root, as_of=AS_OF) -> DataFrame
     )
 
 
-def settled_claims(spark: SparkSession, root, as_of=AS_OF,
+def changed_claims(spark: SparkSession, root, as_of=AS_OF,
                    comp_types=(OVERTIME, PER_DIEM)) -> DataFrame:
-    """The claims table's next state (all columns) after the feeds of ``comp_types`` ran."""
+    """The claims whose state changes when the feeds of ``comp_types`` run, in their new state."""
     src = Tables.of(spark, root)
-    return (
-        claim_next_states(src.monthly_claims, src.people, as_of, comp_types)
-        .withColumn("state", F.col("new_state"))
-        .select(*src.monthly_claims.columns)
-    )
+    return (claim_next_states(src.monthly_claims, src.people, as_of, comp_types)
+            .where(F.col("new_state") != F.col("old_state"))
+            .select("claim_id", "old_state", F.col("new_state").alias("state"),
+                    F.col("sent_on").cast("date")))
 
 
 def _cutoff_sql(as_of) -> str:

@@ -1,9 +1,9 @@
-"""Feed runs: compute a feed, publish its rows and write the source tables' next states.
+"""Feed runs: compute a feed, publish its rows and record what they settle in source tables.
 
 Each ``run_*`` function performs one run of one feed against a target folder on shared
 storage (see :mod:`payrail.sources.outbox`): pre-checks that block the feed stop the run
 before anything is written; the feed's rows are published under ``run_id`` together with the
-next state of the source rows that the feed settles. Each run starts from the periods and
+changed states of the source rows that the feed settles. Each run starts from the periods and
 states that earlier runs left in the target (:func:`continued`), and from the given tables
 where there are none yet. Retrying a run with the same ``run_id`` replaces what it wrote.
 
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from payrail.functions.dates import as_datetime, lit_ts, month_before
 from payrail.functions.text import digits_only
-from payrail.operators.updates import update_from
 from payrail.plans import appointments, benefits, checks, claims, deductions, periods, teaching
 from payrail.session import ensure_checkpoint_dir
 from payrail.sources import outbox
@@ -34,6 +33,9 @@ CLAIM_FEEDS = {"he": (claims.overtime_feed, claims.OVERTIME),
 CYCLE_DATES = (dt.date(2021, 5, 5), dt.date(2021, 5, 12), dt.date(2021, 5, 12),
                dt.date(2021, 6, 12))
 
+# Example dates of runs whose changes to claims are listed.
+HISTORY_DATES = (dt.date(2020, 7, 15), dt.date(2020, 8, 15), dt.date(2020, 9, 15))
+
 # Example day of a restatement.
 RESTATED_ON = dt.date(2021, 2, 20)
 
@@ -51,14 +53,14 @@ def continued(spark: SparkSession, root, target: str, feed: str, run_id: str, *n
               ) -> Tables:
     """The tables with those of ``names`` as the runs before this one left them."""
     src = Tables.of(spark, root)
-    frames = {name: outbox.state_before(spark, target, name, feed, run_id)
+    frames = {name: outbox.state_before(src.table(name), target, name, feed, run_id)
               for name in names if name != "periods"}
     logged = outbox.periods_before(spark, target, feed, run_id) if "periods" in names else None
     if logged is not None:
         top = src.periods.agg(F.coalesce(F.max("period_id"), F.lit(0))).scalar()
         frames["periods"] = src.periods.unionByName(logged.select(
             (top + F.col("seq")).alias("period_id"), "feed", "window_start", "window_end"))
-    return src.with_frames(**{name: x for name, x in frames.items() if x is not None})
+    return src.with_frames(**frames)
 
 
 def _pending(rows: DataFrame, load_date) -> DataFrame:
@@ -80,7 +82,7 @@ def _run_claims(feed: str, spark: SparkSession, root, target: str, run_id: str,
     outbox.publish(
         _pending(rows_of(spark, src, as_of), as_of), target, feed, run_id, window_start,
         window_end,
-        states={"monthly_claims": claims.settled_claims(spark, src, as_of, [comp_type])})
+        changes={"monthly_claims": claims.changed_claims(spark, src, as_of, [comp_type])})
 
 
 def run_overtime(spark: SparkSession, root, target: str, run_id: str, window_start,
@@ -133,6 +135,27 @@ def claims_run_cycle(spark: SparkSession, root, dates=CYCLE_DATES) -> DataFrame:
         F.coalesce("quantity", F.lit(0)).cast("decimal(18,2)").alias("quantity"))
 
 
+def claim_state_history(spark: SparkSession, root, dates=HISTORY_DATES) -> DataFrame:
+    """Run both claim feeds on each of ``dates``, and report the claims that each run changed.
+
+    Every run starts from the claims as the runs before left them, and records only those that
+    it changes. The changes of the first two runs are merged before the third reads them.
+    """
+    target = f"{ensure_checkpoint_dir(spark).rstrip('/')}/claim-history-{uuid.uuid4().hex}"
+    src = Tables.of(spark, root)
+    src = src.with_frames(monthly_claims=src.monthly_claims.where(
+        F.col("comp_type").isin(claims.OVERTIME, claims.PER_DIEM)))
+    for number, day in enumerate(dates, 1):
+        for feed in CLAIM_FEEDS:
+            _run_claims(feed, spark, src, target, f"run-{number}", claims.closing_cutoff(day), day,
+                        day)
+        if number == 2:
+            outbox.merge_state(spark, target, "monthly_claims")
+    return outbox.recorded_changes(spark, target, "monthly_claims").select(
+        F.regexp_extract("run_id", r"\d+", 0).cast("int").alias("run"), "claim_id", "old_state",
+        F.col("state").alias("new_state"), "sent_on")
+
+
 def run_absence_deductions(spark: SparkSession, root, target: str, run_id: str,
                            window_start, window_end, as_of) -> None:
     """Deduction run: blocked by absences without a roster; rows and absence states.
@@ -152,11 +175,11 @@ def run_absence_deductions(spark: SparkSession, root, target: str, run_id: str,
             earlier.select("outbox_id"), "outbox_id", "left_anti").unionByName(
                 earlier.withColumn("feed", F.lit("mu")).select(*given.columns)))
     after = deductions.deduction_outbox(spark, src, as_of)
-    moves = deductions.absence_state_transitions(spark, src, as_of)
-    settled = update_from(src.absences, moves, ["absence_id"],
-                          {"state": "new_state", "sent_on": "sent_on"})
+    settled = (deductions.absence_state_transitions(spark, src, as_of)
+               .where(F.col("new_state") != F.col("old_state"))
+               .select("absence_id", "old_state", F.col("new_state").alias("state"), "sent_on"))
     outbox.publish(after.where("changed").drop("changed", "is_new"), target, "mu", run_id,
-                   window_start, window_end, period_feed=feed, states={"absences": settled})
+                   window_start, window_end, period_feed=feed, changes={"absences": settled})
 
 
 def run_transit_benefit(spark: SparkSession, root, target: str, run_id: str, window_start,
@@ -185,8 +208,7 @@ def run_election_pay(spark: SparkSession, root, target: str, run_id: str, window
     rows = benefits.election_pay_feed(spark, src, window_end, reversals).checkpoint(eager=True)
     outbox.publish(
         _pending(rows, run_time), target, "ce", run_id, window_start, window_end,
-        states={"election_options": benefits.stamp_sent_options(src.election_options, rows,
-                                                                run_time)})
+        changes={"election_options": benefits.paid_options(rows, run_time)})
 
 
 def feed_next_states(spark: SparkSession, root, as_of=deductions.AS_OF) -> DataFrame:

@@ -12,9 +12,10 @@ names the attempt that counts. Readers take only its rows (:func:`published_rows
 failed half-way stays invisible, and a repeated run replaces its rows, even by none. Feeds may
 share a ``run_id``. This assumes one writer per target at a time.
 
-A run may also hand over the next state of source tables (settled claims, say). Each is written
-as a version of its own before the period row, so rows and states become visible together, and
-:func:`state_before` finds the version that the next run starts from.
+A run may also hand over the rows of source tables that it changed (settled claims, say). They are
+recorded before the period row, so rows and changes become visible together, and
+:func:`state_before` gives the table that the next run starts from
+(see :mod:`payrail.sources.states`).
 
 Paths are folders on shared storage; nothing here removes files it did not write.
 """
@@ -31,6 +32,9 @@ from payrail.functions.dates import lit_ts
 from payrail.functions.text import clean_document
 from payrail.operators.temporal import latest_per_key
 from payrail.plans.checks import broken_rule
+from payrail.sources.states import (
+    changes_of, merge_changes, record_changes, table_after,
+)
 from payrail.sources.tables import read_if_written
 
 # Values that pass the layout, used for the layout columns a feed does not carry.
@@ -101,19 +105,19 @@ def write_rows(rows: DataFrame, target: str, feed: str, run_id: str,
 
 def publish(rows: DataFrame, target: str, feed: str, run_id: str, window_start,
             window_end, period_feed: str | None = None, as_typed: bool = False,
-            states: Mapping[str, DataFrame] | None = None) -> None:
+            changes: Mapping[str, DataFrame] | None = None) -> None:
     """Publish one run of a feed under ``target`` (a folder holding the feed's tables).
 
     ``target/outbox/<feed>``, ``target/quarantine/<feed>``, ``target/state/<table>`` for each
-    of ``states`` and ``target/periods`` are written. The period row carries ``period_feed``
+    of ``changes`` and ``target/periods`` are written. The period row carries ``period_feed``
     (default: the feed), so a restatement can be logged under its own code without moving the
     feed's cursor.
     """
     attempt = write_rows(rows, target, feed, run_id, as_typed)
-    for name, table in (states or {}).items():
-        table.write.parquet(f"{target}/state/{name}/attempt={attempt}")
+    for name, changed in (changes or {}).items():
+        record_changes(changed, target, name, attempt)
     log_period(rows.sparkSession, target, period_feed or feed, run_id, window_start,
-               window_end, attempt, list(states or ()))
+               window_end, attempt, list(changes or ()))
 
 
 def log_period(spark: SparkSession, target: str, feed: str, run_id: str, window_start,
@@ -148,18 +152,34 @@ def periods_before(spark: SparkSession, target: str, feed: str, run_id: str) ->
     return logged.where(F.coalesce(F.col("seq") < own, F.lit(True)))
 
 
-def state_before(spark: SparkSession, target: str, name: str, feed: str, run_id: str
-                 ) -> DataFrame | None:
-    """A source table as the last run before this one left it, or None if none wrote it.
+def runs_that_changed(logged: DataFrame | None, name: str) -> dict[str, int]:
+    """Attempts of the logged runs that changed a source table, with their order."""
+    if logged is None:
+        return {}
+    return {row["attempt"]: row["seq"] for row in logged.where(F.array_contains("states", name))
+            .select("attempt", "seq").collect()}
+
+
+def state_before(table: DataFrame, target: str, name: str, feed: str, run_id: str) -> DataFrame:
+    """A source table as the runs before this one left it.
 
     A repeated run so starts from the same rows as its first attempt.
     """
-    earlier = periods_before(spark, target, feed, run_id)
-    if earlier is None:
-        return None
-    last = (earlier.where(F.array_contains("states", name)).orderBy(F.desc("seq"))
-            .select("attempt").first())
-    return last and spark.read.parquet(f"{target}/state/{name}/attempt={last['attempt']}")
+    earlier = periods_before(table.sparkSession, target, feed, run_id)
+    return table_after(table, target, name, runs_that_changed(earlier, name))
+
+
+def recorded_changes(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """Every change that a logged run made to a source table, with the run's ``run_id``."""
+    logged = spark.read.parquet(f"{target}/periods")
+    changes = changes_of(spark, target, name, runs_that_changed(logged, name))
+    return changes.join(logged.select("seq", F.col("run_id").cast("string")), "seq").drop("seq")
+
+
+def merge_state(spark: SparkSession, target: str, name: str) -> None:
+    """Merge the changes that all logged runs made to a source table, to keep reading it cheap."""
+    logged = read_if_written(spark, f"{target}/periods")
+    merge_changes(spark, target, name, runs_that_changed(logged, name))
 
 
 def discard_pending(spark: SparkSession, target: str, feed: str, docs: DataFrame,

@@ -85,20 +85,30 @@ def test_overtime_run_publishes_rows_and_settles_claims(spark, sf001):
     quarantined = spark.read.parquet(f"{target}/quarantine/he")
     assert published.count() + quarantined.count() == computed.count()
     assert published.count() > quarantined.count()
-    states = spark.read.parquet(f"{target}/state/monthly_claims")
-    assert states.count() == Tables.of(spark, sf001).monthly_claims.count()
     before = Tables.of(spark, sf001).monthly_claims
+    states = outbox.state_before(before, target, "monthly_claims", "he", "next")
+    assert states.count() == before.count()
     # Earlier claimed rows are rejected, and the run's claims are sent.
     assert states.where(F.col("state") == "E").count() > before.where(F.col("state") == "E").count()
+    runs.run_per_diem(spark, sf001, target, "r1", dt.datetime(2020, 6, 1), dt.datetime(2020, 7, 1),
+                      as_of)
+    states = outbox.state_before(before, target, "monthly_claims", "he", "next")
     assert states.where(F.col("state") == "R").count() >= before.where(
         F.col("state").isin("X", "R")).count()
+    moved = runs.claims.claim_next_states(before, Tables.of(spark, sf001).people, as_of)
+    expected = moved.select("claim_id", F.col("new_state").alias("state"), "sent_on")
+    assert states.select("claim_id", "state", "sent_on").exceptAll(expected).count() == 0
+    # Only changed claims are written.
+    assert spark.read.parquet(f"{target}/state/monthly_claims/changes").count() == moved.where(
+        "old_state <> new_state").count()
 
 
 def test_overtime_run_leaves_per_diem_claims_to_their_own_run(spark, sf001):
     target = tempfile.mkdtemp(prefix="runs-test-")
     window, as_of = (dt.datetime(2020, 6, 1), dt.datetime(2020, 7, 1)), dt.date(2020, 7, 15)
     runs.run_overtime(spark, sf001, target, "r1", *window, as_of)
-    states = spark.read.parquet(f"{target}/state/monthly_claims").drop("feed", "run_id")
+    states = outbox.state_before(Tables.of(spark, sf001).monthly_claims, target, "monthly_claims",
+                                 "he", "next")
     after = Tables.of(spark, sf001).with_frames(monthly_claims=states)
     assert runs.claims.overtime_feed(spark, after, as_of).count() == 0
     due = runs.claims.per_diem_feed(spark, sf001, as_of).count()
