@@ -30,6 +30,8 @@ TABLE_NAMES = (
     "roster",
     "election_options",
     "payroll_outbox",
+    "payroll_answers",
+    "hr_records",
 )
 
 

@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("sites", "periods", "people", "jobs", "assignments", "leaves", "annulments",
-          "absences", "monthly_claims", "roster", "election_options", "payroll_outbox")
+          "absences", "monthly_claims", "roster", "election_options", "payroll_outbox",
+          "payroll_answers", "hr_records")
 
 
 def duck(root: str):
