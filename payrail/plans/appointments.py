@@ -413,19 +413,24 @@ def appointment_event_log(spark: SparkSession, root, window_start=WINDOW_START,
     )
 
 
+def placed_events(src: Tables, window_start, window_end, epoch=EPOCH) -> DataFrame:
+    """The window's events with hours, with site and payroll's code of their assignment's site."""
+    sites = src.sites.where(F.col("payroll_code").isNotNull()).select(
+        "site_id", F.trim("payroll_code").alias("site_code"))
+    places = src.assignments.select("assignment_id", "site_id").distinct()
+    return (appointment_events(src.spark, src, window_start, window_end, epoch)
+            .where(F.col("post_hours") != 0)
+            .join(places, "assignment_id", "inner").join(sites, "site_id", "left"))
+
+
 def sited_events(src: Tables, window_start, window_end, epoch=EPOCH) -> DataFrame:
     """The window's events with hours, at the payroll site of their assignment.
 
     Open ends are NULL. Events at sites that payroll doesn't know, and of posts without hours,
     are left out.
     """
-    sites = src.sites.where(F.col("payroll_code").isNotNull()).select(
-        "site_id", F.trim("payroll_code").alias("site_code"))
-    places = src.assignments.select("assignment_id", "site_id").distinct()
     return (
-        appointment_events(src.spark, src, window_start, window_end, epoch)
-        .where(F.col("post_hours") != 0)
-        .join(places, "assignment_id", "inner").join(sites, "site_id", "inner")
+        placed_events(src, window_start, window_end, epoch).where(F.col("site_code").isNotNull())
         .select("kind", "assignment_id", "leave_id", "annulment_id", "job_id", "site_code",
                 "status", "date_from", from_sentinel(F.col("date_to")).alias("date_to"),
                 F.col("assigned_hours").alias("hours"))
@@ -433,6 +438,23 @@ def sited_events(src: Tables, window_start, window_end, epoch=EPOCH) -> DataFram
     )
 
 
+def restatement_rows(src: Tables, placed: DataFrame, load_date) -> DataFrame:
+    """Payroll rows of :func:`placed_events`, one for each event at a site that payroll knows.
+
+    ``log_order`` is the order of registration, in which payroll takes them.
+    """
+    jobs = src.jobs.select("job_id", "person_id", "position_number", "pay_cycle")
+    return (
+        normalise_events(placed.where(F.col("site_code").isNotNull())).join(jobs, "job_id")
+        .select("person_id", "job_id", "assignment_id", "leave_id", "annulment_id", "site_code",
+                "position_number", "pay_cycle", "status", F.col("date_from").alias("start_date"),
+                F.col("date_to").alias("end_date"), "end_reason", "post_hours", "assigned_hours",
+                "kind", F.struct("sort_time", _kind_rank(F.col("kind")).alias("rank"), "job_id",
+                                 "assignment_id").alias("log_order"),
+                lit_date(load_date).alias("load_date"), F.lit("PE").alias("result"))
+    )
+
+
 def appointments_feed(spark: SparkSession, root, window_start=WINDOW_START,
                       window_end=WINDOW_END, epoch=EPOCH, load_date=None) -> DataFrame:
     """Whole ``di`` feed: the window's events in payroll form, as pending outbox rows.

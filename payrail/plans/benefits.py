@@ -87,6 +87,11 @@ def pass_holders(claims: DataFrame, year: int, month: int) -> DataFrame:
             .select("person_id", "site_id").distinct())
 
 
+def with_further_passes(claims: DataFrame, hr_records: DataFrame) -> DataFrame:
+    """The monthly claims, and the passes that other offices issued."""
+    return claims.unionByName(hr_records.where(F.col("kind") == "pass").select(*claims.columns))
+
+
 def taxable_days_of(claims: DataFrame, jobs: DataFrame, assignments: DataFrame,
                     year: int, month: int, count_hours_once: bool = False) -> DataFrame:
     """Commuting days in (year, month) for each pass holder with a counted assignment.

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from payrail.functions.dates import as_datetime, lit_ts, month_before
 from payrail.functions.text import digits_only
 from payrail.plans import appointments, benefits, checks, claims, deductions, periods, teaching
+from payrail.plans.checks import QUANTITY_LIMIT
 from payrail.session import ensure_checkpoint_dir
 from payrail.sources import outbox
+from payrail.sources.layout import REQUIRED, payroll_rows
 from payrail.sources.tables import Tables
 
 # Claim feeds: their rows, and the kind of claims that they settle.
@@ -80,7 +82,7 @@ def _run_claims(feed: str, spark: SparkSession, root, target: str, run_id: str,
     src = continued(spark, root, target, feed, run_id, "monthly_claims")
     rows_of, comp_type = CLAIM_FEEDS[feed]
     outbox.publish(
-        _pending(rows_of(spark, src, as_of), as_of), target, feed, run_id, window_start,
+        _pending(payroll_rows(rows_of(spark, src, as_of), src.people, as_of), as_of), target, feed, run_id, window_start,
         window_end,
         changes={"monthly_claims": claims.changed_claims(spark, src, as_of, [comp_type])})
 
@@ -157,7 +159,7 @@ def claim_state_history(spark: SparkSession, root, dates=HISTORY_DATES) -> DataF
 
 
 def run_absence_deductions(spark: SparkSession, root, target: str, run_id: str,
-                           window_start, window_end, as_of) -> None:
+                           window_start, window_end, as_of, forced: bool = False) -> None:
     """Deduction run: blocked by absences without a roster; rows and absence states.
 
     Earlier rows that the run links to a refund or sets to error are published anew under their
@@ -166,8 +168,9 @@ def run_absence_deductions(spark: SparkSession, root, target: str, run_id: str,
     """
     feed = "md" if as_datetime(as_of).day <= deductions.AMENDMENTS_ONLY_UNTIL_DAY else "mu"
     src = continued(spark, root, target, feed, run_id, "absences")
-    _block_on(checks.absences_without_roster(spark, src, as_of)
-              .select(F.lit(True).alias("blocking")), "mu", "absences_without_roster")
+    if not forced:
+        _block_on(checks.absences_without_roster(spark, src, as_of)
+                  .select(F.lit(True).alias("blocking")), "mu", "absences_without_roster")
     earlier = _published(spark, target, "mu", run_id)
     if earlier is not None:
         given = src.payroll_outbox
@@ -178,24 +181,28 @@ def run_absence_deductions(spark: SparkSession, root, target: str, run_id: str,
     settled = (deductions.absence_state_transitions(spark, src, as_of)
                .where(F.col("new_state") != F.col("old_state"))
                .select("absence_id", "old_state", F.col("new_state").alias("state"), "sent_on"))
-    outbox.publish(after.where("changed").drop("changed", "is_new"), target, "mu", run_id,
-                   window_start, window_end, period_feed=feed, changes={"absences": settled})
+    rows = payroll_rows(after.where("changed").drop("changed"), src.people, as_of)
+    outbox.publish(rows, target, "mu", run_id, window_start, window_end,
+                   period_feed=feed, changes={"absences": settled})
 
 
 def run_transit_benefit(spark: SparkSession, root, target: str, run_id: str, window_start,
-                        window_end) -> None:
+                        window_end, forced: bool = False) -> None:
     """Transit run: blocked when the target month already has transit rows, in the payroll
     outbox or among this target's published runs."""
     src = Tables.of(spark, root)
-    _block_on(checks.month_already_sent(spark, src, "ia", window_end), "ia",
-              "month_already_sent")
-    year, month = month_before(window_end)
-    earlier = _published(spark, target, "ia", run_id)
+    earlier = None if forced else _published(spark, target, "ia", run_id)
+    if not forced:
+        _block_on(checks.month_already_sent(spark, src, "ia", window_end), "ia",
+                  "month_already_sent")
     if earlier is not None:
-        _block_on(earlier.where((F.col("period_year") == year) & (F.col("period_month") == month))
-                  .select(F.lit(True).alias("blocking")), "ia", "month_already_sent")
-    rows = _pending(benefits.transit_benefit_feed(spark, src, window_end), window_end)
-    outbox.publish(rows, target, "ia", run_id, window_start, window_end)
+        year, month = month_before(window_end)
+        sent = ((F.col("period_year").cast("int") == year)
+                & (F.col("period_month").cast("int") == month))
+        _block_on(earlier.where(sent).select(F.lit(True).alias("blocking")), "ia",
+                  "month_already_sent")
+    rows = payroll_rows(benefits.transit_benefit_feed(spark, src, window_end), src.people, window_end)
+    outbox.publish(_pending(rows, window_end), target, "ia", run_id, window_start, window_end)
 
 
 def run_election_pay(spark: SparkSession, root, target: str, run_id: str, window_start,
@@ -207,7 +214,7 @@ def run_election_pay(spark: SparkSession, root, target: str, run_id: str, window
     reversals = None if earlier is None else earlier.where(F.col("kind") == "reversal")
     rows = benefits.election_pay_feed(spark, src, window_end, reversals).checkpoint(eager=True)
     outbox.publish(
-        _pending(rows, run_time), target, "ce", run_id, window_start, window_end,
+        _pending(payroll_rows(rows, src.people, run_time), run_time), target, "ce", run_id, window_start, window_end,
         changes={"election_options": benefits.paid_options(rows, run_time)})
 
 
@@ -267,7 +274,7 @@ def run_teaching_hours(spark: SparkSession, root, target: str, run_id: str, wind
     new = teaching.teaching_hours_feed(spark, src, window_start, window_end, load_date=as_of,
                                        docs=docs)
     rows = _after_steps(src, new, as_of, window_end, _documents(spark, docs))
-    outbox.publish(rows, target, "dd", run_id, window_start, window_end)
+    outbox.publish(payroll_rows(rows, src.people, as_of), target, "dd", run_id, window_start, window_end)
 
 
 def run_appointments(spark: SparkSession, root, target: str, run_id: str, window_start,
@@ -282,7 +289,8 @@ def run_appointments(spark: SparkSession, root, target: str, run_id: str, window
               .where(F.col("feed") == "di"), "di", "appointment pre-checks")
     rows = appointments.appointments_feed(spark, src, window_start, window_end,
                                           load_date=as_datetime(as_of).date())
-    outbox.publish(rows, target, "di", run_id, window_start, window_end)
+    outbox.publish(payroll_rows(rows, src.people, as_of), target, "di", run_id, window_start,
+                   window_end)
 
 
 def _span(spark: SparkSession, src: Tables, feed: str, as_of) -> tuple:
@@ -298,16 +306,21 @@ def restated_appointments(spark: SparkSession, root, as_of=RESTATED_ON) -> DataF
 
 
 def run_appointments_restatement(spark: SparkSession, root, target: str, run_id: str, as_of
-                                 ) -> None:
-    """Send all appointments of the replay span again; unprocessed earlier rows are retired."""
+                                 ) -> DataFrame:
+    """Send all appointments of the replay span again; unprocessed earlier rows are retired.
+
+    Returns the sites that payroll has no code for, with the number of events left out there.
+    """
     src = continued(spark, root, target, "di", run_id, "periods")
     start, end = _span(spark, src, "di", as_of)
     earlier = _published(spark, target, "di", run_id)
     if earlier is not None:
         outbox.discard_pending(spark, target, "di", earlier.select("doc_number"), run_id)
-    rows = appointments.appointments_feed(spark, src, start, end,
-                                          load_date=as_datetime(as_of).date())
-    outbox.publish(rows, target, "di", run_id, start, end)
+    placed = appointments.placed_events(src, start, end).checkpoint()
+    rows = appointments.restatement_rows(src, placed, as_datetime(as_of).date())
+    outbox.publish(payroll_rows(rows, src.people, as_of), target, "di", run_id, start, end)
+    return placed.where(F.col("site_code").isNull()).groupBy("site_id").agg(
+        F.count("*").alias("events"))
 
 
 def _restated_rows(spark: SparkSession, src: Tables, as_of, requested: DataFrame, span: tuple
@@ -318,11 +331,17 @@ def _restated_rows(spark: SparkSession, src: Tables, as_of, requested: DataFrame
     return _after_steps(src, rows, as_of, span[1], requested)
 
 
+def _requested(src: Tables, docs) -> DataFrame:
+    """The ``doc_number`` of ``docs``, or of everyone."""
+    if docs is None:
+        return src.people.select(digits_only(F.col("doc_number")).alias("doc_number")).distinct()
+    return _documents(src.spark, docs)
+
+
 def restated_teaching_hours(spark: SparkSession, root, as_of=RESTATED_ON, docs=None) -> DataFrame:
     """What a restatement of classroom hours publishes, for ``docs`` or else for everyone."""
     src = Tables.of(spark, root)
-    requested = (src.people.select(digits_only(F.col("doc_number")).alias("doc_number")).distinct()
-                 if docs is None else _documents(spark, docs))
+    requested = _requested(src, docs)
     rows = _restated_rows(spark, src, as_of, requested, _span(spark, src, "dd", as_of))
     return rows.select(
         "kind", "job_id", "leave_id", "assignment_id", "source_outbox_id", "doc_number",
@@ -331,19 +350,61 @@ def restated_teaching_hours(spark: SparkSession, root, as_of=RESTATED_ON, docs=N
 
 
 def run_teaching_restatement(spark: SparkSession, root, target: str, run_id: str, as_of,
-                             docs) -> None:
+                             docs=None) -> None:
     """Restate named people's classroom-hours year over the replay span of logged periods.
 
     Their pending rows from earlier runs are retired with discard markers, the rebuilt rows
     are published, and the run is logged under the restatement code, so the feed's own
-    cursor (its last logged window) does not move. ``docs`` are document digit strings.
+    cursor (its last logged window) does not move. ``docs`` are document digit strings;
+    without them everyone is restated.
     """
     src = continued(spark, root, target, "dr", run_id, "periods")
-    requested = _documents(spark, docs)
+    requested = _requested(src, docs)
     span = _span(spark, src, "dd", as_of)
     outbox.discard_pending(spark, target, "dd", requested, run_id)
-    outbox.publish(_restated_rows(spark, src, as_of, requested, span), target, "dd", run_id,
-                   *span, period_feed="dr")
+    rows = _restated_rows(spark, src, as_of, requested, span)
+    outbox.publish(payroll_rows(rows, src.people, as_of), target, "dd", run_id, *span,
+                   period_feed="dr")
+
+
+def run_every_feed(spark: SparkSession, root, target: str, run_id: str, as_of) -> DataFrame:
+    """One forced run of all seven feeds up to the start of ``as_of``, whatever the checks say.
+
+    Classroom hours and appointments are restated for everyone. Returns the sites left out, as
+    :func:`run_appointments_restatement` does.
+    """
+    src, end = Tables.of(spark, root), as_datetime(as_of)
+    window = (dt.datetime(*month_before(end), 1), end)
+    run_teaching_restatement(spark, src, target, run_id, as_of)
+    left_out = run_appointments_restatement(spark, src, target, run_id, as_of)
+    for feed in CLAIM_FEEDS:
+        _run_claims(feed, spark, src, target, run_id, *window, as_of)
+    run_absence_deductions(spark, src, target, run_id, *window, as_of, forced=True)
+    passes = benefits.with_further_passes(src.monthly_claims, src.table("hr_records"))
+    run_transit_benefit(spark, src.with_frames(monthly_claims=passes), target, run_id, *window,
+                        forced=True)
+    run_election_pay(spark, src, target, run_id, *window, end)
+    return left_out
+
+
+def full_payroll_run(spark: SparkSession, root, as_of=deductions.AS_OF) -> DataFrame:
+    """What one forced run of all feeds publishes and quarantines, in the payroll layout."""
+    target = f"{ensure_checkpoint_dir(spark).rstrip('/')}/payroll-run-{uuid.uuid4().hex}"
+    run_every_feed(spark, root, target, "run", as_of)
+    result = None
+    for feed in QUANTITY_LIMIT:
+        for table in ("outbox", "quarantine"):
+            rows = outbox.published_rows(spark, target, feed, table)
+            if rows is None:
+                continue
+            if feed == "mu":  # earlier rows that the run revised are not new ones
+                rows = rows.where("is_new")
+            rule = F.col("rule") if table == "quarantine" else F.lit(None).cast("string")
+            rows = rows.select(F.lit(feed).alias("feed"), *[F.col(c) for c in REQUIRED],
+                               F.lit(table).alias("destination"), rule.alias("rule"))
+            result = rows if result is None else result.unionByName(rows)
+    return result.select("feed", "doc_number", "period_year", "period_month", "pay_code", "quantity",
+                         "destination", "rule")
 
 
 # DuckDB statement stating what feed_next_states returns for the example run.

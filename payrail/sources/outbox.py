@@ -2,8 +2,8 @@
 
 A feed run is published in three writes, in this order:
 
-1. staged rows are conformed to the payroll layout (documents as digits), and those that
-   still break it go to the quarantine table;
+1. staged rows are conformed to the payroll layout (:mod:`payrail.sources.layout`), and those
+   that still break a rule go to the quarantine table;
 2. the rows that fit go to the feed's outbox table;
 3. the run's period row goes to the period log.
 
@@ -29,48 +29,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.functions.dates import lit_ts
-from payrail.functions.text import clean_document
 from payrail.operators.temporal import latest_per_key
 from payrail.plans.checks import broken_rule
+from payrail.sources.layout import conform
 from payrail.sources.states import (
     changes_of, merge_changes, record_changes, table_after,
 )
 from payrail.sources.tables import read_if_written
 
-# Values that pass the layout, used for the layout columns a feed does not carry.
-LAYOUT_DEFAULTS = {
-    "doc_number": "0000000",
-    "period_year": "2000",
-    "period_month": "1",
-    "quantity": 0,
-    "start_date": None,
-    "end_date": None,
-}
-
-
-def conform(rows: DataFrame) -> DataFrame:
-    """Staged rows in the payroll layout: documents as typed become their digits (NULL when
-    the typed text is not a document, which the layout check then quarantines)."""
-    if "doc_number" not in rows.columns:
-        return rows
-    return rows.withColumn("doc_number", clean_document(F.col("doc_number").cast("string")))
-
-
 def with_rule(rows: DataFrame, feed: str) -> DataFrame:
-    """Staged rows with ``rule``, the first payroll-layout rule they break (NULL if none).
-
-    Layout columns a feed does not carry are not checked.
-    """
-    def col(name):
-        if name not in rows.columns:
-            value = F.lit(LAYOUT_DEFAULTS[name])
-            return value.cast("date") if name.endswith("_date") else value
-        c = F.col(name)
-        return c.cast("string") if name in ("doc_number", "period_year", "period_month") else c
-
+    """Staged rows with ``rule``, the first payroll-layout rule they break (NULL if none)."""
+    start, end = (F.col(c) if c in rows.columns else F.lit(None).cast("date")
+                  for c in ("start_date", "end_date"))
     return rows.withColumn("rule", broken_rule(
-        F.lit(feed), col("doc_number"), col("period_year"), col("period_month"),
-        col("quantity"), col("start_date"), col("end_date")))
+        F.lit(feed), F.col("doc_number"), F.col("period_year").cast("string"),
+        F.col("period_month").cast("string"), F.col("quantity"), start, end))
 
 
 def _write_run(df: DataFrame, path: str, feed: str, run_id: str) -> None:
@@ -85,17 +58,14 @@ def _write_attempt(df: DataFrame, path: str, run_id: str, attempt: str) -> None:
      .write.mode("append").partitionBy("run_id", "attempt").parquet(path))
 
 
-def write_rows(rows: DataFrame, target: str, feed: str, run_id: str,
-               as_typed: bool = False) -> str:
+def write_rows(rows: DataFrame, target: str, feed: str, run_id: str) -> str:
     """Write a run's rows to the feed's outbox and quarantine; returns the attempt's name.
 
-    With ``as_typed``, documents are checked and kept as they are instead of as digits.
-
     The staged rows are computed once and reused by the two writes. Nothing reads them until
     :func:`log_period` names the attempt.
     """
     attempt = f"attempt-{uuid.uuid4().hex}"
-    staged = with_rule(rows if as_typed else conform(rows), feed).checkpoint(eager=True)
+    staged = with_rule(conform(rows), feed).checkpoint(eager=True)
     _write_attempt(staged.where(F.col("rule").isNotNull()), f"{target}/quarantine/{feed}",
                    run_id, attempt)
     _write_attempt(staged.where(F.col("rule").isNull()).drop("rule"), f"{target}/outbox/{feed}",
@@ -104,7 +74,7 @@ def write_rows(rows: DataFrame, target: str, feed: str, run_id: str,
 
 
 def publish(rows: DataFrame, target: str, feed: str, run_id: str, window_start,
-            window_end, period_feed: str | None = None, as_typed: bool = False,
+            window_end, period_feed: str | None = None,
             changes: Mapping[str, DataFrame] | None = None) -> None:
     """Publish one run of a feed under ``target`` (a folder holding the feed's tables).
 
@@ -113,7 +83,7 @@ def publish(rows: DataFrame, target: str, feed: str, run_id: str, window_start,
     (default: the feed), so a restatement can be logged under its own code without moving the
     feed's cursor.
     """
-    attempt = write_rows(rows, target, feed, run_id, as_typed)
+    attempt = write_rows(rows, target, feed, run_id)
     for name, changed in (changes or {}).items():
         record_changes(changed, target, name, attempt)
     log_period(rows.sparkSession, target, period_feed or feed, run_id, window_start,
