@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from payrail.functions.dates import lit_date, month_before
 from payrail.operators.temporal import latest_per_key, previous_matching
+from payrail.operators.updates import update_from
 from payrail.plans.params import SENTINEL, WINDOW_END
 from payrail.sources.tables import Tables
 
@@ -237,12 +238,7 @@ def paid_options(rows: DataFrame, run_time) -> DataFrame:
 
 def stamp_sent_options(options: DataFrame, rows: DataFrame, run_time) -> DataFrame:
     """The options table's next state: options paid by ``rows`` get ``sent_at = run_time``."""
-    paid = rows.where(F.col("kind") == "pay").select("option_id").distinct() \
-        .withColumn("_paid", F.lit(True))
-    stamp = F.lit(str(run_time)).cast("timestamp_ntz")
-    return (options.join(paid, "option_id", "left")
-            .withColumn("sent_at", F.when(F.col("_paid"), stamp).otherwise(F.col("sent_at")))
-            .select(*options.columns))
+    return update_from(options, paid_options(rows, run_time), ["option_id"], {"sent_at": "sent_at"})
 
 
 # DuckDB statements stating what the feeds return for the example run.

@@ -225,6 +225,12 @@ def invalid_grade_categories(grade_map: DataFrame) -> DataFrame:
     return _one_row(counted, "invalid_grade_categories", blocks=True)
 
 
+def recorded_grade_categories(spark: SparkSession, root) -> DataFrame:
+    """:func:`invalid_grade_categories` over the grades recorded with HR."""
+    return invalid_grade_categories(Tables.of(spark, root).table("hr_records")
+                                    .where(F.col("kind") == "grade"))
+
+
 def _listing(rows: DataFrame, name: str, blocks: bool) -> DataFrame:
     return _one_row(rows.agg(F.count("*").alias("violations")), name, blocks)
 
@@ -273,6 +279,12 @@ SELECT 'missing_end_registration' AS check_name,
 FROM jobs
 """
 
+INVALID_GRADE_CATEGORIES_SQL = """
+SELECT 'invalid_grade_categories' AS check_name, CAST(count(*) AS BIGINT) AS violations,
+       count(*) > 0 AS blocking
+FROM hr_records WHERE kind = 'grade' AND grade_id NOT IN (3000, 3100) AND category IS NOT NULL
+"""
+
 STALE_END_REGISTRATION_SQL = f"""
 WITH latest AS (
   SELECT annulled_key, max(registered_at) AS annulled_at FROM annulments

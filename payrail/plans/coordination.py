@@ -1,8 +1,7 @@
 """Coordination hours: movements, intervals and running balances.
 
-Coordination hours are classroom assignments of subject 75. Each one opens on its first
-valid day with its weekly hours and, when it has an end, closes on that day with the same
-hours negated; together they form a signed movement log per person and pay cycle.
+HR records every change of a person's coordination hours as a signed movement: hours that open,
+and negative ones when they end, in whole or in part. A closing movement names its opening.
 
 * :func:`coordination_intervals` turns the log into intervals with absolute hours: an
   opening is an open-ended interval, a closing runs from the latest opening before it to
@@ -11,7 +10,7 @@ hours negated; together they form a signed movement log per person and pay cycle
 * :func:`close_open_coordination` gives classified coordination rows that have no end a
   configured end date.
 
-Plan shape. Movements come from one filtered assignment scan joined to jobs on job_id.
+Plan shape. Movements come from one filtered scan of the records.
 Intervals use a window partitioned by (person, cycle). The balance is a sequential fold, so
 it runs per (person, cycle) with ``aggregate`` over that key's sorted movements, inside the
 JVM; a key's movements are the openings and closings of one person's coordination posts,
@@ -32,31 +31,16 @@ COORDINATION_SUBJECT = 75
 HOURS = "decimal(11,2)"
 
 
-def coordination_movements(jobs: DataFrame, assignments: DataFrame) -> DataFrame:
+def coordination_movements(records: DataFrame) -> DataFrame:
     """Signed movement log of coordination hours.
 
-    Columns: assignment_id, kind ('open' or 'close'), person_id, pay_cycle (the job's, 0
-    when blank), movement_date, hours (signed), closes (the assignment whose opening a
-    closing row points to).
+    Columns: assignment_id (the record's number), person_id, pay_cycle (0 when blank),
+    movement_date, hours (signed), closes (the record whose opening a closing row points to).
     """
-    coord = (assignments.where((F.col("annulled") == 0)
-                               & (F.col("subject_id") == COORDINATION_SUBJECT))
-             .select("assignment_id", "job_id", "valid_from", "valid_to", "weekly_hours")
-             .join(jobs.select("job_id", "person_id", "pay_cycle"), "job_id", "inner"))
-    hours = F.col("weekly_hours").cast(HOURS)
-    events = F.array(
-        F.struct(F.lit("open").alias("kind"), F.col("valid_from").alias("movement_date"),
-                 hours.alias("hours"), F.lit(None).cast("bigint").alias("closes")),
-        F.when(F.col("valid_to").isNotNull(), F.struct(
-            F.lit("close").alias("kind"), F.col("valid_to").alias("movement_date"),
-            (-hours).cast(HOURS).alias("hours"), F.col("assignment_id").alias("closes"))),
-    )
-    return (coord.select("assignment_id", "person_id",
-                         F.coalesce("pay_cycle", F.lit(0)).alias("pay_cycle"),
-                         F.explode(F.filter(events, lambda e: e.isNotNull())).alias("m"))
-            .select("assignment_id", F.col("m.kind").alias("kind"), "person_id", "pay_cycle",
-                    F.col("m.movement_date").alias("movement_date"),
-                    F.col("m.hours").alias("hours"), F.col("m.closes").alias("closes")))
+    return records.where(F.col("kind") == "coordination").select(
+        F.col("record_id").alias("assignment_id"), "person_id",
+        F.coalesce("pay_cycle", F.lit(0)).alias("pay_cycle"), F.col("moved_on").alias("movement_date"),
+        F.col("signed_hours").cast(HOURS).alias("hours"), F.col("opening_id").alias("closes"))
 
 
 def intervals_of(movements: DataFrame) -> DataFrame:
@@ -83,7 +67,7 @@ def intervals_of(movements: DataFrame) -> DataFrame:
 def coordination_intervals(spark: SparkSession, root) -> DataFrame:
     """Coordination-hour intervals of every person and pay cycle."""
     src = Tables.of(spark, root)
-    return intervals_of(coordination_movements(src.jobs, src.assignments))
+    return intervals_of(coordination_movements(src.table("hr_records")))
 
 
 def _state(start: Column, balance: Column, is_open: Column, out: Column) -> Column:
@@ -131,7 +115,10 @@ def balance_of(movements: DataFrame) -> DataFrame:
 def coordination_balance(spark: SparkSession, root) -> DataFrame:
     """Coordination-hour balance intervals of every person and pay cycle."""
     src = Tables.of(spark, root)
-    return balance_of(coordination_movements(src.jobs, src.assignments))
+    daily = coordination_movements(src.table("hr_records")).groupBy(
+        "person_id", "pay_cycle", "movement_date").agg(
+        F.min("assignment_id").alias("assignment_id"), F.sum("hours").cast(HOURS).alias("hours"))
+    return balance_of(daily)
 
 
 def close_open_coordination(spark: SparkSession, root, close_on=None,
@@ -155,17 +142,10 @@ def close_open_coordination(spark: SparkSession, root, close_on=None,
 
 # DuckDB statement stating what coordination_intervals returns.
 COORDINATION_INTERVALS_SQL = """
-WITH base AS (
-  SELECT a.assignment_id, j.person_id, coalesce(j.pay_cycle, 0) AS pay_cycle, a.valid_from,
-         a.valid_to, CAST(a.weekly_hours AS DECIMAL(11,2)) AS h
-  FROM assignments a JOIN jobs j ON j.job_id = a.job_id
-  WHERE a.annulled = 0 AND a.subject_id = 75),
-m AS (
-  SELECT assignment_id, person_id, pay_cycle, valid_from AS movement_date, h AS hours,
-         CAST(NULL AS BIGINT) AS closes FROM base
-  UNION ALL
-  SELECT assignment_id, person_id, pay_cycle, valid_to, CAST(-h AS DECIMAL(11,2)),
-         assignment_id FROM base WHERE valid_to IS NOT NULL)
+WITH m AS (
+  SELECT record_id AS assignment_id, person_id, coalesce(pay_cycle, 0) AS pay_cycle,
+         moved_on AS movement_date, CAST(signed_hours AS DECIMAL(11,2)) AS hours, opening_id AS closes
+  FROM hr_records WHERE kind = 'coordination')
 SELECT person_id, pay_cycle, assignment_id, movement_date AS interval_from,
        CAST(NULL AS DATE) AS interval_to, hours
 FROM m
@@ -174,7 +154,7 @@ WHERE hours >= 0
 UNION ALL
 SELECT c.person_id, c.pay_cycle, c.assignment_id,
        (SELECT max(o.movement_date) FROM m o
-        WHERE o.person_id = c.person_id AND o.pay_cycle = c.pay_cycle AND o.hours >= 0
+        WHERE o.person_id IS NOT DISTINCT FROM c.person_id AND o.pay_cycle = c.pay_cycle AND o.hours >= 0
           AND o.movement_date <= c.movement_date) AS interval_from,
        c.movement_date AS interval_to, CAST(abs(c.hours) AS DECIMAL(11,2)) AS hours
 FROM m c WHERE c.hours < 0

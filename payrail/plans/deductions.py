@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from payrail.functions.dates import as_date, lit_date
 from payrail.functions.text import digits_only
 from payrail.operators.temporal import flag_group
+from payrail.operators.updates import update_where
 from payrail.plans.params import AS_OF, sql_date
 from payrail.sources.tables import Tables
 
@@ -397,16 +398,16 @@ def deduction_outbox(spark: SparkSession, root, as_of=AS_OF, force_ids=(),
     refund = waiting & (F.col("quantity") < 0) & (F.col("load_date") == lit_date(as_of))
     linked = F.col("link").isNotNull() & ~F.col("link").eqNullSafe(F.col("ref_id"))
     excess = F.coalesce(waiting, F.lit(False)) & F.col("over_doc").isNotNull()
-    return (
+    after = (
         every.join(links.dropDuplicates(["outbox_id"]), "outbox_id", "left")
         .join(charged, F.col("original_absence_id") == F.col("charged_id"), "left")
         .join(over, F.col("doc_number") == F.col("over_doc"), "left")
         .withColumns({"changed": F.col("is_new") | linked | excess,
                       "ref_id": F.coalesce("link", "ref_id"),
-                      "refund_of": F.when(refund, F.col("charged_id")),
-                      "result": F.when(excess, F.lit("ERROR")).otherwise(F.col("result"))})
-        .drop("link", "charged_id", "over_doc")
+                      "refund_of": F.when(refund, F.col("charged_id"))})
     )
+    return update_where(after, excess, {"result": F.lit("ERROR")}).drop(
+        "link", "charged_id", "over_doc")
 
 
 def absence_deductions_feed(spark: SparkSession, root, as_of=AS_OF, force_ids=(),

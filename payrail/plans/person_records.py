@@ -1,9 +1,8 @@
-"""Person records kept outside the HR tables: medical certificates, pay suspensions and
-payroll processes, plus rules that reassign classroom rows by suspension reason.
+"""Records of other offices about people: medical certificates, pay suspensions and payroll
+processes, plus rules that reassign classroom rows by suspension reason.
 
-These jobs take their input as DataFrames with the documented columns, read from wherever
-the records live (a JDBC table of the payroll side, a Parquet export, or rows derived from
-other tables); each job does all of its own work on Spark.
+The records lie in the ``hr_records`` table, one kind each. The ``*_of`` functions take them as
+DataFrames with these columns, so they also work on records read from elsewhere:
 
 * certificates: certificate_id, person_id, start_date, end_date, days
 * suspensions: suspension_id, person_id, start_date, end_date, reason
@@ -15,15 +14,79 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrail.functions.dates import lit_date, lit_ts, school_year_start_of
-from payrail.functions.text import check_digit, digits_only, document_number
+from payrail.functions.text import check_digit, code, digits_only, document_number
+from payrail.plans.params import AS_OF, WINDOW_END, WINDOW_START
+from payrail.plans.teaching import classify_teaching_hours
+from payrail.sources.tables import Tables
 
 # A payroll process that has not reported progress for this long is stalled.
 STALL_SECONDS = 600
 RUNNING_STATE = 1
+# Example time at which the processes are looked at.
+PROCESS_AS_OF = dt.datetime(2021, 1, 6, 12, 0, 0)
+
+# What a suspension changes in a person's classroom rows: reason, field and new value.
+SUSPENSION_RULES = [("JUNTA MÉDICA", "subject", 162), ("COMISION FUERA", "site", "8901"),
+                    ("COMISION DENTRO", "site", "8902")]
+
+
+def _of_kind(src: Tables, kind: str) -> DataFrame:
+    return src.table("hr_records").where(F.col("kind") == kind)
+
+
+def _people_by_document(records: DataFrame, document: Column, people: DataFrame) -> DataFrame:
+    """``records`` with the ``person_id`` of everyone who has the document, a string of digits."""
+    known = people.select("person_id", digits_only(F.col("doc_number")).alias("_digits"))
+    return (records.drop("person_id").withColumn("_digits", document).where(F.col("_digits") != "")
+            .join(known, "_digits").drop("_digits"))
+
+
+def _suspensions(src: Tables) -> DataFrame:
+    records = _people_by_document(_of_kind(src, "suspension"), F.col("doc_number"), src.people)
+    return records.select(F.col("record_id").alias("suspension_id"), "person_id", "start_date",
+                          "end_date", code(F.col("reason")).alias("reason"))
+
+
+def medical_certificates(spark: SparkSession, root, as_of=AS_OF, docs=()) -> DataFrame:
+    """Medical certificates that touch the school year or start later, per person."""
+    src = Tables.of(spark, root)
+    records = _people_by_document(_of_kind(src, "certificate"), F.concat("doc_body", "check_digit"),
+                                  src.people)
+    certificates = records.select(
+        F.col("record_id").alias("certificate_id"), "person_id", "start_date", "end_date",
+        (F.datediff("end_date", "start_date") + 1).alias("days"))
+    return medical_certificates_of(certificates, src.people, as_of, docs)
+
+
+def pay_suspensions(spark: SparkSession, root) -> DataFrame:
+    """Everyone's pay suspensions and transfers."""
+    src = Tables.of(spark, root)
+    return pay_suspensions_of(_suspensions(src), src.people)
+
+
+def suspension_overrides(spark: SparkSession, root, window_start=WINDOW_START,
+                         window_end=WINDOW_END) -> DataFrame:
+    """Classified classroom rows, with subject or site changed for suspended people."""
+    src = Tables.of(spark, root)
+    rows = classify_teaching_hours(spark, src, window_start, window_end).withColumn(
+        "site_code", F.col("site_override"))
+    return suspension_overrides_of(rows, _suspensions(src), SUSPENSION_RULES)
+
+
+def process_progress(spark: SparkSession, root, as_of=PROCESS_AS_OF) -> DataFrame:
+    """How far the running payroll processes have come, and which of them stalled."""
+    records = _of_kind(Tables.of(spark, root), "process")
+    processes = records.select(
+        F.col("record_id").alias("process_id"), F.col("process_state").alias("state"), "cancelled",
+        F.col("steps_done").alias("done"), F.col("steps_total").alias("total"), "started_at",
+        "updated_at", F.when(F.col("steps_done") >= F.col("steps_total"),
+                             F.coalesce("updated_at", "started_at")).alias("finished_at"))
+    names = records.select(F.col("record_id").alias("process_id"), "description")
+    return process_progress_of(processes, as_of).join(names, "process_id")
 
 
 def _with_document(df: DataFrame, people: DataFrame) -> DataFrame:
@@ -103,3 +166,39 @@ def process_progress_of(processes: DataFrame, as_of: dt.datetime,
                     F.concat(F.format_number(percent, 2), F.lit("%")).alias("percent_text"),
                     idle.cast("bigint").alias("idle_seconds"),
                     (F.col("updated_at").isNull() | (idle > stall_seconds)).alias("stalled")))
+
+
+# DuckDB statements stating what the reports return for the example run.
+_PEOPLE = "(SELECT person_id, regexp_replace(doc_number, '[^0-9]', '', 'g') AS d FROM people)"
+_DOCUMENT = """CASE WHEN length(p.d) >= 2 THEN left(p.d, length(p.d) - 1) END AS document,
+       CASE WHEN length(p.d) >= 2 THEN CAST(right(p.d, 1) AS INTEGER) END AS check_digit"""
+
+MEDICAL_CERTIFICATES_SQL = f"""
+SELECT p.person_id, {_DOCUMENT}, c.record_id AS certificate_id, c.start_date, c.end_date,
+       CAST(datediff('day', c.start_date, c.end_date) + 1 AS INTEGER) AS days
+FROM hr_records c JOIN {_PEOPLE} p ON p.d = c.doc_body || c.check_digit AND p.d <> ''
+WHERE c.kind = 'certificate'
+  AND (c.start_date >= DATE '2020-03-01' OR c.end_date >= DATE '2020-03-01')
+"""
+
+PAY_SUSPENSIONS_SQL = f"""
+SELECT p.person_id, {_DOCUMENT}, s.record_id AS suspension_id, upper(trim(s.reason)) AS reason,
+       s.start_date, s.end_date,
+       CAST(datediff('day', s.start_date, coalesce(s.end_date, s.start_date)) + 1 AS INTEGER) AS days
+FROM hr_records s JOIN {_PEOPLE} p ON p.d = s.doc_number AND p.d <> ''
+WHERE s.kind = 'suspension'
+"""
+
+PROCESS_PROGRESS_SQL = """
+SELECT record_id AS process_id, steps_done AS done, steps_total AS total,
+       CAST(round(steps_done * 100.0 / steps_total, 2) AS DECIMAL(7,2)) AS percent,
+       printf('%.2f', round(steps_done * 100.0 / steps_total, 2)) || '%' AS percent_text,
+       CAST(floor(epoch(TIMESTAMP '2021-01-06 12:00:00')) - floor(epoch(updated_at)) AS BIGINT)
+         AS idle_seconds,
+       updated_at IS NULL
+         OR floor(epoch(TIMESTAMP '2021-01-06 12:00:00')) - floor(epoch(updated_at)) > 600 AS stalled,
+       description
+FROM hr_records
+WHERE kind = 'process' AND NOT coalesce(steps_done >= steps_total, false)
+  AND coalesce(cancelled, 0) = 0 AND process_state = 1
+"""

@@ -382,6 +382,22 @@ def hours_timeline(spark: SparkSession, root, school_year=TIMELINE_YEAR) -> Data
     return hours_timeline_of(src.jobs, src.assignments, src.leaves, school_year)
 
 
+def payroll_grades(src: Tables) -> DataFrame:
+    """(grade_id, category, payroll_grade): HR's grades in payroll's terms."""
+    return src.table("hr_records").where(F.col("kind") == "grade").select(
+        "grade_id", "category", "payroll_grade")
+
+
+def grade_by_category(spark: SparkSession, root) -> DataFrame:
+    """Payroll grade of every job, by the school category at its hire where grades have one."""
+    src = Tables.of(spark, root)
+    # 0 says that no category was set.
+    categories = src.table("hr_records").where(
+        (F.col("kind") == "category") & (F.col("category") != 0)).select("job_id", "category")
+    jobs = src.jobs.select("job_id", "grade_id").join(categories, "job_id", "left")
+    return grade_by_category_of(jobs, payroll_grades(src))
+
+
 def grade_by_category_of(jobs: DataFrame, grade_map: DataFrame,
                          category_grades=(3000, 3100)) -> DataFrame:
     """Payroll grade of each job from a mapping table (grade_id, category, payroll_grade).
@@ -410,6 +426,19 @@ def grade_by_category_of(jobs: DataFrame, grade_map: DataFrame,
 
 
 # DuckDB statements stating what the reports return for the example run.
+GRADE_BY_CATEGORY_SQL = """
+WITH m AS (SELECT grade_id, category, payroll_grade FROM hr_records WHERE kind = 'grade'),
+c AS (SELECT job_id, category FROM hr_records WHERE kind = 'category' AND category <> 0)
+SELECT j.job_id, j.grade_id, c.category,
+       CASE WHEN j.grade_id NOT IN (3000, 3100) THEN
+              (SELECT min(payroll_grade) FROM m WHERE m.grade_id = j.grade_id AND m.category IS NULL)
+            WHEN c.category IS NULL THEN
+              (SELECT min(payroll_grade) FROM m WHERE m.grade_id = j.grade_id AND m.category IS NOT NULL)
+            ELSE (SELECT min(payroll_grade) FROM m
+                  WHERE m.grade_id = j.grade_id AND m.category = c.category) END AS payroll_grade
+FROM jobs j LEFT JOIN c ON c.job_id = j.job_id
+"""
+
 HOURS_AT_HIRE_SQL = """
 SELECT j.job_id, CAST(sum(a.weekly_hours) AS DECIMAL(9,2)) AS hours
 FROM jobs j JOIN assignments a ON a.job_id = j.job_id AND a.valid_from = j.start_date

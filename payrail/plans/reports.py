@@ -26,6 +26,8 @@ KNOWN_RESULTS = ("", "OK", "ERROR", "PE")
 SEARCH_NEEDLE = "error"
 SEARCH_PAGE = 2
 SEARCH_SIZE = 25
+# Width of the number ranges in which rows are counted to find a page.
+PAGE_RANGE = 10_000
 
 
 def _known_result(col: Column) -> Column:
@@ -245,13 +247,38 @@ def clean_messages(spark: SparkSession, root) -> DataFrame:
     return src.payroll_outbox.select("outbox_id", clean_message(F.col("message")).alias("clean"))
 
 
-def report_search_page(spark: SparkSession, root, needle: str = SEARCH_NEEDLE,
-                       page: int = SEARCH_PAGE, size: int = SEARCH_SIZE) -> DataFrame:
-    """One page of the outbox search: rows matching the text, newest load first.
+def sorted_page(rows: DataFrame, day: str, number: str, page: int, size: int) -> DataFrame:
+    """One page of ``rows`` by ``day`` descending (NULL last) and the unique ``number``, with ``pos``.
 
-    The page is a distributed top-k (``orderBy`` + ``limit`` plans as
-    TakeOrderedAndProject); only those ``page * size`` rows are numbered.
+    Rows are counted in ranges that follow this order: a day's rows by thousands of ``number``.
+    The counts tell in which ranges the page lies, and only their rows are numbered. So the page
+    ten thousand puts no more rows in a task than the first.
     """
+    last = page * size
+    ranged = rows.withColumn("_range", F.floor(F.col(number) / PAGE_RANGE))
+    counts = ranged.groupBy(day, "_range").agg(F.count("*").alias("_n"))
+    within = Window.partitionBy(day).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each day of the calendar.
+    days = counts.groupBy(F.col(day).alias("_day")).agg(F.sum("_n").alias("_of_day"))
+    newer = Window.orderBy(F.desc_nulls_last("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        counts.withColumn("_earlier", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+        .join(days.withColumn("_newer", F.coalesce(F.sum("_of_day").over(newer), F.lit(0))),
+              F.col(day).eqNullSafe(F.col("_day")))
+        .select("_day", F.col("_range").alias("_chosen"), "_n",
+                (F.col("_newer") + F.col("_earlier")).alias("_before"))
+        .where((F.col("_before") < last) & (F.col("_before") + F.col("_n") > last - size)))
+    place = F.row_number().over(Window.partitionBy("_day", "_range").orderBy(number))
+    return (ranged.join(starts, F.col(day).eqNullSafe(F.col("_day"))
+                        & (F.col("_range") == F.col("_chosen")))
+            .withColumn("pos", (F.col("_before") + place).cast("bigint"))
+            .where((F.col("pos") > last - size) & (F.col("pos") <= last))
+            .orderBy("pos").limit(size).select("pos", *rows.columns))
+
+
+def report_search_page(spark: SparkSession, root, needle: str = SEARCH_NEEDLE,
+                       page: int = SEARCH_PAGE, size: int = SEARCH_SIZE) -> DataFrame:
+    """One page of the outbox search: rows matching the text, newest load first."""
     src = Tables.of(spark, root)
     rows = src.payroll_outbox
     if needle:
@@ -259,12 +286,8 @@ def report_search_page(spark: SparkSession, root, needle: str = SEARCH_NEEDLE,
         rows = rows.where(F.coalesce(F.contains(F.lower("doc_number"), n), F.lit(False))
                           | F.coalesce(F.contains(F.lower("pay_code"), n), F.lit(False))
                           | F.coalesce(F.contains(F.lower("message"), n), F.lit(False)))
-    order = [F.col("load_date").desc_nulls_last(), F.col("outbox_id").asc()]
-    top = rows.select("outbox_id", "doc_number", "pay_code", "load_date", "message") \
-        .orderBy(*order).limit(page * size)
-    numbered = top.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return numbered.where(F.col("pos") > (page - 1) * size).select(
-        "pos", "outbox_id", "doc_number", "pay_code", "load_date", "message")
+    return sorted_page(rows.select("outbox_id", "doc_number", "pay_code", "load_date", "message"),
+                       "load_date", "outbox_id", page, size)
 
 
 def discard_pending(spark: SparkSession, root, docs=None) -> DataFrame:
@@ -286,13 +309,6 @@ def discard_pending(spark: SparkSession, root, docs=None) -> DataFrame:
     return rows.select("outbox_id", "feed", "doc_number")
 
 
-def outbox_without_discarded(spark: SparkSession, root, docs=None) -> DataFrame:
-    """The outbox's next state after :func:`discard_pending`: every other row unchanged."""
-    src = Tables.of(spark, root)
-    gone = discard_pending(src.spark, src, docs).select("outbox_id")
-    return src.payroll_outbox.join(gone, "outbox_id", "left_anti")
-
-
 _AS_OF = sql_date(AS_OF)
 _YEARS = ", ".join(str(y) for y in current_years(AS_OF))
 _EP = sql_date(EPOCH)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from payrail.functions.dates import as_datetime, lit_ts, month_before
 from payrail.functions.text import digits_only
+from payrail.operators.updates import delete_where
 from payrail.plans import appointments, benefits, checks, claims, deductions, periods, teaching
 from payrail.plans.checks import QUANTITY_LIMIT
 from payrail.session import ensure_checkpoint_dir
@@ -259,7 +260,7 @@ def _after_steps(src: Tables, new: DataFrame, as_of, window_end, requested: Data
     tombstones = teaching.tombstones(src.payroll_outbox, fitting, as_of, requested)
     rows = fitting.unionByName(tombstones.withColumns({
         "feed": F.lit("dd"), "kind": F.lit("tombstone")}), allowMissingColumns=True)
-    return rows.where(~F.coalesce(teaching.at_excluded_site(), F.lit(False)))
+    return delete_where(rows, teaching.at_excluded_site())
 
 
 def _documents(spark: SparkSession, docs) -> DataFrame:

@@ -300,7 +300,8 @@ def group_subjects(function_groups: DataFrame) -> DataFrame:
 
 
 def classify_segments(segments: DataFrame, src: Tables, function_groups: DataFrame | None = None,
-                      posts: DataFrame | None = None, live_only: bool = True) -> DataFrame:
+                      posts: DataFrame | None = None, live_only: bool = True,
+                      replace_catch_all: bool = False) -> DataFrame:
     """Classroom-hours rows of segments: hours, subject, tenure, site and end reason.
 
     Each segment meets the assignments on its job's own seat (a seat with two class groups
@@ -308,7 +309,8 @@ def classify_segments(segments: DataFrame, src: Tables, function_groups: DataFra
 
     1. unbroken rows: subject 90 becomes 75 with tenure I, 98 becomes 77;
     2. paid leave: cause 162 charges subject 162, causes 16 and 17 sites 8902 and 8901;
-    3. a missing subject takes the post's subject, else the catch-all 151;
+    3. a missing subject takes the post's subject, else the catch-all 151; with
+       ``replace_catch_all`` an assignment's own 151 does too;
     4. function groups force tenure I and their subject, later groups winning;
     5. ended coordination (75) rows end with reason 50 when no group matched, annulled
        jobs end with 99, and a missing reason is 0.
@@ -342,6 +344,8 @@ def classify_segments(segments: DataFrame, src: Tables, function_groups: DataFra
     paid = F.col("kind") == "paid"
     subject = F.when(paid & F.col("cause_id").isin(*PAID_LEAVE_SUBJECT),
                      _recode(F.col("cause_id"), PAID_LEAVE_SUBJECT)).otherwise(subject)
+    if replace_catch_all:
+        subject = F.nullif(subject, F.lit(CATCH_ALL_SUBJECT))
     subject = F.coalesce(subject, F.col("post_subject"), F.lit(CATCH_ALL_SUBJECT))
     matched = F.lit(False)
     if function_groups is not None:
@@ -581,20 +585,18 @@ def truncate_at_leave(spark: SparkSession, root) -> DataFrame:
 
 
 def holder_resumptions(spark: SparkSession, root, window_start=WINDOW_START,
-                       window_end=WINDOW_END, causes=(6, 39, 43),
-                       substitute_reason=None) -> DataFrame:
+                       window_end=WINDOW_END, causes=(6, 39, 43)) -> DataFrame:
     """Restart a holder's paid segment the day after the substitute covering a leave ends.
 
-    For leaves of the listed causes whose live substitute ended (with ``substitute_reason``
-    when one is given: the reason that says the holder took the post back), the holder
-    resumes the day after the latest such substitute end, up to the holder's own end.
+    For leaves of the listed causes whose live substitute ended because the holder came back (HR
+    records these returns), the holder resumes the day after the latest such substitute end, up
+    to the holder's own end.
     """
     src = Tables.of(spark, root)
-    reason_test = (F.lit(True) if substitute_reason is None
-                   else F.col("end_reason") == substitute_reason)
-    subs = src.jobs.where(reason_test
-                          & (F.col("annulled") == 0)
-                          & (F.col("start_date") < F.col("end_date"))).select(
+    returns = src.table("hr_records").where(F.col("kind") == "return").select(
+        F.col("substitute_job_id").alias("job_id"))
+    subs = src.jobs.join(returns, "job_id", "left_semi").where(
+        (F.col("annulled") == 0) & (F.col("start_date") < F.col("end_date"))).select(
         F.col("job_id").alias("substitute_job_id"), F.col("end_date").alias("sub_end"))
     latest = (src.leaves.where(F.col("cause_id").isin(*causes))
               .join(subs, "substitute_job_id", "inner")
@@ -766,7 +768,8 @@ _YS, _CAP = run_bounds(WINDOW_START, WINDOW_END)
 
 HOLDER_RESUMPTIONS_SQL = f"""
 WITH subs AS (
-  SELECT job_id, end_date AS sub_end FROM jobs WHERE annulled = 0 AND start_date < end_date),
+  SELECT job_id, end_date AS sub_end FROM jobs WHERE annulled = 0 AND start_date < end_date
+    AND job_id IN (SELECT substitute_job_id FROM hr_records WHERE kind = 'return')),
 cand AS (
   SELECT l.holder_job_id AS job_id, l.leave_id, s.sub_end
   FROM leaves l JOIN subs s ON s.job_id = l.substitute_job_id

@@ -8,9 +8,13 @@ import math
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from payrail.plans import benefits, checks, coordination, person_records, positions
+from payrail.plans import (
+    benefits, checks, coordination, person_records, positions, reports, teaching,
+)
+from payrail.sources.tables import Tables
 
 D = dt.date
 
@@ -313,3 +317,24 @@ def test_feed_prechecks_agree_with_each_check(spark, sf001):
         if name in ("unmapped_sites", "carried_over_leaves", "absences_without_roster",
                     "stale_end_registration") or (feed, name) == ("ia", "month_already_sent"):
             assert blocking == (violations > 0), (feed, name)
+
+
+@pytest.mark.parametrize("page", [1, 3, 50, 51])
+def test_deep_pages_number_only_their_ranges(spark, monkeypatch, page):
+    monkeypatch.setattr(reports, "PAGE_RANGE", 7)
+    day = lambda n: None if n % 5 == 0 else dt.date(2020, 1, 1 + n % 3)
+    rows = [(n, day(n), f"t{n}") for n in range(500)]
+    found = reports.sorted_page(spark.createDataFrame(rows, "id long, day date, note string"),
+                                "day", "id", page, 10)
+    order = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or dt.date.min).toordinal(), r[0]))
+    expected = [(k, *r) for k, r in enumerate(order, 1)][(page - 1) * 10:page * 10]
+    assert [tuple(r) for r in found.collect()] == expected
+
+
+def test_own_catch_all_subject_gives_way_to_the_posts(spark, sf001):
+    src = Tables.of(spark, sf001)
+    segments = teaching.leave_split_segments(spark, src)
+    both = [teaching.classify_segments(segments, src, posts=src.posts, replace_catch_all=x)
+            for x in (False, True)]
+    kept, replaced = (x.where("subject_code = 151").count() for x in both)
+    assert 0 < replaced < kept and both[0].count() == both[1].count()

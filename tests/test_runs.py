@@ -41,7 +41,9 @@ def test_election_reversal_is_sent_once(spark):
             "election_date": F.lit(dt.date(2020, 3, 15)),
             "rate_attendance": F.lit(Decimal("100.00")),
             "rate_duty": F.lit(Decimal("250.00"))})
-    src = Tables.from_frames(spark, election_options=options)
+    people = spark.createDataFrame([(2, "UY", "CI", "1.234.567-8")], "person_id long,"
+                                   " doc_country string, doc_type string, doc_number string")
+    src = Tables.from_frames(spark, election_options=options, people=people)
     target = tempfile.mkdtemp(prefix="runs-test-")
     window = (dt.datetime(2020, 4, 1), dt.datetime(2020, 5, 1))
     for run_id in ("r1", "r1", "r2"):  # the first run is repeated
