@@ -116,8 +116,13 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text holds no window of a benchmark item."""
-    found = (find_benchmark_passages(docs, benchmark).where("contaminated")
+def without_contaminated(docs: DataFrame, benchmark: DataFrame,
+                         least_words: int = 1) -> DataFrame:
+    """The rows of ``docs`` whose text holds no window of a benchmark item.
+
+    Items of fewer than ``least_words`` words are left aside: common phrases condemn no document.
+    """
+    items = benchmark.where(F.size(_words("text")) >= least_words)
+    found = (find_benchmark_passages(docs, items).where("contaminated")
              .select(F.col("text_hash").alias("_found")).distinct())
     return docs.join(found, F.xxhash64(docs["text"]) == found["_found"], "left_anti")

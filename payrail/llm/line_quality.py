@@ -165,15 +165,18 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     stay only if each of them is kept.
     """
     verdicts = (judge_documents(docs).groupBy("doc_id")
-                .agg(F.min("kept").alias("_kept"), F.first("removed_lines").alias("_removed"))
-                .where("_kept").withColumnRenamed("doc_id", "_id"))
-    rows = docs.join(verdicts, docs["doc_id"].eqNullSafe(verdicts["_id"]))
-    lines = F.arrays_zip(F.split("text", "\n").alias("raw"), _line_hashes(F.col("text")).alias("h"))
-    shorter = rows.withColumn("_lines", F.when(F.size("_removed") > 0, lines)).withColumn(
-        "text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(
-            F.transform(F.filter("_lines", lambda x: ~F.array_contains("_removed", x["h"]["line"])),
-                        lambda x: x["raw"]), "\n")))
+                .agg(F.min("kept").alias("kept"), F.first("removed_lines").alias("removed"))
+                .where("kept").withColumnRenamed("doc_id", "id"))
+    # As one column, the document's own columns can't clash with the ones made here.
+    rows = docs.select(F.struct("*").alias("doc")).join(
+        verdicts, F.col("doc.doc_id").eqNullSafe(F.col("id")))
+    lines = F.arrays_zip(F.split("doc.text", "\n").alias("raw"),
+                         _line_hashes(F.col("doc.text")).alias("h"))
+    text = F.when(F.size("removed") > 0, F.array_join(F.transform(
+        F.filter(lines, lambda x: ~F.array_contains("removed", x["h"]["line"])),
+        lambda x: x["raw"]), "\n")).otherwise(F.col("doc.text"))
+    shorter = rows.withColumn("text", text)
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        shorter = shorter.withColumn("n_chars", F.length("text").cast(kind))
-    return shorter.select(docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return shorter.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

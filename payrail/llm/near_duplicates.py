@@ -245,8 +245,13 @@ def document_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """``docs`` with one document of each component; its other columns stay as they are."""
-    dropped = near_duplicates(docs, percent).where("not kept").select("doc_id").distinct()
-    named = docs.dropDuplicates(["doc_id"]).where("doc_id is not null")
+    """``docs`` with one document of each component; its other columns stay as they are.
+
+    Rows that share a doc_id are parts of one document. It goes only if every part is a copy of
+    other documents, and of parts with equal texts one stays.
+    """
+    dropped = (near_duplicates(docs, percent).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+               .where("not kept").select("doc_id"))
+    named = docs.dropDuplicates(["doc_id", "text"]).where("doc_id is not null")
     return named.join(dropped, "doc_id", "left_anti").select(docs.columns).unionByName(
         docs.where("doc_id is null"))

@@ -45,3 +45,11 @@ def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert not dc.find_benchmark_passages(documents([prose(30, 1)]), none).first().contaminated
     assert dc.find_benchmark_passages(documents([]), none).count() == 0
+
+
+def test_short_items_can_be_left_aside(spark, documents):
+    passage = prose(20, 1)
+    benchmark = spark.createDataFrame([(1, "the"), (2, passage)], "item_id long, text string")
+    docs = documents(["the end of the day", f"so {passage}"])
+    assert dc.without_contaminated(docs, benchmark).count() == 0
+    assert [r.doc_id for r in dc.without_contaminated(docs, benchmark, 5).collect()] == [0]

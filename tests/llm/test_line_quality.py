@@ -63,3 +63,12 @@ def test_odd_rows_keep_their_columns(odd_documents):
     assert kept.where("doc_id in (1, 2, 3, 6)").count() == 0
     assert kept.where("doc_id = 5").count() == 3
     assert lq.clean_documents(odd_documents.limit(0)).count() == 0
+
+
+def test_any_column_name_is_kept(odd_documents):
+    own = {"kept": "doc", "line": "removed"}
+    for names in (own, {"kept": "_removed", "line": "_lines"}, {"kept": "id", "line": "h"}):
+        docs = odd_documents.withColumnsRenamed(names)
+        kept = lq.clean_documents(docs)
+        assert kept.columns == docs.columns
+        assert {r[5] for r in kept.where("doc_id = 5").collect()} == {"x"}

@@ -69,7 +69,7 @@ def test_odd_rows(odd_documents):
     assert all(r.kept for r in rows)
     kept = nd.without_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
-    assert kept.where("doc_id = 5").count() == 1 and kept.where("doc_id is null").count() == 2
+    assert kept.where("doc_id = 5").count() == 2 and kept.where("doc_id is null").count() == 2
     assert nd.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
@@ -101,3 +101,11 @@ def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id as a", "id + 1 as b")
     assert {r.root for r in connected_components(links).collect()} == {0}
     assert connected_components(links.limit(0)).count() == 0
+
+
+def test_parts_of_a_document_are_not_lost(documents):
+    shared = prose(60, 1)
+    docs = documents([shared, prose(60, 2)]).union(documents([shared], 7)).union(
+        documents([prose(60, 3)], 7)).union(documents([prose(60, 2)], 1))
+    kept = sorted((r.doc_id, r.text) for r in nd.without_near_duplicates(docs).collect())
+    assert kept == sorted([(0, shared), (1, prose(60, 2)), (7, shared), (7, prose(60, 3))])
