@@ -19,6 +19,9 @@ from payrail.llm.packing import pack_documents
 from payrail.llm.personal_data import mask_personal_data
 from payrail.llm.storage import table, written
 
+# Shorter benchmark items are phrases that clean documents use as well.
+LEAST_ITEM_WORDS = 5
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop repetitive, tiny and depleted documents, and boilerplate lines of the rest."""
@@ -32,7 +35,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def decontamination(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return without_contaminated(docs, table(spark, root, "benchmark"))
+    return without_contaminated(docs, table(spark, root, "benchmark"), LEAST_ITEM_WORDS)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
