@@ -384,6 +384,10 @@ def _kind_rank(col: Column) -> Column:
     return expr
 
 
+# Columns of an event's job that payroll rows carry along.
+_JOB_COLUMNS = ("site_id", "position_number", "pay_cycle")
+
+
 def appointment_event_log(spark: SparkSession, root, window_start=WINDOW_START,
                           window_end=WINDOW_END, epoch=EPOCH) -> DataFrame:
     """All appointment events of the window, ordered by registration, with sequence numbers.
@@ -395,9 +399,13 @@ def appointment_event_log(spark: SparkSession, root, window_start=WINDOW_START,
     many events in one window spreads over many tasks. ``log_order`` is the registration time,
     person and ``seq``, a total order over the whole log.
     """
-    src = Tables.of(spark, root)
+    return _numbered_events(Tables.of(spark, root), window_start, window_end, epoch).drop(
+        *_JOB_COLUMNS)
+
+
+def _numbered_events(src: Tables, window_start, window_end, epoch) -> DataFrame:
     events = appointment_events(src.spark, src, window_start, window_end, epoch)
-    persons = src.jobs.select("job_id", "person_id")
+    persons = src.jobs.select("job_id", "person_id", *_JOB_COLUMNS)
     order = [F.col("sort_time"), _kind_rank(F.col("kind")), F.col("job_id"),
              F.col("assignment_id"), F.col("leave_id"), F.col("annulment_id"), F.col("status"),
              F.col("date_from"), F.col("date_to")]
@@ -409,7 +417,7 @@ def appointment_event_log(spark: SparkSession, root, window_start=WINDOW_START,
     return (
         numbered
         .withColumn("log_order", F.struct("sort_time", "person_id", "seq"))
-        .select("person_id", "seq", "kind", *_LOG_COLUMNS, "log_order")
+        .select("person_id", "seq", "kind", *_LOG_COLUMNS, "log_order", *_JOB_COLUMNS)
     )
 
 
@@ -466,15 +474,13 @@ def appointments_feed(spark: SparkSession, root, window_start=WINDOW_START,
     """
     src = Tables.of(spark, root)
     load = load_date if load_date is not None else window_end
-    log = appointment_event_log(src.spark, src, window_start, window_end, epoch)
-    jobs = src.jobs.select("job_id", "site_id", "position_number", "pay_cycle")
+    log = _numbered_events(src, window_start, window_end, epoch)
     sites = src.sites.where(F.col("payroll_code").isNotNull()).select(
         "site_id", F.trim(F.col("payroll_code")).alias("site_code"))
     people = src.people.select("person_id", "doc_country", "doc_type",
                                F.regexp_replace("doc_number", r"[^0-9]", "").alias("doc_number"))
     rows = (
         normalise_events(log)
-        .join(jobs, "job_id", "left")
         .join(sites, "site_id", "inner")
         .join(people, "person_id", "inner")
     )

@@ -104,7 +104,8 @@ def taxable_days_of(claims: DataFrame, jobs: DataFrame, assignments: DataFrame,
     first = F.make_date(F.lit(year), F.lit(month), F.lit(1))
     last = F.last_day(first)
     holders = pass_holders(claims, year, month)
-    live_jobs = jobs.where(F.col("annulled") == 0).select("job_id", "person_id")
+    live_jobs = (jobs.where(F.col("annulled") == 0).select("job_id", "person_id")
+                 .join(holders.select("person_id"), "person_id", "left_semi"))
     counted = (
         assignments.where((F.col("annulled") == 0)
                           & (F.col("valid_from").isNull() | (F.col("valid_from") <= last))

@@ -107,6 +107,11 @@ def batch_spans(absences: DataFrame) -> DataFrame:
             .agg(F.min("start_date").alias("span_from"), F.max("start_date").alias("span_to")))
 
 
+# Roster rows of classroom teachers, which also match on the pay cycle.
+CLASSROOM_ROSTER = 3
+ANY_CYCLE = -1
+
+
 def _match_input(absences: DataFrame, src: Tables) -> DataFrame:
     """Absences of the four staff types with their roster match keys."""
     rows = _matchable(distinct_absences(absences))
@@ -148,26 +153,19 @@ def match_roster(absences: DataFrame, src: Tables) -> DataFrame:
     roster_month = F.col("roster_year") * 100 + F.col("roster_month")
     roster = src.roster.where((roster_month >= span.select("lo").scalar())
                               & (roster_month <= span.select("hi").scalar()))
-    by_site = (roster.where(F.col("roster_type") != 3)
-               .groupBy("person_doc", "roster_year", "roster_month", "roster_type", "site_id")
-               .agg(F.min(pos).alias("pos")))
-    by_cycle = (roster.where(F.col("roster_type") == 3)
-                .groupBy("person_doc", "roster_year", "roster_month", "roster_type", "site_id",
-                         "pay_cycle")
-                .agg(F.min(pos).alias("pos")))
-    plain = keyed.where(F.col("m_type") != 3)
-    cyc = keyed.where(F.col("m_type") == 3)
-    k1 = [plain["doc"] == by_site["person_doc"], plain["m_year"] == by_site["roster_year"],
-          plain["m_month"] == by_site["roster_month"], plain["m_type"] == by_site["roster_type"],
-          plain["m_site"] == by_site["site_id"]]
-    k3 = [cyc["doc"] == by_cycle["person_doc"], cyc["m_year"] == by_cycle["roster_year"],
-          cyc["m_month"] == by_cycle["roster_month"], cyc["m_type"] == by_cycle["roster_type"],
-          cyc["m_site"] == by_cycle["site_id"], cyc["m_cycle"] == by_cycle["pay_cycle"]]
-    def keep(df: DataFrame, r: DataFrame) -> list[Column]:
-        return [df[c] for c in keyed.columns] + [r["pos"]]
-
-    matched = plain.join(by_site, k1, "left").select(*keep(plain, by_site)).unionByName(
-        cyc.join(by_cycle, k3, "left").select(*keep(cyc, by_cycle)))
+    # Cycle 0 is a real one, so -1 stands for "any" on both sides; an unknown cycle matches nothing.
+    def cycle(kind: str, own: str) -> Column:
+        return F.when(F.col(kind) == CLASSROOM_ROSTER, F.col(own)).otherwise(ANY_CYCLE)
+
+    keys = ["doc", "m_year", "m_month", "m_type", "match_site", "match_cycle"]
+    positions = (
+        roster.select(F.col("person_doc").alias("doc"), F.col("roster_year").alias("m_year"),
+                      F.col("roster_month").alias("m_month"), F.col("roster_type").alias("m_type"),
+                      F.col("site_id").alias("match_site"),
+                      cycle("roster_type", "pay_cycle").alias("match_cycle"), pos.alias("pos"))
+        .groupBy(*keys).agg(F.min("pos").alias("pos")))
+    matched = keyed.withColumns({"match_site": F.col("m_site"),
+                                 "match_cycle": cycle("m_type", "m_cycle")}).join(positions, keys, "left")
     return matched.select(
         *keyed.columns, F.col("pos").isNotNull().alias("matched"),
         F.col("pos.position_number").alias("position_number"),

@@ -120,25 +120,20 @@ def _leave_roles(src: Tables, leaves: DataFrame | None = None) -> DataFrame:
 
 
 def _window_leave_candidates(src: Tables, window_start, window_end) -> DataFrame:
-    """Ids of the leaves that can qualify as changed in the window, each branch filtered on
-    one table so it reads a small slice: the leave's update or date in the window, its
-    holder's start in the window (the later of date and start is one of the two), or its
-    substitute's end or end registration in the window. A superset of the changed leaves."""
+    """The leaves that can qualify as changed in the window: the leave's update or date, its
+    holder's start (the later of date and start is one of the two), or its substitute's end or
+    end registration lies in it. A superset of the changed leaves, from one scan of them."""
     def in_win(col: Column) -> Column:
-        return in_date_window(col, window_start, window_end)
+        return F.coalesce(in_date_window(col, window_start, window_end), F.lit(False))
 
-    leaves = src.leaves.select("leave_id", "holder_job_id", "substitute_job_id",
-                               "registered_at", "updated_at")
-    by_leave = leaves.where(F.coalesce(in_win(F.to_date("updated_at"))
-                                       | in_win(F.to_date("registered_at")), F.lit(False)))
     started = src.jobs.where(in_win(F.col("start_date"))).select(
-        F.col("job_id").alias("holder_job_id"))
-    ended = src.jobs.where(F.coalesce(in_win(F.col("end_date"))
-                                      | in_win(F.to_date("end_registered_at")), F.lit(False))
-                           ).select(F.col("job_id").alias("substitute_job_id"))
-    return (by_leave.select("leave_id")
-            .unionByName(leaves.join(started, "holder_job_id", "left_semi").select("leave_id"))
-            .unionByName(leaves.join(ended, "substitute_job_id", "left_semi").select("leave_id")))
+        F.col("job_id").alias("holder_job_id"), F.lit(True).alias("_started")).distinct()
+    ended = src.jobs.where(in_win(F.col("end_date")) | in_win(F.to_date("end_registered_at"))).select(
+        F.col("job_id").alias("substitute_job_id"), F.lit(True).alias("_ended")).distinct()
+    return (src.leaves.join(started, "holder_job_id", "left").join(ended, "substitute_job_id", "left")
+            .where(in_win(F.to_date("updated_at")) | in_win(F.to_date("registered_at"))
+                   | F.col("_started").isNotNull() | F.col("_ended").isNotNull())
+            .drop("_started", "_ended"))
 
 
 def changed_leaves(spark: SparkSession, root, window_start=WINDOW_START,
@@ -153,8 +148,7 @@ def changed_leaves(spark: SparkSession, root, window_start=WINDOW_START,
         | in_date_window(F.to_date("substitute_end_registered_at"), window_start, window_end)
     )
     # Only candidate leaves meet the two job joins; the exact test below decides.
-    candidates = src.leaves.join(_window_leave_candidates(src, window_start, window_end),
-                                 "leave_id", "left_semi")
+    candidates = _window_leave_candidates(src, window_start, window_end)
     return (
         _leave_roles(src, candidates)
         .where((F.col("holder_annulled") == 0)
