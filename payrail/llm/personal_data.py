@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrail.llm.spans import Span, by_rule, count_kind, find_spans, listed
+from payrail.llm.spans import Span, SpanIndex, by_rule, count_kind, find_spans, listed
 from payrail.llm.storage import table
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -132,7 +132,8 @@ def personal_spans(text: str) -> list[Span]:
         plain, starts, ends = without_disguise(text)
         more = [(kind, starts[a], ends[b - 1], False) for kind, a, b in plain_spans(plain)]
         # A plain span may be only the end of a disguised one; then both stay.
-        spans += [x for x in more if not any(a <= x[1] and x[2] <= b for _, a, b, _ in spans)]
+        found = SpanIndex(spans)
+        spans += [x for x in more if not found.cover(x[1], x[2])]
         spans.sort()
     return spans
 

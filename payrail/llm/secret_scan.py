@@ -5,15 +5,18 @@ Every other run of 16 or more key-like characters with a digit in it is a candid
 network judges it together with the characters around it. The network is a one-dimensional
 convolution over character classes with separate maxima for the candidate and its context on
 either side, in numpy. It slides over long candidates piece by piece, so that a key at the end of
-a path counts like any other. It learns from labelled findings; its scores are calibrated on held-out findings, and its
-threshold is the most precise that still finds ``RECALL`` of the secrets among them.
+a path counts like any other.
+
+It learns from labelled findings: made-up keys of many shapes and their harmless look-alikes,
+candidates of the documents themselves, and what the patterns find there. Its scores are calibrated
+on held-out findings, and its threshold is the most precise that still finds ``RECALL`` of the
+secrets among them.
 """
 
 from __future__ import annotations
 
 import re
-import warnings
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrail.llm.spans import Span, by_rule, count_kind, find_spans, listed, overlaps
+from payrail.llm.made_up_keys import HARMLESS, KEYS, examples
+from payrail.llm.spans import Span, SpanIndex, by_rule, count_kind, find_spans, listed
 from payrail.llm.storage import checkpointed, table
 
 KINDS = ["assign", "access", "hex", "learned"]
@@ -37,7 +41,7 @@ DIGIT = re.compile(r"[0-9]")
 RECALL = 0.98
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_FINDINGS = 4_000
-LEAST_FINDINGS = 50
+MADE_UP_FINDINGS = 4_000
 
 BEFORE, INSIDE, AFTER = 24, 48, 24
 REGIONS = [slice(0, BEFORE), slice(BEFORE, BEFORE + INSIDE),
@@ -145,17 +149,15 @@ class CharacterNetwork:
 
 
 def train(x: np.ndarray, y: np.ndarray, recall: float = RECALL, epochs: int = 40
-          ) -> CharacterNetwork | None:
-    """A calibrated network from labelled windows; None where either label is too rare.
+          ) -> CharacterNetwork:
+    """A calibrated network from labelled windows of both kinds.
 
-    Every fourth finding is held out for calibration and for the threshold.
+    A random fourth of the findings is held out for calibration and for the threshold.
     """
-    if min(y.sum(), len(y) - y.sum()) < LEAST_FINDINGS:
-        return None
     random, n = np.random.default_rng(0), len(REGIONS)
     network = CharacterNetwork(random.normal(0, 0.3, (n, WIDTH, NOTHING + 1, FILTERS)),
                                np.zeros((n, FILTERS)), random.normal(0, 0.3, n * FILTERS + 1))
-    held = np.arange(len(y)) % 4 == 3
+    held = random.permutation(len(y)) % 4 == 3
     mine, labels = x[~held], y[~held].astype(float)
     for epoch in range(epochs):
         for part in np.array_split(random.permutation(len(mine)), max(1, len(mine) // 64)):
@@ -188,7 +190,8 @@ def labelled_findings(docs: DataFrame, most: int = SAMPLE_FINDINGS) -> tuple[np.
             for text, chosen in zip(*(x.to_pylist() for x in batch.columns)):
                 secret = rule_spans(text)
                 if secret or chosen:
-                    spans = [(a, b, overlaps(a, b, secret)) for x in candidates(text)
+                    found = SpanIndex(secret)
+                    spans = [(a, b, found.meet(a, b)) for x in candidates(text)
                              for a, b in pieces(text, *x)]
                     spans = [x for x in spans if x[2] or chosen]
                     rows += [x.tobytes() for x in windows(text, [x[:2] for x in spans])]
@@ -207,17 +210,17 @@ def labelled_findings(docs: DataFrame, most: int = SAMPLE_FINDINGS) -> tuple[np.
         some = F.pmod(order, F.lit(max(1, number // most))) == 0
         sample += (found.where(F.col("secret") == secret).where(some)
                    .orderBy(order, "x").limit(most // 2).collect())
-    x = np.array([np.frombuffer(row.x, np.int8) for row in sample]).reshape(-1, REGIONS[-1].stop)
+    x = np.array([np.frombuffer(row.x, np.int8) for row in sample], np.int8).reshape(
+        -1, REGIONS[-1].stop)
     return x, np.array([row.secret for row in sample], bool)
 
 
-def secret_spans(texts: list[str], network: CharacterNetwork | None) -> list[list[Span]]:
+def secret_spans(texts: list[str], network: CharacterNetwork) -> list[list[Span]]:
     """Spans of each text, by start and then kind; the network judges all candidates at once."""
     spans = [rule_spans(x) for x in texts]
-    if network is None:
-        return spans
+    found = [SpanIndex(x) for x in spans]
     open_ = [(k, a, b, piece) for k, text in enumerate(texts) for a, b in candidates(text)
-             if not overlaps(a, b, spans[k]) for piece in pieces(text, a, b)]
+             if not found[k].meet(a, b) for piece in pieces(text, a, b)]
     secrets = set()
     for at in range(0, len(open_), 2_000):
         part = open_[at:at + 2_000]
@@ -228,31 +231,35 @@ def secret_spans(texts: list[str], network: CharacterNetwork | None) -> list[lis
     return [sorted(x, key=lambda x: (x[1], x[0])) for x in spans]
 
 
-def find_secrets(docs: DataFrame, network: CharacterNetwork | None) -> DataFrame:
+def find_secrets(docs: DataFrame, network: CharacterNetwork) -> DataFrame:
     """(doc_id, spans) for each row of ``docs`` (doc_id, text), in code points, ends exclusive.
 
     Each span has its kind (a position in ``KINDS``) and whether a pattern found it. Null and
-    empty texts have none; without a network only the patterns look.
+    empty texts have none.
     """
     return find_spans(docs, lambda: lambda texts: secret_spans(texts, network))
 
 
-def learned_network(docs: DataFrame) -> CharacterNetwork | None:
-    """The network that the patterns' findings in ``docs`` teach; None, with a warning, if too few."""
+def made_up_findings(number: int = MADE_UP_FINDINGS, kinds: Sequence[str] = (*KEYS, *HARMLESS)
+                     ) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of made-up candidates, and whether they are keys."""
+    rows, labels = [], []
+    for text, start, end, is_key in examples(number, kinds):
+        parts = pieces(text, start, end)
+        rows.append(windows(text, parts))
+        labels += [is_key] * len(parts)
+    return np.concatenate(rows), np.array(labels, bool)
+
+
+def learned_network(docs: DataFrame, kinds: Sequence[str] = (*KEYS, *HARMLESS)) -> CharacterNetwork:
+    """The network that made-up findings and those of ``docs`` teach."""
     x, y = labelled_findings(docs)
-    network = train(x, y)
-    if network is None:
-        warnings.warn(f"{y.sum()} secrets and {(~y).sum()} harmless strings are too few to learn from "
-                      f"({LEAST_FINDINGS} of each are needed): only patterns look for secrets")
-    return network
+    made, truth = made_up_findings(kinds=kinds)
+    return train(np.concatenate([made, x]), np.concatenate([truth, y]))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and positions of secrets in every document.
-
-    The patterns' own findings label the examples that the network learns from. Where the whole
-    table has too few of them, only the patterns look, and a warning says so.
-    """
+    """Counts and positions of secrets in every document."""
     docs = table(spark, root, "documents")
     return find_secrets(docs, learned_network(docs)).select(
         "doc_id", *[count_kind(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS[:LEARNED])],

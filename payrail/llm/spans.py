@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -48,5 +50,20 @@ def listed(spans: Column | str, kinds: list[str]) -> Column:
         ":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
 
 
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(start < x[2] and x[1] < end for x in spans)
+class SpanIndex:
+    """Answers whether spans meet or cover another one, by binary search.
+
+    Ordered by start, the furthest end so far tells both, also where spans overlap each other.
+    """
+
+    def __init__(self, spans: list[Span]) -> None:
+        ordered = sorted(x[1:3] for x in spans)
+        self.starts = [start for start, _ in ordered]
+        self.reach = [0, *accumulate((end for _, end in ordered), max)]
+
+    def meet(self, start: int, end: int) -> bool:
+        return self.reach[bisect_left(self.starts, end)] > start
+
+    def cover(self, start: int, end: int) -> bool:
+        return bisect_right(self.starts, start) > 0 and self.reach[
+            bisect_right(self.starts, start)] >= end
