@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from payrail.functions.text import try_int
 from payrail.plans import teaching
 from payrail.sources import outbox
+from payrail.sources.layout import payroll_rows
 from payrail.sources.tables import Tables, stream_table
 
 
@@ -67,9 +68,11 @@ def start_teaching_hours_stream(spark: SparkSession, root, target: str, checkpoi
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("person_id").distinct()
         # Opened anew for each batch: a frame opened earlier doesn't see files added since.
-        rows = teaching.teaching_rows(Tables.of(spark, root), touched, window_start, window_end,
+        now = Tables.of(spark, root)
+        rows = teaching.teaching_rows(now, touched, window_start, window_end,
                                       load_date=window_end, drop_same_window=False)
-        outbox.publish(rows, target, "dd", f"stream-{batch_id:08d}", window_start, window_end)
+        outbox.publish(payroll_rows(rows, now.people, window_end), target, "dd",
+                       f"stream-{batch_id:08d}", window_start, window_end)
 
     writer = (people.writeStream.option("checkpointLocation", checkpoint_path)
               .foreachBatch(publish_batch))
