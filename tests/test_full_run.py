@@ -56,3 +56,20 @@ def test_restated_appointments_are_sent_once(spark, sf001, tmp_path):
         assert {r.run_id for r in rows[0].select("run_id").distinct().collect()} == {run_id}
     unknown = Tables.of(spark, sf001).sites.where("payroll_code is null").select("site_id")
     assert left_out.count() > 0 and left_out.join(unknown, "site_id", "left_anti").count() == 0
+
+
+def test_appointments_run_publishes_once_checks_pass(spark, sf001, tmp_path):
+    src, target = Tables.of(spark, sf001), str(tmp_path)
+    window, day = (dt.datetime(2020, 6, 1), dt.datetime(2020, 7, 1)), dt.date(2020, 7, 1)
+    # What the checks complain of is mended for the test.
+    src = src.with_frames(
+        sites=src.sites.withColumn("payroll_code", F.coalesce("payroll_code", F.lit("9999"))),
+        leaves=src.leaves.where("registered_at >= '2020-03-01'"),
+        annulments=src.annulments.where("kind <> 'CESE_DESIGNACION'"))
+    expected = runs.appointments.appointments_feed(spark, src, *window, load_date=day)
+    for _ in range(2):  # the run is repeated
+        runs.run_appointments(spark, src, target, "r1", *window, day)
+    sent = [outbox.published_rows(spark, target, "di", x) for x in ("outbox", "quarantine")]
+    assert sum(x.count() for x in sent if x is not None) == expected.count() > 0
+    assert sent[0].where("result <> 'PE' or load_date <> date'2020-07-01'").count() == 0
+    assert [r.feed for r in spark.read.parquet(f"{target}/periods").collect()] == ["di"]
