@@ -7,7 +7,8 @@ rows with one key stay together until their shard must split, and then spread by
 the whole row, however many they are.
 
 The splits are found on sums of bytes per prefix, not on rows: a few bits at a time for all
-shards that are still too large.
+shards that are still too large. Documents are written with all their columns, a folder for
+each shard.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrail.llm.storage import checkpointed, table
+from payrail.llm.storage import scratch_folder, table, written
 
 SHARD_BYTES = 64 << 20
 HASH_BITS = 63
 KEY_BITS = 40
 BITS_AT_ONCE = 6
+FOLDER = "bits-"  # keeps Spark from reading a folder's bits as a number
 
 
 def _hash_bits(*columns: Column | str) -> Column:
@@ -32,25 +34,22 @@ def _prefix(bits: Column, of: int | Column, n: int | Column) -> Column:
     return F.call_function("shiftright", bits, (F.lit(of) - F.lit(n)).cast("int"))
 
 
-def assign_shards(docs: DataFrame, key: str = "doc_id", limit: int = SHARD_BYTES) -> DataFrame:
-    """(key, bytes, shard, depth) for each row of ``docs`` (``key``, text).
+def _text_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
 
-    ``shard`` is the prefix as a string of ``depth`` bits, empty where everything fits into
-    one. The texts of a shard take at most ``limit`` bytes, unless it is one larger document.
-    Null texts take no bytes; null keys hash alike and spread like any other large key.
+
+def _directories(rows: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:
+    """The shards of ``rows`` (bytes, code), as (bits, directory) for each round of splits.
+
+    A directory holds (cell, shard): all rows whose code begins with the ``bits`` of a cell
+    belong to its shard. Later rounds only hold cells that no earlier one has placed.
     """
-    low = HASH_BITS - KEY_BITS
-    # The row's number tells repeated rows apart; the checkpoint keeps it as it is.
-    rest = F.shiftright(_hash_bits(key, "text", F.monotonically_increasing_id()), KEY_BITS)
-    high = F.shiftleft(F.shiftright(_hash_bits(key), low), low)
-    rows = checkpointed(docs.select(
-        F.col(key), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"),
-        high.bitwiseOR(rest).alias("code")))
     total = rows.agg(F.sum("bytes")).first()[0] or 0
     first, depth = 0, min(HASH_BITS, (total // limit).bit_length() + BITS_AT_ONCE)
-    placed: list[DataFrame] = []
-    pending = rows.withColumn("cell", _prefix(F.col("code"), HASH_BITS, depth))
+    found: list[tuple[int, DataFrame]] = []
+    pending = rows.select("bytes", "code")
     while True:
+        pending = pending.withColumn("cell", _prefix(F.col("code"), HASH_BITS, depth))
         cells = (pending.groupBy("cell").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("n"))
                  .withColumn("depth", F.explode(F.sequence(F.lit(first), F.lit(depth))))
                  .withColumn("prefix", _prefix(F.col("cell"), depth, F.col("depth"))))
@@ -58,24 +57,54 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", limit: int = SHARD_BYTES
                    .agg(F.sum("bytes").alias("bytes"), F.sum("n").alias("n"))
                    .where((F.col("bytes") <= limit) | (F.col("n") == 1) |
                           (F.col("depth") == HASH_BITS)))
-        directory = checkpointed(
+        widest = F.min(F.struct("depth", "prefix"))
+        directory = written(
             cells.select("cell", "depth", "prefix").join(fitting, ["depth", "prefix"])
-            .groupBy("cell").agg(F.min(F.struct("depth", "prefix")).alias("shard")))
-        placed.append(pending.join(directory, "cell").select(
-            key, "bytes", F.when(F.col("shard.depth") == 0, "").otherwise(
-                F.lpad(F.bin("shard.prefix"), F.col("shard.depth"), F.lit("0"))).alias("shard"),
-            F.col("shard.depth").alias("depth")))
+            .groupBy("cell").agg(widest.alias("at"))
+            .select("cell", F.when(F.col("at.depth") == 0, "").otherwise(
+                F.lpad(F.bin("at.prefix"), F.col("at.depth"), F.lit("0"))).alias("shard")),
+            "shard-directory")
+        found.append((depth, directory))
         pending = pending.join(directory, "cell", "left_anti")
         if depth == HASH_BITS or pending.isEmpty():
-            break
+            return found
         first, depth = depth + 1, min(HASH_BITS, depth + BITS_AT_ONCE)
-        pending = checkpointed(pending.withColumn("cell", _prefix(F.col("code"), HASH_BITS, depth)))
-    result = placed[0]
-    for more in placed[1:]:
-        result = result.union(more)
-    return result
+
+
+def write_shards(docs: DataFrame, folder: str, key: str = "doc_id", limit: int = SHARD_BYTES,
+                 column: str = "shard") -> DataFrame:
+    """Write every row of ``docs`` (``key``, text, ...) to its shard; returns the written rows.
+
+    ``folder`` must not exist yet. Each shard is a folder in it, named by its bits, and no bits
+    where everything fits into one. The texts of a shard take at most ``limit`` bytes, unless it
+    is one larger document. The result has the columns of ``docs`` and then the shard's folder,
+    as ``column``, with underscores before the name while ``docs`` has a column of that name.
+    Null texts take no bytes; null keys hash alike and spread like any other large key.
+    """
+    taken = {name.lower() for name in docs.columns}
+    while column.lower() in taken:
+        column = f"_{column}"
+    low = HASH_BITS - KEY_BITS
+    # The row's number tells repeated rows apart; writing the rows keeps it as it is.
+    rest = F.shiftright(_hash_bits(key, "text", F.monotonically_increasing_id()), KEY_BITS)
+    high = F.shiftleft(F.shiftright(_hash_bits(key), low), low)
+    rows = written(docs.select(F.struct("*").alias("doc"), _text_bytes().alias("bytes"),
+                               high.bitwiseOR(rest).alias("code")), "unsharded")
+    placed, shard = rows.drop("bytes"), F.lit(None).cast("string")
+    for n, (depth, directory) in enumerate(_directories(rows, limit)):
+        directory = directory.toDF(f"cell{n}", f"shard{n}")
+        placed = placed.join(directory, _prefix(F.col("code"), HASH_BITS, depth)
+                             == F.col(f"cell{n}"), "left")
+        shard = F.coalesce(shard, f"shard{n}")
+    result = placed.select("doc.*", F.concat(F.lit(FOLDER), shard).alias(column))
+    # Rows of a shard meet in few tasks, so that it has few files; no task gets too many.
+    result.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(folder)
+    return docs.sparkSession.read.schema(result.schema).parquet(folder)
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """The shard of every document, at 64 MiB of text a shard."""
-    return assign_shards(table(spark, root, "documents"))
+    """All ``documents`` written in shards of 64 MiB of text: each one's size, shard and depth."""
+    shards = write_shards(table(spark, root, "documents"), scratch_folder(spark, "shards"))
+    bits = F.substring(shards.columns[-1], len(FOLDER) + 1, HASH_BITS)
+    return shards.select("doc_id", _text_bytes().alias("bytes"), bits.alias("shard"),
+                         F.length(bits).alias("depth"))
