@@ -44,27 +44,46 @@ DICTIONARY_BYTES = 64 * 1_024
 MANIFEST = "part bigint, path string, documents bigint, tokens bigint"
 
 
+# Names that Spark's file systems have for stores which Arrow knows by another.
+ARROW_NAMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "file:///dbfs/"}
+
+
+def arrow_uri(folder: str) -> str:
+    """A folder that Spark knows by a path or URI, as the URI by which Arrow opens it.
+
+    Arrow takes the credentials of object stores from the environment, not from Spark's settings.
+    """
+    for name, other in ARROW_NAMES.items():
+        if folder.startswith(name):
+            return other + folder.removeprefix(name).lstrip("/")
+    return folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+
+
 def _place(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder given as a path or URI (file, hdfs, s3, ...)."""
-    if "://" not in folder and not folder.startswith("file:"):
-        folder = f"file://{folder}"
-    return fs.FileSystem.from_uri(folder)
+    """The file system and path of a folder."""
+    return fs.FileSystem.from_uri(arrow_uri(folder))
 
 
 def train_dictionary(docs: DataFrame, definition: str, width: int) -> bytes:
-    """A zstandard dictionary from the id arrays of ``SAMPLE_DOCUMENTS`` short documents.
+    """A zstandard dictionary from the id arrays of ``SAMPLE_DOCUMENTS`` documents.
 
-    Only documents of up to ``SAMPLE_CHARACTERS`` characters are taken, so the sample's size is
-    bounded. The dictionary is empty where there is too little to train on.
+    Of a longer document, ``SAMPLE_CHARACTERS`` characters from a place that its doc_id's hash
+    picks are taken, so the sample's size is bounded. A sample that is too small to train on is
+    the dictionary itself. It is empty only where no document has text.
     """
-    short = docs.where(F.length("text").between(1, SAMPLE_CHARACTERS)).select("doc_id", "text")
-    sample = bounded_sample(short, SAMPLE_DOCUMENTS).collect()
+    beyond = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0))
+    start = (F.pmod(F.xxhash64("doc_id"), beyond + 1) + 1).cast("int")
+    excerpts = docs.where(F.length("text") > 0).select(
+        "doc_id", F.col("text").substr(start, F.lit(SAMPLE_CHARACTERS)).alias("text"))
+    sample = bounded_sample(excerpts, SAMPLE_DOCUMENTS).collect()
     encode = encoder(definition).encode
     arrays = [np.frombuffer(encode(row.text), "<u4").astype(f"<u{width}").tobytes()
               for row in sample]
-    if sum(map(len, arrays)) < 8 * DICTIONARY_BYTES:
-        return b""
-    return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
+    size = min(DICTIONARY_BYTES, sum(map(len, arrays)) // 8)
+    try:
+        return zstandard.train_dictionary(size, arrays).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(arrays)[:DICTIONARY_BYTES]
 
 
 def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:

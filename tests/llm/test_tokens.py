@@ -73,11 +73,24 @@ def test_token_files_round_trip(odd_documents, tmp_path):
     assert len(file.ids(1)) == file.counts[1]
 
 
-def test_dictionary_is_shared(documents, tmp_path):
-    path = encoding.default_tokenizer("word_bpe_49k.json")
-    token_store.write_tokens(documents([prose(300, n) for n in range(1_200)]), str(tmp_path), path)
+@pytest.mark.parametrize("sizes", [[300] * 1_200, [20_000] * 3, [30], [0]])
+def test_dictionary_is_shared(documents, tmp_path, sizes):
+    """Many short documents, few long ones, a single one, and none with text."""
+    ids, path = whole("word_bpe_49k.json"), encoding.default_tokenizer("word_bpe_49k.json")
+    docs = documents([prose(size, n) for n, size in enumerate(sizes)])
+    manifest = token_store.write_tokens(docs, str(tmp_path), path)
     shared, = tmp_path.glob("*.dictionary")
-    assert shared.stat().st_size > 0
+    assert (shared.stat().st_size > 0) == any(sizes)
+    first = token_store.read_tokens(manifest, str(tmp_path)).where("doc_id = 0").first()
+    assert np.frombuffer(first.ids, "<u4").tolist() == [*ids(prose(sizes[0], 0)), 1]
+
+
+def test_folders_have_the_names_that_arrow_knows():
+    assert token_store.arrow_uri("/data/x") == "file:///data/x"
+    assert token_store.arrow_uri("file:/data/x") == "file:/data/x"
+    assert token_store.arrow_uri("s3a://bucket/x y") == "s3://bucket/x y"
+    assert token_store.arrow_uri("dbfs:/data/x") == "file:///dbfs/data/x"
+    assert token_store.arrow_uri("hdfs://name/x") == "hdfs://name/x"
 
 
 def test_chat_round_trip(spark):
