@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 WORDS_KEPT = 1_000_000  # about 200 MB, and as much for the older half
 LONGEST_KEPT = 64
 CUTS = re.compile(r" (?=\S)")
-SEPARATOR = "\U0010FFFF"  # a code point that stands for no character
-AT_ONCE = 1_000
 
 
 def tokenizer_definition(path: str) -> str:
@@ -34,7 +33,6 @@ class Encoder(dict):
     Both supported kinds of tokenizer (byte-level BPE, whose words begin with their blank, and
     BPE that drops white space) start a new word at each blank before a visible character. So
     the text is cut there, and the ids of each piece are looked up, or found and remembered.
-    New pieces of a text are encoded together, with a token between them that no text has.
     When ``WORDS_KEPT`` pieces are held, they become the older half, from which pieces still in
     use move back.
     """
@@ -45,62 +43,36 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.older: dict[str, bytes] = {}
-        self.joined = Tokenizer.from_str(definition)
-        self.joined.encode_special_tokens = True
-        self.joined.add_tokens([AddedToken(SEPARATOR, normalized=False)])
-        self.separator = self.joined.token_to_id(SEPARATOR)
 
     def _ids(self, text: str) -> bytes:
         encoding, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, "<u4").tobytes()
-
-    def _keep(self, piece: str, ids: bytes) -> None:
-        if len(self) >= WORDS_KEPT:
-            self.older = dict(self)
-            self.clear()
-        self[piece] = ids
+        ids = array("I", encoding.ids)
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
     def __missing__(self, piece: str) -> bytes:
+        if not piece or piece[0].isspace():
+            raise LookupError("the cut before this piece isn't a word's start")
         ids = self.older.get(piece)
         if ids is None:
             ids = self._ids(f" {piece}")
         if len(piece) <= LONGEST_KEPT:
-            self._keep(piece, ids)
+            if len(self) >= WORDS_KEPT:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = ids
         return ids
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember ``pieces``; an error if one of them isn't a word's start."""
-        new = [piece for piece in set(pieces) if piece not in self.older]
-        if any(not piece or piece[0].isspace() for piece in new):
-            raise LookupError("the cut before this piece isn't a word's start")
-        short = [x for x in new if len(x) <= LONGEST_KEPT and SEPARATOR not in x]
-        for at in range(0, len(short), AT_ONCE):
-            some = short[at:at + AT_ONCE]
-            encoding, = self.joined.encode_batch_fast(
-                ["".join([f" {piece}{SEPARATOR}" for piece in some])], add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4")
-            ends = np.flatnonzero(ids == self.separator).tolist()
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(some, ends, strict=True):
-                self._keep(piece, data[4 * start:4 * end])
-                start = end + 1
-
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         first, *rest = text.split(" ")
         try:
-            return self._ids(first) + self._all(rest)
+            return b"".join([self._ids(first), *map(self.__getitem__, rest)])
         except LookupError:
             first, *rest = CUTS.split(text)
-            return self._ids(first) + self._all(rest)
-
-    def _all(self, pieces: list[str]) -> bytes:
-        found = list(map(self.get, pieces))
-        if None in found:
-            self._learn([piece for piece, ids in zip(pieces, found) if ids is None])
-            found = map(self.__getitem__, pieces)
-        return b"".join(found)
+            return b"".join([self._ids(first), *map(self.__getitem__, rest)])
 
 
 def default_tokenizer(name: str) -> str:
