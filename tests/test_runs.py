@@ -236,3 +236,30 @@ def test_restatement_covers_only_the_named_people(spark, sf001):
     expected = everyone.where(F.col("doc_number").isin(docs))
     assert sorted(map(str, named.collect())) == sorted(map(str, expected.collect()))
     assert len(docs) == 2
+
+
+def test_rebuilt_year_is_computed_once_for_rows_and_tombstones(spark, tmp_path, monkeypatch):
+    day = dt.date(2020, 4, 1)
+    row = ("dd", "OK", 0, day, "11", "0101", 151, day, None, 4)
+    columns = ("feed string, result string, tombstone int, load_date date, doc_number string, "
+               "site_code string, subject_code int, start_date date, end_date date, quantity int")
+    spark.createDataFrame([row], columns).write.parquet(f"{tmp_path}/rebuilt")
+    accepted = spark.createDataFrame([(1, *row), (2, *row[:5], "0202", *row[6:])],
+                                     f"outbox_id long, {columns}")
+    logged = spark.createDataFrame([("dd", dt.datetime(2020, 4, 9))],
+                                   "feed string, window_end timestamp_ntz")
+    read = []
+
+    def spy(outbox, today, *others):
+        read.extend(today.inputFiles())
+        return tombstones(outbox, today, *others)
+
+    tombstones = runs.teaching.tombstones
+    monkeypatch.setattr(runs.teaching, "tombstones", spy)
+    rows = runs._after_steps(
+        Tables.from_frames(spark, periods=logged, payroll_outbox=accepted),
+        spark.read.parquet(f"{tmp_path}/rebuilt"), dt.date(2020, 5, 1), dt.datetime(2020, 5, 1),
+        spark.createDataFrame([], "doc_number string"))
+    assert sorted((x["kind"] or "", x["site_code"]) for x in rows.collect()) == [
+        ("", "0101"), ("tombstone", "0202")]
+    assert read == []
