@@ -252,6 +252,8 @@ def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     dropped = (near_duplicates(docs, percent).groupBy("doc_id").agg(F.max("kept").alias("kept"))
                .where("not kept").select("doc_id"))
-    named = docs.dropDuplicates(["doc_id", "text"]).where("doc_id is not null")
+    # Dealt out by doc_id, texts are moved once for both the comparison and the join.
+    named = (docs.where("doc_id is not null").repartition("doc_id")
+             .dropDuplicates(["doc_id", "text"]))
     return named.join(dropped, "doc_id", "left_anti").select(docs.columns).unionByName(
         docs.where("doc_id is null"))

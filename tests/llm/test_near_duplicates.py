@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 
 import numpy as np
@@ -109,3 +110,13 @@ def test_parts_of_a_document_are_not_lost(documents):
         documents([prose(60, 3)], 7)).union(documents([prose(60, 2)], 1))
     kept = sorted((r.doc_id, r.text) for r in nd.without_near_duplicates(docs).collect())
     assert kept == sorted([(0, shared), (1, prose(60, 2)), (7, shared), (7, prose(60, 3))])
+
+
+def test_texts_are_moved_once_to_drop_copies(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"),
+                                  (3, "other words"), (None, "x")], "doc_id long, text string")
+    left = nd.without_near_duplicates(docs)
+    assert sorted(x["doc_id"] or 0 for x in left.collect()) == [0, 1, 3]
+    capsys.readouterr()
+    left.explain()
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L?, text", capsys.readouterr().out)
