@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import os
 import re
-import sys
-from array import array
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 1_000_000  # about 200 MB, and as much for the older half
+WORDS_KEPT = 300_000  # about 50 MB, and as much for the older half
 LONGEST_KEPT = 64
+PIECES_AT_ONCE = 10_000
+MARK = "\x01"
 CUTS = re.compile(r" (?=\S)")
+BLANK_LED = re.compile(r" \s")
+# Letters, signs other than the apostrophe, and perhaps the same again after a line end.
+LETTERS, SIGNS = "[A-Za-zÀ-ÖØ-öø-ʯЀ-ҁ]+", r"[!-&(-/:-@\[-`{-~]"
+SIGNED = re.compile(f"({LETTERS})(?:({SIGNS}{{1,3}})|(?=\n))(?:(\n{LETTERS})({SIGNS}{{1,3}})?)?")
 
 
 def tokenizer_definition(path: str) -> str:
@@ -27,7 +32,7 @@ def encoder(definition: str) -> "Encoder":
     return Encoder(definition)
 
 
-class Encoder(dict):
+class Encoder:
     """Ids of a text as little-endian 32-bit bytes, equal to encoding it in one go.
 
     Both supported kinds of tokenizer (byte-level BPE, whose words begin with their blank, and
@@ -35,44 +40,94 @@ class Encoder(dict):
     the text is cut there, and the ids of each piece are looked up, or found and remembered.
     When ``WORDS_KEPT`` pieces are held, they become the older half, from which pieces still in
     use move back.
+
+    Both kinds also part letters from the signs or the line end after them. So a new piece is put
+    together from its words and signs where it can be. New words are encoded many at a time, as
+    one text in which the word ``MARK`` follows each.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.newer: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.signs = {"": b""}  # few, as they are short
+        self.mark = self._ids(f" {MARK}").tolist()
 
-    def _ids(self, text: str) -> bytes:
+    def _ids(self, text: str) -> np.ndarray:
         encoding, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        ids = array("I", encoding.ids)
-        if sys.byteorder == "big":
-            ids.byteswap()
-        return ids.tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace():
-            raise LookupError("the cut before this piece isn't a word's start")
-        ids = self.older.get(piece)
-        if ids is None:
-            ids = self._ids(f" {piece}")
-        if len(piece) <= LONGEST_KEPT:
-            if len(self) >= WORDS_KEPT:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = ids
-        return ids
+        return np.array(encoding.ids, "<u4")
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        """Ids of each word after a blank, or after its line end if it begins with one."""
+        texts = [word if word[0] == "\n" else f" {word}" for word in words]
+        ids = self._ids(f" {MARK}".join([*texts, ""]))
+        ends = np.flatnonzero(ids == self.mark[-1]) + 1 if self.mark else ()
+        if len(ends) != len(words):  # a word has the mark's character itself, or the mark no ids
+            return [self._ids(text).tobytes() for text in texts]
+        ends, data, size = (ends * ids.itemsize).tolist(), ids.tobytes(), 4 * len(self.mark)
+        return [data[start:end - size] for start, end in zip([0, *ends], ends)]
+
+    def _remember(self, found: dict[str, bytes]) -> None:
+        if len(self.newer) >= WORDS_KEPT:
+            self.older, self.newer = self.newer, {}
+        self.newer.update((word, ids) for word, ids in found.items() if len(word) <= LONGEST_KEPT)
+
+    def _found(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of pieces that the newer half lacks.
+
+        Pairs of words around a line end seldom return, so only their words are remembered.
+        """
+        found: dict[str, bytes] = {}
+        pairs: dict[str, bytes] = {}
+        cuts, words = [], {}
+        for piece in pieces:
+            ids = self.older.get(piece)
+            if ids is not None:
+                found[piece] = ids
+            elif cut := SIGNED.fullmatch(piece):
+                cuts.append((piece, *cut.groups("")))
+                words[cut[1]] = words[cut[3] or cut[1]] = None
+            else:
+                words[piece] = None
+        new = []
+        for word in words:
+            ids = self.newer.get(word, self.older.get(word))
+            if ids is None:
+                new.append(word)
+            else:
+                found[word] = ids
+        found.update(zip(new, self._encoded(new)) if new else ())
+        for piece, word, sign, following, last in cuts:
+            for x in (sign, last):
+                if x not in self.signs:
+                    self.signs[x] = self._ids(x).tobytes()
+            if following:
+                pairs[piece] = b"".join(
+                    (found[word], self.signs[sign], found[following], self.signs[last]))
+            else:
+                found[piece] = found[word] + self.signs[sign]
+        self._remember(found)
+        return found | pairs
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         first, *rest = text.split(" ")
-        try:
-            return b"".join([self._ids(first), *map(self.__getitem__, rest)])
-        except LookupError:
+        if "" in rest or BLANK_LED.search(text):
             first, *rest = CUTS.split(text)
-            return b"".join([self._ids(first), *map(self.__getitem__, rest)])
+        parts = [self._ids(first).tobytes()]
+        for at in range(0, len(rest), PIECES_AT_ONCE):
+            pieces = rest[at:at + PIECES_AT_ONCE]
+            ids = [*map(self.newer.get, pieces)]
+            if None in ids:
+                found = self._found([*{piece: None for piece, known in zip(pieces, ids)
+                                       if known is None}])
+                ids = [found[piece] if known is None else known
+                       for piece, known in zip(pieces, ids)]
+            parts += ids
+        return b"".join(parts)
 
 
 def default_tokenizer(name: str) -> str:

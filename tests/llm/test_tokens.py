@@ -1,6 +1,7 @@
 """Packing, token files and chat formatting against encoding each text in one go."""
 
 import hashlib
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -33,6 +34,37 @@ def test_encoder_equals_the_tokenizer(name, monkeypatch):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids(text)
 
 
+# Made-up words beside signs, line ends, digits, marks and control characters.
+JOINED = ["end.\nNext, one", "a.\n\nb", "x\ny", "x\n.y", "it's.\nDon't!", "x²,\ny½.", "e,\u0301 <\u0338 a<\u0338",
+          "mark \x01 and\x01 .\x01.", "a_b, __c__", "wow!!! ***bold*** well...", "...\nno", "é.É,\nñ",
+          "Ж.\nж, ᾳ. ǅ,", "one\r\ntwo.\ttab", "x,\n y", "漢.\n字", "a.\x1cb \x1c c \x85d \u3000e"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_beside_signs_equal_the_tokenizer(name):
+    encoder = encoding.Encoder(encoding.tokenizer_definition(encoding.default_tokenizer(name)))
+    ids = whole(name)
+    for text in [*JOINED, *(f"so {x} {x}" for x in JOINED), " ".join(JOINED), "  ".join(JOINED)]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids(text), text
+
+
+def test_new_words_take_few_calls_and_little_memory():
+    path = encoding.default_tokenizer("word_bpe_49k.json")
+    encoder = encoding.Encoder(encoding.tokenizer_definition(path))
+    calls, find = [], encoder._ids
+    encoder._ids = lambda text: calls.append(text) or find(text)
+    encoder.encode(prose(1_000, 5))
+    assert len(calls) < 10
+    words = prose(100, 6).split()
+    encoder.encode(" ".join(words))
+    tracemalloc.start()
+    for one in words:
+        encoder.encode(" ".join(f"{one}.\n{other}" for other in words))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 500_000  # 10,000 pairs of the same 100 words
+
+
 def test_packed_pieces_restore_every_document(odd_documents, documents):
     ids, path = whole("byte_bpe_50k.json"), encoding.default_tokenizer("byte_bpe_50k.json")
     docs = documents([prose(n * 13 % 400, n) for n in range(80)]).repartition(5)
