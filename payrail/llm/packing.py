@@ -133,12 +133,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH,
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(definition).encode, Packer(length, most_open)
+        encode_all, packer = encoder(definition).encode_all, Packer(length, most_open)
 
         def sequences() -> Iterator[Sequence]:
             for batch in batches:
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                    ids = memoryview(encode(text.as_py()) + end)
+                for doc_id, found in zip(batch.column("doc_id").to_pylist(),
+                                         encode_all(batch.column("text"))):
+                    ids = memoryview(found + end)
                     yield from packer.place(doc_id, 0, ids, len(ids) // ID_BYTES)
             yield from packer.close()
 

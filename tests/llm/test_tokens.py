@@ -7,6 +7,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -48,6 +49,32 @@ def test_words_beside_signs_equal_the_tokenizer(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids(text), text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_columns_equal_the_tokenizer(name, monkeypatch):
+    """Every pair of characters of many kinds, in texts of a sliced column with nulls."""
+    kinds = [*"aZé×÷İıж.'_<7² \n\t\x0b\x1c\x85\xa0\u0301\u0338\u1680\u3000漢ß🙂", "'s", "  ", "\n\n"]
+    texts = ["", None, *(f"{x}{y}b{x}.{y} {x}{y}" for x in kinds for y in kinds), " ", None, "",
+             *(f"a{x}b.{x}.{x}\n{x} {x}!" for x in map(chr, range(0x80, 0x500))), *TEXTS, *JOINED]
+    encoder = encoding.Encoder(encoding.tokenizer_definition(encoding.default_tokenizer(name)))
+    ids = whole(name)
+    for most in (1, 300, 10**9):
+        monkeypatch.setattr(encoding, "BYTES_AT_ONCE", most)
+        found = encoder.encode_all(pa.array(["cut off", *texts])[1:])
+        for text, own in zip(texts, found, strict=True):
+            assert np.frombuffer(own, "<u4").tolist() == ids(text), text
+
+
+def test_a_column_asks_once_for_each_new_word():
+    path = encoding.default_tokenizer("byte_bpe_50k.json")
+    encoder = encoding.Encoder(encoding.tokenizer_definition(path))
+    asked, find = [], encoder._encoded
+    encoder._encoded = lambda words: asked.extend(words) or find(words)
+    words = sorted(set(prose(200, 7).split()))
+    texts = [f" {one}.\n{other}, {one}" for one in words for other in words]
+    assert sum(1 for _ in encoder.encode_all(pa.array(texts))) == len(texts)
+    assert len(asked) == len(set(asked)) <= 2 * len(words) + 2
+
+
 def test_new_words_take_few_calls_and_little_memory():
     path = encoding.default_tokenizer("word_bpe_49k.json")
     encoder = encoding.Encoder(encoding.tokenizer_definition(path))
