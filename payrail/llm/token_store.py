@@ -76,9 +76,9 @@ def train_dictionary(docs: DataFrame, definition: str, width: int) -> bytes:
     excerpts = docs.where(F.length("text") > 0).select(
         "doc_id", F.col("text").substr(start, F.lit(SAMPLE_CHARACTERS)).alias("text"))
     sample = bounded_sample(excerpts, SAMPLE_DOCUMENTS).collect()
-    encode = encoder(definition).encode
-    arrays = [np.frombuffer(encode(row.text), "<u4").astype(f"<u{width}").tobytes()
-              for row in sample]
+    texts = pa.array([row.text for row in sample], pa.string())
+    arrays = [np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()
+              for ids in encoder(definition).encode_all(texts)]
     size = min(DICTIONARY_BYTES, sum(map(len, arrays)) // 8)
     try:
         return zstandard.train_dictionary(size, arrays).as_bytes()
@@ -108,7 +108,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str,
         out.write(shared)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition).encode
+        encode_all = encoder(definition).encode_all
         compressor = zstandard.ZstdCompressor(dict_data=_dictionary(shared))
         part = TaskContext.get().partitionId()
         system, path = _place(folder)
@@ -118,8 +118,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str,
             out.write(MAGIC)
             at = len(MAGIC)
             for batch in batches:
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                    ids = np.frombuffer(encode(text.as_py()), "<u4")
+                for doc_id, found in zip(batch.column("doc_id").to_pylist(),
+                                         encode_all(batch.column("text"))):
+                    ids = np.frombuffer(found, "<u4")
                     frame = compressor.compress(np.append(ids, end_id).astype(f"<u{width}")
                                                 .tobytes())
                     out.write(frame)
