@@ -180,6 +180,19 @@ def roster_match(spark: SparkSession, root) -> DataFrame:
         "absence_id", "matched", "position_number", "inst_code", "subject_code")
 
 
+# What pricing and the absences' next states need of a match.
+MATCH_COLUMNS = (
+    "absence_id", "original_absence_id", "staff_type", "site_id", "start_date", "cause_code",
+    "movement_type", "unit", "quantity", "a_weekly_hours", "doc_digits", "m_cycle", "matched",
+    "position_number", "inst_code", "subject_code")
+
+
+def claimed_matches(src: Tables, as_of, force_ids=()) -> DataFrame:
+    """The absences that a run claims, matched to the roster once for all that the run does."""
+    claimed = _matchable(eligible_rows(src.absences, src.sites, as_of, force_ids))
+    return match_roster(claimed, src).select(*MATCH_COLUMNS).checkpoint(eager=True)
+
+
 def saturday_site_ids(sites: DataFrame, span_from: Column, span_to: Column) -> DataFrame:
     """Sites whose Saturday slot covers the whole span."""
     return sites.where(F.col("saturday_from").isNotNull()
@@ -344,40 +357,45 @@ def deduction_rows(matched: DataFrame, sites: DataFrame, spans: DataFrame, as_of
     )
 
 
-def absence_state_transitions(spark: SparkSession, root, as_of=AS_OF, force_ids=()) -> DataFrame:
+def absence_state_transitions(spark: SparkSession, root, as_of=AS_OF, force_ids=(),
+                              matched: DataFrame | None = None) -> DataFrame:
     """Next state of each absence after a deduction run.
 
     Earlier claimed rows (X) are rejected first; claimed rows that match no roster position
     are rejected (R); matched claims are sent (E, stamped with ``as_of``), including those
     whose deduction is zero and so produce no row; everything else keeps its state, absences
-    that never go to the roster match among it.
+    that never go to the roster match among it. ``matched`` is :func:`claimed_matches` where a
+    run has it already.
     """
     src = Tables.of(spark, root)
-    claimed = _matchable(eligible_rows(src.absences, src.sites, as_of, force_ids))
-    matched = match_roster(claimed, src).select("absence_id", "matched")
+    if matched is None:
+        matched = match_roster(
+            _matchable(eligible_rows(src.absences, src.sites, as_of, force_ids)), src)
+    matched = matched.select("absence_id", "matched")
     all_ids = distinct_absences(src.absences).select("absence_id", "state", "sent_on")
     new_state = (F.when(F.col("matched"), F.lit("E"))
-                 .when(F.col("matched").isNotNull() | F.col("claimed"), F.lit("R"))
+                 .when(F.col("matched").isNotNull(), F.lit("R"))
                  .when(F.col("state") == "X", F.lit("R"))
                  .otherwise(F.col("state")))
-    claimed_ids = distinct_absences(claimed).select("absence_id", F.lit(True).alias("claimed"))
-    return (all_ids.join(claimed_ids, "absence_id", "left").join(matched, "absence_id", "left")
+    return (all_ids.join(matched, "absence_id", "left")
             .select("absence_id", F.col("state").alias("old_state"), new_state.alias("new_state"),
                     F.when(F.col("matched"), lit_date(as_of)).otherwise(F.col("sent_on"))
                     .alias("sent_on")))
 
 
 def deduction_outbox(spark: SparkSession, root, as_of=AS_OF, force_ids=(),
-                     limit=EXCESS_LIMIT) -> DataFrame:
+                     limit=EXCESS_LIMIT, matched: DataFrame | None = None) -> DataFrame:
     """All ``mu`` outbox rows as a run leaves them: its new rows (``is_new``) and earlier ones.
 
     ``ref_id`` is the outbox row that a refund loaded on ``as_of`` reverses, ``refund_of`` the
     absence it gives back, if that was ever charged. All pending rows of people over the limit
     are errors, earlier rows included; ``changed`` marks the rows that the run adds or alters.
+    ``matched`` is :func:`claimed_matches` where a run has it already.
     """
     src = Tables.of(spark, root)
-    claimed = eligible_rows(src.absences, src.sites, as_of, force_ids)
-    rows = deduction_rows(match_roster(claimed, src), src.sites, batch_spans(claimed), as_of)
+    if matched is None:
+        matched = claimed_matches(src, as_of, force_ids)
+    rows = deduction_rows(matched, src.sites, batch_spans(matched), as_of)
     # New ids sit above every earlier row and follow the source absence ids: unique (one
     # row per absence), repeatable on a retry, and computed without a global window.
     top = src.payroll_outbox.agg(F.coalesce(F.max("outbox_id"), F.lit(0))).scalar()

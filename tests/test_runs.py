@@ -214,6 +214,15 @@ def test_deduction_runs_revise_earlier_rows(spark, sf001):
     assert sorted((r.outbox_id, r.result) for r in published) == rows
 
 
+def test_deduction_run_matches_the_roster_once(spark, sf001, tmp_path, monkeypatch):
+    calls, match = [], runs.deductions.match_roster
+    monkeypatch.setattr(runs.deductions, "match_roster",
+                        lambda *given: calls.append(given) or match(*given))
+    runs.run_absence_deductions(spark, sf001, str(tmp_path), "r1", dt.datetime(2020, 6, 1),
+                                dt.datetime(2020, 7, 1), dt.date(2020, 7, 15), forced=True)
+    assert len(calls) == 1
+
+
 def test_restated_appointments_are_the_events_of_the_span(spark, sf001):
     rows = runs.restated_appointments(spark, sf001)
     assert {r.kind for r in rows.select("kind").distinct().collect()} == {

@@ -318,6 +318,24 @@ def test_zero_hour_absence_is_sent_without_a_row(spark):
     assert [(r.doc_number, float(r.quantity)) for r in priced] == [("12345678", 4.0)]
 
 
+def test_shared_match_prices_and_settles_copies_and_unknown_people(spark):
+    """One match serves rows and states; copies count once and a missing person is rejected."""
+    as_of = D(2020, 6, 15)
+    src = _deduction_world(spark, 20)
+    due = src.absences.where("absence_id = 1")
+    unknown = due.withColumns({"absence_id": F.lit(3).cast("long"),
+                               "person_id": F.lit(None).cast("long"),
+                               "assignment_id": F.lit(None).cast("long")})
+    src = src.with_frames(absences=src.absences.unionByName(due).unionByName(unknown))
+    matched = deductions.claimed_matches(src, as_of)
+    assert sorted((r.absence_id, r.matched) for r in matched.collect()) == [(1, True), (3, False)]
+    rows = deductions.deduction_rows(matched, src.sites, deductions.batch_spans(matched), as_of)
+    assert [(r.source_absence_id, float(r.quantity)) for r in rows.collect()] == [(1, 4.0)]
+    for given in (None, matched):
+        moves = deductions.absence_state_transitions(spark, src, as_of, matched=given).collect()
+        assert sorted((r.absence_id, r.new_state) for r in moves) == [(1, "E"), (2, "P"), (3, "R")]
+
+
 def test_forced_ids_bypass_the_age_limit(spark):
     src = _deduction_world(spark, 20)
     as_of = D(2020, 6, 15)
