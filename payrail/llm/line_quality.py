@@ -112,12 +112,23 @@ def _originals(measures: DataFrame, holders: DataFrame) -> DataFrame:
 
 
 def _frequent_lines(measures: DataFrame, most: int, least_line: int) -> DataFrame:
-    """(id, line, chars) of the boilerplate lines that each document holds."""
-    lines = (measures.select("id", "source", F.explode("hashes").alias("one"))
-             .select("id", "source", "one.line", "one.chars")
-             .where(F.col("chars") >= least_line)
+    """(id, line, chars) of the boilerplate lines that each document holds.
+
+    Most lines are rare, so those that occur too seldom in all are dropped first. Only the others
+    are summed up by document, to count how many documents hold them.
+    """
+    occurrences = (measures.select("id", "source", F.explode("hashes").alias("one"))
+                   .select("id", "source", "one.line", "one.chars")
+                   .where(F.col("chars") >= least_line))
+    common = occurrences.groupBy("source", "line").agg(F.count("*").alias("n")).where(
+        F.col("n") > most)
+    # Dealt out anew, or all documents with one very common line would be summed up in one task.
+    lines = (occurrences.join(common.drop("n"), ["source", "line"])
+             .repartition("id", "source", "line")
              .groupBy("id", "source", "line").agg(F.sum("chars").alias("chars")))
-    counts = lines.groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") > most)
+    # Counting chars, which are never null, lets both uses of the lines share one shuffle.
+    counts = lines.groupBy("source", "line").agg(F.count("chars").alias("n")).where(
+        F.col("n") > most)
     held = checkpointed(lines.join(counts.drop("n"), ["source", "line"]))
     originals = _originals(measures, held.select("source", "id").distinct())
     different = (held.join(originals, ["source", "id"], "left")

@@ -1,6 +1,9 @@
+import itertools
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from payrail.llm import line_quality as lq
 from tests.llm.conftest import prose
 
@@ -72,3 +75,31 @@ def test_any_column_name_is_kept(odd_documents):
         kept = lq.clean_documents(docs)
         assert kept.columns == docs.columns
         assert {r[5] for r in kept.where("doc_id = 5").collect()} == {"x"}
+
+
+def test_only_documents_count_not_occurrences(documents):
+    footer = "Read more stories like this on our site"
+    repeats = documents([f"{prose(60, n)}\n" + "\n".join([footer] * 15) for n in range(3)])
+    pages = documents([f"{prose(60, n)}\n{footer}" for n in range(30)])
+    for one_id in (F.lit(7), F.lit(None)):
+        rows = repeats.unionByName(pages.withColumn("doc_id", one_id.cast("long")))
+        assert {r.removed_chars for r in lq.judge_documents(rows).collect()} == {0}
+    assert lq.judge_documents(pages).where("removed_chars > 0").count() == 30
+
+
+def test_rare_lines_go_before_lines_are_summed_by_document(documents, monkeypatch):
+    plans = []
+
+    def spy(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString().split("\n"))
+        return checkpointed(df)
+
+    checkpointed = lq.checkpointed
+    monkeypatch.setattr(lq, "checkpointed", spy)
+    lq.judge_documents(documents([prose(60, n) for n in range(3)]))
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    sums = [(plan, k) for plan in plans for k, x in enumerate(plan) if "Aggregate [id#" in x and "line#" in x]
+    assert sums
+    for plan, k in sums:
+        below = itertools.takewhile(lambda x: depth(x) > depth(plan[k]), plan[k + 1:])
+        assert any("Join Inner" in x for x in below)
