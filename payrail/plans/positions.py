roster_reconciliation: find an assignment's person before its months

Symptom: Comparing the payroll roster with live assignments wrote about eight times as much shuffle data as the tables hold.
Evidence: Over 0.04 GB it wrote 310 MB of shuffle data and read 313. Each assignment became a row for every month it covers, about eleven, before it was joined to months, jobs and people. All of that ran twice, once for each side of the comparison.
Fix: Assignments are joined to their job and person first and get their months afterwards. One full outer join then gives both sides. Only the list of roster months is broadcast, one row for each calendar month.
Effect: at 1 GB of input CPU 708 -> 286 s, shuffle 2.82 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.14 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 796 -> 1007 MB; at 6 GB of input CPU 2474 -> 1172 s, shuffle 20.65 -> 4.83 GB, spill 2.37 -> 0.00 GB, read 1.33 -> 0.82 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 1443 -> 1174 MB; with hot keys, at 1 GB of input CPU 570 -> 369 s, shuffle 2.79 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.13 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 796 -> 1007 MB.

@@ -246,7 +246,8 @@ def roster_reconciliation(spark: SparkSession, root) -> DataFrame:
 
     Live assignments and roster rows are compared by document, site and month, for the months
     of the roster. Only combinations of one side come out, HR's with their weekly hours. Each
-    assignment gives a row for each roster month it covers, so months need no range join.
+    assignment gives a row for each roster month it covers, so months need no range join. It
+    finds its person first, as it is one row until then.
     """
     src = Tables.of(spark, root)
     key = ["person_doc", "site_id", "year", "month"]
@@ -266,15 +267,17 @@ def roster_reconciliation(spark: SparkSession, root) -> DataFrame:
         src.assignments.where("annulled = 0")
         .select("job_id", "site_id", "weekly_hours", first.alias("first"), last.alias("last"))
         .where("first <= last")
+        .join(jobs.join(people, "person_id"), "job_id")
         .withColumn("at", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))))
         .withColumns({"year": F.year("at"), "month": F.month("at")})
-        .join(months, ["year", "month"], "left_semi")
-        .join(jobs, "job_id").join(people, "person_id")
-        .groupBy(*key).agg(F.sum("weekly_hours").cast("decimal(18,2)").alias("weekly_hours")))
-    one_sided = [hr.join(payroll, key, "left_anti").withColumn("side", F.lit("hr")),
-                 payroll.join(hr, key, "left_anti").withColumns(
-                     {"weekly_hours": F.lit(None).cast("decimal(18,2)"), "side": F.lit("payroll")})]
-    return one_sided[0].unionByName(one_sided[1]).select(*key, "side", "weekly_hours")
+        # One row for each calendar month of the roster, whatever its size.
+        .join(F.broadcast(months), ["year", "month"], "left_semi")
+        # Dealt out first, or the tasks that join would hold every month of their assignments.
+        .repartition(*key).groupBy(*key).agg(F.sum("weekly_hours").cast("decimal(18,2)").alias("weekly_hours")))
+    both = hr.withColumn("in_hr", F.lit(True)).join(
+        payroll.withColumn("in_payroll", F.lit(True)), key, "full_outer")
+    return both.where("in_hr IS NULL OR in_payroll IS NULL").select(
+        *key, F.when(F.col("in_hr"), "hr").otherwise("payroll").alias("side"), "weekly_hours")
 
 
 def hours_at_hire_of(jobs: DataFrame, assignments: DataFrame) -> DataFrame:
